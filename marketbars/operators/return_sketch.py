@@ -1,0 +1,58 @@
+"""A fixed-size sketch of a return series, from which correlations can be estimated.
+
+Each bit tells on which side of a random hyperplane the centred series lies. Two series with cosine
+``c`` then differ in a share ``acos(c) / pi`` of their bits (Charikar, 2002). The hyperplanes come
+from hashes of the timestamps, so all tasks agree on them without sharing a calendar.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+
+WORDS = 16
+BITS = 64 * WORDS
+
+# The increment and the two multipliers of the SplitMix64 generator.
+_SPLITMIX = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], dtype=np.uint64)
+
+
+class ReturnSketch:
+    """Reduces ``(seed, return)`` rows to a bit sketch and one bucket code per band of its bits."""
+
+    result_schema = "n_returns bigint, sketch array<bigint>, buckets array<bigint>"
+
+    def __init__(self, n_bands: int, band_bits: int) -> None:
+        generator = np.random.default_rng(0)
+        self._bands = np.array(
+            [generator.choice(BITS, band_bits, replace=False) for _ in range(n_bands)]
+        )
+
+    def summarise(self, values: np.ndarray) -> np.ndarray:
+        """The sum and the projections of the returns, and of ones, which later centre them."""
+        seeds, returns = values.T
+        series = np.stack([returns, np.ones_like(returns)])
+        return np.column_stack([series.sum(axis=1), series @ _signs(seeds)])
+
+    def merge(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Projections of two parts of a series add up."""
+        return left + right
+
+    def finish(self, summary: np.ndarray) -> Iterator[tuple]:
+        """Keep the sign of each centred projection."""
+        (total, n_returns), (of_returns, of_ones) = summary[:, 0], summary[:, 1:]
+        bits = of_returns > of_ones * (total / n_returns)
+        n_bands, band_bits = self._bands.shape
+        codes = bits[self._bands] @ (1 << np.arange(band_bits))
+        buckets = codes + (np.arange(n_bands) << band_bits)
+        yield int(n_returns), np.packbits(bits).view(np.int64), buckets
+
+
+def _signs(seeds: np.ndarray) -> np.ndarray:
+    """One row of `BITS` pseudo-random signs for each seed."""
+    increment, first, second = _SPLITMIX
+    counters = seeds.astype(np.uint64)[:, None] * WORDS + np.arange(WORDS, dtype=np.uint64)
+    words = counters * increment
+    words = (words ^ (words >> 30)) * first
+    words = (words ^ (words >> 27)) * second
+    words ^= words >> 31
+    return np.unpackbits(words.view(np.uint8), axis=1).view(np.int8) * 2 - 1
