@@ -41,14 +41,6 @@ def spread_join(
     return _salted_join(left, right, list(on), how)
 
 
-def spread_out(frame: DataFrame, *keys: str) -> DataFrame:
-    """Use every shuffle partition, for few rows that a join is about to multiply.
-
-    Adaptive execution sizes tasks by their input, and would put such rows in a single one.
-    """
-    return frame.repartition(SHUFFLE_PARTITIONS.read(frame.sparkSession), *keys)
-
-
 def _value_bytes(value: Column, kind: T.DataType) -> Column:
     if isinstance(kind, (T.StringType, T.BinaryType)):
         return F.coalesce(F.octet_length(value), F.lit(0)) + _WORD_BYTES
@@ -67,7 +59,7 @@ def _salted_join(left: DataFrame, right: DataFrame, on: list[str], how: str) ->
     """Lay each hot key out as a grid of cells, in which every two rows meet exactly once.
 
     A left row picks one grid row by its hash and is copied to all columns; a right row picks one
-    column and is copied to all rows. Hashes, unlike random salts, repeat when a task is retried.
+    column and is copied to all rows.
     """
     grids = F.broadcast(_hot_key_grids(left, right, on, split_right=how == "inner"))
 
@@ -75,7 +67,7 @@ def _salted_join(left: DataFrame, right: DataFrame, on: list[str], how: str) ->
         picks, copies = (F.coalesce(F.col(name), F.lit(1)) for name in (picked, copied))
         return side.join(grids, on, "left").select(
             *side.columns,
-            F.pmod(F.xxhash64(*side.columns), picks).alias(picked),
+            F.pmod(_stable_hash(side), picks).alias(picked),
             F.explode(F.sequence(F.lit(0), copies - 1)).alias(copied),
         )
 
@@ -83,6 +75,13 @@ def _salted_join(left: DataFrame, right: DataFrame, on: list[str], how: str) ->
     return place(left, *cell).join(place(right, *reversed(cell)), on + cell, how).drop(*cell)
 
 
+def _stable_hash(frame: DataFrame) -> Column:
+    """A hash that a retried task repeats. Floats stay out: a recomputed sum may differ slightly."""
+    exact = (T.StringType, T.IntegralType, T.DateType, T.TimestampNTZType, T.TimestampType)
+    names = (field.name for field in frame.schema if isinstance(field.dataType, exact))
+    return F.xxhash64(F.lit(0), *names)
+
+
 def _hot_key_grids(
     left: DataFrame, right: DataFrame, on: list[str], split_right: bool
 ) -> DataFrame:

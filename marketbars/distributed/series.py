@@ -261,7 +261,7 @@ def _frame(window: WindowSpec, total: Total, last: int) -> WindowSpec:
 
 
 def _attach(rows: DataFrame, bounded: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join a table whose size follows from the number of cuts. Null is a key like any other."""
+    """Left-join a table whose size follows from the number of cuts. Null keys match each other."""
     aliases = {key: f"_key_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     renamed = F.broadcast(bounded.withColumnsRenamed(aliases))

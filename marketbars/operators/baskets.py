@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketbars.distributed.checkpoints import checkpoint
-from marketbars.distributed.joins import size_in_bytes, spread_join, spread_out
+from marketbars.distributed.joins import size_in_bytes, spread_join
+from marketbars.distributed.partitions import spread_out
 from marketbars.distributed.series import Series, series_sum, with_run_start
 from marketbars.functions import aggregates, prices
 from marketbars.operators import bar_figures
@@ -117,7 +118,7 @@ def daily_win_counts(bars: DataFrame, baskets: Baskets) -> DataFrame:
     A contest is a ts at which any member has a return; the highest return wins it.
     """
     returns = bar_figures.daily_return(bars).where(F.col("daily_return").isNotNull())
-    contests = (
+    contests = checkpoint(
         baskets.expand(returns.select("symbol", "ts", "daily_return"))
         .groupBy("basket_id", "ts")
         .agg(aggregates.best(F.col("daily_return"), "symbol")["symbol"].alias("symbol"))

@@ -80,7 +80,8 @@ def _indicated_bars(rows: DataFrame, period: Period) -> DataFrame:
 
 def _profile(rows: DataFrame, bars: DataFrame, period: Period) -> FileProfiles:
     missing = profiling.missing_counts(rows, FILE_KEY)
-    profiles = missing.join(reports.overview(bars, period, FILE_KEY), list(FILE_KEY), "left").select(
+    overview = reports.overview(bars, period, FILE_KEY).drop("n_missing")
+    profiles = missing.join(overview, list(FILE_KEY), "left").select(
         *FILE_KEY,
         "n_rows",
         sum(F.col(f"missing_{name}") for name in MEASURES).alias("n_missing"),

@@ -1,4 +1,4 @@
-"""Next-close forecasts from linear models, and the ways to judge them."""
+"""Next-close forecasts from linear models, and the ways to score them."""
 
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -70,7 +70,8 @@ def money_flow_benefit(bars: Bars) -> DataFrame:
         F.max(F.when(F.col("feature_set") == name, F.col("rmse"))).alias(name)
         for name in feature_sets
     )
-    return regression.holdout(rows, feature_sets).groupBy("symbol", "n_train", "n_test").agg(*errors)
+    scores = regression.holdout(rows, feature_sets)
+    return scores.groupBy("symbol", "n_train", "n_test").agg(*errors)
 
 
 def next_close_forecast(bars: Bars) -> DataFrame:

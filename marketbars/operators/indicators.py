@@ -110,6 +110,8 @@ def rsi_spells(bars: Bars, n: int = 14, oversold: float = 30, overbought: float
         with_run_start(zoned, "zone")
         .where(F.col("zone").isNotNull())
         .groupBy(*slices.by, F.col("run_start").alias("start_ts"), "zone")
-        .agg(F.max("ts").alias("end_ts"), F.count("*").alias("n_bars"), extreme.alias("extreme_rsi"))
+        .agg(
+            F.max("ts").alias("end_ts"), F.count("*").alias("n_bars"), extreme.alias("extreme_rsi")
+        )
         .select(*slices.by, "start_ts", "end_ts", "zone", "n_bars", "extreme_rsi")
     )

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.distributed.checkpoints import checkpoint
-from marketbars.distributed.joins import spread_join, spread_out
+from marketbars.distributed.joins import spread_join
+from marketbars.distributed.partitions import spread_out
 from marketbars.distributed.reductions import reduce_groups
 from marketbars.distributed.series import Series
 from marketbars.functions import aggregates
@@ -23,8 +24,12 @@ from marketbars.operators.pairs import PAIR_KEY, correlate_symbols
 _CHANCE_MATES = 32
 _CHANCE_AGREEMENT = 0.58
 _MIN_BAND_BITS = 8
+# In a small market further bands cost little, and a single missed pair weighs a lot.
+_MIN_BANDS = 100
 # How many standard errors a sketch distance may lie above that of the weakest qualifying pair.
 _DISTANCE_MARGIN = 2.5
+# A return is wild if it lies more than this many standard deviations from its symbol's mean.
+_WILD_STDDEVS = 4
 # Seeds travel to the workers as doubles, which hold this many bits exactly.
 _SEED_BITS = 52
 
@@ -44,23 +49,14 @@ def correlated_pairs(
     """
     all_returns = bar_figures.daily_return(Series.of(bars).slices().frame())
     returns = checkpoint(all_returns.select("symbol", "ts", "daily_return").dropna())
-    eligible = checkpoint(
-        returns.groupBy("symbol")
-        .agg(F.count("*").alias("n_returns"), aggregates.varies(F.col("daily_return")).alias("varies"))
-        .where(F.col("varies") & (F.col("n_returns") >= min_rows))
-        .select("symbol")
-    )
     # Times that only one symbol has lengthen its vector and add nothing to the dot product.
     weakest_cosine = min_corr * min_overlap_percent / 100
     disagreement = math.acos(weakest_cosine) / math.pi
-    sketcher = _design_bands(eligible.count(), 1 - disagreement, recall)
-
-    seeded = returns.withColumn("seed", F.shiftrightunsigned(F.xxhash64("ts"), 64 - _SEED_BITS))
-    sketches = reduce_groups(seeded, ["symbol"], ["seed", "daily_return"], sketcher)
-    sketches = checkpoint(sketches.join(eligible, "symbol"))
+    sketches = checkpoint(_sketch(returns, min_rows, 1 - disagreement, recall))
     candidates = checkpoint(_candidates(sketches, disagreement, min_overlap_percent))
 
-    checked = correlate_symbols(returns, candidates, "daily_return").join(candidates, list(PAIR_KEY))
+    correlations = correlate_symbols(returns, candidates, "daily_return")
+    checked = correlations.join(candidates, list(PAIR_KEY))
     return checked.where(
         (F.col("corr") >= min_corr)
         & (F.col("n_rows") >= min_rows)
@@ -68,12 +64,34 @@ def correlated_pairs(
     ).drop("most_returns")
 
 
+def _sketch(returns: DataFrame, min_rows: int, agreement: float, recall: float) -> DataFrame:
+    """The sketches of the symbols that have enough returns, and not all equal ones."""
+    value = F.col("daily_return")
+    eligible = checkpoint(
+        returns.groupBy("symbol")
+        .agg(
+            F.count("*").alias("n_returns"),
+            F.avg(value).alias("mean"),
+            aggregates.sample_stddev(value).alias("stddev"),
+        )
+        .where((F.col("n_returns") >= min_rows) & (F.col("stddev") > 0))
+    )
+    inputs = {
+        "seed": F.shiftrightunsigned(F.xxhash64("ts"), 64 - _SEED_BITS),
+        "daily_return": value,
+        "is_typical": (F.abs(value - F.col("mean")) <= _WILD_STDDEVS * F.col("stddev")).cast("int"),
+    }
+    rows = spread_join(returns, eligible, ["symbol"]).withColumns(inputs)
+    sketcher = _design_bands(eligible.count(), agreement, recall)
+    return reduce_groups(rows, ["symbol"], list(inputs), sketcher)
+
+
 def _design_bands(n_symbols: int, agreement: float, recall: float) -> return_sketch.ReturnSketch:
     """Longer bands for a larger market, and as many as it takes to reach the recall."""
     crowding = max(n_symbols, 1) / _CHANCE_MATES
     band_bits = max(_MIN_BAND_BITS, math.ceil(-math.log(crowding, _CHANCE_AGREEMENT)))
     n_bands = math.ceil(-math.log(1 - recall) / agreement**band_bits)
-    return return_sketch.ReturnSketch(n_bands, band_bits)
+    return return_sketch.ReturnSketch(max(_MIN_BANDS, n_bands), band_bits)
 
 
 def _candidates(sketches: DataFrame, disagreement: float, min_overlap_percent: int) -> DataFrame:

@@ -6,24 +6,37 @@ the last shuffle. A pack holds the bars of one quarter that share a time of day:
 """
 
 import functools
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketbars.distributed.checkpoints import checkpoint
 from marketbars.distributed.components import connected_components
-from marketbars.distributed.joins import size_in_bytes, spread_join, spread_out
+from marketbars.distributed.joins import spread_join
+from marketbars.distributed.partitions import spread_out
 from marketbars.distributed.series import Series
 from marketbars.functions import aggregates
 from marketbars.functions.dates import period_start, slot_start, time_of_day
 from marketbars.functions.indicators import trailing
 from marketbars.operators import bar_figures
 from marketbars.schema import MEASURES
+from marketbars.sources.tables import SCHEMAS
 
 PAIR_KEY = ("symbol_a", "symbol_b")
 
 
+def pair_requests(
+    spark: SparkSession,
+    pairs: Iterable[tuple[str, str]],
+    col_a: str = "close",
+    col_b: str | None = None,
+) -> DataFrame:
+    """A table of requests for a hand-written list of pairs, numbered from 1."""
+    rows = [(number, *pair, col_a, col_b) for number, pair in enumerate(pairs, start=1)]
+    return spark.createDataFrame(rows, SCHEMAS["symbol_pairs"])
+
+
 def align_pair(bars: DataFrame, requests: DataFrame) -> DataFrame:
     """Each request's columns with ``ts``, ``value_a`` and ``value_b``, where both have a bar.
 
@@ -55,30 +68,25 @@ def rolling_pair_correlation(bars: DataFrame, requests: DataFrame, n: int = 20)
 
 
 def correlate_symbols(bars: DataFrame, pairs: DataFrame, column: str) -> DataFrame:
-    """``n_rows`` and ``corr`` of one column, for each distinct pair with a shared non-null value."""
+    """``n_rows`` and ``corr`` of one column, for each distinct pair with at least one point."""
     known = bars.where(F.col(column).isNotNull())
     return _correlate(_align(known, pairs.select(*PAIR_KEY).distinct(), [column]), PAIR_KEY)
 
 
 def slot_pair_correlation(bars: DataFrame, requests: DataFrame, minutes: int = 15) -> DataFrame:
-    """Correlate unevenly timed closes by putting them on a grid of slots, the latest close winning.
+    """Correlate unevenly timed closes on a grid of slots, in which the latest close wins.
 
-    A request gets a row if both its symbols have a close at all, even without a shared slot.
+    A request gets a row if there is a slot in which both its symbols have a close.
     """
-    slots = checkpoint(
+    slots = (
         bars.where(F.col("close").isNotNull())
         .groupBy("symbol", slot_start(F.col("ts"), minutes).alias("slot"))
         .agg(F.max_by("close", "ts").alias("close"))
         .withColumnRenamed("slot", "ts")
     )
-    traded = checkpoint(slots.select("symbol").distinct())
-    traded_bytes = size_in_bytes(traded)
-    for side in PAIR_KEY:
-        requests = spread_join(requests, traded.toDF(side), [side], "left_semi", traded_bytes)
     answers = checkpoint(correlate_symbols(slots, requests, "close"))
-    return requests.join(answers, list(PAIR_KEY), "left").select(
-        "pair_id", F.coalesce("n_rows", F.lit(0)).alias("n_slots"), "corr"
-    )
+    answered = requests.join(answers, list(PAIR_KEY))
+    return answered.select("pair_id", F.col("n_rows").alias("n_slots"), "corr")
 
 
 def correlation_clusters(

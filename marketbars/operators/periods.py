@@ -10,10 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from marketbars.distributed.joins import size_in_bytes, spread_join
+from marketbars.distributed.joins import spread_join
 from marketbars.distributed.series import Series
 from marketbars.functions import aggregates
-from marketbars.functions.dates import Period, date_of, within
+from marketbars.functions.dates import Period, date_of, timestamp, within
 from marketbars.functions.indicators import earlier
 from marketbars.functions.values import relative_change
 from marketbars.operators.calendar import mean_prices
@@ -22,6 +22,8 @@ from marketbars.schema import SYMBOL_KEY
 
 Periods = Period | DataFrame
 
+_BOUNDS = ("start_ts", "end_ts")
+_MAX_LISTED_BOUNDS = 500
 _TIME_CELLS = 64
 _PERIOD_CELL_BYTES = 32
 
@@ -51,14 +53,9 @@ def period_return(bars: DataFrame, periods: Periods, by: Sequence[str] = SYMBOL_
 def known_period_returns(
     bars: DataFrame, periods: Periods, by: Sequence[str] = SYMBOL_KEY
 ) -> DataFrame:
-    """The rows of `period_return` that have a return. Only bars at a bound are shuffled."""
-    if isinstance(periods, Period):
-        at_bounds = bars.where(F.col("ts").isin(*periods.bounds()))
-    else:
-        bounds = periods.select(F.explode(F.array("start_ts", "end_ts")).alias("ts"))
-        at_bounds = spread_join(bars, bounds.distinct(), ["ts"], "left_semi", size_in_bytes(bounds))
-    returns = period_return(at_bounds, periods, by).drop("start_open", "end_close")
-    return returns.where(F.col("period_return").isNotNull())
+    """The rows of `period_return` that have a return. Only the bars at a bound are needed."""
+    returns = period_return(_bars_at_bounds(bars, periods), periods, by)
+    return returns.where(F.col("period_return").isNotNull()).drop("start_open", "end_close")
 
 
 def period_volatility(bars: Bars, periods: Periods = Period(), n: int = 5) -> DataFrame:
@@ -96,6 +93,17 @@ def _in_period(ts: Column) -> Column:
     return within(ts, F.col("start_ts"), F.col("end_ts"))
 
 
+def _bars_at_bounds(bars: DataFrame, periods: Periods) -> DataFrame:
+    """A few bounds become a filter, which reaches the scan; many are joined."""
+    if isinstance(periods, Period):
+        return bars.where(F.col("ts").isin(*periods.bounds()))
+    bounds = periods.select(F.explode(F.array(*_BOUNDS)).alias("ts"))
+    listed = bounds.take(_MAX_LISTED_BOUNDS + 1)
+    if len(listed) > _MAX_LISTED_BOUNDS:
+        return spread_join(bars, bounds.distinct(), ["ts"], "left_semi")
+    return bars.where(F.col("ts").isin([timestamp(bound.ts) for bound in set(listed)]))
+
+
 def _group_by_period(bars: DataFrame, periods: Periods, by: Sequence[str]) -> GroupedData:
     return _match_periods(bars, periods).groupBy(*period_key(periods), *by)
 
@@ -107,10 +115,10 @@ def _match_periods(bars: DataFrame, periods: Periods) -> DataFrame:
     everything beyond. Joining on the cell makes the range join a hash join.
     """
     if isinstance(periods, Period):
-        bounds = dict(zip(("start_ts", "end_ts"), periods.bounds()))
+        bounds = dict(zip(_BOUNDS, periods.bounds()))
         return bars.withColumns(bounds).where(_in_period(F.col("ts")))
 
-    day, start, end = (F.unix_date(date_of(F.col(name))) for name in ("ts", "start_ts", "end_ts"))
+    day, start, end = (F.unix_date(date_of(F.col(name))) for name in ("ts", *_BOUNDS))
     first_day, last_day, n_periods = periods.agg(
         F.min(F.least(start, end)), F.max(F.greatest(start, end)), F.count("*")
     ).first()
@@ -120,9 +128,9 @@ def _match_periods(bars: DataFrame, periods: Periods) -> DataFrame:
 
     first_cell = F.coalesce(cell(start), F.lit(0))
     last_cell = F.coalesce(cell(end), F.lit(_TIME_CELLS + 1))
-    covered = periods.where(first_cell <= last_cell).select(
-        "period_id", "start_ts", "end_ts", F.explode(F.sequence(first_cell, last_cell)).alias("_cell")
-    )
+    cells = F.explode(F.sequence(first_cell, last_cell)).alias("_cell")
+    covered = periods.where(first_cell <= last_cell).select("period_id", *_BOUNDS, cells)
     most_bytes = n_periods * (_TIME_CELLS + 2) * _PERIOD_CELL_BYTES
-    joined = spread_join(bars.withColumn("_cell", cell(day)), covered, ["_cell"], "inner", most_bytes)
+    placed = bars.withColumn("_cell", cell(day))
+    joined = spread_join(placed, covered, ["_cell"], right_bytes=most_bytes)
     return joined.where(_in_period(F.col("ts"))).drop("_cell")

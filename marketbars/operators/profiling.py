@@ -67,24 +67,24 @@ def correlation_matrix(rows: DataFrame, by: Sequence[str] = SYMBOL_KEY) -> DataF
 
     A value that is not finite is skipped only for the pairs that it takes part in.
     """
-    figures = {}
-    for name in MEASURES:
-        figures[name, name] = F.count(name), F.when(aggregates.varies(F.col(name)), 1.0)
-    for a, b in itertools.combinations(MEASURES, 2):
-        figures[a, b] = figures[b, a] = F.regr_count(a, b), aggregates.pearson(F.col(a), F.col(b))
-    cells = F.array(
-        *(
-            F.struct(
-                F.lit(a).alias("col_a"),
-                F.lit(b).alias("col_b"),
-                n_rows.alias("n_rows"),
-                corr.alias("corr"),
-            )
-            for (a, b), (n_rows, corr) in figures.items()
-        )
+    triangle = list(itertools.combinations_with_replacement(MEASURES, 2))
+    # One narrow aggregate per pair is compiled; a single one for all pairs would be too wide.
+    points = F.stack(
+        F.lit(len(triangle)),
+        *(part for index, (a, b) in enumerate(triangle) for part in (F.lit(index), a, b)),
+    )
+    figures = column_correlation(
+        finite_measures(rows).select(*by, points.alias("pair", "x", "y")), "x", "y", [*by, "pair"]
+    )
+    names = F.lit([list(pair) for pair in triangle])[F.col("pair")]
+    mirrored = figures.withColumn(
+        "names", F.explode(F.array_distinct(F.array(names, F.reverse(names))))
+    )
+    col_a, col_b = F.col("names")[0], F.col("names")[1]
+    corr = F.when(col_a == col_b, F.signum("corr")).otherwise(F.col("corr"))
+    return mirrored.select(
+        *by, col_a.alias("col_a"), col_b.alias("col_b"), "n_rows", corr.alias("corr")
     )
-    matrices = finite_measures(rows).groupBy(*by).agg(cells.alias("cells"))
-    return matrices.select(*by, F.inline("cells"))
 
 
 def first_rows(bars: DataFrame, n: int, order: Column, by: Sequence[str] = SYMBOL_KEY) -> DataFrame:

@@ -33,7 +33,7 @@ def backtest(
     ``n_test``, ``rmse`` and ``r2``; ``naive_rmse`` is for taking column ``naive`` as the forecast.
     """
     features = list(dict.fromkeys(name for names in feature_sets.values() for name in names))
-    positions = {key: [features.index(name) for name in names] for key, names in feature_sets.items()}
+    positions = {key: list(map(features.index, names)) for key, names in feature_sets.items()}
     inputs = rows.withColumns({"_fold": fold, "_naive": F.col(naive)})
     reducer = ExpandingFit(positions, min_rows=len(features) + 1)
     return reduce_groups(inputs, by, ["_fold", "_naive", "label", *features], reducer)
@@ -50,7 +50,7 @@ def holdout(
 def fit_models(
     rows: DataFrame, features: Sequence[str] = FEATURES, by: Sequence[str] = SYMBOL_KEY
 ) -> DataFrame:
-    """Each group's ``n_train``, ``intercept`` and ``weights``; without ``by``, one model for all."""
+    """Each group's ``n_train``, ``intercept`` and ``weights``; without ``by``, one for all rows."""
     models = backtest(rows, F.lit(0), {"all": features}, by, naive="label")
     return models.select(*by, *MODEL_COLUMNS)
 

@@ -12,12 +12,19 @@ import numpy as np
 WORDS = 16
 BITS = 64 * WORDS
 
+# Wild returns distort a series if they flip more than this share of its bits.
+_DISTORTED = 0.1
+
 # The increment and the two multipliers of the SplitMix64 generator.
 _SPLITMIX = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], dtype=np.uint64)
 
 
 class ReturnSketch:
-    """Reduces ``(seed, return)`` rows to a bit sketch and one bucket code per band of its bits."""
+    """Reduces ``(seed, return, is_typical)`` rows to a bit sketch and a bucket per band of bits.
+
+    A wild return decides a correlation if the other symbol shares its date, and must not count if
+    it does not. A series that such returns distort gets a second sketch, of its typical ones.
+    """
 
     result_schema = "n_returns bigint, sketch array<bigint>, buckets array<bigint>"
 
@@ -28,9 +35,9 @@ class ReturnSketch:
         )
 
     def summarise(self, values: np.ndarray) -> np.ndarray:
-        """The sum and the projections of the returns, and of ones, which later centre them."""
-        seeds, returns = values.T
-        series = np.stack([returns, np.ones_like(returns)])
+        """The sums and projections of the returns, and of ones, which later centre them."""
+        seeds, returns, is_typical = values.T
+        series = np.stack([returns, np.ones_like(returns), returns * is_typical, is_typical])
         return np.column_stack([series.sum(axis=1), series @ _signs(seeds)])
 
     def merge(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -38,13 +45,19 @@ class ReturnSketch:
         return left + right
 
     def finish(self, summary: np.ndarray) -> Iterator[tuple]:
-        """Keep the sign of each centred projection."""
-        (total, n_returns), (of_returns, of_ones) = summary[:, 0], summary[:, 1:]
-        bits = of_returns > of_ones * (total / n_returns)
+        """One row for the whole series and, if that differs much, one for its typical returns."""
+        whole, typical = _centred_bits(*summary[:2]), _centred_bits(*summary[2:])
+        n_returns = int(summary[1, 0])
         n_bands, band_bits = self._bands.shape
-        codes = bits[self._bands] @ (1 << np.arange(band_bits))
-        buckets = codes + (np.arange(n_bands) << band_bits)
-        yield int(n_returns), np.packbits(bits).view(np.int64), buckets
+        for bits in [whole, typical] if np.mean(whole != typical) > _DISTORTED else [whole]:
+            codes = bits[self._bands] @ (1 << np.arange(band_bits))
+            buckets = codes + (np.arange(n_bands) << band_bits)
+            yield n_returns, np.packbits(bits).view(np.int64), buckets
+
+
+def _centred_bits(of_returns: np.ndarray, of_ones: np.ndarray) -> np.ndarray:
+    total, count = of_returns[0], of_ones[0]
+    return of_returns[1:] * count > of_ones[1:] * total
 
 
 def _signs(seeds: np.ndarray) -> np.ndarray:

@@ -11,6 +11,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketbars.distributed.checkpoints import checkpoint
 from marketbars.distributed.series import Series, running_max, running_sum
 from marketbars.functions.values import percent
 
@@ -31,7 +32,7 @@ def smoothed_rsi(bars: DataFrame | Series, n: int = 14) -> DataFrame:
     # The first n moves enter the seed with equal weights, so they all count as step 0.
     step = F.greatest(F.col("n_moves") - n, F.lit(0))
     weighted = F.col("move") * F.pow(growth, step % block_bars)
-    moves = _close_moves(series).withColumns(
+    moves = checkpoint(_close_moves(series)).withColumns(
         {
             "block": F.floor(step / block_bars),
             "rise": F.greatest(weighted, F.lit(0.0)),

@@ -13,10 +13,8 @@ _MEMBER_BARS = f"{sql.MEMBERS} JOIN {sql.DAILY} USING (symbol)"
 
 def align_basket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each basket cut down to the dates on which all members traded, with their advances."""
-    shared = baskets.align_basket(inputs.daily_bars(spark, data_dir), inputs.baskets(spark, data_dir))
-    return bar_figures.advancement(
-        shared.select("basket_id", "ts", "symbol", "open", "close", "volume")
-    )
+    bars = inputs.daily_bars(spark, data_dir).select("ts", "symbol", "open", "close", "volume")
+    return bar_figures.advancement(baskets.align_basket(bars, inputs.baskets(spark, data_dir)))
 
 
 ALIGN_BASKET_SQL = f"""
@@ -99,7 +97,9 @@ WHERE one.symbol < other.symbol GROUP BY ALL"""
 
 def basket_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per basket and date: the day's winner, the upside/downside ratio and the period's winner."""
-    return reports.basket_report(inputs.daily_bars(spark, data_dir), inputs.baskets(spark, data_dir))
+    return reports.basket_report(
+        inputs.daily_bars(spark, data_dir), inputs.baskets(spark, data_dir)
+    )
 
 
 BASKET_REPORT_SQL = f"""

@@ -46,11 +46,7 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FEATURE_TABLE_SQL = f"""
-SELECT * FROM (
-    SELECT symbol, ts, {sql.lagged_prices("symbol")}, momentum, imi, volatility,
-        lead(close) {sql.along()} AS label
-    FROM {sql.with_indicators(sql.DAILY)})
-WHERE COLUMNS(*) IS NOT NULL"""
+FROM (SELECT * EXCLUDE (mfi) FROM ({sql.features(sql.DAILY)})) WHERE COLUMNS(*) IS NOT NULL"""
 
 
 def feature_table_zero_filled(
@@ -66,12 +62,7 @@ def feature_table_zero_filled(
     return written["features"].select(*rows.columns)
 
 
-FEATURE_TABLE_ZERO_FILLED_SQL = f"""
-SELECT symbol, ts, coalesce(COLUMNS(* EXCLUDE (symbol, ts)), 0) FROM (
-    SELECT symbol, ts, {sql.lagged_prices("symbol, year(ts)")}, moving_average AS momentum, imi,
-        if(row_number() {sql.along(by="symbol, year(ts)")} > 3, volatility, NULL) AS volatility,
-        lead(close) {sql.along(by="symbol, year(ts)")} AS label
-    FROM {sql.with_indicators(sql.DAILY)})"""
+FEATURE_TABLE_ZERO_FILLED_SQL = sql.zero_filled_features(sql.DAILY, "symbol")
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ FROM ({NEXT_CLOSE_LABEL_SQL}) WHERE close IS NOT NULL AND label IS NOT NULL GROU
 
 
 def fit_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit one regression per company on its training rows, store the models and list their terms."""
+    """Fit one regression per company on its training rows, store the models, list their terms."""
     train = _split_features(spark, data_dir).where(F.col("split") == "train")
     store = regression.model_store(spark, f"{output_dir or new_folder(spark, 'fit')}/models")
     return regression.model_terms(store.replace(regression.fit_models(train)))

@@ -53,11 +53,11 @@ def refresh_indicators(
     )
 
 
-_MERGED = f"""(
+MERGED_BARS = f"""(
     SELECT symbol, ts, {sql.FINITE_MEASURES}, outcome <> 'kept' AS touched
     FROM ({UPSERT_BAR_UPDATES_SQL}))"""
 REFRESH_INDICATORS_SQL = f"""
-SELECT symbol, ts, touched, {_INDICATORS} FROM {sql.with_indicators(_MERGED)}
+SELECT symbol, ts, touched, {_INDICATORS} FROM {sql.with_indicators(MERGED_BARS)}
 QUALIFY bool_or(touched) {sql.along(16)}"""
 
 

@@ -59,10 +59,10 @@ INTRADAY_PAIR_CORRELATION_SQL = f"""
 WITH slots AS (
     SELECT symbol, time_bucket(INTERVAL 15 MINUTE, ts) AS slot, arg_max(close, ts) AS close
     FROM {sql.INTRADAY} WHERE close IS NOT NULL GROUP BY symbol, slot)
-SELECT pair_id, count(b.close) AS n_slots, {sql.pearson("a.close", "b.close")} AS corr
+SELECT pair_id, count(*) AS n_slots, {sql.pearson("a.close", "b.close")} AS corr
 FROM symbol_pairs JOIN slots a ON a.symbol = symbol_a
-LEFT JOIN slots b ON b.symbol = symbol_b AND b.slot = a.slot
-WHERE symbol_b IN (SELECT symbol FROM slots) GROUP BY pair_id"""
+JOIN slots b ON b.symbol = symbol_b AND b.slot = a.slot
+GROUP BY pair_id"""
 
 
 def correlation_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ loaded AS (
             try_strptime(cells[1], ['%Y-%m-%d', '%Y-%m-%d %H:%M:%S']), NULL) AS ts,
         {_NUMBERS}, nullif(cells[8], '') AS symbol
     FROM split_lines)"""
-_FILE_BARS = f"""{_LOADED},
+FILE_BARS = f"""{_LOADED},
 file_bars AS (
     SELECT folder, file_name, ts, symbol, {sql.FINITE_MEASURES} FROM loaded WHERE ts IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY folder, file_name, ts ORDER BY line_no DESC) = 1),
@@ -39,7 +39,7 @@ row_counts AS (
     SELECT folder, file_name, count(*) AS n_rows, sum({sql.N_MISSING})::bigint AS n_missing
     FROM loaded GROUP BY ALL),
 files AS {sql.review_figures("file_bars", "folder, file_name")}"""
-_COMPARED = f"""{_FILE_BARS},
+_COMPARED = f"""{FILE_BARS},
 day_winners AS (
     SELECT folder, ts, file_name AS best_file, symbol AS best_symbol,
         {sql.DAILY_RETURN} AS best_return
@@ -58,7 +58,9 @@ folder_days AS (
     GROUP BY folder, ts, n_members)"""
 
 
-def load_price_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_price_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the waiting price lines out as CSV files, and load those into typed rows."""
     files = f"{output_dir or new_folder(spark, 'load')}/files"
     write_price_files(read_table(spark, data_dir, "price_lines"), files)
@@ -77,7 +79,7 @@ def ingest_price_files(
 
 
 INGEST_PRICE_FILES_SQL = f"""{_LOADED},
-judged AS (
+outcomes AS (
     SELECT *, CASE
         WHEN symbol IS NULL OR ts IS NULL THEN 'no_key'
         WHEN row_number() OVER (
@@ -90,7 +92,8 @@ SELECT folder, file_name, count(outcome) AS n_rows,
     count(*) FILTER (outcome = 'stored') AS n_stored,
     count(*) FILTER (outcome = 'stored' AND {sql.N_MISSING} > 0) AS n_incomplete,
     min(ts) FILTER (outcome = 'stored') AS first_ts, max(ts) FILTER (outcome = 'stored') AS last_ts
-FROM (SELECT DISTINCT folder, file_name FROM price_lines) LEFT JOIN judged USING (folder, file_name)
+FROM (SELECT DISTINCT folder, file_name FROM price_lines)
+LEFT JOIN outcomes USING (folder, file_name)
 GROUP BY folder, file_name"""
 
 
@@ -102,7 +105,7 @@ def profile_price_files(
     return write_tables(tables, output_dir or new_folder(spark, "profile"))["profiles"]
 
 
-PROFILE_PRICE_FILES_SQL = f"""{_FILE_BARS}
+PROFILE_PRICE_FILES_SQL = f"""{FILE_BARS}
 SELECT folder, file_name, n_rows, n_missing, mean_gap_days, high_low_corr, avg_open, avg_close,
     period_volatility AS volatility, period_return
 FROM row_counts LEFT JOIN files USING (folder, file_name)"""

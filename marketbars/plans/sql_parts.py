@@ -83,6 +83,25 @@ def with_indicators(source: str, by: str = "symbol") -> str:
     FROM totals)"""
 
 
+def features(source: str) -> str:
+    """A query for the features, money flow index and label of every bar in ``source``."""
+    return f"""
+    SELECT symbol, ts, {lagged_prices("symbol")}, momentum, imi, volatility, mfi,
+        lead(close) {along()} AS label
+    FROM {with_indicators(source)}"""
+
+
+def zero_filled_features(source: str, by: str) -> str:
+    """A query for the features and label that restart each year, with gaps as zero."""
+    yearly = f"{by}, year(ts)"
+    return f"""
+    SELECT {by}, ts, coalesce(COLUMNS(* EXCLUDE ({by}, ts)), 0) FROM (
+        SELECT {by}, ts, {lagged_prices(yearly)}, moving_average AS momentum, imi,
+            if(row_number() {along(by=yearly)} > 3, volatility, NULL) AS volatility,
+            lead(close) {along(by=yearly)} AS label
+        FROM {with_indicators(source, by)})"""
+
+
 def review_figures(source: str, by: str) -> str:
     """A subquery for the size, cadence and review-period figures of each series in ``source``."""
     return f"""(

@@ -4,11 +4,15 @@ from pyspark.sql import SparkSession
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
+    # Bars compress well and windows are costly per row, so small partitions are worth a task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Recording a Python call site for each column makes wide expressions slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def create_session(name: str = "marketbars", settings: dict[str, str] | None = None) -> SparkSession:
+def create_session(
+    name: str = "marketbars", settings: dict[str, str] | None = None
+) -> SparkSession:
     """Get or start a session. The master and cluster sizing are left to ``spark-submit``."""
     return SparkSession.builder.appName(name).config(map=_DEFAULTS | (settings or {})).getOrCreate()

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketbars.distributed.partitions import spread_out
 from marketbars.sources.price_files import with_header_no
 
 # The header line of a price file.
@@ -27,7 +28,8 @@ def write_price_files(lines: DataFrame, target: str, piece_lines: int = 100_000)
     is_first = F.row_number().over(Window.partitionBy("folder", "file").orderBy("line_no")) == 1
     text = F.concat_ws("\n", F.when(is_first & (piece > 0), HEADER), "line_text")
     (
-        placed.withColumn("line_text", text)
+        spread_out(placed, "folder", "file")
+        .withColumn("line_text", text)
         .sortWithinPartitions("folder", "file", "line_no")
         .select("folder", "file", "line_text")
         .write.partitionBy("folder", "file")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from marketbars.distributed.checkpoints import checkpoint
 from marketbars.distributed.joins import spread_join
+from marketbars.distributed.partitions import on_all_cores
 from marketbars.schema import FILE_KEY, MEASURES, PRICE_FILE_COLUMNS
 
 Paths = str | os.PathLike | Sequence[str | os.PathLike]
@@ -28,7 +29,7 @@ _BOUND_CELLS = rf"^{_CELL}(?:,{_CELL}){{0,{len(PRICE_FILE_COLUMNS) - 1}}}"
 _MAX_CELLS = 20_480
 
 # The CSV source skips headers and blank lines without a shuffle, even in a file that is read by
-# many tasks. With a separator that never occurs and no quoting, it hands over the other lines whole.
+# many tasks. With a separator that never occurs and no quoting, it yields the other lines whole.
 _DATA_LINE_OPTIONS = {
     "header": "true",
     "sep": "\x1f\x1e\x1d",
@@ -55,46 +56,41 @@ def stream_price_files(spark: SparkSession, folder: str, **options: str) -> Data
 def read_price_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """The files as rows of ``folder``, ``file_name``, ``line_no`` and ``line_text``.
 
-    Jobs in which a later line overrides an earlier one start here. Lines are numbered within each
-    input split and shifted by the lines of earlier splits, so no task sorts a whole large file.
+    Jobs in which a later line overrides an earlier one start here. A line's number is its place in
+    its input split plus the lines of earlier splits, so no task has to sort or read a whole file.
     """
     text = spark.read.text(_as_list(paths), recursiveFileLookup=True)
-    lines = text.select(
-        *_source_names(),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("read_order"),
-        F.col("value").alias("line_text"),
+    # Saved at once, because a second scan might split the files differently.
+    lines = checkpoint(
+        text.select(
+            *_source_names(),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("read_order"),
+            F.col("value").alias("line_text"),
+        )
     )
     split_key = [*FILE_KEY, "split"]
-    earlier_splits = (
-        Window.partitionBy(*FILE_KEY).orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = lines.groupBy(*split_key).agg(
+        F.count("*").alias("n_lines"), F.max("read_order").alias("last_read")
     )
-    shifts = (
-        lines.groupBy(*split_key)
-        .count()
-        .select(*split_key, F.sum("count").over(earlier_splits).alias("shift"))
-        .dropna()
+    last_line_no = F.sum("n_lines").over(Window.partitionBy(*FILE_KEY).orderBy("split"))
+    shifts = splits.select(*split_key, (last_line_no - F.col("last_read")).alias("shift"))
+    return spread_join(lines, checkpoint(shifts), split_key).select(
+        *FILE_KEY, (F.col("read_order") + F.col("shift")).alias("line_no"), "line_text"
     )
-    in_split = F.row_number().over(Window.partitionBy(*split_key).orderBy("read_order"))
-    numbered = spread_join(lines.withColumn("line_no", in_split), checkpoint(shifts), split_key, "left")
-    line_no = F.col("line_no") + F.coalesce("shift", F.lit(0))
-    return numbered.select(*FILE_KEY, line_no.alias("line_no"), "line_text")
 
 
 def with_header_no(lines: DataFrame) -> DataFrame:
-    """Add ``header_no``: the number of the file's first line that is not blank.
-
-    That is nearly always 1. Only the other files are joined in, so the lines are not shuffled.
-    """
-    headers = lines.where(~_is_blank()).groupBy(*FILE_KEY).agg(F.min("line_no").alias("header_no"))
-    unusual = checkpoint(headers.where(F.col("header_no") != 1))
-    return spread_join(lines, unusual, FILE_KEY, "left").fillna({"header_no": 1})
+    """Add ``header_no``: the number of the file's first line that is not blank."""
+    return _join_headers(lines, _describe_files(lines))
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
     """The numbered lines that give a row: all but blank lines and each file's header."""
+    files = _describe_files(lines)
     follows_header = F.col("line_no") > F.col("header_no")
-    return with_header_no(lines).where(follows_header & ~_is_blank()).drop("header_no")
+    kept = _join_headers(lines, files).where(follows_header & ~_is_blank()).drop("header_no")
+    return on_all_cores(kept, n_rows=files.agg(F.sum("n_lines")).first()[0] or 0)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -112,6 +108,17 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _describe_files(lines: DataFrame) -> DataFrame:
+    figures = F.min("line_no").alias("header_no"), F.count("*").alias("n_lines")
+    return checkpoint(lines.where(~_is_blank()).groupBy(*FILE_KEY).agg(*figures))
+
+
+def _join_headers(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """A header is nearly always line 1. Joining only the other files spares the lines a shuffle."""
+    unusual = files.where(F.col("header_no") != 1).drop("n_lines")
+    return spread_join(lines, unusual, FILE_KEY, "left").fillna({"header_no": 1})
+
+
 def _read_cell(name: str, form: str, kind: str) -> Column:
     """A cast alone would also accept text such as ``2019`` for a date or ``12d`` for a number."""
     return F.when(F.col(name).rlike(form), F.col(name).try_cast(kind))
@@ -137,4 +144,5 @@ def _unescape_uri(text: Column) -> Column:
 
 
 def _as_list(paths: Paths) -> list[str]:
-    return [os.fspath(path) for path in ([paths] if isinstance(paths, (str, os.PathLike)) else paths)]
+    listed = [paths] if isinstance(paths, (str, os.PathLike)) else paths
+    return [os.fspath(path) for path in listed]

@@ -50,9 +50,9 @@ class StoredTable:
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The current rows of the partitions that ``rows`` fall in; other files are not opened."""
-        touched = rows.select(self._period()).distinct()
-        # One value per calendar period, however many rows there are.
-        return self._current(F.col("period").isin([row[0] for row in touched.collect()]))
+        # One value per calendar period is collected, however many rows there are.
+        touched = rows.select(F.unix_date(self._period())).distinct().collect()
+        return self._current(F.unix_date("period").isin([row[0] for row in touched]))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows``, unique by the keys, the whole table. Returns them as written."""
@@ -81,7 +81,8 @@ class StoredTable:
         if len(snapshot + patches) <= 1:
             rows = self._scan(snapshot + patches).where(wanted)
         elif self.version:
-            rows = newest_rows(self._scan(snapshot + patches).where(wanted), self.keys, self.version)
+            written = self._scan(snapshot + patches).where(wanted)
+            rows = newest_rows(written, self.keys, self.version)
         else:
             changed = self._scan(patches).where(wanted)
             kept = self._scan(snapshot).where(wanted).join(changed, list(self.keys), "left_anti")

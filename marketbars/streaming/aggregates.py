@@ -73,7 +73,8 @@ class LiveBasketRatios(_LiveAggregate):
     """Each basket's signed upside/downside ratio, for the dates on which all members have a bar."""
 
     def __init__(self, baskets: Baskets, folder: str, version: str = "bar_id") -> None:
-        schema = f"basket_id bigint, ts timestamp_ntz, {doubles('upside', 'downside', 'signed_ratio')}"
+        figures = doubles("upside", "downside", "signed_ratio")
+        schema = f"basket_id bigint, ts timestamp_ntz, {figures}"
         spark = baskets.members.sparkSession
         output = StoredTable(spark, f"{folder}/ratios", schema, ["basket_id", "ts"])
         super().__init__(folder, output, version, ("open", "close", "volume"), unit="month")

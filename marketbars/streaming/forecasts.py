@@ -34,7 +34,8 @@ class LiveForecasts(LiveTable):
             spark, f"{folder}/updates", f"update_id bigint, {BAR_SCHEMA}", version="update_id"
         )
         if not self.models.exists():
-            self.models.replace(regression.fit_models(features.feature_table(bar_series(stored_rows))))
+            training_rows = features.feature_table(bar_series(stored_rows))
+            self.models.replace(regression.fit_models(training_rows))
         if not self.context.exists():
             n_bars = look_back(features.feature_formulas())
             self.context.replace(first_rows(current_bars(stored_rows), n_bars, F.desc("ts")))
@@ -47,9 +48,9 @@ class LiveForecasts(LiveTable):
             .agg(F.min("ts").alias("first_touched"))
             .join(context.groupBy("symbol").agg(F.max("ts").alias("last_stored")), "symbol")
         )
-        rows = checkpoint(spread_join(with_updates(context, self.updates.read()), touched, ["symbol"]))
-        featured = add_indicators(bar_series(rows, version="version"), **features.feature_formulas())
-        revised = featured.where(
+        rows = spread_join(with_updates(context, self.updates.read()), touched, ["symbol"])
+        series = bar_series(checkpoint(rows), version="version")
+        revised = add_indicators(series, **features.feature_formulas()).where(
             (F.col("ts") > F.col("last_stored")) & (F.col("ts") >= F.col("first_touched"))
         )
         self.output.upsert(regression.predict(self.models.read(), revised))

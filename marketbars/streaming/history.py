@@ -10,7 +10,8 @@ class LiveHistory(LiveTable):
     """Starts as the newest versions of ``stored_rows``, then merges each batch of updates."""
 
     def __init__(self, stored_rows: DataFrame, folder: str) -> None:
-        super().__init__(folder, history.history_table(stored_rows.sparkSession, f"{folder}/history"))
+        table = history.history_table(stored_rows.sparkSession, f"{folder}/history")
+        super().__init__(folder, table)
         history.start_history(self.output, stored_rows)
 
     def absorb(self, batch: DataFrame) -> None:

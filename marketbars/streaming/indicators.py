@@ -41,9 +41,9 @@ class LiveIndicators(LiveTable):
 
         # After the limit, a symbol's window holds only a handful of rows.
         window = Window.partitionBy("symbol").orderBy("ts")
-        computed = recent.withColumns({name: each.over(window) for name, each in indicators.items()})
+        values = recent.withColumns({name: each.over(window) for name, each in indicators.items()})
         self.output.upsert(
-            computed.groupBy("symbol").agg(
+            values.groupBy("symbol").agg(
                 F.max("ts").alias("last_ts"),
                 *(F.max_by(name, "ts").alias(name) for name in ("close", *indicators)),
                 F.collect_list(F.struct(*_REMEMBERED)).alias("recent"),
