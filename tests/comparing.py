@@ -1,5 +1,8 @@
 """Comparing Spark results with expected tables, whatever their row order."""
 
+import contextlib
+import io
+
 import duckdb
 import numpy as np
 import pyarrow as pa
@@ -17,6 +20,13 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
 def assert_same_rows(
     actual: DataFrame,
     expected: DataFrame | pa.Table | list[tuple],
