@@ -12,6 +12,8 @@ from marketbars.settings import BROADCAST_BYTES, JOIN_CELL_ROWS, SHUFFLE_PARTITI
 # and yields less than this fraction of the join's rows.
 _MAX_SALTED_KEYS = 65_536
 _WORD_BYTES = 8
+_TIMES = (T.DateType, T.TimestampNTZType, T.TimestampType)
+_FIXED_WIDTH = (T.NumericType, T.BooleanType, *_TIMES)
 
 
 def size_in_bytes(frame: DataFrame) -> int:
@@ -42,17 +44,14 @@ def spread_join(
 
 
 def _value_bytes(value: Column, kind: T.DataType) -> Column:
-    if isinstance(kind, (T.StringType, T.BinaryType)):
-        return F.coalesce(F.octet_length(value), F.lit(0)) + _WORD_BYTES
-    if isinstance(kind, T.StructType):
-        return sum(_value_bytes(value[field.name], field.dataType) for field in kind)
-    if isinstance(kind, T.ArrayType):
-        start = F.lit(_WORD_BYTES).cast("long")
-        total = F.aggregate(
-            value, start, lambda so_far, item: so_far + _value_bytes(item, kind.elementType)
-        )
-        return F.coalesce(total, start)
-    return F.lit(_WORD_BYTES)
+    """One word, plus the contents of a value whose width varies."""
+    if isinstance(kind, _FIXED_WIDTH):
+        return F.lit(_WORD_BYTES).cast("long")
+    if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, _FIXED_WIDTH):
+        contents = F.array_size(value).cast("long") * _WORD_BYTES
+    else:
+        contents = F.octet_length(value.cast("string")).cast("long")
+    return F.coalesce(contents, F.lit(0)) + _WORD_BYTES
 
 
 def _salted_join(left: DataFrame, right: DataFrame, on: list[str], how: str) -> DataFrame:
@@ -77,7 +76,7 @@ def _salted_join(left: DataFrame, right: DataFrame, on: list[str], how: str) ->
 
 def _stable_hash(frame: DataFrame) -> Column:
     """A hash that a retried task repeats. Floats stay out: a recomputed sum may differ slightly."""
-    exact = (T.StringType, T.IntegralType, T.DateType, T.TimestampNTZType, T.TimestampType)
+    exact = (T.StringType, T.IntegralType, *_TIMES)
     names = (field.name for field in frame.schema if isinstance(field.dataType, exact))
     return F.xxhash64(F.lit(0), *names)
 

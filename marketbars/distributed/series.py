@@ -74,9 +74,14 @@ class Slices:
     order: str
     is_cut: bool
 
+    @property
+    def key(self) -> list[str]:
+        """The columns that tell one slice from another."""
+        return [*self.by, _SLICE] if self.is_cut else list(self.by)
+
     def window(self, *within: Column) -> WindowSpec:
         """The ordered window of a slice, restarting wherever a ``within`` value changes."""
-        return Window.partitionBy(*self._partition, *within).orderBy(self.order)
+        return Window.partitionBy(*self.key, *within).orderBy(self.order)
 
     def add(self, **columns: Column) -> Slices:
         """Add columns. Their frames may reach as far as `Series.slices` was told."""
@@ -104,7 +109,7 @@ class Slices:
         }
         slice_totals = (
             rows.where(F.col(_SLICE).isNotNull())
-            .groupBy(*self._partition)
+            .groupBy(*self.key)
             .agg(*(total.aggregate(total.value).alias(name) for name, total in totals.items()))
             .withColumns(carried)
             .drop(*totals)
@@ -113,26 +118,16 @@ class Slices:
             name: total.combine(F.col(name), F.col(f"_carried_{name}"))
             for name, total in totals.items()
         }
-        joined = _attach(in_slice, slice_totals, self._partition)
+        joined = _attach(in_slice, slice_totals, self.key)
         return joined.withColumns(combined).drop(_SLICE, *carried)
 
     def frame(self) -> DataFrame:
         """The rows, each once, with the columns that were added."""
         return self._own_rows().drop(_SLICE)
 
-    @property
-    def _partition(self) -> list[str]:
-        return [*self.by, _SLICE] if self.is_cut else list(self.by)
-
     def _own_rows(self) -> DataFrame:
         return self.rows.where(~F.col(_BORROWED)).drop(_BORROWED) if self.is_cut else self.rows
 
-    def newest(self, version: str) -> Slices:
-        """Keep the highest ``version`` of each row, using the sort that windows need anyway."""
-        following = F.lead(self.order).over(self.window().orderBy(self.order, version))
-        rows = self.rows.withColumn("_superseded", following.eqNullSafe(F.col(self.order)))
-        return replace(self, rows=rows.where(~F.col("_superseded")).drop("_superseded"))
-
 
 @dataclass(frozen=True)
 class _Shape:
@@ -149,6 +144,8 @@ class Series:
 
     Without a ``version`` column, the order value must be unique within its series. With one, rows
     may repeat it, and only the row with the highest version counts.
+
+    `slices` and `colocated` run a small job over the key columns, to learn what needs cutting.
     """
 
     rows: DataFrame
@@ -162,22 +159,39 @@ class Series:
         return bars if isinstance(bars, Series) else cls(bars)
 
     def slices(self, before: int = 0, after: int = 0) -> Slices:
-        """Prepare for frames that reach ``before`` rows back and ``after`` rows ahead.
-
-        This runs a small job over the key columns, to learn whether any series needs cutting.
+        """Prepare for window frames that reach ``before`` rows back and ``after`` rows ahead."""
+        slices, has_versions = self._arrange(before, after)
+        if not has_versions:
+            return slices
+        # Sorting by version as well lets old ones drop out in the sort that windows need anyway.
+        following = F.lead(self.order).over(slices.window().orderBy(self.order, self.version))
+        rows = slices.rows.withColumn("_superseded", following.eqNullSafe(F.col(self.order)))
+        return replace(slices, rows=rows.where(~F.col("_superseded")).drop("_superseded"))
+
+    def colocated(self) -> DataFrame:
+        """The rows that count, with each series or slice in one partition.
+
+        An aggregation per series then has little or nothing left to shuffle.
         """
+        slices, has_versions = self._arrange(before=0, after=0)
+        rows = slices.rows.repartition(*slices.key)
+        if has_versions:
+            rows = newest_rows(rows, [*slices.key, self.order], self.version)
+        return rows.drop(_SLICE, _BORROWED)
+
+    def _arrange(self, before: int, after: int) -> tuple[Slices, bool]:
+        """The rows assigned to slices, and whether old versions are still among them."""
         slice_rows = SLICE_ROWS.read(self.rows.sparkSession)
         shape = self._estimate_shape(stride=max(1, slice_rows // _SAMPLES_PER_SLICE))
         slice_rows = max(slice_rows, shape.total_rows // _TARGET_SLICES, before + after + 1)
 
-        rows, version = self.rows, self.version
-        if version and shape.has_piles:
-            rows, version = newest_rows(rows, [*self.by, self.order], version), None
+        rows, has_versions = self.rows, self.version is not None
+        if has_versions and shape.has_piles:
+            rows, has_versions = newest_rows(rows, [*self.by, self.order], self.version), False
         is_cut = shape.longest > slice_rows
         if is_cut:
             rows = self._deal(rows, slice_rows, shape.longest, before, after)
-        slices = Slices(rows, self.by, self.order, is_cut)
-        return slices.newest(version) if version else slices
+        return Slices(rows, self.by, self.order, is_cut), has_versions
 
     def _marks(self, stride: int) -> DataFrame:
         """About one in ``stride`` keys. The filter is pushed below joins and aggregations."""

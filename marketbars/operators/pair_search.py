@@ -47,7 +47,7 @@ def correlated_pairs(
     returns. ``recall`` is the chance aimed at for a pair that only just meets both the correlation
     and the overlap; any stronger pair is found more surely.
     """
-    all_returns = bar_figures.daily_return(Series.of(bars).slices().frame())
+    all_returns = bar_figures.daily_return(Series.of(bars).colocated())
     returns = checkpoint(all_returns.select("symbol", "ts", "daily_return").dropna())
     # Times that only one symbol has lengthen its vector and add nothing to the dot product.
     weakest_cosine = min_corr * min_overlap_percent / 100

@@ -137,8 +137,10 @@ def _pack(bars: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per symbol and pack, with arrays in matching order for ts and each column."""
     ts = F.col("ts")
     pack = period_start(ts, "quarter").cast("timestamp_ntz") + time_of_day(ts)
-    packed = bars.groupBy("symbol", pack.alias("_pack")).agg(
-        F.collect_list(F.struct(ts, *columns)).alias("points")
+    packed = (
+        spread_out(bars.withColumn("_pack", pack), "symbol", "_pack")
+        .groupBy("symbol", "_pack")
+        .agg(F.collect_list(F.struct(ts, *columns)).alias("points"))
     )
     return packed.select("symbol", "_pack", *(f"points.{name}" for name in ("ts", *columns)))
 
@@ -154,11 +156,11 @@ def _align(bars: DataFrame, pairs: DataFrame, columns: Sequence[str]) -> DataFra
             F.col(columns[0]),
         )
 
-    packs_a = spread_out(packs, "symbol", "_pack").withColumnRenamed("symbol", "symbol_a")
+    packs_a, packs_b = (packs.withColumnRenamed("symbol", name) for name in PAIR_KEY)
     first = spread_join(packs_a, pairs, ["symbol_a"]).select(
         *pairs.columns, "_pack", F.col("ts").alias("_times_a"), values("a").alias("_values_a")
     )
-    both = spread_join(first, packs.withColumnRenamed("symbol", "symbol_b"), ["symbol_b", "_pack"])
+    both = spread_join(first, packs_b, ["symbol_b", "_pack"])
     points = both.select(
         *pairs.columns,
         "_values_a",

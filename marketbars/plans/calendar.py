@@ -28,7 +28,7 @@ FROM daily_bars"""
 
 def weekly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's mean open and close per week, by calendar year and by ISO year."""
-    return calendar.weekly_mean(inputs.daily_bars(spark, data_dir), "calendar", "iso")
+    return calendar.weekly_mean(inputs.daily_bars_by_symbol(spark, data_dir), "calendar", "iso")
 
 
 WEEKLY_MEAN_SQL = " UNION ALL".join(
@@ -41,7 +41,7 @@ WEEKLY_MEAN_SQL = " UNION ALL".join(
 
 def monthly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's mean open and close per calendar month."""
-    return calendar.monthly_mean(inputs.daily_bars(spark, data_dir))
+    return calendar.monthly_mean(inputs.daily_bars_by_symbol(spark, data_dir))
 
 
 MONTHLY_MEAN_SQL = f"""
@@ -51,7 +51,7 @@ FROM {sql.DAILY} GROUP BY ALL"""
 
 def yearly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's mean open and close per calendar year."""
-    return calendar.yearly_mean(inputs.daily_bars(spark, data_dir))
+    return calendar.yearly_mean(inputs.daily_bars_by_symbol(spark, data_dir))
 
 
 YEARLY_MEAN_SQL = f"SELECT symbol, year(ts)::int AS year, {_MEANS} FROM {sql.DAILY} GROUP BY ALL"
@@ -59,7 +59,7 @@ YEARLY_MEAN_SQL = f"SELECT symbol, year(ts)::int AS year, {_MEANS} FROM {sql.DAI
 
 def month_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's mean close per month, and its change from the month before."""
-    return calendar.month_change(inputs.daily_bars(spark, data_dir))
+    return calendar.month_change(inputs.daily_bars_by_symbol(spark, data_dir))
 
 
 MONTH_CHANGE_SQL = f"""
@@ -70,7 +70,7 @@ FROM ({MONTHLY_MEAN_SQL})"""
 
 def resample_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily bars rolled up into month and year candles."""
-    return candles.resample_bars(inputs.daily_bars(spark, data_dir), "month", "year")
+    return candles.resample_bars(inputs.daily_bars_by_symbol(spark, data_dir), "month", "year")
 
 
 RESAMPLE_BARS_SQL = " UNION ALL".join(

@@ -13,6 +13,11 @@ def daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_bars(read_table(spark, data_dir, "daily_bars")).drop("bar_id")
 
 
+def daily_bars_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`daily_bars`, partitioned so that aggregating per symbol needs no second full shuffle."""
+    return daily_series(spark, data_dir).colocated().drop("bar_id")
+
+
 def intraday_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current bars of the intraday feed."""
     return current_bars(read_table(spark, data_dir, "intraday_bars")).drop("bar_id")

@@ -22,7 +22,7 @@ QUALIFY row_number() OVER (PARTITION BY ts ORDER BY daily_return DESC, symbol) =
 
 def monthly_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten companies with the best return in each calendar month."""
-    return market.monthly_leaders(inputs.daily_bars(spark, data_dir))
+    return market.monthly_leaders(inputs.daily_bars_by_symbol(spark, data_dir))
 
 
 MONTHLY_LEADERS_SQL = f"""

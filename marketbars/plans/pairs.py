@@ -17,11 +17,11 @@ def align_pair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ALIGN_PAIR_SQL = f"""
 WITH cells AS (
-    SELECT * FROM {sql.DAILY} UNPIVOT INCLUDE NULLS (value FOR measure IN ({sql.MEASURE_LIST})))
+    SELECT * FROM {sql.DAILY} UNPIVOT INCLUDE NULLS (value FOR measure IN ({sql.MEASURE_LIST}))),
+a AS MATERIALIZED (SELECT * FROM symbol_pairs JOIN cells ON symbol = symbol_a AND measure = col_a)
 SELECT pair_id, a.ts, a.value AS value_a, b.value AS value_b
-FROM symbol_pairs
-JOIN cells a ON a.symbol = symbol_a AND a.measure = col_a
-JOIN cells b ON b.symbol = symbol_b AND b.measure = coalesce(col_b, col_a) AND b.ts = a.ts"""
+FROM a JOIN cells b
+ON b.symbol = symbol_b AND b.measure = coalesce(col_b, col_a) AND b.ts = a.ts"""
 
 
 def pair_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,10 +77,9 @@ named AS (
     SELECT symbol_a, symbol_b FROM (
         SELECT symbol_a, symbol_b FROM symbol_pairs
         UNION SELECT symbol_b, symbol_a FROM symbol_pairs)),
+a AS MATERIALIZED (SELECT * FROM named JOIN bar_returns ON symbol = symbol_a),
 links AS MATERIALIZED (
-    SELECT symbol_a, symbol_b FROM named
-    JOIN bar_returns a ON a.symbol = symbol_a
-    JOIN bar_returns b ON b.symbol = symbol_b AND b.ts = a.ts
+    SELECT symbol_a, symbol_b FROM a JOIN bar_returns b ON b.symbol = symbol_b AND b.ts = a.ts
     GROUP BY symbol_a, symbol_b
     HAVING count(*) >= 30 AND {sql.pearson("a.daily_return", "b.daily_return")} >= 0.7),
 reachable(symbol, other) AS (

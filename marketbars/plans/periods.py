@@ -11,7 +11,7 @@ from marketbars.sources.tables import read_table
 def period_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's mean open and close over every reporting period."""
     return periods.period_average(
-        inputs.daily_bars(spark, data_dir), read_table(spark, data_dir, "report_periods")
+        inputs.daily_bars_by_symbol(spark, data_dir), read_table(spark, data_dir, "report_periods")
     )
 
 
@@ -23,7 +23,7 @@ FROM {sql.PERIOD_BARS} GROUP BY ALL"""
 def period_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's return from the open of a period's first date to the close of its last."""
     return periods.period_return(
-        inputs.daily_bars(spark, data_dir), read_table(spark, data_dir, "report_periods")
+        inputs.daily_bars_by_symbol(spark, data_dir), read_table(spark, data_dir, "report_periods")
     )
 
 

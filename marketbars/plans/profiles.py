@@ -63,7 +63,7 @@ CORRELATION_MATRIX_SQL = _FINITE_FEED + " UNION ALL".join(
 
 def column_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely each company's daily highs and lows move together."""
-    return profiling.column_correlation(inputs.daily_bars(spark, data_dir))
+    return profiling.column_correlation(inputs.daily_bars_by_symbol(spark, data_dir))
 
 
 COLUMN_CORRELATION_SQL = f"""
@@ -73,7 +73,7 @@ FROM {sql.DAILY} GROUP BY symbol"""
 
 def mean_gap_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean number of calendar days between each company's consecutive daily bars."""
-    return profiling.mean_gap_days(inputs.daily_bars(spark, data_dir))
+    return profiling.mean_gap_days(inputs.daily_bars_by_symbol(spark, data_dir))
 
 
 MEAN_GAP_DAYS_SQL = f"""
