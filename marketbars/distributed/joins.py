@@ -1,5 +1,11 @@
-"""Equi-joins that broadcast only what they have measured, and salt hot keys otherwise."""
+"""Equi-joins that broadcast only what they have measured, and salt hot keys otherwise.
 
+Adaptive execution splits a skewed join too, but only by the size of its inputs, and only if no
+later step relies on its partitioning. That is enough for a lookup that ends a plan, which may use
+a plain join. Joins that multiply rows or feed an aggregation use `spread_join`.
+"""
+
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -8,9 +14,14 @@ from pyspark.sql import types as T
 
 from marketbars.settings import BROADCAST_BYTES, JOIN_CELL_ROWS, SHUFFLE_PARTITIONS
 
+_log = logging.getLogger(__name__)
+
 # Bounds the broadcast list of keys to salt. Any other key joins unsalted, which is just as exact,
 # and yields less than this fraction of the join's rows.
 _MAX_SALTED_KEYS = 65_536
+# The large side's key counts are estimated from one row in this many.
+_COUNTING_STRIDE = 16
+
 _WORD_BYTES = 8
 _TIMES = (T.DateType, T.TimestampNTZType, T.TimestampType)
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, *_TIMES)
@@ -22,6 +33,11 @@ def size_in_bytes(frame: DataFrame) -> int:
     return frame.agg(F.sum(row_bytes)).first()[0] or 0
 
 
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """Measure a join side, and mark it for broadcasting if it is small enough."""
+    return F.broadcast(frame) if _is_small(frame) else frame
+
+
 def spread_join(
     left: DataFrame,
     right: DataFrame,
@@ -33,16 +49,21 @@ def spread_join(
 
     ``right`` is measured, unless the caller knows an upper bound ``right_bytes``, and is broadcast
     if it is small enough. Otherwise both sides are shuffled with their hot keys salted.
-    ``how`` is ``inner``, ``left`` or ``left_semi``. Checkpoint a ``right`` that is costly to
-    compute, because it is read more than once.
+    Checkpoint a ``right`` that is costly to compute, because it is read more than once.
     """
-    if right_bytes is None:
-        right_bytes = size_in_bytes(right)
-    if right_bytes <= BROADCAST_BYTES.read(left.sparkSession):
+    if how not in ("inner", "left", "left_semi"):
+        raise ValueError(f"Cannot spread a join of type {how!r}")
+    if _is_small(right, right_bytes):
         return left.join(F.broadcast(right), list(on), how)
+    _log.info("A side is too large to broadcast; salting the join on %s", ", ".join(on))
     return _salted_join(left, right, list(on), how)
 
 
+def _is_small(frame: DataFrame, known_bytes: int | None = None) -> bool:
+    size = size_in_bytes(frame) if known_bytes is None else known_bytes
+    return size <= BROADCAST_BYTES.read(frame.sparkSession)
+
+
 def _value_bytes(value: Column, kind: T.DataType) -> Column:
     """One word, plus the contents of a value whose width varies."""
     if isinstance(kind, _FIXED_WIDTH):
@@ -66,7 +87,7 @@ def _salted_join(left: DataFrame, right: DataFrame, on: list[str], how: str) ->
         picks, copies = (F.coalesce(F.col(name), F.lit(1)) for name in (picked, copied))
         return side.join(grids, on, "left").select(
             *side.columns,
-            F.pmod(_stable_hash(side), picks).alias(picked),
+            F.pmod(_stable_hash(side, "salt"), picks).alias(picked),
             F.explode(F.sequence(F.lit(0), copies - 1)).alias(copied),
         )
 
@@ -74,13 +95,6 @@ def _salted_join(left: DataFrame, right: DataFrame, on: list[str], how: str) ->
     return place(left, *cell).join(place(right, *reversed(cell)), on + cell, how).drop(*cell)
 
 
-def _stable_hash(frame: DataFrame) -> Column:
-    """A hash that a retried task repeats. Floats stay out: a recomputed sum may differ slightly."""
-    exact = (T.StringType, T.IntegralType, *_TIMES)
-    names = (field.name for field in frame.schema if isinstance(field.dataType, exact))
-    return F.xxhash64(F.lit(0), *names)
-
-
 def _hot_key_grids(
     left: DataFrame, right: DataFrame, on: list[str], split_right: bool
 ) -> DataFrame:
@@ -88,16 +102,16 @@ def _hot_key_grids(
 
     Outer and semi joins must see all of a left row's matches together, so they get one column.
     """
-    spark = left.sparkSession
-    n_left, n_right = F.col("_n_left"), F.col("_n_right")
+    counted = left.where(_stable_hash(left, "count") % _COUNTING_STRIDE == 0)
     counts = (
-        left.groupBy(*on)
-        .agg(F.count("*").cast("double").alias("_n_left"))
-        .join(right.groupBy(*on).agg(F.count("*").alias("_n_right")), on)
+        right.groupBy(*on)
+        .agg(F.count("*").alias("_n_right"))
+        .join(counted.groupBy(*on).agg(F.count("*").alias("_n_counted")), on, "left")
     )
+    n_left, n_right = F.coalesce("_n_counted", F.lit(0.5)) * _COUNTING_STRIDE, F.col("_n_right")
     cells = F.least(
-        F.ceil(n_left * n_right / JOIN_CELL_ROWS.read(spark)),
-        F.lit(4 * SHUFFLE_PARTITIONS.read(spark)),
+        F.ceil(n_left * n_right / JOIN_CELL_ROWS.read(left.sparkSession)),
+        F.lit(4 * SHUFFLE_PARTITIONS.read(left.sparkSession)),
     )
     grid_rows = F.least(cells, F.ceil(F.sqrt(cells * n_left / n_right))) if split_right else cells
     return (
@@ -106,3 +120,10 @@ def _hot_key_grids(
         .limit(_MAX_SALTED_KEYS)
         .select(*on, grid_rows.alias("_grid_row"), F.ceil(cells / grid_rows).alias("_grid_column"))
     )
+
+
+def _stable_hash(frame: DataFrame, seed: str) -> Column:
+    """A hash that a retried task repeats. Floats stay out: a recomputed sum may differ slightly."""
+    exact = (T.StringType, T.IntegralType, *_TIMES)
+    names = (field.name for field in frame.schema if isinstance(field.dataType, exact))
+    return F.xxhash64(F.lit(seed), *names)

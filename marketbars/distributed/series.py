@@ -15,6 +15,7 @@ Marks only place the cuts: every row is processed, and the rows are shuffled onc
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -25,6 +26,8 @@ from marketbars.distributed.versions import newest_rows
 from marketbars.schema import SYMBOL_KEY
 from marketbars.settings import SLICE_ROWS
 
+_log = logging.getLogger(__name__)
+
 _SLICE = "_slice"
 _BORROWED = "_borrowed"
 
@@ -190,6 +193,7 @@ class Series:
             rows, has_versions = newest_rows(rows, [*self.by, self.order], self.version), False
         is_cut = shape.longest > slice_rows
         if is_cut:
+            _log.info("Cutting series of up to %d rows every %d rows", shape.longest, slice_rows)
             rows = self._deal(rows, slice_rows, shape.longest, before, after)
         return Slices(rows, self.by, self.order, is_cut), has_versions
 

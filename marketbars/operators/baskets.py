@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +28,7 @@ class Baskets:
         listed = basket_members.select("basket_id", "symbol").where(F.col("symbol").isNotNull())
         self.members = listed.distinct()
         self.sizes = self.members.groupBy("basket_id").agg(F.count("*").alias("n_members"))
-        self._bytes = size_in_bytes(listed)
+        self._bytes = size_in_bytes(listed.withColumn("n_members", F.lit(0)))
 
     @classmethod
     def of_symbols(cls, spark: SparkSession, symbols: Iterable[str]) -> Baskets:
@@ -36,9 +36,15 @@ class Baskets:
         rows = [(1, symbol) for symbol in symbols]
         return cls(spark.createDataFrame(rows, "basket_id bigint, symbol string"))
 
-    def expand(self, rows: DataFrame) -> DataFrame:
-        """Each row once for every basket that holds its symbol, with ``basket_id``."""
-        return spread_join(rows, self.members, ["symbol"], right_bytes=self._bytes)
+    def expand(self, rows: DataFrame, with_size: bool = False) -> DataFrame:
+        """Each row once for every basket that holds its symbol, with ``basket_id``.
+
+        ``with_size`` also adds the basket's ``n_members``.
+        """
+        members = self.members
+        if with_size:
+            members = spread_join(members, self.sizes, ["basket_id"], right_bytes=self._bytes)
+        return spread_join(rows, members, ["symbol"], right_bytes=self._bytes)
 
     def holding_any(self, symbols: DataFrame) -> Baskets:
         """The baskets that hold at least one of the symbols in a one-column table."""
@@ -46,10 +52,6 @@ class Baskets:
         members = spread_join(self.members, hit, ["basket_id"], "left_semi", self._bytes)
         return Baskets(checkpoint(members))
 
-    def with_size(self, rows: DataFrame) -> DataFrame:
-        """Add ``n_members`` to rows that have a ``basket_id``."""
-        return spread_join(rows, self.sizes, ["basket_id"], right_bytes=self._bytes)
-
     def member_pairs(self) -> DataFrame:
         """Every two members of a basket, as ``symbol_a`` < ``symbol_b``, spread over all tasks."""
         first, second = (
@@ -63,7 +65,7 @@ class Baskets:
 
 def align_basket(bars: DataFrame, baskets: Baskets) -> DataFrame:
     """The members' bars at the times when every member of their basket has one."""
-    member_bars = baskets.with_size(baskets.expand(bars))
+    member_bars = baskets.expand(bars, with_size=True)
     counted = (
         Series(member_bars, by=["basket_id", "ts"], order="symbol")
         .slices()
@@ -73,9 +75,9 @@ def align_basket(bars: DataFrame, baskets: Baskets) -> DataFrame:
     return shared.select("basket_id", *bars.columns)
 
 
-def advancement_totals(member_bars: DataFrame, group: str, *extra: Column) -> DataFrame:
+def advancement_totals(member_bars: DataFrame, by: Sequence[str], *extra: Column) -> DataFrame:
     """Per group and ts: ``upside``, ``downside``, and how many bars are present and complete."""
-    return member_bars.groupBy(group, "ts").agg(
+    return member_bars.groupBy(*by, "ts").agg(
         F.count("*").alias("n_present"),
         F.count(prices.advancement()).alias("n_complete"),
         aggregates.upside().alias("upside"),
@@ -90,8 +92,7 @@ def upside_downside_ratio(bars: DataFrame, baskets: Baskets, signed: bool = Fals
     ``downside`` is negative. The quotient is ``signed_ratio`` if ``signed``, otherwise its size
     ``ratio``. All figures are null when a member's open, close or volume is missing.
     """
-    member_bars = baskets.expand(bars.select("symbol", "ts", "open", "close", "volume"))
-    days = baskets.with_size(advancement_totals(member_bars, "basket_id"))
+    days = advancement_totals(baskets.expand(bars, with_size=True), ["basket_id", "n_members"])
     upside, downside = (
         F.when(F.col("n_complete") == F.col("n_members"), F.col(name))
         for name in ("upside", "downside")

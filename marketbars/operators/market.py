@@ -7,12 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.distributed.checkpoints import checkpoint
-from marketbars.distributed.series import (
-    Series,
-    running_sum,
-    series_sum,
-    single_series,
-)
+from marketbars.distributed.series import Series, running_sum, series_sum, single_series
 from marketbars.functions import aggregates, prices
 from marketbars.functions.values import relative_change
 from marketbars.operators.candles import resample_bars

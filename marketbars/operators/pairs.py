@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marketbars.distributed.checkpoints import checkpoint
 from marketbars.distributed.components import connected_components
-from marketbars.distributed.joins import spread_join
+from marketbars.distributed.joins import size_in_bytes, spread_join
 from marketbars.distributed.partitions import spread_out
 from marketbars.distributed.series import Series
 from marketbars.functions import aggregates
@@ -25,6 +25,9 @@ from marketbars.sources.tables import SCHEMAS
 
 PAIR_KEY = ("symbol_a", "symbol_b")
 
+# Below this many packs, it hardly matters which symbol of a pair is looked up first.
+_MANY_PACKS = 200
+
 
 def pair_requests(
     spark: SparkSession,
@@ -146,31 +149,55 @@ def _pack(bars: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _align(bars: DataFrame, pairs: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The pairs' shared points. With several ``columns``, ``col_a`` and ``col_b`` choose."""
+    """The pairs' shared points. With several ``columns``, ``col_a`` and ``col_b`` choose.
+
+    Each pair fetches all packs of its leading symbol, and only matching packs of the other.
+    """
     packs = checkpoint(_pack(bars, columns))
 
-    def values(side: str) -> Column:
+    def side(a: str, b: str) -> Column:
+        return F.when(F.col("_a_leads"), F.col(a)).otherwise(F.col(b))
+
+    def values(measure: Column) -> Column:
         return functools.reduce(
-            lambda other, name: F.when(F.col(f"col_{side}") == name, F.col(name)).otherwise(other),
+            lambda other, name: F.when(measure == name, F.col(name)).otherwise(other),
             columns[1:],
             F.col(columns[0]),
         )
 
-    packs_a, packs_b = (packs.withColumnRenamed("symbol", name) for name in PAIR_KEY)
-    first = spread_join(packs_a, pairs, ["symbol_a"]).select(
-        *pairs.columns, "_pack", F.col("ts").alias("_times_a"), values("a").alias("_values_a")
-    )
-    both = spread_join(first, packs_b, ["symbol_b", "_pack"])
-    points = both.select(
+    oriented = _let_shorter_lead(pairs, packs).withColumn("symbol", side("symbol_a", "symbol_b"))
+    leading = spread_join(packs, oriented, ["symbol"]).select(
         *pairs.columns,
-        "_values_a",
-        F.col("ts").alias("_times_b"),
-        values("b").alias("_values_b"),
-        F.posexplode("_times_a").alias("_index_a", "_ts"),
-    ).withColumn("_index_b", F.array_position("_times_b", F.col("_ts")).cast("int") - 1)
-    return points.where(F.col("_index_b") >= 0).select(
+        "_a_leads",
+        "_pack",
+        side("symbol_b", "symbol_a").alias("symbol"),
+        F.col("ts").alias("_lead_times"),
+        values(side("col_a", "col_b")).alias("_lead_values"),
+    )
+    unpacked = (
+        spread_join(leading, packs, ["symbol", "_pack"])
+        .withColumn("_other_values", values(side("col_b", "col_a")))
+        .select("*", F.posexplode("_lead_times").alias("_index", "_ts"))
+    )
+    position = F.array_position("ts", F.col("_ts")).cast("int")
+    points = unpacked.where(position > 0).withColumns(
+        {"_lead": F.get("_lead_values", "_index"), "_other": F.get("_other_values", position - 1)}
+    )
+    return points.select(
         *pairs.columns,
         F.col("_ts").alias("ts"),
-        F.get("_values_a", "_index_a").alias("value_a"),
-        F.get("_values_b", "_index_b").alias("value_b"),
+        side("_lead", "_other").alias("value_a"),
+        side("_other", "_lead").alias("value_b"),
     )
+
+
+def _let_shorter_lead(pairs: DataFrame, packs: DataFrame) -> DataFrame:
+    """Add ``_a_leads``, so that a huge series is not copied once for every pair that names it."""
+    lengths = packs.groupBy("symbol").count().where(F.col("count") > _MANY_PACKS)
+    size = size_in_bytes(lengths)
+    if not size:
+        return pairs.withColumn("_a_leads", F.lit(True))
+    for symbol, length in zip(PAIR_KEY, ("_packs_a", "_packs_b")):
+        pairs = spread_join(pairs, lengths.toDF(symbol, length), [symbol], "left", size)
+    a_leads = F.zeroifnull("_packs_a") <= F.zeroifnull("_packs_b")
+    return checkpoint(pairs.withColumn("_a_leads", a_leads).drop("_packs_a", "_packs_b"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.distributed.checkpoints import checkpoint
-from marketbars.distributed.joins import spread_join
+from marketbars.distributed.joins import broadcast_if_small
 from marketbars.distributed.series import Series
 from marketbars.functions import aggregates, prices
 from marketbars.functions.dates import REVIEW_PERIOD, Period
@@ -58,8 +58,8 @@ def compare_members(
     have a bar, and ``signed_ratio`` is null unless all these bars are complete.
     """
     best = aggregates.best(prices.daily_return(), *labels).alias("best")
-    days = spread_join(advancement_totals(member_bars, group, best), checkpoint(groups), [group])
-    return days.withColumns(
+    days = advancement_totals(member_bars, [group], best)
+    return days.join(broadcast_if_small(checkpoint(groups)), group).withColumns(
         {
             "is_shared": _all_members("n_present"),
             "signed_ratio": F.when(_all_members("n_complete"), F.try_divide("upside", "downside")),
@@ -70,8 +70,7 @@ def compare_members(
 def basket_report(bars: DataFrame, baskets: Baskets, period: Period = REVIEW_PERIOD) -> DataFrame:
     """Per basket and ts: the day's winner, the upside/downside ratio and the period's winner."""
     facts = baskets.sizes.join(best_member_return(bars, baskets, period), "basket_id", "left")
-    member_bars = baskets.expand(bars.select("symbol", "ts", "open", "close", "volume"))
-    return compare_members(member_bars, facts, "basket_id", "symbol").select(
+    return compare_members(baskets.expand(bars), facts, "basket_id", "symbol").select(
         "basket_id",
         "ts",
         F.col("best.symbol").alias("best_symbol"),

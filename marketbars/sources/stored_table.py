@@ -2,14 +2,14 @@
 
 Every write goes to a new numbered folder and counts only once its marker file exists. A snapshot
 holds the whole table, and a patch only new and changed rows, so an update costs as much as the
-change and not as the table. Nothing is overwritten or deleted. A table has one writer at a time.
+change and not as the table. To keep reads short, many patches are folded into a roll-up, and many
+roll-ups into a snapshot. Nothing is overwritten or deleted. A table has one writer at a time.
 """
 
-from __future__ import annotations
-
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,15 @@ from marketbars.distributed.versions import newest_rows
 from marketbars.functions.dates import period_start
 from marketbars.schema import BAR_KEY
 
-_SNAPSHOT, _PATCH = "_SNAPSHOT", "_PATCH"
+_SNAPSHOT, _ROLLUP, _PATCH = "_SNAPSHOT", "_ROLLUP", "_PATCH"
+
+
+class _Commits(NamedTuple):
+    """The numbers of the folders that make up a table now, oldest first."""
+
+    snapshot: list[int]
+    rollups: list[int]
+    patches: list[int]
 
 
 @dataclass(frozen=True)
@@ -38,7 +46,7 @@ class StoredTable:
     version: str | None = None
     partition_unit: str | None = None
     time_column: str = "ts"
-    max_patches: int = 100
+    fold_after: int = 30
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
@@ -61,12 +69,15 @@ class StoredTable:
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Add or replace ``rows``, unique by the keys. Returns them as written."""
         written = self._commit(rows, _PATCH)
-        if len(self._live_commits()[1]) >= self.max_patches:
+        _, rollups, patches = self._live_commits()
+        if len(rollups) >= self.fold_after:
             self.compact()
+        elif len(patches) >= self.fold_after:
+            self._commit(self._newest(self._scan(patches)), _ROLLUP)
         return written
 
     def compact(self) -> None:
-        """Fold all patches into a snapshot. Folders with lower numbers are not read again."""
+        """Rewrite the table as a snapshot. Folders with lower numbers are not read again."""
         self.replace(self.read())
 
     @property
@@ -77,18 +88,22 @@ class StoredTable:
         return period_start(F.col(self.time_column), self.partition_unit)
 
     def _current(self, wanted: Column) -> DataFrame:
-        snapshot, patches = self._live_commits()
-        if len(snapshot + patches) <= 1:
-            rows = self._scan(snapshot + patches).where(wanted)
+        snapshot, rollups, patches = self._live_commits()
+        changes = rollups + patches
+        if len(snapshot + changes) <= 1:
+            rows = self._scan(snapshot + changes).where(wanted)
         elif self.version:
-            written = self._scan(snapshot + patches).where(wanted)
-            rows = newest_rows(written, self.keys, self.version)
+            rows = self._newest(self._scan(snapshot + changes).where(wanted))
         else:
-            changed = self._scan(patches).where(wanted)
+            # While the changes are small enough to broadcast, the snapshot is not shuffled.
+            changed = self._scan(changes).where(wanted)
             kept = self._scan(snapshot).where(wanted).join(changed, list(self.keys), "left_anti")
-            rows = kept.unionByName(newest_rows(changed, self.keys, "commit"))
+            rows = kept.unionByName(self._newest(changed))
         return rows.select(*self._columns)
 
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return newest_rows(rows, self.keys, self.version or "commit")
+
     def _scan(self, commits: list[int]) -> DataFrame:
         schema = f"{self.schema}, commit int" + (", period date" if self.partition_unit else "")
         if not commits:
@@ -110,11 +125,15 @@ class StoredTable:
         file_system.create(location, False).close()
         return self._scan([number]).select(*self._columns)
 
-    def _live_commits(self) -> tuple[list[int], list[int]]:
-        """The latest snapshot, as a list of at most one, and the patches after it."""
-        snapshot = self._numbers(f"commit=*/{_SNAPSHOT}")[-1:]
-        patches = self._numbers(f"commit=*/{_PATCH}")
-        return snapshot, [number for number in patches if number > max(snapshot, default=0)]
+    def _live_commits(self) -> _Commits:
+        snapshots, rollups, patches = (
+            self._numbers(f"commit=*/{marker}") for marker in (_SNAPSHOT, _ROLLUP, _PATCH)
+        )
+        return _Commits(
+            snapshot=snapshots[-1:],
+            rollups=[number for number in rollups if number > max(snapshots, default=0)],
+            patches=[number for number in patches if number > max(snapshots + rollups, default=0)],
+        )
 
     def _folder(self, commit: int) -> str:
         return f"{self.path}/commit={commit}"

@@ -27,7 +27,7 @@ def rows(spark):
     return lambda *values: spark.createDataFrame(list(values), SCHEMA).coalesce(1)
 
 
-@pytest.mark.parametrize("options", [{}, {"partition_unit": "month", "max_patches": 2}])
+@pytest.mark.parametrize("options", [{}, {"partition_unit": "month", "fold_after": 2}])
 def test_later_writes_win(table, rows, options):
     stored = table(**options)
     assert not stored.exists() and stored.read().isEmpty()
@@ -39,6 +39,15 @@ def test_later_writes_win(table, rows, options):
     assert_same_rows(stored.read(), [("A", JANUARY, None), ("A", MARCH, 2), ("B", JANUARY, 1)])
 
 
+def test_folding_keeps_the_rows_and_bounds_the_files_read(table, rows):
+    stored, expected = table(fold_after=2), {}
+    for value, symbol in enumerate("ABACBDA"):
+        stored.upsert(rows((symbol, JANUARY, value)))
+        expected[symbol] = symbol, JANUARY, value
+        assert_same_rows(stored.read(), list(expected.values()))
+        assert len(stored.read().inputFiles()) <= 2
+
+
 def test_with_a_version_column_the_higher_version_wins(table, rows):
     stored = table(version="value")
     stored.upsert(rows(("A", JANUARY, 5), ("B", JANUARY, 5)))
