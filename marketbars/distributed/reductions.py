@@ -38,7 +38,7 @@ class Reducer(Protocol):
         """The summary of the rows behind two summaries."""
 
     def finish(self, summary: Any) -> Iterable[tuple]:
-        """The result rows of a group, matching ``result_schema``."""
+        """The result rows of a group, matching ``result_schema``. NaN becomes null."""
 
 
 def reduce_groups(
@@ -102,4 +102,6 @@ def _to_rows(batches: Batches) -> Iterator[tuple]:
 
 def _to_batches(rows: Iterator[tuple], schema: pa.Schema) -> Batches:
     while batch := list(itertools.islice(rows, _OUTPUT_BATCH_ROWS)):
-        yield pa.record_batch([list(column) for column in zip(*batch)], schema=schema)
+        columns = zip(zip(*batch), schema.types)
+        arrays = [pa.array(values, kind, from_pandas=True) for values, kind in columns]
+        yield pa.record_batch(arrays, schema=schema)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from marketbars.distributed.series import Series, Slices, running_sum, series_sum
 from marketbars.functions import indicators as formulas
 from marketbars.functions.dates import date_of
-from marketbars.functions.values import count_missing
+from marketbars.functions.values import count_missing, finite
 from marketbars.operators.cleaning import handle_missing
 from marketbars.operators.indicators import Bars, add_indicators, indicator_slices
 from marketbars.schema import PRICES
@@ -68,6 +68,15 @@ def next_close_label(bars: Bars, reset_yearly: bool = False) -> DataFrame:
     return add_indicators(bars, label=formulas.next_close().yearly(reset_yearly))
 
 
+def feature_slices(
+    bars: Bars, reset_yearly: bool = False, momentum: str = "diff", include_mfi: bool = False
+) -> Slices:
+    """All bars with their `feature_formulas`. A feature that overflows counts as missing."""
+    computed = feature_formulas(reset_yearly, momentum, include_mfi)
+    derived = [name for name in computed if name not in PRICE_FEATURES]
+    return indicator_slices(bars, **computed).add(**{name: finite(F.col(name)) for name in derived})
+
+
 def feature_table(
     bars: Bars,
     missing: str = "drop",
@@ -76,10 +85,9 @@ def feature_table(
     include_mfi: bool = False,
 ) -> DataFrame:
     """Each bar's key, features and label. See `feature_formulas` and `handle_missing`."""
-    series = Series.of(bars)
     columns = [*(FEATURES_WITH_MFI if include_mfi else FEATURES), "label"]
-    rows = add_indicators(series, **feature_formulas(reset_yearly, momentum, include_mfi))
-    return handle_missing(rows, columns, missing).select(*series.by, "ts", *columns)
+    slices = feature_slices(bars, reset_yearly, momentum, include_mfi)
+    return handle_missing(slices.frame(), columns, missing).select(*slices.by, "ts", *columns)
 
 
 def zero_filled_feature_table(bars: Bars) -> DataFrame:
@@ -90,7 +98,7 @@ def zero_filled_feature_table(bars: Bars) -> DataFrame:
 def time_split_feature_table(bars: Bars, train: float = 0.8) -> DataFrame:
     """`feature_table` with the ``split`` of `time_split`, in a single shuffle."""
     columns = [*FEATURES, "label"]
-    slices = indicator_slices(bars, **feature_formulas()).where(count_missing(columns) == 0)
+    slices = feature_slices(bars).where(count_missing(columns) == 0)
     return _split_by_position(slices, train, "split").select(*slices.by, "ts", *columns, "split")
 
 

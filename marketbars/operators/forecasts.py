@@ -11,7 +11,7 @@ from marketbars.functions import aggregates
 from marketbars.functions.values import count_missing
 from marketbars.operators import features, regression
 from marketbars.operators.features import FEATURES, FEATURES_WITH_MFI
-from marketbars.operators.indicators import Bars, add_indicators
+from marketbars.operators.indicators import Bars
 from marketbars.schema import SYMBOL_KEY
 
 _SCORES = ("n_train", "n_test", "rmse", "r2")
@@ -80,9 +80,7 @@ def next_close_forecast(bars: Bars) -> DataFrame:
     The prediction is null if the history is too short or the latest bar lacks a feature.
     """
     columns = [*FEATURES, "label"]
-    rows = checkpoint(
-        add_indicators(bars, **features.feature_formulas()).select("symbol", "ts", *columns)
-    )
+    rows = checkpoint(features.feature_slices(bars).frame().select("symbol", "ts", *columns))
     is_complete = count_missing(columns) == 0
     models = checkpoint(regression.fit_models(rows.where(is_complete)))
     latest = rows.groupBy("symbol").agg(

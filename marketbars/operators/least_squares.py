@@ -91,6 +91,9 @@ def _merge(left: RowSummary, right: RowSummary) -> RowSummary:
 
 def _fit(factor: np.ndarray, columns: np.ndarray) -> tuple[float, np.ndarray]:
     """Intercept and weights; of equally good weights, those with the smallest norm."""
+    if not np.isfinite(np.linalg.norm(factor)):
+        # Absurd prices have overflowed. That costs this group its model, and no other.
+        return np.nan, np.full(len(columns), np.nan)
     features, label = factor[:, columns], factor[:, -1]
     # The first row of the factor carries the means, and the others the centred data.
     left, strengths, right = np.linalg.svd(features[1:], full_matrices=False)

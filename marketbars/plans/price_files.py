@@ -63,8 +63,9 @@ def load_price_files(
 ) -> DataFrame:
     """Write the waiting price lines out as CSV files, and load those into typed rows."""
     files = f"{output_dir or new_folder(spark, 'load')}/files"
-    write_price_files(read_table(spark, data_dir, "price_lines"), files)
-    return with_original_names(read_price_files(spark, files))
+    lines = read_table(spark, data_dir, "price_lines")
+    write_price_files(lines, files)
+    return with_original_names(read_price_files(spark, files), lines)
 
 
 LOAD_PRICE_FILES_SQL = f"{_LOADED} SELECT * EXCLUDE (line_no) FROM loaded"

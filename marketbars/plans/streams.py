@@ -26,9 +26,10 @@ from marketbars.streaming.price_files import load_available
 def stream_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the waiting price files into a new folder, stream them into a table and sum that up."""
     folder = new_folder(spark, "drop-off")
-    file_export.write_price_files(read_table(spark, data_dir, "price_lines"), f"{folder}/files")
+    lines = read_table(spark, data_dir, "price_lines")
+    file_export.write_price_files(lines, f"{folder}/files")
     arriving = price_files.stream_price_files(spark, f"{folder}/files")
-    return load_summary(load_available(file_export.with_original_names(arriving), folder))
+    return load_summary(load_available(file_export.with_original_names(arriving, lines), folder))
 
 
 STREAM_PRICE_FILES_SQL = f"""

@@ -3,33 +3,40 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketbars.distributed.joins import broadcast_if_small
 from marketbars.distributed.partitions import spread_out
+from marketbars.schema import FILE_KEY
 from marketbars.sources.price_files import with_header_no
 
 # The header line of a price file.
 HEADER = "Date,High,Low,Open,Close,Volume,Adj Close,company_name"
 
 _EXPORT_PATH = r"/folder=([^/@]*)@/file=([^/@]*)@\d+$"
+# Escaping can make a name five times as long, and file systems allow 255 bytes.
+_MAX_NAME_BYTES = 45
 
 
 def write_price_files(lines: DataFrame, target: str, piece_lines: int = 100_000) -> None:
-    """Write each file's lines, unchanged and in order, into the new folder ``target``.
+    """Write each file's lines, in order, into the new folder ``target``.
 
-    The layout is ``folder=<folder>@/file=<file_name>@<piece>/``, with URL-encoded names. A file
-    longer than ``piece_lines`` is written by several tasks, as pieces that each have a header.
+    The layout is ``folder=<folder>@/file=<file_name>@<piece>/``, with URL-encoded names and digests
+    in place of long ones. A file longer than ``piece_lines`` is written by several tasks, as pieces
+    that each have a header.
     """
+    folder, file_name = (F.url_encode(_short_name(name)) for name in FILE_KEY)
     piece = F.greatest(F.floor((F.col("line_no") - F.col("header_no")) / piece_lines), F.lit(0))
     placed = with_header_no(lines).withColumns(
         {
-            "folder": F.concat(F.url_encode("folder"), F.lit("@")),
-            "file": F.concat(F.url_encode("file_name"), F.lit("@"), piece.cast("string")),
+            "folder": F.concat(folder, F.lit("@")),
+            "file": F.concat(file_name, F.lit("@"), piece.cast("string")),
         }
     )
+    # The CSV source would skip a line of only tabs or control characters; an empty cell saves it.
+    line = F.regexp_replace("line_text", r"^ *+[\x00-\x20]++\z", "$0,")
     is_first = F.row_number().over(Window.partitionBy("folder", "file").orderBy("line_no")) == 1
-    text = F.concat_ws("\n", F.when(is_first & (piece > 0), HEADER), "line_text")
     (
         spread_out(placed, "folder", "file")
-        .withColumn("line_text", text)
+        .withColumn("line_text", F.concat_ws("\n", F.when(is_first & (piece > 0), HEADER), line))
         .sortWithinPartitions("folder", "file", "line_no")
         .select("folder", "file", "line_text")
         .write.partitionBy("folder", "file")
@@ -37,11 +44,29 @@ def write_price_files(lines: DataFrame, target: str, piece_lines: int = 100_000)
     )
 
 
-def with_original_names(rows: DataFrame) -> DataFrame:
-    """Give rows loaded from `write_price_files` output the folder and file name of their lines."""
-    return rows.withColumns({"folder": _original_name(1), "file_name": _original_name(2)})
+def with_original_names(rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """Give rows loaded from the export of ``lines`` the folder and file name of their line."""
+    # Spark escapes the percent signs of a partition value once more, hence the second decoding.
+    named = rows.withColumns(
+        {
+            name: F.url_decode(F.url_decode(F.regexp_extract("folder", _EXPORT_PATH, group)))
+            for group, name in enumerate(FILE_KEY, start=1)
+        }
+    )
+    shortened = (
+        lines.select(F.explode(F.array(*FILE_KEY)).alias("_original"))
+        .where(F.octet_length("_original") > _MAX_NAME_BYTES)
+        .distinct()
+        .select(_short_name("_original").alias("_digest"), "_original")
+    )
+    if not shortened.isEmpty():
+        for name in FILE_KEY:
+            joined = named.join(broadcast_if_small(shortened.toDF(name, "_original")), name, "left")
+            named = joined.withColumn(name, F.coalesce("_original", name)).select(*rows.columns)
+    return named
 
 
-def _original_name(group: int) -> Column:
-    # Spark escapes the percent signs of a partition value once more.
-    return F.url_decode(F.url_decode(F.regexp_extract("folder", _EXPORT_PATH, group)))
+def _short_name(column: str) -> Column:
+    """A digest is longer than any name that is kept, so the two cannot be confused."""
+    is_long = F.octet_length(column) > _MAX_NAME_BYTES
+    return F.when(is_long, F.sha2(column, 256)).otherwise(F.col(column))

@@ -9,7 +9,7 @@ from marketbars.distributed.versions import newest_rows
 from marketbars.operators import features, regression
 from marketbars.operators.cleaning import bar_series, current_bars, with_keys
 from marketbars.operators.history import with_updates
-from marketbars.operators.indicators import add_indicators, look_back
+from marketbars.operators.indicators import look_back
 from marketbars.operators.profiling import first_rows
 from marketbars.schema import BAR_KEY, BAR_SCHEMA
 from marketbars.sources.stored_table import StoredTable
@@ -49,8 +49,8 @@ class LiveForecasts(LiveTable):
             .join(context.groupBy("symbol").agg(F.max("ts").alias("last_stored")), "symbol")
         )
         rows = spread_join(with_updates(context, self.updates.read()), touched, ["symbol"])
-        series = bar_series(checkpoint(rows), version="version")
-        revised = add_indicators(series, **features.feature_formulas()).where(
+        bars = features.feature_slices(bar_series(checkpoint(rows), version="version")).frame()
+        revised = bars.where(
             (F.col("ts") > F.col("last_stored")) & (F.col("ts") >= F.col("first_touched"))
         )
         self.output.upsert(regression.predict(self.models.read(), revised))

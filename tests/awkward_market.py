@@ -135,6 +135,7 @@ def _price_lines(rng: random.Random) -> list[dict]:
     junk = [
         "",
         "   ",
+        " \t",
         HEADER,
         "2019-02-30,1,1,1,1,1,1,ACME",
         "07/03/2019,1,1,1,1,1,1,ACME",
@@ -157,7 +158,7 @@ def _price_lines(rng: random.Random) -> list[dict]:
         ("desk 1", "header only.csv"): [HEADER],
         ("desk 1", "no dates.csv"): [HEADER, "pending,1,1,1,1,1,1,X"],
         ("a/b=c", "twin 1.csv"): [HEADER, *shared],
-        ("a/b=c", "twin 2.csv"): [HEADER, *shared],
+        ("a/b=c", "twin 電機 " * 40): [HEADER, *shared],
         ("a/b=c", "ACME.csv"): lines("ACME", DAYS[:40]),
         ("", "_hidden.csv"): [HEADER, *lines("LONE", DAYS[:1])],
         ("", ""): ["", "  "],

@@ -75,10 +75,10 @@ def test_lines_keep_their_numbers_when_many_tasks_read_one_file(spark, tmp_path,
 
 
 def test_long_files_are_written_in_pieces_that_load_like_the_whole(spark, awkward_dir, tmp_path):
-    target = tmp_path / "files"
-    write_price_files(read_table(spark, awkward_dir, "price_lines"), str(target), piece_lines=25)
+    lines, target = read_table(spark, awkward_dir, "price_lines"), tmp_path / "files"
+    write_price_files(lines, str(target), piece_lines=25)
     assert max(len(path.read_bytes().splitlines()) for path in target.rglob("part-*")) < 30
-    loaded = with_original_names(read_price_files(spark, target))
+    loaded = with_original_names(read_price_files(spark, target), lines)
     assert_same_rows(loaded, run_sql(jobs.LOAD_PRICE_FILES_SQL, awkward_dir))
 
 

@@ -46,6 +46,7 @@ def test_each_group_gets_its_own_line_or_none(spark):
         [
             *(("up", float(x), 2.0 * x + 1) for x in range(9)),
             *(("down", float(x), 5.0 - x) for x in range(9)),
+            *(("absurd", 1e307 * x, 1.0) for x in range(9)),
             ("too short", 1.0, 1.0),
         ],
         "symbol string, close double, label double",
@@ -56,6 +57,8 @@ def test_each_group_gets_its_own_line_or_none(spark):
         ("up", "close", 2.0, 9),
         ("down", "intercept", 5.0, 9),
         ("down", "close", -1.0, 9),
+        ("absurd", "intercept", None, 9),
+        ("absurd", "close", None, 9),
     ]
     assert_same_rows(terms, expected)
 
