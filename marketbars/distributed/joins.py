@@ -33,9 +33,15 @@ def size_in_bytes(frame: DataFrame) -> int:
     return frame.agg(F.sum(row_bytes)).first()[0] or 0
 
 
+def fits_broadcast(frame: DataFrame, known_bytes: int | None = None) -> bool:
+    """Whether a join side is small enough to broadcast. It is measured unless its size is known."""
+    size = size_in_bytes(frame) if known_bytes is None else known_bytes
+    return size <= BROADCAST_BYTES.read(frame.sparkSession)
+
+
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Measure a join side, and mark it for broadcasting if it is small enough."""
-    return F.broadcast(frame) if _is_small(frame) else frame
+    return F.broadcast(frame) if fits_broadcast(frame) else frame
 
 
 def spread_join(
@@ -49,21 +55,17 @@ def spread_join(
 
     ``right`` is measured, unless the caller knows an upper bound ``right_bytes``, and is broadcast
     if it is small enough. Otherwise both sides are shuffled with their hot keys salted.
-    Checkpoint a ``right`` that is costly to compute, because it is read more than once.
+    Checkpoint a ``right`` that is costly to compute, because it is read more than once. Exact
+    copies of a row share their salt, so remove those first.
     """
     if how not in ("inner", "left", "left_semi"):
         raise ValueError(f"Cannot spread a join of type {how!r}")
-    if _is_small(right, right_bytes):
+    if fits_broadcast(right, right_bytes):
         return left.join(F.broadcast(right), list(on), how)
     _log.info("A side is too large to broadcast; salting the join on %s", ", ".join(on))
     return _salted_join(left, right, list(on), how)
 
 
-def _is_small(frame: DataFrame, known_bytes: int | None = None) -> bool:
-    size = size_in_bytes(frame) if known_bytes is None else known_bytes
-    return size <= BROADCAST_BYTES.read(frame.sparkSession)
-
-
 def _value_bytes(value: Column, kind: T.DataType) -> Column:
     """One word, plus the contents of a value whose width varies."""
     if isinstance(kind, _FIXED_WIDTH):
@@ -92,7 +94,9 @@ def _salted_join(left: DataFrame, right: DataFrame, on: list[str], how: str) ->
         )
 
     cell = ["_grid_row", "_grid_column"]
-    return place(left, *cell).join(place(right, *reversed(cell)), on + cell, how).drop(*cell)
+    # Without the hint, a low size estimate could still have the measured side broadcast.
+    placed_right = place(right, *reversed(cell)).hint("merge")
+    return place(left, *cell).join(placed_right, on + cell, how).drop(*cell)
 
 
 def _hot_key_grids(

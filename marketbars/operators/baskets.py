@@ -16,6 +16,7 @@ from marketbars.operators import bar_figures
 from marketbars.operators.market import period_winners
 from marketbars.operators.pairs import correlate_symbols
 from marketbars.operators.periods import Periods, known_period_returns, period_key
+from marketbars.schema import PAIR_KEY
 
 
 class Baskets:
@@ -54,9 +55,7 @@ class Baskets:
 
     def member_pairs(self) -> DataFrame:
         """Every two members of a basket, as ``symbol_a`` < ``symbol_b``, spread over all tasks."""
-        first, second = (
-            self.members.withColumnRenamed("symbol", name) for name in ("symbol_a", "symbol_b")
-        )
+        first, second = (self.members.withColumnRenamed("symbol", name) for name in PAIR_KEY)
         pairs = spread_join(
             spread_out(first, "basket_id", "symbol_a"), second, ["basket_id"], "inner", self._bytes
         )
@@ -142,11 +141,10 @@ def basket_correlations(bars: DataFrame, baskets: Baskets, column: str = "close"
     The result is the upper triangle of each basket's matrix, so it grows with the square of a
     basket's size. A pair is computed once, however many baskets hold it.
     """
-    pair = ["symbol_a", "symbol_b"]
     cells = checkpoint(baskets.member_pairs())
-    correlations = correlate_symbols(bars, cells.select(*pair), column)
+    correlations = correlate_symbols(bars, cells, column)
     return (
-        cells.join(checkpoint(correlations), pair, "left")
-        .select("basket_id", *pair, "n_rows", "corr")
+        cells.join(checkpoint(correlations), list(PAIR_KEY), "left")
+        .select("basket_id", *PAIR_KEY, "n_rows", "corr")
         .fillna({"n_rows": 0})
     )

@@ -18,8 +18,8 @@ from marketbars.functions.dates import REVIEW_PERIOD, Period
 from marketbars.operators import features, profiling, reports
 from marketbars.operators.cleaning import bar_series
 from marketbars.operators.forecasts import Forecast, forecast_by_group
-from marketbars.schema import FILE_KEY, MEASURES
-from marketbars.sources.price_files import data_lines, parse_lines
+from marketbars.schema import FILE_KEY, MEASURES, PRICE_FILE_COLUMNS
+from marketbars.sources.price_files import typed_rows
 
 
 class FileProfiles(NamedTuple):
@@ -33,6 +33,11 @@ class FileProfiles(NamedTuple):
     indicators: DataFrame
 
 
+def file_bars(lines: DataFrame) -> DataFrame:
+    """Every file's bars, with finite measures or null."""
+    return _file_series(_load(lines)).slices().frame().select(*FILE_KEY, *PRICE_FILE_COLUMNS)
+
+
 def profile_files(lines: DataFrame, period: Period = REVIEW_PERIOD) -> FileProfiles:
     """Describe each file: size, cadence, missing values, correlations and the period's figures."""
     rows = _load(lines)
@@ -41,8 +46,7 @@ def profile_files(lines: DataFrame, period: Period = REVIEW_PERIOD) -> FileProfi
 
 def compare_files(lines: DataFrame, period: Period = REVIEW_PERIOD) -> DataFrame:
     """Per folder and date: the day's winner, the upside/downside ratio and the period's winner."""
-    bars = checkpoint(_file_series(_load(lines)).slices().frame())
-    return _compare(bars, period).drop("is_shared")
+    return _compare(checkpoint(file_bars(lines)), period).drop("is_shared")
 
 
 def explore_files(lines: DataFrame, period: Period = REVIEW_PERIOD) -> dict[str, DataFrame]:
@@ -67,7 +71,7 @@ def forecast_files(lines: DataFrame) -> Forecast:
 
 
 def _load(lines: DataFrame) -> DataFrame:
-    return checkpoint(parse_lines(data_lines(lines)).drop("line_text"))
+    return checkpoint(typed_rows(lines))
 
 
 def _file_series(rows: DataFrame) -> Series:

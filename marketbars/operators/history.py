@@ -1,15 +1,15 @@
 """Keeping the stored daily history, and the indicators stored for it, up to date."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketbars.distributed.checkpoints import checkpoint
 from marketbars.distributed.joins import spread_join
 from marketbars.distributed.versions import newest_rows
-from marketbars.functions.dates import period_start
 from marketbars.functions.indicators import Indicator, trailing
 from marketbars.operators import indicators
 from marketbars.operators.cleaning import bar_series, with_keys
+from marketbars.operators.neighbourhoods import rows_near_updates
 from marketbars.schema import BAR_KEY, BAR_SCHEMA, MEASURES, doubles
 from marketbars.sources.stored_table import StoredTable
 
@@ -43,15 +43,16 @@ def merge_updates(history: StoredTable, updates: DataFrame) -> None:
     Only the months that receive updates are read, and only changed bars are written. Updates may
     come in any order and any number of times.
     """
-    newest = newest_rows(with_keys(updates), BAR_KEY, "update_id")
-    stored = history.read_around(with_keys(updates)).select(
+    newest = checkpoint(newest_rows(with_keys(updates), BAR_KEY, "update_id"))
+    stored = history.read_around(newest).select(
         *BAR_KEY, F.col("update_id").alias("stored_id"), F.col("outcome").alias("stored_outcome")
     )
-    # Narrowing to the updated keys first lets a small batch be broadcast to the stored bars.
-    affected = spread_join(stored, updates.select(*BAR_KEY), BAR_KEY, "left_semi")
+    updated_keys = newest.select(*BAR_KEY)
+    if fits_broadcast(updated_keys):
+        stored = stored.join(F.broadcast(updated_keys), list(BAR_KEY), "left_semi")
     is_newer = F.col("stored_id").isNull() | (F.col("update_id") > F.col("stored_id"))
     outcome = F.when(F.col("stored_outcome") != "inserted", "replaced").otherwise("inserted")
-    changes = newest.join(affected, list(BAR_KEY), "left").where(is_newer)
+    changes = newest.join(stored, list(BAR_KEY), "left").where(is_newer)
     history.upsert(changes.withColumn("outcome", outcome))
 
 
@@ -77,7 +78,7 @@ def refresh_indicators(store: StoredTable, rows: DataFrame, updates: DataFrame)
     Only the raw ``rows`` near an update go through the windows.
     """
     reach = indicators.look_back(indicators.standard_indicators())
-    merged = with_updates(rows_near(rows, updates, reach), updates)
+    merged = with_updates(rows_near_updates(rows, updates, reach, "month"), updates)
     touched = F.col("version.is_update")
     table = indicators.indicator_table(
         bar_series(merged, version="version"),
@@ -87,31 +88,3 @@ def refresh_indicators(store: StoredTable, rows: DataFrame, updates: DataFrame)
     refreshed = checkpoint(table.where("affected").drop("affected"))
     store.upsert(refreshed)
     return refreshed
-
-
-def rows_near(rows: DataFrame, updates: DataFrame, n_bars: int) -> DataFrame:
-    """The raw rows of the whole months that hold the ``n_bars`` bars on either side of an update.
-
-    A month is left out if at least that many dates with bars lie between it and every updated
-    month of its symbol. Dates are counted in a bit mask, so the rows need no shuffle for this.
-    """
-    key = ["symbol", "month"]
-    stored, updated = (
-        with_keys(table).withColumn("month", period_start(F.col("ts"), "month"))
-        for table in (rows, updates)
-    )
-    date_bit = F.expr("shiftleft(1L, day(ts))")
-    months = (
-        stored.select(*key, date_bit.alias("date_bit"), F.lit(False).alias("is_updated"))
-        .union(updated.select(*key, date_bit, F.lit(True)))
-        .groupBy(*key)
-        .agg(F.bit_count(F.bit_or("date_bit")).alias("n"), F.max("is_updated").alias("is_updated"))
-    )
-    is_near = F.lit(False)
-    for direction in (F.asc, F.desc):
-        along = Window.partitionBy("symbol").orderBy(direction("month"))
-        dates_so_far = F.sum("n").over(along)
-        at_last_update = F.max(F.when(F.col("is_updated"), dates_so_far)).over(along)
-        is_near |= dates_so_far - F.col("n") - at_last_update < n_bars
-    near = months.withColumn("is_near", is_near).where("is_near").select(*key)
-    return spread_join(stored, checkpoint(near), key, "left_semi").select(*rows.columns)

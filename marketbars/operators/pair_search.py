@@ -17,7 +17,8 @@ from marketbars.distributed.reductions import reduce_groups
 from marketbars.distributed.series import Series
 from marketbars.functions import aggregates
 from marketbars.operators import bar_figures, return_sketch
-from marketbars.operators.pairs import PAIR_KEY, correlate_symbols
+from marketbars.operators.pairs import correlate_symbols
+from marketbars.schema import PAIR_KEY
 
 # Bands are long enough to leave a symbol about this many chance mates per bucket, given that
 # unrelated symbols agree on this share of their bits because they all follow the market.

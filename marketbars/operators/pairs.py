@@ -1,33 +1,22 @@
-"""Setting two symbols' series side by side, for many pairs at once.
+"""Relating two symbols to each other, for many pairs at once."""
 
-Joining bars to pairs row by row would shuffle one row per pair and date. Instead each symbol's
-bars are packed into arrays, pairs are joined to the packs, and the points are unpacked only after
-the last shuffle. A pack holds the bars of one quarter that share a time of day: at most 92.
-"""
-
-import functools
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketbars.distributed.checkpoints import checkpoint
 from marketbars.distributed.components import connected_components
-from marketbars.distributed.joins import size_in_bytes, spread_join
-from marketbars.distributed.partitions import spread_out
+from marketbars.distributed.joins import spread_join
 from marketbars.distributed.series import Series
 from marketbars.functions import aggregates
-from marketbars.functions.dates import period_start, slot_start, time_of_day
+from marketbars.functions.dates import slot_start
 from marketbars.functions.indicators import trailing
 from marketbars.operators import bar_figures
-from marketbars.schema import MEASURES
+from marketbars.operators.alignment import shared_points
+from marketbars.schema import MEASURES, PAIR_KEY
 from marketbars.sources.tables import SCHEMAS
 
-PAIR_KEY = ("symbol_a", "symbol_b")
-
-# Below this many packs, it hardly matters which symbol of a pair is looked up first.
-_MANY_PACKS = 200
-
 
 def pair_requests(
     spark: SparkSession,
@@ -46,13 +35,13 @@ def align_pair(bars: DataFrame, requests: DataFrame) -> DataFrame:
     A request sets measure ``col_a`` of ``symbol_a`` against measure ``col_b`` of ``symbol_b``; a
     null ``col_b`` means ``col_a``. Unknown symbols and measures give no rows.
     """
-    return _align(bars, _valid_requests(requests), MEASURES)
+    return shared_points(bars, _valid_requests(requests), MEASURES)
 
 
 def pair_correlation(bars: DataFrame, requests: DataFrame) -> DataFrame:
     """Every request with ``corr``, over the ``n_rows`` times at which both values are known."""
     question = [*PAIR_KEY, "col_a", "col_b"]
-    points = _align(bars, _valid_requests(requests).select(*question).distinct(), MEASURES)
+    points = shared_points(bars, _valid_requests(requests).select(*question).distinct(), MEASURES)
     answers = checkpoint(_correlate(points, question))
     resolved = requests.withColumn("col_b", F.coalesce("col_b", "col_a"))
     return resolved.join(answers, question, "left").fillna({"n_rows": 0})
@@ -73,7 +62,7 @@ def rolling_pair_correlation(bars: DataFrame, requests: DataFrame, n: int = 20)
 def correlate_symbols(bars: DataFrame, pairs: DataFrame, column: str) -> DataFrame:
     """``n_rows`` and ``corr`` of one column, for each distinct pair with at least one point."""
     known = bars.where(F.col(column).isNotNull())
-    return _correlate(_align(known, pairs.select(*PAIR_KEY).distinct(), [column]), PAIR_KEY)
+    return _correlate(shared_points(known, pairs.select(*PAIR_KEY).distinct(), [column]), PAIR_KEY)
 
 
 def slot_pair_correlation(bars: DataFrame, requests: DataFrame, minutes: int = 15) -> DataFrame:
@@ -103,7 +92,8 @@ def correlation_clusters(
     unordered = pairs.where(F.col("symbol_a") != F.col("symbol_b")).select(
         F.least(*PAIR_KEY).alias("symbol_a"), F.greatest(*PAIR_KEY).alias("symbol_b")
     )
-    links = correlate_symbols(bar_figures.daily_return(bars), unordered, "daily_return").where(
+    returns = checkpoint(bar_figures.daily_return(bars).select("symbol", "ts", "daily_return"))
+    links = correlate_symbols(returns, unordered, "daily_return").where(
         (F.col("n_rows") >= min_rows) & (F.col("corr") >= min_corr)
     )
     linked = connected_components(links.select(*PAIR_KEY)).withColumnRenamed("node", "symbol")
@@ -112,7 +102,7 @@ def correlation_clusters(
     )
     memberships = spread_join(linked, clusters, ["component"])
     return (
-        bars.select("symbol")
+        returns.select("symbol")
         .distinct()
         .join(memberships, "symbol", "left")
         .select(
@@ -134,70 +124,3 @@ def _correlate(points: DataFrame, by: Sequence[str]) -> DataFrame:
         F.regr_count(value_a, value_b).alias("n_rows"),
         aggregates.pearson(value_a, value_b).alias("corr"),
     )
-
-
-def _pack(bars: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per symbol and pack, with arrays in matching order for ts and each column."""
-    ts = F.col("ts")
-    pack = period_start(ts, "quarter").cast("timestamp_ntz") + time_of_day(ts)
-    packed = (
-        spread_out(bars.withColumn("_pack", pack), "symbol", "_pack")
-        .groupBy("symbol", "_pack")
-        .agg(F.collect_list(F.struct(ts, *columns)).alias("points"))
-    )
-    return packed.select("symbol", "_pack", *(f"points.{name}" for name in ("ts", *columns)))
-
-
-def _align(bars: DataFrame, pairs: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The pairs' shared points. With several ``columns``, ``col_a`` and ``col_b`` choose.
-
-    Each pair fetches all packs of its leading symbol, and only matching packs of the other.
-    """
-    packs = checkpoint(_pack(bars, columns))
-
-    def side(a: str, b: str) -> Column:
-        return F.when(F.col("_a_leads"), F.col(a)).otherwise(F.col(b))
-
-    def values(measure: Column) -> Column:
-        return functools.reduce(
-            lambda other, name: F.when(measure == name, F.col(name)).otherwise(other),
-            columns[1:],
-            F.col(columns[0]),
-        )
-
-    oriented = _let_shorter_lead(pairs, packs).withColumn("symbol", side("symbol_a", "symbol_b"))
-    leading = spread_join(packs, oriented, ["symbol"]).select(
-        *pairs.columns,
-        "_a_leads",
-        "_pack",
-        side("symbol_b", "symbol_a").alias("symbol"),
-        F.col("ts").alias("_lead_times"),
-        values(side("col_a", "col_b")).alias("_lead_values"),
-    )
-    unpacked = (
-        spread_join(leading, packs, ["symbol", "_pack"])
-        .withColumn("_other_values", values(side("col_b", "col_a")))
-        .select("*", F.posexplode("_lead_times").alias("_index", "_ts"))
-    )
-    position = F.array_position("ts", F.col("_ts")).cast("int")
-    points = unpacked.where(position > 0).withColumns(
-        {"_lead": F.get("_lead_values", "_index"), "_other": F.get("_other_values", position - 1)}
-    )
-    return points.select(
-        *pairs.columns,
-        F.col("_ts").alias("ts"),
-        side("_lead", "_other").alias("value_a"),
-        side("_other", "_lead").alias("value_b"),
-    )
-
-
-def _let_shorter_lead(pairs: DataFrame, packs: DataFrame) -> DataFrame:
-    """Add ``_a_leads``, so that a huge series is not copied once for every pair that names it."""
-    lengths = packs.groupBy("symbol").count().where(F.col("count") > _MANY_PACKS)
-    size = size_in_bytes(lengths)
-    if not size:
-        return pairs.withColumn("_a_leads", F.lit(True))
-    for symbol, length in zip(PAIR_KEY, ("_packs_a", "_packs_b")):
-        pairs = spread_join(pairs, lengths.toDF(symbol, length), [symbol], "left", size)
-    a_leads = F.zeroifnull("_packs_a") <= F.zeroifnull("_packs_b")
-    return checkpoint(pairs.withColumn("_a_leads", a_leads).drop("_packs_a", "_packs_b"))

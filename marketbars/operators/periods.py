@@ -23,7 +23,9 @@ from marketbars.schema import SYMBOL_KEY
 Periods = Period | DataFrame
 
 _BOUNDS = ("start_ts", "end_ts")
+# The most bounds that are collected to become a filter.
 _MAX_LISTED_BOUNDS = 500
+# Into how many cells a range join divides time, and the size of a period's row for one cell.
 _TIME_CELLS = 64
 _PERIOD_CELL_BYTES = 32
 

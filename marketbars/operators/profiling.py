@@ -90,7 +90,7 @@ def correlation_matrix(rows: DataFrame, by: Sequence[str] = SYMBOL_KEY) -> DataF
 def first_rows(bars: DataFrame, n: int, order: Column, by: Sequence[str] = SYMBOL_KEY) -> DataFrame:
     """The first ``n`` rows of each group, numbered by ``position``.
 
-    Spark applies the limit within each task before it shuffles, so a long series stays spread.
+    Spark applies a limit of up to 1,000 in each task before it shuffles, so no group is gathered.
     """
     position = F.row_number().over(Window.partitionBy(*by).orderBy(order))
     return bars.withColumn("position", position).where(F.col("position") <= n)

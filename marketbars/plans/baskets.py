@@ -81,7 +81,7 @@ FROM {sql.MEMBERS} LEFT JOIN entries USING (symbol) LEFT JOIN wins USING (basket
 def basket_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of the closes of every two members of each basket."""
     return baskets.basket_correlations(
-        inputs.daily_bars(spark, data_dir), inputs.baskets(spark, data_dir)
+        inputs.daily_bars_by_symbol(spark, data_dir), inputs.baskets(spark, data_dir)
     )
 
 

@@ -5,13 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from marketbars.operators import pair_search, pairs
 from marketbars.plans import inputs
 from marketbars.plans import sql_parts as sql
+from marketbars.schema import PAIR_KEY
 from marketbars.sources.tables import read_table
 
 
 def align_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two series of every requested pair, side by side on the dates that they share."""
     requests = read_table(spark, data_dir, "symbol_pairs")
-    points = pairs.align_pair(inputs.daily_bars(spark, data_dir), requests)
+    points = pairs.align_pair(inputs.daily_bars_by_symbol(spark, data_dir), requests)
     return points.select("pair_id", "ts", "value_a", "value_b")
 
 
@@ -27,8 +28,8 @@ ON b.symbol = symbol_b AND b.measure = coalesce(col_b, col_a) AND b.ts = a.ts"""
 def pair_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Pearson correlation of every requested pair, on the dates that it shares."""
     requests = read_table(spark, data_dir, "symbol_pairs")
-    answered = pairs.pair_correlation(inputs.daily_bars(spark, data_dir), requests)
-    return answered.select("pair_id", *pairs.PAIR_KEY, "n_rows", "corr")
+    answered = pairs.pair_correlation(inputs.daily_bars_by_symbol(spark, data_dir), requests)
+    return answered.select("pair_id", *PAIR_KEY, "n_rows", "corr")
 
 
 PAIR_CORRELATION_SQL = f"""
@@ -40,7 +41,7 @@ FROM symbol_pairs LEFT JOIN ({ALIGN_PAIR_SQL}) USING (pair_id) GROUP BY ALL"""
 def rolling_pair_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the correlation of each requested pair changes, over its last 20 shared dates."""
     requests = read_table(spark, data_dir, "symbol_pairs")
-    return pairs.rolling_pair_correlation(inputs.daily_bars(spark, data_dir), requests)
+    return pairs.rolling_pair_correlation(inputs.daily_bars_by_symbol(spark, data_dir), requests)
 
 
 ROLLING_PAIR_CORRELATION_SQL = f"""
@@ -68,7 +69,7 @@ GROUP BY pair_id"""
 def correlation_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of companies that move together, directly or through others, among requested pairs."""
     requests = read_table(spark, data_dir, "symbol_pairs")
-    return pairs.correlation_clusters(inputs.daily_bars(spark, data_dir), requests)
+    return pairs.correlation_clusters(inputs.daily_bars_by_symbol(spark, data_dir), requests)
 
 
 CORRELATION_CLUSTERS_SQL = f"""

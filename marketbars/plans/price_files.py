@@ -8,7 +8,7 @@ from marketbars.plans import sql_parts as sql
 from marketbars.schema import MEASURES
 from marketbars.sources.file_export import with_original_names, write_price_files
 from marketbars.sources.outputs import write_tables
-from marketbars.sources.price_files import read_price_files
+from marketbars.sources.price_files import read_price_files, typed_rows
 from marketbars.sources.tables import read_table
 
 _NUMBERS = ", ".join(
@@ -71,6 +71,23 @@ def load_price_files(
 LOAD_PRICE_FILES_SQL = f"{_LOADED} SELECT * EXCLUDE (line_no) FROM loaded"
 
 
+def read_bars_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed row of every price line, with its line number, to trace a value to its source."""
+    return typed_rows(read_table(spark, data_dir, "price_lines"))
+
+
+READ_BARS_CSV_SQL = f"{_LOADED} SELECT * FROM loaded"
+
+
+def read_basket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each folder's files as clean series: one bar per file and date, the last line winning."""
+    return file_reports.file_bars(read_table(spark, data_dir, "price_lines"))
+
+
+READ_BASKET_SQL = f"""{FILE_BARS}
+SELECT folder, file_name, ts, {sql.MEASURE_LIST}, symbol FROM file_bars"""
+
+
 def ingest_price_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

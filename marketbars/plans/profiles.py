@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marketbars.operators import estimates, profiling, reports
-from marketbars.operators.cleaning import with_keys
+from marketbars.operators.cleaning import current_bars, with_keys
+from marketbars.operators.neighbourhoods import rows_near_ends
 from marketbars.plans import inputs
 from marketbars.plans import sql_parts as sql
 from marketbars.schema import MEASURES, SYMBOL_KEY
@@ -97,9 +98,10 @@ FROM steps JOIN (SELECT DISTINCT ts FROM traded) ON ts > last_date AND ts < next
 GROUP BY ALL"""
 
 
-def edge_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A preview of each company's first and last 40 intraday bars."""
-    return profiling.edge_rows(inputs.intraday_bars(spark, data_dir))
+def edge_rows(spark: SparkSession, data_dir: str, n: int = 40) -> DataFrame:
+    """A preview of each company's first and last intraday bars."""
+    rows = rows_near_ends(read_table(spark, data_dir, "intraday_bars"), n, "day", both_ends=True)
+    return profiling.edge_rows(current_bars(rows), n)
 
 
 EDGE_ROWS_SQL = " UNION ALL".join(

@@ -80,6 +80,11 @@ def read_price_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     )
 
 
+def typed_rows(lines: DataFrame) -> DataFrame:
+    """The typed rows of numbered lines, each with its file and ``line_no``."""
+    return parse_lines(data_lines(lines)).drop("line_text")
+
+
 def with_header_no(lines: DataFrame) -> DataFrame:
     """Add ``header_no``: the number of the file's first line that is not blank."""
     return _join_headers(lines, _describe_files(lines))

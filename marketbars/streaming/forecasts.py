@@ -10,6 +10,7 @@ from marketbars.operators import features, regression
 from marketbars.operators.cleaning import bar_series, current_bars, with_keys
 from marketbars.operators.history import with_updates
 from marketbars.operators.indicators import look_back
+from marketbars.operators.neighbourhoods import rows_near_ends
 from marketbars.operators.profiling import first_rows
 from marketbars.schema import BAR_KEY, BAR_SCHEMA
 from marketbars.sources.stored_table import StoredTable
@@ -38,7 +39,8 @@ class LiveForecasts(LiveTable):
             self.models.replace(regression.fit_models(training_rows))
         if not self.context.exists():
             n_bars = look_back(features.feature_formulas())
-            self.context.replace(first_rows(current_bars(stored_rows), n_bars, F.desc("ts")))
+            latest = current_bars(rows_near_ends(stored_rows, n_bars, "month"))
+            self.context.replace(first_rows(latest, n_bars, F.desc("ts")))
 
     def absorb(self, batch: DataFrame) -> None:
         arrived = self.updates.upsert(newest_rows(with_keys(batch), BAR_KEY, "update_id"))

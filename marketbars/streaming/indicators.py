@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketbars.distributed.checkpoints import checkpoint
 from marketbars.distributed.joins import spread_join
 from marketbars.operators.cleaning import current_bars
 from marketbars.operators.indicators import STANDARD_INDICATORS, look_back, standard_indicators
+from marketbars.operators.neighbourhoods import rows_near_ends
 from marketbars.operators.profiling import first_rows
 from marketbars.schema import MEASURES, doubles
 from marketbars.sources.stored_table import StoredTable
@@ -33,11 +35,13 @@ class LiveIndicators(LiveTable):
 
     def absorb(self, batch: DataFrame) -> None:
         indicators = standard_indicators()
-        symbols = batch.select("symbol").distinct()
+        n_bars = look_back(indicators) + 1
+        arrived = checkpoint(rows_near_ends(batch, n_bars, "day"))
+        symbols = arrived.select("symbol").distinct()
         board = spread_join(self.output.read(), symbols, ["symbol"], "left_semi")
         known = board.select("symbol", F.inline("recent"))
-        bars = current_bars(known.unionByName(batch.select(*known.columns)))
-        recent = first_rows(bars, look_back(indicators) + 1, F.desc("ts"))
+        bars = current_bars(known.unionByName(arrived.select(*known.columns)))
+        recent = first_rows(bars, n_bars, F.desc("ts"))
 
         # After the limit, a symbol's window holds only a handful of rows.
         window = Window.partitionBy("symbol").orderBy("ts")

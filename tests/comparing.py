@@ -2,13 +2,15 @@
 
 import contextlib
 import io
+from collections.abc import Callable
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from marketbars.plans.catalog import Job
 from marketbars.sources.tables import SCHEMAS
 
 
@@ -20,6 +22,11 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def matches_sql(spark: SparkSession, data_dir: str) -> Callable[[Job], None]:
+    """A check that a job returns what its SQL does."""
+    return lambda job: assert_same_rows(job.run(spark, data_dir), run_sql(job.sql, data_dir))
+
+
 def plan_of(frame: DataFrame) -> str:
     """The physical plan as text."""
     with contextlib.redirect_stdout(io.StringIO()) as text:

@@ -4,15 +4,11 @@ import pyarrow.parquet as pq
 
 from marketbars.plans.catalog import JOBS
 from marketbars.sources.tables import SCHEMAS
-from tests.comparing import assert_same_rows, run_sql
+from tests.comparing import matches_sql
 
 STATED_IN_SQL = {name: job for name, job in JOBS.items() if job.sql}
 
 
-def matches_sql(spark, data_dir):
-    return lambda job: assert_same_rows(job.run(spark, data_dir), run_sql(job.sql, data_dir))
-
-
 def test_jobs_match_their_sql_on_sample_tables(spark, sample_dir, check_each):
     check_each(STATED_IN_SQL, matches_sql(spark, sample_dir))
 

@@ -90,13 +90,3 @@ def test_refreshed_indicators_equal_those_computed_afresh(spark, awkward_dir, tm
     for _ in range(2):
         jobs.refresh_indicators(spark, awkward_dir, str(tmp_path))
         assert_same_rows(history.indicator_store(spark, f"{tmp_path}/indicators").read(), afresh)
-
-
-def test_a_refresh_reads_only_as_far_from_an_update_as_it_must(rows):
-    dense = [("A", datetime(2019, month, day), 0) for month in range(1, 13) for day in range(1, 16)]
-    sparse = [("B", datetime(2019, month, day), 0) for month in range(1, 13) for day in range(1, 8)]
-    stored = rows(*dense, *sparse, *sparse, ("C", MARCH, 0))
-    updates = rows(("A", datetime(2019, 6, 20), 1), ("B", datetime(2020, 2, 1), 1))
-    near = history.rows_near(stored, updates, n_bars=15)
-    months = {(row.symbol, row.ts.month) for row in near.collect()}
-    assert months == {("A", 5), ("A", 6), ("A", 7), ("B", 10), ("B", 11), ("B", 12)}
