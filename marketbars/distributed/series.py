@@ -182,11 +182,14 @@ class Series:
             rows = newest_rows(rows, [*slices.key, self.order], self.version)
         return rows.drop(_SLICE, _BORROWED)
 
+    def has_piles(self) -> bool:
+        """Whether any row has so many versions that they should not all be sent to one task."""
+        return self._estimate_shape().has_piles
+
     def _arrange(self, before: int, after: int) -> tuple[Slices, bool]:
         """The rows assigned to slices, and whether old versions are still among them."""
-        slice_rows = SLICE_ROWS.read(self.rows.sparkSession)
-        shape = self._estimate_shape(stride=max(1, slice_rows // _SAMPLES_PER_SLICE))
-        slice_rows = max(slice_rows, shape.total_rows // _TARGET_SLICES, before + after + 1)
+        shape, wanted_rows = self._estimate_shape(), SLICE_ROWS.read(self.rows.sparkSession)
+        slice_rows = max(wanted_rows, shape.total_rows // _TARGET_SLICES, before + after + 1)
 
         rows, has_versions = self.rows, self.version is not None
         if has_versions and shape.has_piles:
@@ -202,7 +205,8 @@ class Series:
         is_mark = F.pmod(F.xxhash64(self.order), F.lit(stride)) == 0
         return self.rows.where(is_mark).select(*self.by, self.order)
 
-    def _estimate_shape(self, stride: int) -> _Shape:
+    def _estimate_shape(self) -> _Shape:
+        stride = max(1, SLICE_ROWS.read(self.rows.sparkSession) // _SAMPLES_PER_SLICE)
         # Marks take all versions of a key or none, so only a sample of rows reveals a pile.
         sample = self.rows.sample(1 / stride, seed=0) if self.version else self._marks(stride)
         total, longest, tallest = (

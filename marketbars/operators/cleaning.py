@@ -38,8 +38,12 @@ def dedupe_by_key(
     rows: DataFrame, keys: Sequence[str] = BAR_KEY, version: str = "bar_id"
 ) -> DataFrame:
     """The newest row of each key, unchanged, and how many versions and rows the key had."""
+    rows = with_keys(rows, keys)
+    if not Series(rows, keys[:-1], keys[-1], version).has_piles():
+        # Counting versions takes two shuffles to spread a much-repeated key; else one will do.
+        rows = rows.repartition(*keys)
     counts = F.count_distinct(version).alias("n_versions"), F.count("*").alias("n_rows")
-    return newest_rows(with_keys(rows, keys), keys, version, *counts)
+    return newest_rows(rows, keys, version, *counts)
 
 
 def handle_missing(

@@ -1,8 +1,8 @@
 """Running any MLlib regressor over the feature table."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
@@ -78,7 +78,7 @@ def compare_regressors(
         return rows.sparkSession.createDataFrame([], _COMPARISON_SCHEMA)
 
     train, test = (assemble_features(rows.where(side), features) for side in (trains, ~trains))
-    models = run_together(rows.sparkSession, lambda each: each.fit(train), regressors.values())
+    models = _fit_all(regressors.values(), train.drop(*features))
 
     label, scores = F.col("label"), []
     for index, (name, model) in enumerate(zip(regressors, models)):
@@ -98,5 +98,14 @@ def compare_regressors(
     return test.agg(F.array(*scores).alias("scores")).select(F.inline("scores"))
 
 
+def _fit_all(regressors: Collection[Estimator], train: DataFrame) -> list[Model]:
+    """Every regressor reads the vectors several times, so they are cached for the duration."""
+    train.persist().count()
+    try:
+        return run_together(train.sparkSession, lambda each: each.fit(train), regressors)
+    finally:
+        train.unpersist()
+
+
 def _assembler(features: Sequence[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=list(features), outputCol="features")

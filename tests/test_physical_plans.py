@@ -23,7 +23,9 @@ def test_versions_windows_and_totals_share_one_shuffle_and_one_sort(plan, name):
     assert not re.search("Python|Arrow|Pandas", text)
 
 
-@pytest.mark.parametrize("name", ["weekly_mean", "month_change", "resample_bars", "period_average"])
+@pytest.mark.parametrize(
+    "name", ["dedupe_by_key", "weekly_mean", "month_change", "resample_bars", "period_average"]
+)
 def test_versions_and_aggregates_per_symbol_share_one_shuffle(plan, name):
     assert plan(name).count("Exchange hashpartitioning") == 1
 
