@@ -2,9 +2,13 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -31,3 +35,25 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once, into the shared folder, and continue from the saved rows."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def save_table(frame: DataFrame, purpose: str) -> DataFrame:
+    """Like `checkpoint`, but as Parquet: compact, and later steps read only what they need."""
+    spark = frame.sparkSession
+    path = new_folder(spark, purpose)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each query's shuffle files when it ends, not at some later collection.
+
+    A job that saves its result between heavy steps then needs disk for one step at a time.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)

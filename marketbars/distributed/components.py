@@ -8,18 +8,21 @@ from pyspark.sql import functions as F
 from marketbars.distributed.checkpoints import checkpoint
 from marketbars.distributed.joins import size_in_bytes, spread_join
 
+_PASSES_PER_HASH = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for both ends of every edge in a two-column table.
 
     In each pass, every node is replaced by the one among itself and its neighbours that has the
-    lowest hash. A fresh hash per pass shrinks any graph by a constant factor on average, so even
-    a long chain takes a logarithmic number of passes. A component is named after one of its nodes.
+    lowest hash. A fresh hash shrinks any graph by a constant factor on average, so even a long
+    chain takes a logarithmic number of passes. Keeping a hash for a few passes lets a star of any
+    size collapse in two. A component is named after one of its nodes.
     """
     edges = checkpoint(edges.toDF("node", "neighbour"))
     contractions = []
-    for seed in itertools.count():
-        targets = checkpoint(_contraction_targets(edges, seed))
+    for done in itertools.count():
+        targets = checkpoint(_contraction_targets(edges, seed=done // _PASSES_PER_HASH))
         size = size_in_bytes(targets)
         contractions.append((targets, size))
         for end in ("node", "neighbour"):
