@@ -102,7 +102,7 @@ def _repeated_spans(docs: DataFrame, window: int) -> DataFrame:
     pieces = map_with_counts(
         docs,
         n_blocks,
-        lambda texts: cut_pieces(*flat_bytes(texts), window, flank).anchor_hash,
+        partial(_anchor_hashes, window=window, flank=flank),
         partial(_deal_pieces, window=window, flank=flank, n_buckets=4 * n_blocks, crowd=crowd),
         _PIECES,
     )
@@ -142,6 +142,13 @@ def _merge_spans(spans: DataFrame) -> DataFrame:
     )
 
 
+def _anchor_hashes(texts: pa.ChunkedArray, window: int, flank: int) -> np.ndarray:
+    """A periodic run is sent as a few pieces, so its anchor counts twice however long it is."""
+    hashes = cut_pieces(*flat_bytes(texts), window, flank).anchor_hash
+    is_first = starts_run(hashes)
+    return hashes[is_first | np.roll(is_first, 1)]
+
+
 def _deal_pieces(
     docs: pa.Table, counts: KeyCounts, window: int, flank: int, n_buckets: int, crowd: int
 ) -> pa.Table:
