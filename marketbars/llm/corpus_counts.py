@@ -7,7 +7,7 @@ the counts up and reply only with the keys that occur more than once.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -67,13 +67,14 @@ def map_with_counts(
     docs: DataFrame,
     n_blocks: int,
     keys_of: Callable[[pa.ChunkedArray], np.ndarray],
-    describe: Callable[[pa.Table, KeyCounts], pa.Table],
+    describe: Callable[[Iterator[pa.Table], KeyCounts], Iterable[pa.Table]],
     schema: pa.Schema,
 ) -> DataFrame:
     """Count the keys of all documents, then map the documents with those counts at hand.
 
-    ``keys_of`` gives the well-mixed 64-bit keys of some texts. ``describe`` gets some documents as
-    ``(key, text)`` and returns rows of ``schema``. Both passes read the same shuffle of the texts.
+    ``keys_of`` gives the well-mixed 64-bit keys of some texts. ``describe`` gets the documents of a
+    block, in portions of ``(key, text)``, and yields rows of ``schema``. Both passes read the same
+    shuffle of the texts.
     """
 
     def ask(block: tuple, rows: pa.Table) -> pa.Table:
@@ -87,8 +88,7 @@ def map_with_counts(
         slots, counts, offsets = _unpack(replies)
         parts = np.repeat(replies["part"].to_numpy().astype(np.uint64), np.diff(offsets))
         known = KeyCounts(n_blocks, parts << 32 | slots, counts)
-        described = [describe(portion, known) for portion in _in_portions(rows)]
-        return pa.concat_tables(described)
+        return pa.concat_tables([schema.empty_table(), *describe(_in_portions(rows), known)])
 
     blocks = (
         docs.select(document_key(), whole_text().cast("binary").alias("text"))

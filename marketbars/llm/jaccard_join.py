@@ -15,7 +15,7 @@ than ``doc_id`` and ``text`` play no part. An empty table gives empty results.
 
 from collections.abc import Iterator
 from fractions import Fraction
-from functools import cached_property, partial
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -54,13 +54,13 @@ class JaccardJoin:
         if not 0 < threshold <= 1 or width < 1:
             raise ValueError("The threshold must lie in (0, 1] and the width must be positive")
         self._docs = docs
-        self._threshold = Fraction(threshold).limit_denominator(10_000)
+        self._threshold = exact = Fraction(threshold).limit_denominator(10_000)
         with releasing_shuffles(docs.sparkSession):
             profiles = map_with_counts(
                 docs,
                 count_blocks(docs),
                 lambda texts: shingle_sets(texts, width)[0],
-                partial(_profile, width=width, threshold=self._threshold),
+                lambda block, counts: (_profile(each, counts, width, exact) for each in block),
                 _PROFILES,
             )
             self._profiles = save_table(profiles, "shingle-profiles")

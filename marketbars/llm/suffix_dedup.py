@@ -12,6 +12,8 @@ That needs no single suffix array over the corpus, since such neighbours share t
    the whole cluster instead, with the same result.
 """
 
+from collections import Counter
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -25,7 +27,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from marketbars.distributed.checkpoints import releasing_shuffles, save_table
 from marketbars.distributed.joins import broadcast_if_small, spread_join
 from marketbars.distributed.ordering import with_totals_before
-from marketbars.llm.anchors import cut_pieces
+from marketbars.llm.anchors import Pieces, cut_pieces
 from marketbars.llm.arrays import flat_bytes, offsets_of, portions, ranges, scramble, starts_run
 from marketbars.llm.columns import document_key, whole_text
 from marketbars.llm.corpus_counts import (
@@ -46,7 +48,7 @@ _SORT_SYMBOLS = 1 << 16
 _CONTENT = ["anchor", "lead", "flanks"]
 # ``copies`` equal pieces follow each other from ``start`` on, as they do in periodic text. Of a
 # piece's windows, ``first`` and ``last`` are the outermost that repeat.
-_PIECES = pa.schema(
+_JUDGED = pa.schema(
     [
         ("key", KEY_TYPE),
         ("start", pa.int64()),
@@ -55,10 +57,11 @@ _PIECES = pa.schema(
         ("anchor", pa.binary()),
         ("lead", pa.int32()),
         ("flanks", pa.binary()),
-        ("bucket", pa.int32()),
+        ("first", pa.int32()),
+        ("last", pa.int32()),
     ]
 )
-_JUDGED = pa.schema([*list(_PIECES)[:-1], ("first", pa.int32()), ("last", pa.int32())])
+_PIECES = _JUDGED.append(pa.field("bucket", pa.int32()))
 
 
 def remove_repeats(docs: DataFrame, window: int = 400) -> DataFrame:
@@ -150,50 +153,72 @@ def _anchor_hashes(texts: pa.ChunkedArray, window: int, flank: int) -> np.ndarra
 
 
 def _deal_pieces(
-    docs: pa.Table, counts: KeyCounts, window: int, flank: int, n_buckets: int, crowd: int
-) -> pa.Table:
-    """The pieces whose anchor is not unique. Those of crowded anchors get negative buckets."""
-    data, offsets = flat_bytes(docs["text"])
-    pieces = cut_pieces(data, offsets, window, flank)
-    frequency = counts.of(pieces.anchor_hash)
-    shared = np.flatnonzero(frequency > 1)
-    places = (each[shared].tolist() for each in (pieces.start, pieces.n_windows, pieces.anchor))
-
-    text, anchor_bytes = data.tobytes(), window - flank
-    kept, copies, contents, reached = [], [], [], -1
-    for number, start, n_windows, anchor in zip(shared.tolist(), *places):
+    block: Iterator[pa.Table],
+    counts: KeyCounts,
+    window: int,
+    flank: int,
+    n_buckets: int,
+    crowd: int,
+) -> Iterator[pa.Table]:
+    """A block's pieces whose anchor is not unique, each with its bucket.
+
+    Two copies of a piece tell its bucket all there is to know, so further ones are judged at once.
+    They, and the pieces of crowded anchors, are scattered over negative buckets.
+    """
+    n_seen = Counter()
+    for docs in block:
+        data, offsets = flat_bytes(docs["text"])
+        pieces = cut_pieces(data, offsets, window, flank)
+        frequency = counts.of(pieces.anchor_hash)
+        found = _contents(data.tobytes(), pieces, np.flatnonzero(frequency > 1), window, flank)
+        if not found:
+            continue
+        kept, copies, contents = map(list, zip(*found))
+        is_open = np.ones(len(kept), bool)
+        for number, content in enumerate(contents):
+            n_seen[content] += 1
+            if n_seen[content] > 2:
+                contents[number], is_open[number] = (None,) * len(_CONTENT), False
+
+        row = np.searchsorted(offsets, pieces.start[kept], "right") - 1
+        keys, starts = docs["key"].take(row), pieces.start[kept] - offsets[row]
+        scattered = scramble(pc.struct_field(keys, "doc_id").fill_null(0).to_numpy() + starts)
+        buckets = np.where(
+            is_open & (frequency[kept] <= crowd),
+            (pieces.anchor_hash[kept] % n_buckets).astype(np.int64),
+            -1 - (scattered % n_buckets).astype(np.int64),
+        )
+        n_windows = pieces.n_windows[kept]
+        verdicts = (pa.array(ends, mask=is_open) for ends in (0 * n_windows, n_windows - 1))
+        columns = [keys, starts, copies, n_windows, *map(list, zip(*contents)), *verdicts, buckets]
+        yield pa.table(columns, schema=_PIECES)
+
+
+def _contents(
+    text: bytes, pieces: Pieces, chosen: np.ndarray, window: int, flank: int
+) -> list[list]:
+    """The number, copies and content of each chosen piece that is no copy of the one before it."""
+    places = (each[chosen].tolist() for each in (pieces.start, pieces.n_windows, pieces.anchor))
+    found, reached, anchor_bytes = [], -1, window - flank
+    for number, start, n_windows, anchor in zip(chosen.tolist(), *places):
         content = (
             xxhash.xxh3_128_digest(text[anchor : anchor + anchor_bytes]),
             anchor - start,
             text[start:anchor] + text[anchor + anchor_bytes : start + n_windows - 1 + window],
         )
-        if start == reached and content == contents[-1]:
-            copies[-1] += 1
+        if start == reached and content == found[-1][2]:
+            found[-1][1] += 1
         else:
-            kept.append(number)
-            copies.append(1)
-            contents.append(content)
+            found.append([number, 1, content])
         reached = start + n_windows
-    if not kept:
-        return _PIECES.empty_table()
-
-    row = np.searchsorted(offsets, pieces.start[kept], "right") - 1
-    keys, starts = docs["key"].take(row), pieces.start[kept] - offsets[row]
-    scattered = scramble(pc.struct_field(keys, "doc_id").fill_null(0).to_numpy() + starts)
-    buckets = np.where(
-        frequency[kept] > crowd,
-        -1 - (scattered % n_buckets).astype(np.int64),
-        (pieces.anchor_hash[kept] % n_buckets).astype(np.int64),
-    )
-    columns = [keys, starts, copies, pieces.n_windows[kept], *map(list, zip(*contents)), buckets]
-    return pa.table(columns, schema=_PIECES)
+    return found
 
 
 def _judge_bucket(pieces: pa.Table, flank: int) -> pa.Table:
-    """A bucket's pieces that have repeated windows. Crowded pieces pass through undecided."""
+    """A bucket's pieces that have repeated windows. Scattered pieces only pass through."""
     n = len(pieces)
     if pieces["bucket"][0].as_py() < 0:
-        return pa.table([*pieces.columns[:-1], pa.nulls(n), pa.nulls(n)], schema=_JUDGED)
+        return pieces.drop_columns("bucket")
 
     anchor, flanks = (
         pieces[name].combine_chunks().dictionary_encode().indices.to_numpy().astype(np.int64)
