@@ -37,11 +37,11 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def save_table(frame: DataFrame, purpose: str) -> DataFrame:
+def save_table(frame: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Like `checkpoint`, but as Parquet: compact, and later steps read only what they need."""
     spark = frame.sparkSession
     path = new_folder(spark, purpose)
-    frame.write.parquet(path)
+    frame.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(frame.schema).parquet(path)
 
 

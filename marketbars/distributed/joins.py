@@ -29,8 +29,12 @@ _FIXED_WIDTH = (T.NumericType, T.BooleanType, *_TIMES)
 
 def size_in_bytes(frame: DataFrame) -> int:
     """Run a job that adds up roughly how much memory the rows of ``frame`` take; 0 if empty."""
-    row_bytes = sum(_value_bytes(F.col(field.name), field.dataType) for field in frame.schema)
-    return frame.agg(F.sum(row_bytes)).first()[0] or 0
+    return frame.agg(F.sum(row_bytes(frame))).first()[0] or 0
+
+
+def row_bytes(frame: DataFrame) -> Column:
+    """Roughly how much memory a row of ``frame`` takes."""
+    return sum(_value_bytes(F.col(field.name), field.dataType) for field in frame.schema)
 
 
 def fits_broadcast(frame: DataFrame, known_bytes: int | None = None) -> bool:

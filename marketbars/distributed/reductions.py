@@ -15,10 +15,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 _OUTPUT_BATCH_ROWS = 1_000
+# The summaries of a single group are first merged into this many, however many tasks made them.
+_MERGE_WIDTH = 256
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -62,16 +65,24 @@ def reduce_groups(
         merged = _merge_adjacent(parts, reducer)
         return _to_batches(((*key, pickle.dumps(each)) for key, each in merged), summary_schema)
 
+    def merge(batches: Batches) -> Batches:
+        merged = _merge_adjacent(_to_summaries(batches), reducer)
+        return _to_batches(((*key, pickle.dumps(each)) for key, each in merged), summary_schema)
+
     def finish(batches: Batches) -> Batches:
-        parts = ((row[:-1], pickle.loads(row[-1])) for row in _to_rows(batches))
-        merged = _merge_adjacent(parts, reducer)
+        merged = _merge_adjacent(_to_summaries(batches), reducer)
         results = ((*key, *result) for key, each in merged for result in reducer.finish(each))
         return _to_batches(results, result_schema)
 
     inputs = rows.select(*by, *columns)
     if not by:
-        summaries = inputs.mapInArrow(summarise, summary_type).repartition(1)
-        return summaries.mapInArrow(finish, result_type)
+        return (
+            inputs.mapInArrow(summarise, summary_type)
+            .repartition(F.spark_partition_id() % _MERGE_WIDTH)
+            .mapInArrow(merge, summary_type)
+            .repartition(1)
+            .mapInArrow(finish, result_type)
+        )
     summaries = inputs.sortWithinPartitions(*by).mapInArrow(summarise, summary_type)
     return summaries.repartition(*by).sortWithinPartitions(*by).mapInArrow(finish, result_type)
 
@@ -95,9 +106,10 @@ def _merge_adjacent(parts: Iterator[tuple], reducer: Reducer) -> Iterator[tuple]
         yield key, functools.reduce(reducer.merge, (summary for _, summary in group))
 
 
-def _to_rows(batches: Batches) -> Iterator[tuple]:
+def _to_summaries(batches: Batches) -> Iterator[tuple]:
     for batch in batches:
-        yield from zip(*(column.to_pylist() for column in batch.columns))
+        for *key, summary in zip(*(column.to_pylist() for column in batch.columns)):
+            yield tuple(key), pickle.loads(summary)
 
 
 def _to_batches(rows: Iterator[tuple], schema: pa.Schema) -> Batches:

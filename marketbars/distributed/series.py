@@ -22,6 +22,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from marketbars.distributed.checkpoints import save_table
 from marketbars.distributed.versions import newest_rows
 from marketbars.schema import SYMBOL_KEY
 from marketbars.settings import SLICE_ROWS
@@ -45,7 +46,7 @@ _PILE_SAMPLES = 4
 
 @dataclass(frozen=True)
 class Total:
-    """A sum or maximum of ``value`` over a series, whole or up to and including each row."""
+    """A sum or extreme of ``value`` over a series, whole or up to and including each row."""
 
     value: Column
     aggregate: Callable[[Column], Column]
@@ -68,6 +69,16 @@ def series_sum(value: Column) -> Total:
     return Total(value, F.sum, lambda own, whole: F.coalesce(whole, own), False)
 
 
+def series_max(value: Column) -> Total:
+    """The maximum over all rows of the series."""
+    return Total(value, F.max, F.greatest, False)
+
+
+def series_min(value: Column) -> Total:
+    """The minimum over all rows of the series."""
+    return Total(value, F.min, F.least, False)
+
+
 @dataclass(frozen=True)
 class Slices:
     """The rows of a `Series`, arranged so that windows over them stay small."""
@@ -94,26 +105,38 @@ class Slices:
         """Keep some rows, for `accumulate` or `frame`. Bounded frames must be added first."""
         return replace(self, rows=self.rows.where(condition))
 
+    def keep(self, *columns: str) -> Slices:
+        """Keep the keys, the order and the named columns, so that totals have less to save."""
+        wanted = {*self.key, self.order, _BORROWED, *columns}
+        return replace(self, rows=self.rows.drop(*(set(self.rows.columns) - wanted)))
+
     def accumulate(self, **totals: Total) -> DataFrame:
-        """The rows, with sums and maxima that reach across all slices of their series."""
-        rows = self._own_rows()
-        in_slice = rows.withColumns(
+        """The rows, with sums and extremes that reach across all slices of their series."""
+        return self.with_totals(**totals).frame()
+
+    def with_totals(self, **totals: Total) -> Slices:
+        """Like `accumulate`, but still in slices, for further totals. No row is borrowed any more.
+
+        Cut series are saved once their windows are done; a slice's last row then holds its total.
+        """
+        in_slice = self._own_rows().withColumns(
             {
                 name: total.aggregate(total.value).over(_frame(self.window(), total, last=0))
                 for name, total in totals.items()
             }
         )
         if not self.is_cut:
-            return in_slice
+            return replace(self, rows=in_slice)
+        in_slice = save_table(in_slice, "slices")
         across = Window.partitionBy(*self.by).orderBy(_SLICE)
         carried = {
             f"_carried_{name}": total.aggregate(F.col(name)).over(_frame(across, total, last=-1))
             for name, total in totals.items()
         }
         slice_totals = (
-            rows.where(F.col(_SLICE).isNotNull())
+            in_slice.where(F.col(_SLICE).isNotNull())
             .groupBy(*self.key)
-            .agg(*(total.aggregate(total.value).alias(name) for name, total in totals.items()))
+            .agg(*(F.max_by(name, self.order).alias(name) for name in totals))
             .withColumns(carried)
             .drop(*totals)
         )
@@ -121,8 +144,8 @@ class Slices:
             name: total.combine(F.col(name), F.col(f"_carried_{name}"))
             for name, total in totals.items()
         }
-        joined = _attach(in_slice, slice_totals, self.key)
-        return joined.withColumns(combined).drop(_SLICE, *carried)
+        joined = _attach(in_slice, slice_totals, self.key).withColumns(combined)
+        return replace(self, rows=joined.drop(*carried).withColumn(_BORROWED, F.lit(False)))
 
     def frame(self) -> DataFrame:
         """The rows, each once, with the columns that were added."""
