@@ -4,11 +4,14 @@ With ``a = (n - 1) / n``, the recursion ``G[t] = a * G[t - 1] + gain[t] / n`` un
 ``G[t] = a^t / n * sum(gain[i] * a^-i)``. The factor in front cancels in ``G / (G + L)``, which
 leaves running sums of weighted gains and losses. The weights would overflow along a whole series,
 so they restart in every block of bars, and a block adds the totals of the blocks before it.
+
+A flat bar shrinks G and L alike and leaves the index as it is. Until its first move, a block
+therefore repeats the index after the last move, however long ago that was.
 """
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketbars.distributed.checkpoints import checkpoint
@@ -17,8 +20,8 @@ from marketbars.functions.values import percent
 
 # Weights grow by a factor of about e^300 within a block, far below the largest double, e^709.
 _LOG_GROWTH_PER_BLOCK = 300
-# Blocks further back are scaled by less than the smallest double, so they contribute exactly 0.
-_BLOCKS_REMEMBERED = 3
+# Beside a block's own moves, blocks further back are scaled by less than the smallest double.
+_BLOCKS_WITH_WEIGHT = 3
 
 
 def smoothed_rsi(bars: DataFrame | Series, n: int = 14) -> DataFrame:
@@ -43,12 +46,14 @@ def smoothed_rsi(bars: DataFrame | Series, n: int = 14) -> DataFrame:
     block_key = [*series.by, "block"]
     so_far = Window.partitionBy(*block_key).orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
     in_block = moves.withColumns({name: F.sum(name).over(so_far) for name in ("rise", "size")})
-    inherited = _inherited_totals(moves, series, decay=growth**-block_bars)
-    rises, sizes = (
-        F.col(name) + F.coalesce(f"inherited_{name}", F.lit(0.0)) for name in ("rise", "size")
-    )
-    rsi = F.when(F.col("n_moves") >= n, percent(rises, sizes))
-    return in_block.join(inherited, block_key, "left").select(*series.by, "ts", rsi.alias("rsi"))
+    openings = _block_openings(moves, series, decay=growth**-block_bars)
+    index = F.when(F.col("size") > 0, _index()).otherwise(F.col("last_moved.rsi"))
+    rsi = F.when(F.col("n_moves") >= n, index)
+    return in_block.join(openings, block_key).select(*series.by, "ts", rsi.alias("rsi"))
+
+
+def _index() -> Column:
+    return percent(*(F.col(name) + F.zeroifnull(f"inherited_{name}") for name in ("rise", "size")))
 
 
 def _close_moves(series: Series) -> DataFrame:
@@ -56,7 +61,8 @@ def _close_moves(series: Series) -> DataFrame:
     slices = series.slices(before=1)
     has_close = F.col("close").isNotNull()
     previous = F.lag(F.when(has_close, F.struct("ts", "close"))).over(slices.window())
-    counted = slices.add(previous=previous).accumulate(
+    lagged = slices.add(previous=previous).keep("close", "previous")
+    counted = lagged.accumulate(
         previous=running_max(F.col("previous")), n_closes=running_sum(has_close.cast("int"))
     )
     return counted.where(has_close).select(
@@ -67,14 +73,22 @@ def _close_moves(series: Series) -> DataFrame:
     )
 
 
-def _inherited_totals(moves: DataFrame, series: Series, decay: float) -> DataFrame:
+def _block_openings(moves: DataFrame, series: Series, decay: float) -> DataFrame:
+    """What each block inherits, and the index at the end of the last earlier block that moved."""
+    block_key = [*series.by, "block"]
+    totals = moves.groupBy(*block_key).agg(F.sum("rise").alias("rise"), F.sum("size").alias("size"))
+    blocks = checkpoint(totals.join(_inherited_totals(totals, series, decay), block_key, "left"))
+    slices = Series(blocks, series.by, "block").slices(before=1)
+    closing = F.when(F.col("size") > 0, F.struct("block", _index().alias("rsi")))
+    lagged = slices.add(last_moved=F.lag(closing).over(slices.window()))
+    return lagged.accumulate(last_moved=running_max(F.col("last_moved"))).drop("rise", "size")
+
+
+def _inherited_totals(totals: DataFrame, series: Series, decay: float) -> DataFrame:
     """For each block, the totals of earlier blocks, scaled to its own weights."""
-    totals = moves.groupBy(*series.by, "block").agg(
-        F.sum("rise").alias("rise"), F.sum("size").alias("size")
-    )
     distance = F.col("distance")
     passed_on = totals.withColumn(
-        "distance", F.explode(F.sequence(F.lit(1), F.lit(_BLOCKS_REMEMBERED)))
+        "distance", F.explode(F.sequence(F.lit(1), F.lit(_BLOCKS_WITH_WEIGHT)))
     )
     # The scale is applied in two halves because it would underflow on its own.
     half_scale = F.pow(decay, distance / 2)

@@ -45,3 +45,14 @@ def test_the_index_survives_long_halts_and_stretches_without_a_close(spark, conf
         SHORT=trading(n),
     )
     assert_same_rows(smoothed_rsi(bars, n), list(walk(bars, n)))
+
+
+@pytest.mark.parametrize("slice_rows", [SLICE_ROWS.default, 700])
+def test_the_index_keeps_its_value_through_a_halt_of_any_length(spark, configure, slice_rows):
+    configure(SLICE_ROWS.key, slice_rows)
+    rng = random.Random(0)
+    moving = [rng.uniform(90, 110) for _ in range(50)]
+    bars = bars_from_closes(spark, HALTED=[*moving, *moving[-1:] * 20_000, 200.0])
+    *_, (_, _, before_halt) = walk(bars_from_closes(spark, HALTED=moving))
+    values = [row.rsi for row in smoothed_rsi(bars).orderBy("ts").collect()]
+    assert values[49:] == pytest.approx([before_halt] * 20_001 + [100])
