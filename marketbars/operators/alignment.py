@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.distributed.checkpoints import checkpoint
-from marketbars.distributed.joins import spread_join
+from marketbars.distributed.joins import row_bytes, spread_join
 from marketbars.distributed.partitions import on_all_cores
 from marketbars.functions.dates import period_start, time_of_day
 from marketbars.schema import PAIR_KEY
@@ -28,10 +28,13 @@ def shared_points(bars: DataFrame, pairs: DataFrame, columns: Sequence[str]) ->
     If there are several ``columns``, a pair's ``col_a`` and ``col_b`` choose among them.
     """
     packs = checkpoint(_pack(bars, columns))
-    lengths = packs.groupBy("symbol").count()
-    n_packs, longest = lengths.agg(F.sum("count"), F.max("count")).fillna(0).first()
+    lengths = packs.groupBy("symbol").agg(
+        F.count("*").alias("count"), F.sum(row_bytes(packs)).alias("bytes")
+    )
+    sizes = lengths.agg(F.sum("count"), F.max("count"), F.sum("bytes"))
+    n_packs, longest, n_bytes = sizes.fillna(0).first()
     if longest > _MANY_PACKS:
-        oriented = _let_shorter_lead(pairs, checkpoint(lengths))
+        oriented = _let_shorter_lead(pairs, checkpoint(lengths.drop("bytes")))
     else:
         oriented = pairs.withColumn("_a_leads", F.lit(True))
 
@@ -48,7 +51,7 @@ def shared_points(bars: DataFrame, pairs: DataFrame, columns: Sequence[str]) ->
         F.col("ts").alias("_lead_times"),
         _choose(columns, _if_a_leads("col_a", "col_b")).alias("_lead_values"),
     )
-    both = spread_join(leading, packs, ["symbol", "_pack"]).withColumn(
+    both = spread_join(leading, packs, ["symbol", "_pack"], right_bytes=n_bytes).withColumn(
         "_other_values", _choose(columns, _if_a_leads("col_b", "col_a"))
     )
     return _unpack(both).select(

@@ -16,6 +16,7 @@ from marketbars.operators import bar_figures
 from marketbars.operators.market import period_winners
 from marketbars.operators.pairs import correlate_symbols
 from marketbars.operators.periods import Periods, known_period_returns, period_key
+from marketbars.operators.selection import narrow_to_symbols
 from marketbars.schema import PAIR_KEY
 
 
@@ -27,6 +28,7 @@ class Baskets:
 
     def __init__(self, basket_members: DataFrame) -> None:
         listed = basket_members.select("basket_id", "symbol").where(F.col("symbol").isNotNull())
+        self._listed = listed
         self.members = listed.distinct()
         self.sizes = self.members.groupBy("basket_id").agg(F.count("*").alias("n_members"))
         self._bytes = size_in_bytes(listed.withColumn("n_members", F.lit(0)))
@@ -37,6 +39,10 @@ class Baskets:
         rows = [(1, symbol) for symbol in symbols]
         return cls(spark.createDataFrame(rows, "basket_id bigint, symbol string"))
 
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """Drop the rows of symbols that no basket holds, if that needs no shuffle."""
+        return narrow_to_symbols(rows, self._listed, self._bytes)
+
     def expand(self, rows: DataFrame, with_size: bool = False) -> DataFrame:
         """Each row once for every basket that holds its symbol, with ``basket_id``.
 
@@ -141,7 +147,7 @@ def basket_correlations(bars: DataFrame, baskets: Baskets, column: str = "close"
     The result is the upper triangle of each basket's matrix, so it grows with the square of a
     basket's size. A pair is computed once, however many baskets hold it.
     """
-    cells = checkpoint(baskets.member_pairs())
+    cells = baskets.member_pairs()
     correlations = correlate_symbols(bars, cells, column)
     return (
         cells.join(checkpoint(correlations), list(PAIR_KEY), "left")

@@ -29,19 +29,26 @@ def pair_requests(
     return spark.createDataFrame(rows, SCHEMAS["symbol_pairs"])
 
 
+def named_symbols(pairs: DataFrame) -> DataFrame:
+    """Each ``symbol`` that a pair names, once."""
+    return pairs.select(F.explode(F.array(*PAIR_KEY)).alias("symbol")).distinct()
+
+
 def align_pair(bars: DataFrame, requests: DataFrame) -> DataFrame:
     """Each request's columns with ``ts``, ``value_a`` and ``value_b``, where both have a bar.
 
     A request sets measure ``col_a`` of ``symbol_a`` against measure ``col_b`` of ``symbol_b``; a
     null ``col_b`` means ``col_a``. Unknown symbols and measures give no rows.
     """
-    return shared_points(bars, _valid_requests(requests), MEASURES)
+    valid = _valid_requests(requests)
+    named = valid.agg(F.array_union(F.collect_set("col_a"), F.collect_set("col_b"))).first()[0]
+    return shared_points(bars, valid, sorted(named) or ["close"])
 
 
 def pair_correlation(bars: DataFrame, requests: DataFrame) -> DataFrame:
     """Every request with ``corr``, over the ``n_rows`` times at which both values are known."""
     question = [*PAIR_KEY, "col_a", "col_b"]
-    points = shared_points(bars, _valid_requests(requests).select(*question).distinct(), MEASURES)
+    points = align_pair(bars, _valid_requests(requests).select(*question).distinct())
     answers = checkpoint(_correlate(points, question))
     resolved = requests.withColumn("col_b", F.coalesce("col_b", "col_a"))
     return resolved.join(answers, question, "left").fillna({"n_rows": 0})
@@ -82,18 +89,22 @@ def slot_pair_correlation(bars: DataFrame, requests: DataFrame, minutes: int = 1
 
 
 def correlation_clusters(
-    bars: DataFrame, pairs: DataFrame, min_corr: float = 0.7, min_rows: int = 30
+    bars: DataFrame,
+    pairs: DataFrame,
+    min_corr: float = 0.7,
+    min_rows: int = 30,
+    symbols: DataFrame | None = None,
 ) -> DataFrame:
     """Every symbol with the lowest symbol and the size of its cluster.
 
     Two symbols are linked if ``pairs`` names them and their daily returns correlate strongly over
-    enough shared dates. A cluster holds all symbols that chains of links connect.
+    enough shared dates. A cluster holds all symbols that chains of links connect. If ``bars`` are
+    only those of the named symbols, ``symbols`` is a table with all the symbols to list.
     """
     unordered = pairs.where(F.col("symbol_a") != F.col("symbol_b")).select(
         F.least(*PAIR_KEY).alias("symbol_a"), F.greatest(*PAIR_KEY).alias("symbol_b")
     )
-    returns = checkpoint(bar_figures.daily_return(bars).select("symbol", "ts", "daily_return"))
-    links = correlate_symbols(returns, unordered, "daily_return").where(
+    links = correlate_symbols(bar_figures.daily_return(bars), unordered, "daily_return").where(
         (F.col("n_rows") >= min_rows) & (F.col("corr") >= min_corr)
     )
     linked = connected_components(links.select(*PAIR_KEY)).withColumnRenamed("node", "symbol")
@@ -102,7 +113,8 @@ def correlation_clusters(
     )
     memberships = spread_join(linked, clusters, ["component"])
     return (
-        returns.select("symbol")
+        (bars if symbols is None else symbols)
+        .select("symbol")
         .distinct()
         .join(memberships, "symbol", "left")
         .select(

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketbars.distributed.joins import fits_broadcast
 from marketbars.functions.dates import Moment, Period, timestamp
 
 
@@ -24,3 +25,15 @@ def filter_month(rows: DataFrame, year: int, month: int) -> DataFrame:
 def bar_at(bars: DataFrame, moment: Moment) -> DataFrame:
     """Each symbol's bar at exactly that time."""
     return bars.where(F.col("ts") == timestamp(moment))
+
+
+def narrow_to_symbols(
+    rows: DataFrame, symbols: DataFrame, known_bytes: int | None = None
+) -> DataFrame:
+    """Drop the rows of unlisted symbols where they are read, ahead of a join that would drop them.
+
+    A list too long to broadcast is left to that join: it would cost a shuffle and save few rows.
+    """
+    if not fits_broadcast(symbols, known_bytes):
+        return rows
+    return rows.join(F.broadcast(symbols.select("symbol")), "symbol", "left_semi")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marketbars.operators import bar_figures, baskets, reports
+from marketbars.operators.cleaning import bar_series
 from marketbars.plans import inputs
 from marketbars.plans import sql_parts as sql
 from marketbars.plans.periods import PERIOD_RETURN_SQL
@@ -13,8 +14,9 @@ _MEMBER_BARS = f"{sql.MEMBERS} JOIN {sql.DAILY} USING (symbol)"
 
 def align_basket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each basket cut down to the dates on which all members traded, with their advances."""
-    bars = inputs.daily_bars(spark, data_dir).select("ts", "symbol", "open", "close", "volume")
-    return bar_figures.advancement(baskets.align_basket(bars, inputs.baskets(spark, data_dir)))
+    bars, lists = inputs.basket_bars(spark, data_dir)
+    aligned = baskets.align_basket(bars.select("ts", "symbol", "open", "close", "volume"), lists)
+    return bar_figures.advancement(aligned)
 
 
 ALIGN_BASKET_SQL = f"""
@@ -24,9 +26,7 @@ FROM {_MEMBER_BARS} QUALIFY count(*) OVER (PARTITION BY basket_id, ts) = n_membe
 
 def upside_downside_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each basket and shared date, the members' advances against their declines."""
-    return baskets.upside_downside_ratio(
-        inputs.daily_bars(spark, data_dir), inputs.baskets(spark, data_dir), signed=True
-    )
+    return baskets.upside_downside_ratio(*inputs.basket_bars(spark, data_dir), signed=True)
 
 
 UPSIDE_DOWNSIDE_RATIO_SQL = f"""
@@ -39,11 +39,8 @@ FROM {_MEMBER_BARS} GROUP BY basket_id, ts, n_members HAVING count(*) = n_member
 
 def best_period_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """The member of each basket with the best return over each reporting period."""
-    return baskets.best_member_return(
-        inputs.daily_bars(spark, data_dir),
-        inputs.baskets(spark, data_dir),
-        read_table(spark, data_dir, "report_periods"),
-    )
+    periods = read_table(spark, data_dir, "report_periods")
+    return baskets.best_member_return(*inputs.basket_bars(spark, data_dir), periods)
 
 
 BEST_PERIOD_RETURN_SQL = f"""
@@ -55,9 +52,7 @@ QUALIFY row_number() OVER (
 
 def daily_win_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each member was its basket's best of the day, and its longest winning streak."""
-    return baskets.daily_win_counts(
-        inputs.daily_bars(spark, data_dir), inputs.baskets(spark, data_dir)
-    )
+    return baskets.daily_win_counts(*inputs.basket_bars(spark, data_dir))
 
 
 _DAY_WINNERS = f"""(
@@ -80,9 +75,9 @@ FROM {sql.MEMBERS} LEFT JOIN entries USING (symbol) LEFT JOIN wins USING (basket
 
 def basket_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of the closes of every two members of each basket."""
-    return baskets.basket_correlations(
-        inputs.daily_bars_by_symbol(spark, data_dir), inputs.baskets(spark, data_dir)
-    )
+    lists = inputs.baskets(spark, data_dir)
+    series = bar_series(lists.narrow(read_table(spark, data_dir, "daily_bars")))
+    return baskets.basket_correlations(series.colocated(), lists)
 
 
 BASKET_CORRELATIONS_SQL = f"""
@@ -97,9 +92,7 @@ WHERE one.symbol < other.symbol GROUP BY ALL"""
 
 def basket_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per basket and date: the day's winner, the upside/downside ratio and the period's winner."""
-    return reports.basket_report(
-        inputs.daily_bars(spark, data_dir), inputs.baskets(spark, data_dir)
-    )
+    return reports.basket_report(*inputs.basket_bars(spark, data_dir))
 
 
 BASKET_REPORT_SQL = f"""

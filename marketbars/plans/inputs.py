@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from marketbars.distributed.series import Series
 from marketbars.operators.baskets import Baskets
 from marketbars.operators.cleaning import bar_series, current_bars
+from marketbars.operators.pairs import named_symbols
+from marketbars.operators.selection import narrow_to_symbols
 from marketbars.sources.tables import read_table
 
 
@@ -36,3 +38,19 @@ def intraday_series(spark: SparkSession, data_dir: str) -> Series:
 def baskets(spark: SparkSession, data_dir: str) -> Baskets:
     """The lists of companies to compare."""
     return Baskets(read_table(spark, data_dir, "basket_members"))
+
+
+def basket_bars(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Baskets]:
+    """The current daily bars of the baskets' members, and the baskets."""
+    lists = baskets(spark, data_dir)
+    rows = lists.narrow(read_table(spark, data_dir, "daily_bars"))
+    return current_bars(rows).drop("bar_id"), lists
+
+
+def requested_bars(
+    spark: SparkSession, data_dir: str, table: str = "daily_bars"
+) -> tuple[DataFrame, DataFrame]:
+    """The current bars of the symbols that requests name, by symbol; and the requests."""
+    requests = read_table(spark, data_dir, "symbol_pairs")
+    rows = narrow_to_symbols(read_table(spark, data_dir, table), named_symbols(requests))
+    return bar_series(rows).colocated().drop("bar_id"), requests

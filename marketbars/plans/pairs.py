@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marketbars.operators import pair_search, pairs
+from marketbars.operators.cleaning import with_keys
 from marketbars.plans import inputs
 from marketbars.plans import sql_parts as sql
 from marketbars.schema import PAIR_KEY
@@ -11,8 +12,7 @@ from marketbars.sources.tables import read_table
 
 def align_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two series of every requested pair, side by side on the dates that they share."""
-    requests = read_table(spark, data_dir, "symbol_pairs")
-    points = pairs.align_pair(inputs.daily_bars_by_symbol(spark, data_dir), requests)
+    points = pairs.align_pair(*inputs.requested_bars(spark, data_dir))
     return points.select("pair_id", "ts", "value_a", "value_b")
 
 
@@ -27,8 +27,7 @@ ON b.symbol = symbol_b AND b.measure = coalesce(col_b, col_a) AND b.ts = a.ts"""
 
 def pair_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Pearson correlation of every requested pair, on the dates that it shares."""
-    requests = read_table(spark, data_dir, "symbol_pairs")
-    answered = pairs.pair_correlation(inputs.daily_bars_by_symbol(spark, data_dir), requests)
+    answered = pairs.pair_correlation(*inputs.requested_bars(spark, data_dir))
     return answered.select("pair_id", *PAIR_KEY, "n_rows", "corr")
 
 
@@ -40,8 +39,7 @@ FROM symbol_pairs LEFT JOIN ({ALIGN_PAIR_SQL}) USING (pair_id) GROUP BY ALL"""
 
 def rolling_pair_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the correlation of each requested pair changes, over its last 20 shared dates."""
-    requests = read_table(spark, data_dir, "symbol_pairs")
-    return pairs.rolling_pair_correlation(inputs.daily_bars_by_symbol(spark, data_dir), requests)
+    return pairs.rolling_pair_correlation(*inputs.requested_bars(spark, data_dir))
 
 
 ROLLING_PAIR_CORRELATION_SQL = f"""
@@ -52,8 +50,7 @@ QUALIFY row_number() {sql.along(by="pair_id")} >= 20"""
 
 def intraday_pair_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of each requested pair's closes on a common quarter-hour grid."""
-    requests = read_table(spark, data_dir, "symbol_pairs")
-    return pairs.slot_pair_correlation(inputs.intraday_bars(spark, data_dir), requests)
+    return pairs.slot_pair_correlation(*inputs.requested_bars(spark, data_dir, "intraday_bars"))
 
 
 INTRADAY_PAIR_CORRELATION_SQL = f"""
@@ -68,8 +65,8 @@ GROUP BY pair_id"""
 
 def correlation_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of companies that move together, directly or through others, among requested pairs."""
-    requests = read_table(spark, data_dir, "symbol_pairs")
-    return pairs.correlation_clusters(inputs.daily_bars_by_symbol(spark, data_dir), requests)
+    symbols = with_keys(read_table(spark, data_dir, "daily_bars"))
+    return pairs.correlation_clusters(*inputs.requested_bars(spark, data_dir), symbols=symbols)
 
 
 CORRELATION_CLUSTERS_SQL = f"""

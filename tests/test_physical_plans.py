@@ -1,11 +1,16 @@
 """Properties of the physical plans that decide how jobs behave on large tables."""
 
 import re
+import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketbars.plans.catalog import JOBS
+from marketbars.settings import SLICE_ROWS
+from marketbars.sources.tables import SCHEMAS, read_table
 from tests.comparing import plan_of
+from tests.shuffles import shuffled_rows
 
 
 @pytest.fixture
@@ -55,3 +60,32 @@ def test_ranges_and_running_totals_need_no_cross_join(plan, at_any_size, name):
 @pytest.mark.parametrize("name", ["edge_rows", "monthly_leaders"])
 def test_top_rows_are_limited_before_the_shuffle(plan, name):
     assert re.search(r"WindowGroupLimit [^\n]*Partial", plan(name))
+
+
+def test_cut_series_go_through_their_windows_once(spark, market_dir, configure):
+    def forecast():
+        return JOBS["intraday_forecast"].run(spark, market_dir)
+
+    configure("spark.sql.maxMetadataStringLength", 10_000)
+    whole = shuffled_rows(spark, lambda: forecast().collect())
+    configure(SLICE_ROWS.key, 2_000)
+    text = plan_of(forecast())
+    assert "_slice" in text and "_bars.parquet" not in text
+    assert text.count("Exchange hashpartitioning") <= 3
+    assert shuffled_rows(spark, lambda: forecast().collect()) < 1.5 * whole
+
+
+def test_one_pair_or_basket_shuffles_only_its_own_symbols(spark, market_dir, tmp_path, check_each):
+    shutil.copy(f"{market_dir}/daily_bars.parquet", tmp_path)
+    lengths = read_table(spark, market_dir, "daily_bars").dropna().groupBy("symbol").count()
+    (a, n_a), (b, n_b) = lengths.orderBy(F.desc("count"), "symbol").head(2)
+    lists = {"symbol_pairs": [(1, a, b, "close", None)], "basket_members": [(1, a), (1, b)]}
+    for table, rows in lists.items():
+        spark.createDataFrame(rows, SCHEMAS[table]).write.parquet(f"{tmp_path}/{table}.parquet")
+
+    def check(name):
+        n_rows = shuffled_rows(spark, lambda: JOBS[name].run(spark, str(tmp_path)).collect())
+        assert n_rows < 3 * (n_a + n_b)
+
+    names = "pair_correlation correlation_clusters basket_report basket_correlations align_basket"
+    check_each({name: name for name in names.split()}, check)
