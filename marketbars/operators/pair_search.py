@@ -1,38 +1,39 @@
-"""Finding strongly correlated symbols in the whole market without comparing all pairs.
+"""Finding strongly correlated symbols in the whole market without checking all pairs.
 
-Symbols whose return sketches agree on a band of bits share a bucket. Bucket mates whose whole
-sketches are close become candidates, and candidates are checked exactly. Every reported pair is
-therefore right, and a qualifying pair is missed only by chance.
+If two series reach a cosine over their shared dates, they reach it in at least one quarter. So the
+search works on quarters: those whose sketches agree on a band of bits share a bucket, bucket mates
+are screened on the dates that both have, and the survivors are checked exactly on their whole
+series. Every reported pair is therefore right. A pair is missed if it never shares a bucket in a
+quarter that passes the screen.
 """
 
 import math
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.distributed.checkpoints import checkpoint
+from marketbars.distributed.checkpoints import checkpoint, save_table
 from marketbars.distributed.joins import spread_join
 from marketbars.distributed.partitions import spread_out
-from marketbars.distributed.reductions import reduce_groups
 from marketbars.distributed.series import Series
 from marketbars.functions import aggregates
+from marketbars.functions.dates import date_of, period_start, time_of_day
+from marketbars.functions.values import finite
 from marketbars.operators import bar_figures, return_sketch
-from marketbars.operators.pairs import correlate_symbols
+from marketbars.operators.pairs import correlate_symbols, named_symbols
+from marketbars.operators.return_sketch import Bands, Screen
+from marketbars.operators.selection import narrow_to_symbols
 from marketbars.schema import PAIR_KEY
+from marketbars.settings import JOIN_CELL_ROWS
 
 # Bands are long enough to leave a symbol about this many chance mates per bucket, given that
 # unrelated symbols agree on this share of their bits because they all follow the market.
-_CHANCE_MATES = 32
+_CHANCE_MATES = 128
 _CHANCE_AGREEMENT = 0.58
 _MIN_BAND_BITS = 8
-# In a small market further bands cost little, and a single missed pair weighs a lot.
-_MIN_BANDS = 100
-# How many standard errors a sketch distance may lie above that of the weakest qualifying pair.
-_DISTANCE_MARGIN = 2.5
-# A return is wild if it lies more than this many standard deviations from its symbol's mean.
-_WILD_STDDEVS = 4
-# Seeds travel to the workers as doubles, which hold this many bits exactly.
-_SEED_BITS = 52
+# Packs are centred on a symbol's median and not on a pair's shared mean, so the screen is lenient.
+_SCREEN_MARGIN = 0.03
 
 
 def correlated_pairs(
@@ -40,24 +41,21 @@ def correlated_pairs(
     min_corr: float = 0.8,
     min_rows: int = 60,
     min_overlap_percent: int = 80,
-    recall: float = 0.95,
+    recall: float = 0.99,
 ) -> DataFrame:
     """Pairs whose daily returns have ``corr >= min_corr`` over their ``n_rows`` shared times.
 
     The shared times must number ``min_rows`` and make up ``min_overlap_percent`` of each symbol's
-    returns. ``recall`` is the chance aimed at for a pair that only just meets both the correlation
-    and the overlap; any stronger pair is found more surely.
+    returns. ``recall`` is the chance aimed at, in a market of any size, for a pair that only just
+    meets both the correlation and the overlap; any stronger pair is found more surely.
     """
     all_returns = bar_figures.daily_return(Series.of(bars).colocated())
-    returns = checkpoint(all_returns.select("symbol", "ts", "daily_return").dropna())
-    # Times that only one symbol has lengthen its vector and add nothing to the dot product.
-    weakest_cosine = min_corr * min_overlap_percent / 100
-    disagreement = math.acos(weakest_cosine) / math.pi
-    sketches = checkpoint(_sketch(returns, min_rows, 1 - disagreement, recall))
-    candidates = checkpoint(_candidates(sketches, disagreement, min_overlap_percent))
-
-    correlations = correlate_symbols(returns, candidates, "daily_return")
-    checked = correlations.join(candidates, list(PAIR_KEY))
+    returns = save_table(all_returns.select("symbol", "ts", "daily_return").dropna(), "returns")
+    candidates = checkpoint(
+        candidate_pairs(returns, min_corr, min_rows, min_overlap_percent, recall)
+    )
+    wanted = narrow_to_symbols(returns, named_symbols(candidates))
+    checked = correlate_symbols(wanted, candidates, "daily_return").join(candidates, list(PAIR_KEY))
     return checked.where(
         (F.col("corr") >= min_corr)
         & (F.col("n_rows") >= min_rows)
@@ -65,56 +63,80 @@ def correlated_pairs(
     ).drop("most_returns")
 
 
-def _sketch(returns: DataFrame, min_rows: int, agreement: float, recall: float) -> DataFrame:
-    """The sketches of the symbols that have enough returns, and not all equal ones."""
-    value = F.col("daily_return")
-    eligible = checkpoint(
+def candidate_pairs(
+    returns: DataFrame, min_corr: float, min_rows: int, min_overlap_percent: int, recall: float
+) -> DataFrame:
+    """The pairs that deserve the exact check, each with the length of its longer series."""
+    cloudpickle.register_pickle_by_value(return_sketch)
+    packs, n_symbols = _pack(returns, min_rows)
+    bands = design_bands(n_symbols, min_corr, min_overlap_percent, recall)
+    sketches = checkpoint(
+        spread_out(packs, "symbol", "pack").mapInArrow(bands.sketch, bands.schema)
+    )
+    screen = Screen(min_corr - _SCREEN_MARGIN, min_overlap_percent)
+    return (
+        spread_out(_deal_to_cells(sketches), "cell")
+        .sortWithinPartitions("cell")
+        .mapInArrow(screen.pairs, screen.schema)
+        .select(F.least(*PAIR_KEY), F.greatest(*PAIR_KEY), "most_returns")
+        .toDF(*PAIR_KEY, "most_returns")
+        .distinct()
+    )
+
+
+def design_bands(n_symbols: int, min_corr: float, min_overlap_percent: int, recall: float) -> Bands:
+    """Longer bands for a larger market, and as many as it takes to reach the same recall."""
+    crowding = max(n_symbols, 1) / _CHANCE_MATES
+    bits = max(_MIN_BAND_BITS, math.ceil(-math.log(crowding, _CHANCE_AGREEMENT)))
+    collision = (1 - math.acos(min_corr) / math.pi) ** bits
+    # Bands are lost to unshared dates, and about as many again to the halves that these reach into.
+    usable = max(min_overlap_percent / 100, 0.1) ** 2
+    return Bands(math.ceil(-math.log(1 - recall) / (collision * usable)), bits)
+
+
+def _pack(returns: DataFrame, min_rows: int) -> tuple[DataFrame, int]:
+    """The packs of the symbols that have enough returns, not all equal; and how many such are."""
+    value, ts = F.col("daily_return"), F.col("ts")
+    centre = F.percentile_approx(value, 0.5)
+    norm = F.sqrt(F.count("*") * (F.var_pop(value) + (F.avg(value) - centre) ** 2))
+    symbols = checkpoint(
         returns.groupBy("symbol")
         .agg(
             F.count("*").alias("n_returns"),
-            F.avg(value).alias("mean"),
-            aggregates.sample_stddev(value).alias("stddev"),
+            centre.alias("centre"),
+            F.when(aggregates.varies(value), finite(norm)).alias("norm"),
         )
-        .where((F.col("n_returns") >= min_rows) & (F.col("stddev") > 0))
+        .where((F.col("n_returns") >= min_rows) & (F.col("norm") > 0))
     )
-    inputs = {
-        "seed": F.shiftrightunsigned(F.xxhash64("ts"), 64 - _SEED_BITS),
-        "daily_return": value,
-        "is_typical": (F.abs(value - F.col("mean")) <= _WILD_STDDEVS * F.col("stddev")).cast("int"),
-    }
-    rows = spread_join(returns, eligible, ["symbol"]).withColumns(inputs)
-    sketcher = _design_bands(eligible.count(), agreement, recall)
-    return reduce_groups(rows, ["symbol"], list(inputs), sketcher)
-
-
-def _design_bands(n_symbols: int, agreement: float, recall: float) -> return_sketch.ReturnSketch:
-    """Longer bands for a larger market, and as many as it takes to reach the recall."""
-    crowding = max(n_symbols, 1) / _CHANCE_MATES
-    band_bits = max(_MIN_BAND_BITS, math.ceil(-math.log(crowding, _CHANCE_AGREEMENT)))
-    n_bands = math.ceil(-math.log(1 - recall) / agreement**band_bits)
-    return return_sketch.ReturnSketch(max(_MIN_BANDS, n_bands), band_bits)
-
-
-def _candidates(sketches: DataFrame, disagreement: float, min_overlap_percent: int) -> DataFrame:
-    """Bucket mates with close sketches and lengths that allow the overlap."""
+    quarter = period_start(ts, "quarter")
+    point = F.struct(
+        F.datediff(date_of(ts), quarter).alias("days"),
+        ((value - F.col("centre")) / F.col("norm")).alias("values"),
+    )
+    pack = quarter.cast("timestamp_ntz") + time_of_day(ts)
+    packs = checkpoint(
+        spread_join(returns, symbols, ["symbol"])
+        .groupBy("symbol", "n_returns", pack.alias("pack"))
+        .agg(F.collect_list(point).alias("points"))
+        .select("symbol", "n_returns", "pack", "points.days", "points.values")
+    )
+    fullest = packs.groupBy("symbol").agg(F.max(F.size("days")).alias("fullest"))
+    return spread_join(packs, fullest, ["symbol"]), symbols.count()
 
-    def entries(frame: DataFrame, side: str) -> DataFrame:
-        named = (F.col(name).alias(f"{name}_{side}") for name in ("symbol", "n_returns", "sketch"))
-        return frame.select(*named, F.explode("buckets").alias("bucket"))
 
-    distance = sum(
-        F.bit_count(F.col("sketch_a")[word].bitwiseXOR(F.col("sketch_b")[word]))
-        for word in range(return_sketch.WORDS)
-    )
-    expected = return_sketch.BITS * disagreement
-    max_distance = expected + _DISTANCE_MARGIN * math.sqrt(expected * (1 - disagreement))
-    lengths = "n_returns_a", "n_returns_b"
-    mates = spread_join(
-        entries(spread_out(sketches, "symbol"), "a"), entries(sketches, "b"), ["bucket"]
+def _deal_to_cells(sketches: DataFrame) -> DataFrame:
+    """An entry for each band. A crowded bucket is cut into tiles, and each two get a ``cell``."""
+    tile_size = 4 * math.isqrt(JOIN_CELL_ROWS.read(sketches.sparkSession))
+    entries = sketches.withColumn("code", F.explode("codes")).select(
+        "symbol", "n_returns", "slots", F.xxhash64("pack", "code").alias("bucket")
     )
+    tiling = entries.groupBy("bucket").agg(F.ceil(F.count("*") / tile_size).alias("n_tiles"))
+    crowded = checkpoint(tiling.where(F.col("n_tiles") > 1))
+    n_tiles = F.coalesce("n_tiles", F.lit(1))
+    cell = F.xxhash64("bucket", F.least("tile", "other"), F.greatest("tile", "other"))
     return (
-        mates.where(100 * F.least(*lengths) >= min_overlap_percent * F.greatest(*lengths))
-        .where((F.col("symbol_a") < F.col("symbol_b")) & (distance <= max_distance))
-        .select(*PAIR_KEY, F.greatest(*lengths).alias("most_returns"))
-        .distinct()
+        spread_join(entries, crowded, ["bucket"], "left")
+        .withColumn("tile", F.pmod(F.xxhash64("symbol"), n_tiles))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
+        .select("symbol", "n_returns", "slots", "tile", cell.alias("cell"))
     )

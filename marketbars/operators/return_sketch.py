@@ -1,71 +1,123 @@
-"""A fixed-size sketch of a return series, from which correlations can be estimated.
+"""Hashing and screening packs of returns, inside a task.
 
-Each bit tells on which side of a random hyperplane the centred series lies. Two series with cosine
-``c`` then differ in a share ``acos(c) / pi`` of their bits (Charikar, 2002). The hyperplanes come
-from hashes of the timestamps, so all tasks agree on them without sharing a calendar.
+A *pack* holds a symbol's centred returns of one quarter, one slot per date, so two packs can be
+compared on exactly the dates that they share. Each half of a pack is hashed on its own: a bit tells
+on which side of a random hyperplane it lies, so halves with cosine ``c`` agree in a share
+``1 - acos(c) / pi`` of their bits (Charikar, 2002). Dates that only one symbol has therefore spoil
+only the halves that they lie in, however volatile they are.
+
+A correlation may come from the ordinary days or from a few large moves. A symbol spreads one set
+of bands over its halves by their number of returns, with large returns clipped, and another set by
+their sum of squares, unclipped.
+
+This module is sent to the workers by value, so it must not import the rest of this package.
 """
 
+import itertools
+import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
-
-WORDS = 16
-BITS = 64 * WORDS
-
-# Wild returns distort a series if they flip more than this share of its bits.
-_DISTORTED = 0.1
-
-# The increment and the two multipliers of the SplitMix64 generator.
-_SPLITMIX = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], dtype=np.uint64)
-
-
-class ReturnSketch:
-    """Reduces ``(seed, return, is_typical)`` rows to a bit sketch and a bucket per band of bits.
-
-    A wild return decides a correlation if the other symbol shares its date, and must not count if
-    it does not. A series that such returns distort gets a second sketch, of its typical ones.
-    """
-
-    result_schema = "n_returns bigint, sketch array<bigint>, buckets array<bigint>"
-
-    def __init__(self, n_bands: int, band_bits: int) -> None:
-        generator = np.random.default_rng(0)
-        self._bands = np.array(
-            [generator.choice(BITS, band_bits, replace=False) for _ in range(n_bands)]
-        )
-
-    def summarise(self, values: np.ndarray) -> np.ndarray:
-        """The sums and projections of the returns, and of ones, which later centre them."""
-        seeds, returns, is_typical = values.T
-        series = np.stack([returns, np.ones_like(returns), returns * is_typical, is_typical])
-        return np.column_stack([series.sum(axis=1), series @ _signs(seeds)])
-
-    def merge(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Projections of two parts of a series add up."""
-        return left + right
-
-    def finish(self, summary: np.ndarray) -> Iterator[tuple]:
-        """One row for the whole series and, if that differs much, one for its typical returns."""
-        whole, typical = _centred_bits(*summary[:2]), _centred_bits(*summary[2:])
-        n_returns = int(summary[1, 0])
-        n_bands, band_bits = self._bands.shape
-        for bits in [whole, typical] if np.mean(whole != typical) > _DISTORTED else [whole]:
-            codes = bits[self._bands] @ (1 << np.arange(band_bits))
-            buckets = codes + (np.arange(n_bands) << band_bits)
-            yield n_returns, np.packbits(bits).view(np.int64), buckets
-
-
-def _centred_bits(of_returns: np.ndarray, of_ones: np.ndarray) -> np.ndarray:
-    total, count = of_returns[0], of_ones[0]
-    return of_returns[1:] * count > of_ones[1:] * total
-
-
-def _signs(seeds: np.ndarray) -> np.ndarray:
-    """One row of `BITS` pseudo-random signs for each seed."""
-    increment, first, second = _SPLITMIX
-    counters = seeds.astype(np.uint64)[:, None] * WORDS + np.arange(WORDS, dtype=np.uint64)
-    words = counters * increment
-    words = (words ^ (words >> 30)) * first
-    words = (words ^ (words >> 27)) * second
-    words ^= words >> 31
-    return np.unpackbits(words.view(np.uint8), axis=1).view(np.int8) * 2 - 1
+import pyarrow as pa
+
+SLOTS = 92
+
+_HALF = SLOTS // 2
+# Returns are clipped at this multiple of their mean size, which is about one standard deviation.
+_CLIP = 1.25
+# A few returns agree by chance. A half is hashed only if it is at least this share of the symbol's
+# fullest pack, or of its sum of squares.
+_LEAST_SHARE = 1 / 6
+# Two packs are compared only if they have this share of the smaller one's dates in common.
+_LEAST_OVERLAP = 1 / 3
+
+Batches = Iterator[pa.RecordBatch]
+
+
+@dataclass(frozen=True)
+class Bands:
+    """How many bands a symbol has in each of its two sets, and the bits of a band."""
+
+    count: int
+    bits: int
+
+    schema = "symbol string, pack timestamp_ntz, n_returns long, slots binary, codes array<long>"
+
+    def sketch(self, batches: Batches) -> Batches:
+        """Turn packs into their slots, in half precision, and a code for each of their bands."""
+        planes = np.random.default_rng(0).standard_normal((2, self.count, self.bits, _HALF))
+        for packs in batches:
+            slots, codes = [], []
+            for pack in packs.select(["n_returns", "fullest", "days", "values"]).to_pylist():
+                returns = np.full(SLOTS, np.nan)
+                returns[pack["days"]] = pack["values"]
+                scaled = returns / (np.nanmax(abs(returns)) or 1)
+                slots.append(scaled.astype(np.float16).tobytes())
+                codes.append(list(self._codes(returns, pack["n_returns"], pack["fullest"], planes)))
+            sketched = packs.select(["symbol", "pack", "n_returns"])
+            sketched = sketched.append_column("slots", pa.array(slots, pa.binary()))
+            yield sketched.append_column("codes", pa.array(codes, pa.list_(pa.int64())))
+
+    def _codes(
+        self, returns: np.ndarray, n_returns: int, fullest: int, planes: np.ndarray
+    ) -> Iterator[int]:
+        """A symbol's returns come scaled so that their squares add up to one."""
+        for number, half in enumerate(returns.reshape(2, _HALF)):
+            count, half = np.isfinite(half).sum(), np.nan_to_num(half)
+            if not half.any() or max(count / fullest, half @ half) < _LEAST_SHARE:
+                continue
+            limit = _CLIP * abs(half).sum() / count
+            views = (half.clip(-limit, limit), count / n_returns), (half, half @ half)
+            for view, (values, share) in enumerate(views):
+                signs = planes[view, : math.ceil(share * self.count)] @ values > 0
+                bands = 4 * np.arange(len(signs)) + 2 * number + view
+                yield from ((bands << self.bits) + signs @ (1 << np.arange(self.bits))).tolist()
+
+
+@dataclass(frozen=True)
+class Screen:
+    """Keeps the bucket mates whose packs reach ``min_cosine`` on the dates that both have."""
+
+    min_cosine: float
+    min_overlap_percent: int
+
+    schema = "symbol_a string, symbol_b string, most_returns bigint"
+
+    def pairs(self, batches: Batches) -> Batches:
+        """Entries come sorted by ``cell``. A cell sets two tiles of a bucket against each other."""
+        unfinished = None
+        for batch in filter(len, batches):
+            entries = pa.Table.from_batches([batch])
+            if unfinished is not None:
+                entries = pa.concat_tables([unfinished, entries])
+            cells = entries["cell"].to_numpy()
+            last = int(np.searchsorted(cells, cells[-1]))
+            yield from self._screen(entries[:last])
+            unfinished = entries[last:]
+        if unfinished is not None:
+            yield from self._screen(unfinished)
+
+    def _screen(self, entries: pa.Table) -> Batches:
+        slots = np.frombuffer(b"".join(entries["slots"].to_pylist()), np.float16).reshape(-1, SLOTS)
+        known, values = np.isfinite(slots).astype(float), np.nan_to_num(slots.astype(float))
+        squares, counts = values**2, known.sum(axis=1)
+        cells, tiles, lengths = (entries[name].to_numpy() for name in ("cell", "tile", "n_returns"))
+
+        found = [np.empty((2, 0), int)]
+        for start, end in itertools.pairwise([0, *np.flatnonzero(np.diff(cells)) + 1, len(cells)]):
+            if end - start < 2:
+                continue
+            own = tiles[start:end]
+            a, b = (start + np.flatnonzero(own == tile) for tile in (own.min(), own.max()))
+            norms = np.sqrt((squares[a] @ known[b].T) * (known[a] @ squares[b].T))
+            rows, columns = np.nonzero(values[a] @ values[b].T > self.min_cosine * norms)
+            a, b, shared = a[rows], b[columns], (known[a] @ known[b].T)[rows, columns]
+            is_enough = shared >= _LEAST_OVERLAP * np.minimum(counts[a], counts[b])
+            found.append(np.stack((a, b))[:, is_enough & ((a < b) | (tiles[a] < tiles[b]))])
+
+        pairs = np.concatenate(found, axis=1)
+        most = lengths[pairs].max(axis=0)
+        fits = 100 * lengths[pairs].min(axis=0) >= self.min_overlap_percent * most
+        symbols = (entries["symbol"].take(side).combine_chunks() for side in pairs[:, fits])
+        yield pa.record_batch([*symbols, most[fits]], ["symbol_a", "symbol_b", "most_returns"])

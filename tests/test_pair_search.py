@@ -4,8 +4,11 @@ import itertools
 
 import numpy as np
 import pandas as pd
+import pytest
 
-from marketbars.operators.pair_search import correlated_pairs
+from marketbars.operators import pair_search
+from marketbars.operators.bar_figures import daily_return
+from marketbars.operators.pair_search import candidate_pairs, correlated_pairs, design_bands
 from marketbars.plans import pairs
 from marketbars.plans import sql_parts as sql
 from tests.comparing import assert_same_rows, run_sql
@@ -58,7 +61,52 @@ def as_bars(spark, returns):
     return spark.createDataFrame(rows, "ts timestamp_ntz, symbol string, open double, close double")
 
 
-def test_pairs_that_barely_meet_the_correlation_and_the_overlap(spark):
+@pytest.fixture(params=[700, 700_000])
+def any_market(request, monkeypatch):
+    """Use the bands of a market with so many symbols."""
+    monkeypatch.setattr(
+        pair_search, "design_bands", lambda _, *wanted: design_bands(request.param, *wanted)
+    )
+
+
+def test_volatile_unshared_dates_do_not_hide_pairs(spark, any_market, check_each):
+    # For each side of the pairs: the days that only it has, and how much more volatile they are.
+    cases = {
+        "one side": [(slice(0, 40), 3)],
+        "both sides": [(slice(0, 40), 2), (slice(200, 240), 2)],
+        "in the middle": [(slice(100, 140), 10)],
+        "scattered": [(slice(0, 240, 6), 3)],
+    }
+
+    def check(sides):
+        returns = planted_pairs(np.random.default_rng(1), n_pairs=100, corr=0.87)
+        for side, (days, factor) in enumerate(sides):
+            own = returns.iloc[days, side::2]
+            returns.iloc[days, side::2] = own.mean() + factor * (own - own.mean())
+            returns.iloc[days, 1 - side :: 2] = np.nan
+        assert_finds_nearly_all(
+            correlated_pairs(as_bars(spark, returns)), qualifying_pairs(returns)
+        )
+
+    check_each(cases, check)
+
+
+def test_a_shared_crash_makes_pairs_of_otherwise_unrelated_symbols(spark, any_market):
+    rng = np.random.default_rng(4)
+    returns = planted_pairs(rng, n_pairs=50, corr=0.0)
+    returns.iloc[100:125] += np.repeat(rng.normal(0, 8, (25, 50)), 2, axis=1)
+    assert_finds_nearly_all(correlated_pairs(as_bars(spark, returns)), qualifying_pairs(returns))
+
+
+def test_a_market_that_moves_together_has_few_pairs_checked_exactly(spark, any_market):
+    rng = np.random.default_rng(5)
+    returns = planted_pairs(rng, n_pairs=100, corr=0.0) + rng.normal(0, 1.5**0.5, (240, 1))
+    assert np.median(returns.corr()) == pytest.approx(0.6, abs=0.03)
+    candidates = candidate_pairs(daily_return(as_bars(spark, returns)), 0.8, 60, 80, 0.99)
+    assert candidates.count() < 0.05 * 200 * 199 / 2
+
+
+def test_pairs_that_barely_meet_the_correlation_and_the_overlap(spark, any_market):
     returns = planted_pairs(np.random.default_rng(1), n_pairs=120, corr=0.81)
     returns.iloc[:40, 0::2] = returns.iloc[-40:, 1::2] = np.nan
     assert_finds_nearly_all(correlated_pairs(as_bars(spark, returns)), qualifying_pairs(returns))
