@@ -1,15 +1,20 @@
 """Candles: rolling bars up into longer ones, and the shapes that a chart draws for them."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.functions import aggregates, prices
 from marketbars.functions.dates import date_label, period_start
 from marketbars.operators.selection import filter_month
+from marketbars.schema import SYMBOL_KEY
 
 
-def resample_bars(bars: DataFrame, unit: str, *more_units: str) -> DataFrame:
-    """One candle per symbol, ``unit`` and ``period_start``. Null measures are skipped.
+def resample_bars(
+    bars: DataFrame, unit: str, *more_units: str, by: Sequence[str] = SYMBOL_KEY
+) -> DataFrame:
+    """One candle per group, ``unit`` and ``period_start``. Null measures are skipped.
 
     A unit is ``day``, ``week``, ``month``, ``quarter`` or ``year``; several share one pass.
     """
@@ -21,19 +26,22 @@ def resample_bars(bars: DataFrame, unit: str, *more_units: str) -> DataFrame:
             for name in (unit, *more_units)
         )
     )
-    return _candles(bars.select("*", F.inline(periods)), "unit", "period_start")
+    return _candles(bars.select("*", F.inline(periods)), *by, "unit", "period_start")
 
 
-def day_candles(bars: DataFrame) -> DataFrame:
-    """One candle per symbol and ``trade_date``."""
-    return _candles(bars.withColumn("trade_date", period_start(F.col("ts"), "day")), "trade_date")
+def day_candles(bars: DataFrame, by: Sequence[str] = SYMBOL_KEY) -> DataFrame:
+    """One candle per group and ``trade_date``."""
+    dated = bars.withColumn("trade_date", period_start(F.col("ts"), "day"))
+    return _candles(dated, *by, "trade_date")
 
 
-def candle_geometry(bars: DataFrame, year: int, month: int) -> DataFrame:
+def candle_geometry(
+    bars: DataFrame, year: int, month: int, by: Sequence[str] = SYMBOL_KEY
+) -> DataFrame:
     """Direction, signed body and wicks of one month's bars. A flat bar counts as up."""
     drawable = filter_month(bars, year, month).where(prices.body().isNotNull())
     return drawable.select(
-        "symbol",
+        *by,
         "ts",
         date_label(F.col("ts")).alias("date_label"),
         F.when(prices.body() >= 0, "up").otherwise("down").alias("direction"),
@@ -45,13 +53,17 @@ def candle_geometry(bars: DataFrame, year: int, month: int) -> DataFrame:
     )
 
 
-def _candles(bars: DataFrame, *period: str) -> DataFrame:
-    return bars.groupBy("symbol", *period).agg(
+def candle_measures() -> list[Column]:
+    """Aggregates that roll bars, or shorter candles, up into the six measures of one candle."""
+    return [
         F.max("high").alias("high"),
         F.min("low").alias("low"),
         aggregates.earliest("open").alias("open"),
         aggregates.latest("close").alias("close"),
         F.sum("volume").alias("volume"),
         aggregates.latest("adj_close").alias("adj_close"),
-        F.count("*").alias("n_bars"),
-    )
+    ]
+
+
+def _candles(bars: DataFrame, *keys: str) -> DataFrame:
+    return bars.groupBy(*keys).agg(*candle_measures(), F.count("*").alias("n_bars"))

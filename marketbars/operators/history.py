@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketbars.distributed.checkpoints import checkpoint
-from marketbars.distributed.joins import fits_broadcast
+from marketbars.distributed.joins import spread_join
 from marketbars.distributed.versions import newest_rows
 from marketbars.functions.indicators import Indicator, trailing
 from marketbars.operators import indicators
-from marketbars.operators.cleaning import bar_series, with_keys
+from marketbars.operators.cleaning import finite_measures, with_keys
 from marketbars.operators.neighbourhoods import rows_near_updates
 from marketbars.schema import BAR_KEY, BAR_SCHEMA, MEASURES, doubles
 from marketbars.sources.stored_table import StoredTable
@@ -44,12 +44,9 @@ def merge_updates(history: StoredTable, updates: DataFrame) -> None:
     come in any order and any number of times.
     """
     newest = checkpoint(newest_rows(with_keys(updates), BAR_KEY, "update_id"))
-    stored = history.read_around(newest).select(
+    stored = history.read_matching(newest, *BAR_KEY).select(
         *BAR_KEY, F.col("update_id").alias("stored_id"), F.col("outcome").alias("stored_outcome")
     )
-    updated_keys = newest.select(*BAR_KEY)
-    if fits_broadcast(updated_keys):
-        stored = stored.join(F.broadcast(updated_keys), list(BAR_KEY), "left_semi")
     is_newer = F.col("stored_id").isNull() | (F.col("update_id") > F.col("stored_id"))
     outcome = F.when(F.col("stored_outcome") != "inserted", "replaced").otherwise("inserted")
     changes = newest.join(stored, list(BAR_KEY), "left").where(is_newer)
@@ -66,22 +63,30 @@ def with_updates(rows: DataFrame, updates: DataFrame) -> DataFrame:
     return versioned(rows, False, "bar_id").unionByName(versioned(updates, True, "update_id"))
 
 
+def mark_touched(rows: DataFrame, updates: DataFrame) -> DataFrame:
+    """Add ``touched``: whether there is an update for the row's bar."""
+    marks = updates.select(*BAR_KEY, F.lit(True).alias("touched")).distinct()
+    return spread_join(rows, marks, BAR_KEY, "left").fillna({"touched": False})
+
+
 def indicator_store(spark: SparkSession, path: str) -> StoredTable:
     """The stored form of `indicator_table`."""
     return StoredTable(spark, path, _INDICATOR_SCHEMA, partition_unit="month")
 
 
-def refresh_indicators(store: StoredTable, rows: DataFrame, updates: DataFrame) -> DataFrame:
-    """Rewrite the indicators that ``updates`` affect, and return those rows.
+def refresh_indicators(store: StoredTable, history: StoredTable, updates: DataFrame) -> DataFrame:
+    """Merge ``updates`` into the history, rewrite the indicators they affect, and return those.
 
     An updated bar is ``touched``; it also affects the later bars whose indicators look back to it.
-    Only the raw ``rows`` near an update go through the windows.
+    Only the bars near an update go through the windows. They come from the merged history, so a
+    refresh builds on all earlier ones.
     """
+    merge_updates(history, updates)
     reach = indicators.look_back(indicators.standard_indicators())
-    merged = with_updates(rows_near_updates(rows, updates, reach, "month"), updates)
-    touched = F.col("version.is_update")
+    near = rows_near_updates(history.read(), updates, reach, "month")
+    touched = F.col("touched")
     table = indicators.indicator_table(
-        bar_series(merged, version="version"),
+        finite_measures(mark_touched(near, updates)),
         touched=Indicator(lambda window: touched),
         affected=Indicator(lambda window: F.max(touched).over(trailing(window, reach + 1)), reach),
     )

@@ -37,12 +37,17 @@ def rows_near_updates(rows: DataFrame, updates: DataFrame, n_bars: int, unit: st
         .groupBy(*_PERIOD_KEY)
         .agg(_fewest_bars(), F.max("is_update").alias("is_updated"))
     )
+    return _keep_periods(rows, periods, is_near_update(n_bars))
+
+
+def is_near_update(n_bars: int, period: str = "_period") -> Column:
+    """For rows ``(symbol, period, n_bars, is_updated)``: whether an update may lie within reach."""
     is_near = F.lit(False)
-    for along in map(_along, (F.asc, F.desc)):
+    for along in (_along(F.asc, period), _along(F.desc, period)):
         so_far = F.sum("n_bars").over(along)
         at_last_update = F.max(F.when(F.col("is_updated"), so_far)).over(along)
         is_near |= so_far - F.col("n_bars") - at_last_update < n_bars
-    return _keep_periods(rows, periods, is_near)
+    return is_near
 
 
 def _with_period(rows: DataFrame, unit: str) -> DataFrame:
@@ -59,9 +64,9 @@ def _fewest_bars() -> Column:
     return F.bit_count(mask).alias("n_bars")
 
 
-def _along(direction: Callable[[str], Column]) -> WindowSpec:
+def _along(direction: Callable[[str], Column], period: str = "_period") -> WindowSpec:
     """A symbol's periods, which the calendar bounds, in one direction of time."""
-    return Window.partitionBy("symbol").orderBy(direction("_period"))
+    return Window.partitionBy("symbol").orderBy(direction(period))
 
 
 def _keep_periods(rows: DataFrame, periods: DataFrame, is_near: Column) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketbars.distributed.checkpoints import new_folder
 from marketbars.operators import history, indicators
+from marketbars.operators.cleaning import finite_measures
 from marketbars.plans import inputs
 from marketbars.plans import sql_parts as sql
 from marketbars.sources.stored_table import StoredTable
@@ -16,9 +17,9 @@ def upsert_bar_updates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the daily history, merge new days and corrections into it, and return the table."""
-    table = history.history_table(spark, f"{output_dir or new_folder(spark, 'upsert')}/history")
-    history.start_history(table, read_table(spark, data_dir, "daily_bars"))
+    table = _started_history(spark, data_dir, output_dir or new_folder(spark, "upsert"))
     history.merge_updates(table, read_table(spark, data_dir, "bar_updates"))
+    table.compact_if_due()
     return table.read().drop("sent_at")
 
 
@@ -45,12 +46,14 @@ def refresh_indicators(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Bring the stored indicators up to date after the updates, and return the rewritten rows."""
-    store = _indicator_store(spark, output_dir)
+    folder = output_dir or new_folder(spark, "indicators")
+    store, bars = _indicator_store(spark, folder), _started_history(spark, data_dir, folder)
     if not store.exists():
-        store.replace(indicators.indicator_table(inputs.daily_series(spark, data_dir)))
-    return history.refresh_indicators(
-        store, read_table(spark, data_dir, "daily_bars"), read_table(spark, data_dir, "bar_updates")
-    )
+        store.replace(indicators.indicator_table(finite_measures(bars.read())))
+    refreshed = history.refresh_indicators(store, bars, read_table(spark, data_dir, "bar_updates"))
+    for table in (bars, store):
+        table.compact_if_due()
+    return refreshed
 
 
 MERGED_BARS = f"""(
@@ -61,6 +64,12 @@ SELECT symbol, ts, touched, {_INDICATORS} FROM {sql.with_indicators(MERGED_BARS)
 QUALIFY bool_or(touched) {sql.along(16)}"""
 
 
+def _started_history(spark: SparkSession, data_dir: str, folder: str) -> StoredTable:
+    table = history.history_table(spark, f"{folder}/history")
+    history.start_history(table, read_table(spark, data_dir, "daily_bars"))
+    return table
+
+
 def _indicator_store(spark: SparkSession, output_dir: str | None) -> StoredTable:
     folder = output_dir or new_folder(spark, "indicators")
     return history.indicator_store(spark, f"{folder}/indicators")

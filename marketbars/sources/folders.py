@@ -1,7 +1,9 @@
 """Folders on any file system that Spark can reach."""
 
 import re
+import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -11,11 +13,11 @@ def literal_path(path: str) -> str:
 
 
 class Folder:
-    """Listing and marking a folder, which need not exist yet. Nothing here deletes anything."""
+    """A folder, which need not exist yet. Names are relative to it. Nothing here deletes."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._path_type = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path_type = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_type(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -24,19 +26,47 @@ class Folder:
         """The folder's full address, with its scheme."""
         return self._files.makeQualified(self._path).toUri().toASCIIString()
 
-    def names(self) -> list[str]:
-        """The names of the entries directly inside."""
-        if not self._files.exists(self._path):
-            return []
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
+    def exists(self) -> bool:
+        """Whether there is anything at the folder's own path."""
+        return self._files.exists(self._path)
 
     def has(self, name: str) -> bool:
-        """Whether a relative path exists."""
+        """Whether an entry exists."""
         return self._files.exists(self._child(name))
 
     def create(self) -> None:
         """Make the folder and its parents."""
         self._files.mkdirs(self._path)
 
-    def _child(self, name: str):
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is still free."""
+        if self.has(new_name) or not self._files.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"Cannot rename {name} to {new_name} in {self.uri}")
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        stream = self._files.open(self._child(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Write a small new file, which appears whole or not at all."""
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._files.create(self._child(draft), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self.rename(draft, name)
+
+    def _child(self, name: str) -> JavaObject:
         return self._path_type(self._path, name)
+
+
+def first_match(spark: SparkSession, pattern: str) -> str | None:
+    """A path that a glob matches, if there is any. Hidden names count too."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(pattern)
+    matches = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return matches[0].getPath().toString() if matches else None

@@ -1,25 +1,29 @@
 """A keyed Parquet table that can be updated, and that a stopped job never leaves half-written.
 
-Every write goes to a new numbered folder and counts only once its marker file exists. A snapshot
-holds the whole table, and a patch only new and changed rows, so an update costs as much as the
-change and not as the table. To keep reads short, many patches are folded into a roll-up, and many
-roll-ups into a snapshot. Nothing is overwritten or deleted. A table has one writer at a time.
+Every write goes to a new numbered folder, and counts only once a new entry in ``_log`` lists it
+among the folders that make up the table. A snapshot holds the whole table, and a patch only new and
+changed rows, so an update costs as much as the change and not as the table. To keep reads short,
+many patches are folded into a roll-up. Only `StoredTable.compact` rewrites the whole table. Nothing
+is overwritten or deleted. A table has one writer at a time.
 """
 
-import re
-from collections.abc import Sequence
+import bisect
+import json
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketbars.distributed.checkpoints import checkpoint
+from marketbars.distributed.joins import spread_join
 from marketbars.distributed.versions import newest_rows
 from marketbars.functions.dates import period_start
 from marketbars.schema import BAR_KEY
-
-_SNAPSHOT, _ROLLUP, _PATCH = "_SNAPSHOT", "_ROLLUP", "_PATCH"
+from marketbars.sources.folders import Folder, literal_path
 
 
 class _Commits(NamedTuple):
@@ -36,7 +40,7 @@ class StoredTable:
 
     Of two rows with the same keys, the one written later wins, or if a ``version`` column is named,
     the one with the higher version. With a ``partition_unit`` such as ``month``, the files are
-    laid out by that period of ``time_column``, which must be one of the keys.
+    laid out by that period of ``time_column``, which must be one of the keys, and sorted by key.
     """
 
     spark: SparkSession
@@ -50,54 +54,78 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return any(self._live_commits())
+        return self._folder.has("_log/0")
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the result."""
-        return self._current(F.lit(True))
-
-    def read_around(self, rows: DataFrame) -> DataFrame:
-        """The current rows of the partitions that ``rows`` fall in; other files are not opened."""
-        # One value per calendar period is collected, however many rows there are.
-        touched = rows.select(F.unix_date(self._period())).distinct().collect()
-        return self._current(F.unix_date("period").isin([row[0] for row in touched]))
+        return self._current(lambda rows: rows)
+
+    def read_matching(self, rows: DataFrame, *on: str) -> DataFrame:
+        """The current rows that equal one of ``rows`` in some of the keys.
+
+        Other rows are dropped before versions are resolved. Parts of files outside the keys' range
+        are skipped, and with the time column among them, other periods' files are not opened.
+        """
+        wanted = checkpoint(rows.select(*on).distinct())
+        by_period = self.partition_unit and self.time_column in on
+        # Two values per key and one per calendar period are collected, however many rows there are.
+        *bounds, periods = wanted.agg(
+            *(F.array(F.min(key), F.max(key)).cast("array<string>") for key in on),
+            F.collect_set(F.unix_date(self._period())) if by_period else F.lit(None),
+        ).first()
+        in_range = F.unix_date("period").isin(periods) if by_period else F.lit(True)
+        for field, ends in zip(wanted.schema, bounds):
+            in_range &= F.col(field.name).between(
+                *(F.lit(end).cast(field.dataType) for end in ends)
+            )
+        return self._current(
+            lambda rows: spread_join(rows.where(in_range), wanted, on, "left_semi")
+        )
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows``, unique by the keys, the whole table. Returns them as written."""
-        return self._commit(rows, _SNAPSHOT)
+        return self._commit(rows, lambda _, new: _Commits([new], [], []))
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Add or replace ``rows``, unique by the keys. Returns them as written."""
-        written = self._commit(rows, _PATCH)
-        _, rollups, patches = self._live_commits()
-        if len(rollups) >= self.fold_after:
-            self.compact()
-        elif len(patches) >= self.fold_after:
-            self._commit(self._newest(self._scan(patches)), _ROLLUP)
+        written = self._commit(rows, lambda live, new: live._replace(patches=[*live.patches, new]))
+        snapshot, rollups, patches = self._latest_entry()[1]
+        if len(patches) >= self.fold_after:
+            folded = self._newest(self._scan(patches))
+            self._commit(folded, lambda _, new: _Commits(snapshot, [*rollups, new], []))
         return written
 
+    def compact_if_due(self) -> None:
+        """`compact` the table if reads have to merge so many roll-ups that it is worth it."""
+        if len(self._latest_entry()[1].rollups) >= self.fold_after:
+            self.compact()
+
     def compact(self) -> None:
         """Rewrite the table as a snapshot. Folders with lower numbers are not read again."""
         self.replace(self.read())
 
-    @property
+    @cached_property
+    def _folder(self) -> Folder:
+        return Folder(self.spark, self.path)
+
+    @cached_property
     def _columns(self) -> list[str]:
         return T.StructType.fromDDL(self.schema).names
 
     def _period(self) -> Column:
         return period_start(F.col(self.time_column), self.partition_unit)
 
-    def _current(self, wanted: Column) -> DataFrame:
-        snapshot, rollups, patches = self._live_commits()
+    def _current(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        snapshot, rollups, patches = self._latest_entry()[1]
         changes = rollups + patches
         if len(snapshot + changes) <= 1:
-            rows = self._scan(snapshot + changes).where(wanted)
-        elif self.version:
-            rows = self._newest(self._scan(snapshot + changes).where(wanted))
+            rows = narrow(self._scan(snapshot + changes))
+        elif self.version or not snapshot:
+            rows = self._newest(narrow(self._scan(snapshot + changes)))
         else:
             # While the changes are small enough to broadcast, the snapshot is not shuffled.
-            changed = self._scan(changes).where(wanted)
-            kept = self._scan(snapshot).where(wanted).join(changed, list(self.keys), "left_anti")
+            changed = narrow(self._scan(changes))
+            kept = narrow(self._scan(snapshot)).join(changed, list(self.keys), "left_anti")
             rows = kept.unionByName(self._newest(changed))
         return rows.select(*self._columns)
 
@@ -109,41 +137,35 @@ class StoredTable:
         if not commits:
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, commits))
-
-    def _commit(self, rows: DataFrame, marker: str) -> DataFrame:
-        # Counting unfinished folders too keeps a rerun away from what a stopped run left behind.
-        number = max(self._numbers("commit=*"), default=0) + 1
-        rows = rows.select(*self._columns)
+        return reader.parquet(*(literal_path(f"{self.path}/commit={each}") for each in commits))
+
+    def _commit(self, rows: DataFrame, add: Callable[[_Commits, int], _Commits]) -> DataFrame:
+        n_entries, live = self._latest_entry()
+        number = max(live.snapshot + live.rollups + live.patches, default=0) + 1
+        # A stopped run may have left folders behind that no entry lists.
+        while self._folder.has(f"commit={number}"):
+            number += 1
+        rows, target = rows.select(*self._columns), f"{self.path}/commit={number}"
         if self.partition_unit:
             # Rebalancing gives few files per period, and splits a period that is too large.
             clustered = rows.withColumn("period", self._period()).hint("rebalance", "period")
-            clustered.write.partitionBy("period").parquet(self._folder(number))
+            in_order = clustered.sortWithinPartitions("period", *self.keys)
+            in_order.write.partitionBy("period").parquet(target)
         else:
-            rows.write.parquet(self._folder(number))
-        file_system, location = self._locate(f"{self._folder(number)}/{marker}")
-        file_system.create(location, False).close()
+            rows.write.parquet(target)
+        self._folder.write_text(f"_log/{n_entries}", json.dumps(add(live, number)._asdict()))
         return self._scan([number]).select(*self._columns)
 
-    def _live_commits(self) -> _Commits:
-        snapshots, rollups, patches = (
-            self._numbers(f"commit=*/{marker}") for marker in (_SNAPSHOT, _ROLLUP, _PATCH)
-        )
-        return _Commits(
-            snapshot=snapshots[-1:],
-            rollups=[number for number in rollups if number > max(snapshots, default=0)],
-            patches=[number for number in patches if number > max(snapshots + rollups, default=0)],
-        )
-
-    def _folder(self, commit: int) -> str:
-        return f"{self.path}/commit={commit}"
+    def _latest_entry(self) -> tuple[int, _Commits]:
+        """How many entries the log has, and the last. Bisection finds it without any listing."""
 
-    def _numbers(self, pattern: str) -> list[int]:
-        file_system, location = self._locate(f"{self.path}/{pattern}")
-        paths = (status.getPath().toString() for status in file_system.globStatus(location) or ())
-        return sorted(int(re.findall(r"/commit=(\d+)", path)[-1]) for path in paths)
+        def is_free(number: int) -> bool:
+            return not self._folder.has(f"_log/{number}")
 
-    def _locate(self, path: str) -> tuple:
-        """The Hadoop file system of a path, with the session's credentials, and the path in it."""
-        location = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        count = bisect.bisect_left(range(beyond), True, key=is_free)
+        if not count:
+            return 0, _Commits([], [], [])
+        return count, _Commits(**json.loads(self._folder.read_text(f"_log/{count - 1}")))

@@ -1,89 +1,129 @@
 """Live aggregates that a correction can revise.
 
 A maximum cannot be taken back when its bar is corrected. These tables therefore keep the current
-bars, laid out by time, and recompute from them the groups that a batch touches.
+bars, and recompute what a batch touches. A group that can grow large, such as a busy symbol's day,
+is summed up in parts, so a batch rereads the bars of its own parts and one row for each other part.
 """
 
-from abc import abstractmethod
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketbars.distributed.joins import spread_join
-from marketbars.functions.dates import date_of
+from marketbars.functions import aggregates, prices
+from marketbars.functions.dates import date_of, slot_start
 from marketbars.operators.baskets import Baskets, upside_downside_ratio
-from marketbars.operators.candles import day_candles
+from marketbars.operators.candles import candle_measures
 from marketbars.operators.cleaning import current_bars
-from marketbars.operators.market import best_daily_return
-from marketbars.schema import MEASURES, doubles
+from marketbars.schema import BAR_KEY, BAR_SCHEMA, MEASURES, doubles
 from marketbars.sources.stored_table import StoredTable
 from marketbars.streaming.live_table import LiveTable
 
-
-class _LiveAggregate(LiveTable):
-    def __init__(
-        self, folder: str, output: StoredTable, version: str, measures: tuple[str, ...], unit: str
-    ) -> None:
-        super().__init__(folder, output)
-        schema = f"symbol string, ts timestamp_ntz, {version} bigint, {doubles(*measures)}"
-        self.bars = StoredTable(
-            output.spark, f"{folder}/bars", schema, version=version, partition_unit=unit
-        )
-
-    def absorb(self, batch: DataFrame) -> None:
-        arrived = self.bars.upsert(current_bars(batch, self.bars.version))
-        self.output.upsert(self._recompute(self.bars.read_around(arrived), arrived))
-
-    @abstractmethod
-    def _recompute(self, bars: DataFrame, arrived: DataFrame) -> DataFrame:
-        """The output rows that ``arrived`` bears on, from the current bars of their periods."""
+_SLOT_MINUTES = 15
+_SYMBOL_SHARDS = 64
 
 
-class LiveDayCandles(_LiveAggregate):
-    """Each symbol's day candles, from a stream of intraday bars."""
+class LiveDayCandles(LiveTable):
+    """Each symbol's day candles, from a stream of intraday bars. Its parts are quarter hours."""
 
     def __init__(self, spark: SparkSession, folder: str, version: str = "bar_id") -> None:
-        schema = f"symbol string, trade_date date, {doubles(*MEASURES)}, n_bars bigint"
-        output = StoredTable(spark, f"{folder}/candles", schema, ["symbol", "trade_date"])
-        super().__init__(folder, output, version, MEASURES, unit="day")
+        day = ["symbol", "trade_date"]
+        candle = f"symbol string, trade_date date, {doubles(*MEASURES)}, n_bars bigint"
+        self.bars = StoredTable(
+            spark,
+            f"{folder}/bars",
+            f"{BAR_SCHEMA}, slot timestamp_ntz, {version} bigint",
+            ["symbol", "slot", "ts"],
+            version,
+            partition_unit="day",
+            time_column="slot",
+        )
+        self.slots = StoredTable(
+            spark,
+            f"{folder}/slots",
+            f"{candle}, ts timestamp_ntz",
+            [*day, "ts"],
+            partition_unit="month",
+            time_column="trade_date",
+        )
+        output = StoredTable(spark, f"{folder}/candles", candle, day)
+        super().__init__(folder, output, self.bars, self.slots)
 
-    def _recompute(self, bars: DataFrame, arrived: DataFrame) -> DataFrame:
-        bars, arrived = (rows.withColumn("day", date_of(F.col("ts"))) for rows in (bars, arrived))
-        return day_candles(_touched(bars, arrived, "symbol", "day"))
+    def absorb(self, batch: DataFrame) -> None:
+        slot = slot_start(F.col("ts"), _SLOT_MINUTES)
+        arrived = self.bars.upsert(current_bars(batch, self.bars.version).withColumn("slot", slot))
+        revised = self.slots.upsert(
+            self.bars.read_matching(arrived, "symbol", "slot")
+            .groupBy("symbol", "slot")
+            .agg(*candle_measures(), F.count("*").alias("n_bars"))
+            .withColumns({"trade_date": date_of(F.col("slot")), "ts": F.col("slot")})
+        )
+        days = self.slots.read_matching(revised, *self.output.keys).groupBy(*self.output.keys)
+        self.output.upsert(days.agg(*candle_measures(), F.sum("n_bars").alias("n_bars")))
 
 
-class LiveDailyLeaders(_LiveAggregate):
-    """Each date's best performer, from a stream of daily bars and their corrections."""
+class LiveDailyLeaders(LiveTable):
+    """Each date's best performer, from daily bars and corrections. Its parts share the symbols."""
 
     def __init__(self, spark: SparkSession, folder: str, version: str = "update_id") -> None:
-        schema = "ts timestamp_ntz, symbol string, daily_return double, n_competitors bigint"
-        output = StoredTable(spark, f"{folder}/leaders", schema, ["ts"])
-        super().__init__(folder, output, version, ("open", "close"), unit="month")
+        leader = "ts timestamp_ntz, symbol string, daily_return double, n_competitors bigint"
+        self.bars = StoredTable(
+            spark,
+            f"{folder}/bars",
+            f"{_bar_schema(version, 'open', 'close')}, shard int",
+            ["ts", "shard", "symbol"],
+            version,
+            partition_unit="month",
+        )
+        self.shards = StoredTable(
+            spark, f"{folder}/shards", f"{leader}, shard int", ["ts", "shard"], None, "year"
+        )
+        output = StoredTable(spark, f"{folder}/leaders", leader, ["ts"])
+        super().__init__(folder, output, self.bars, self.shards)
 
     def read(self) -> DataFrame:
+        # A date whose last competitor was corrected away has an empty row, which hides the old.
         return super().read().where(F.col("symbol").isNotNull())
 
-    def _recompute(self, bars: DataFrame, arrived: DataFrame) -> DataFrame:
-        leaders = best_daily_return(_touched(bars, arrived, "ts"))
-        # A date whose last competitor was corrected away gets an empty row, which hides the old.
-        return arrived.select("ts").distinct().join(leaders, "ts", "left")
+    def absorb(self, batch: DataFrame) -> None:
+        shard = F.pmod(F.hash("symbol"), F.lit(_SYMBOL_SHARDS))
+        arrived = current_bars(batch, self.bars.version).withColumn("shard", shard)
+        daily_return = prices.daily_return()
+        entrants = self.bars.read_matching(self.bars.upsert(arrived), "ts", "shard").withColumns(
+            {"daily_return": daily_return, "n_competitors": daily_return.isNotNull().cast("long")}
+        )
+        revised = self.shards.upsert(_leaders(entrants, "ts", "shard"))
+        self.output.upsert(_leaders(self.shards.read_matching(revised, "ts"), "ts"))
 
 
-class LiveBasketRatios(_LiveAggregate):
+class LiveBasketRatios(LiveTable):
     """Each basket's signed upside/downside ratio, for the dates on which all members have a bar."""
 
     def __init__(self, baskets: Baskets, folder: str, version: str = "bar_id") -> None:
         figures = doubles("upside", "downside", "signed_ratio")
-        schema = f"basket_id bigint, ts timestamp_ntz, {figures}"
-        spark = baskets.members.sparkSession
-        output = StoredTable(spark, f"{folder}/ratios", schema, ["basket_id", "ts"])
-        super().__init__(folder, output, version, ("open", "close", "volume"), unit="month")
+        ratio = f"basket_id bigint, ts timestamp_ntz, {figures}"
+        spark, bar = baskets.members.sparkSession, _bar_schema(version, "open", "close", "volume")
         self.baskets = baskets
+        self.bars = StoredTable(spark, f"{folder}/bars", bar, ["ts", "symbol"], version, "month")
+        output = StoredTable(spark, f"{folder}/ratios", ratio, ["basket_id", "ts"])
+        super().__init__(folder, output, self.bars)
 
-    def _recompute(self, bars: DataFrame, arrived: DataFrame) -> DataFrame:
+    def absorb(self, batch: DataFrame) -> None:
+        arrived = self.bars.upsert(current_bars(self.baskets.narrow(batch), self.bars.version))
         affected = self.baskets.holding_any(arrived.select("symbol"))
-        return upside_downside_ratio(_touched(bars, arrived, "ts"), affected, signed=True)
+        touched = affected.expand(arrived).select("basket_id", "ts").distinct()
+        needed = spread_join(touched, affected.members, ["basket_id"])
+        bars = self.bars.read_matching(needed, *BAR_KEY)
+        self.output.upsert(upside_downside_ratio(bars, affected, signed=True))
+
+
+def _bar_schema(version: str, *measures: str) -> str:
+    return f"symbol string, ts timestamp_ntz, {version} bigint, {doubles(*measures)}"
 
 
-def _touched(bars: DataFrame, arrived: DataFrame, *group: str) -> DataFrame:
-    return spread_join(bars, arrived.select(*group).distinct(), group, "left_semi")
+def _leaders(entrants: DataFrame, *by: str) -> DataFrame:
+    contests = entrants.groupBy(*by).agg(
+        aggregates.best(F.col("daily_return"), "symbol").alias("best"),
+        F.sum("n_competitors").alias("n_competitors"),
+    )
+    daily_return = F.col("best.score").alias("daily_return")
+    return contests.select(*by, "best.symbol", daily_return, "n_competitors")

@@ -6,17 +6,20 @@ from pyspark.sql import functions as F
 from marketbars.distributed.checkpoints import checkpoint
 from marketbars.distributed.joins import spread_join
 from marketbars.distributed.versions import newest_rows
+from marketbars.functions.dates import period_start
+from marketbars.functions.indicators import trailing
 from marketbars.operators import features, regression
 from marketbars.operators.cleaning import bar_series, current_bars, with_keys
-from marketbars.operators.history import with_updates
+from marketbars.operators.history import mark_touched, with_updates
 from marketbars.operators.indicators import look_back
-from marketbars.operators.neighbourhoods import rows_near_ends
+from marketbars.operators.neighbourhoods import is_near_update, rows_near_ends
 from marketbars.operators.profiling import first_rows
 from marketbars.schema import BAR_KEY, BAR_SCHEMA
 from marketbars.sources.stored_table import StoredTable
 from marketbars.streaming.live_table import LiveTable
 
 _PREDICTION_SCHEMA = "symbol string, ts timestamp_ntz, close double, prediction double"
+_MONTH_KEY = ["symbol", "month"]
 
 
 class LiveForecasts(LiveTable):
@@ -24,35 +27,62 @@ class LiveForecasts(LiveTable):
 
     The first run in a folder fits one model per symbol on ``stored_rows`` and sets aside the last
     few stored bars, which the features of new bars look back to. No batch reads the history again.
+    Of the earlier updates, a batch reads only the months within reach of its own bars; a count of
+    each symbol's bars per month tells which these are.
     """
 
     def __init__(self, stored_rows: DataFrame, folder: str) -> None:
         spark = stored_rows.sparkSession
-        super().__init__(folder, StoredTable(spark, f"{folder}/predictions", _PREDICTION_SCHEMA))
+        self.reach = look_back(features.feature_formulas())
         self.models = regression.model_store(spark, f"{folder}/models")
         self.context = StoredTable(spark, f"{folder}/context", f"bar_id bigint, {BAR_SCHEMA}")
         self.updates = StoredTable(
-            spark, f"{folder}/updates", f"update_id bigint, {BAR_SCHEMA}", version="update_id"
+            spark,
+            f"{folder}/updates",
+            f"update_id bigint, month date, {BAR_SCHEMA}",
+            [*_MONTH_KEY, "ts"],
+            "update_id",
+            partition_unit="month",
+            time_column="month",
         )
+        self.months = StoredTable(
+            spark, f"{folder}/months", "symbol string, month date, n_bars bigint", _MONTH_KEY
+        )
+        output = StoredTable(spark, f"{folder}/predictions", _PREDICTION_SCHEMA)
+        super().__init__(folder, output, self.updates, self.months)
         if not self.models.exists():
             training_rows = features.feature_table(bar_series(stored_rows))
             self.models.replace(regression.fit_models(training_rows))
         if not self.context.exists():
-            n_bars = look_back(features.feature_formulas())
-            latest = current_bars(rows_near_ends(stored_rows, n_bars, "month"))
-            self.context.replace(first_rows(latest, n_bars, F.desc("ts")))
+            latest = current_bars(rows_near_ends(stored_rows, self.reach, "month"))
+            self.context.replace(first_rows(latest, self.reach, F.desc("ts")))
 
     def absorb(self, batch: DataFrame) -> None:
-        arrived = self.updates.upsert(newest_rows(with_keys(batch), BAR_KEY, "update_id"))
-        context = self.context.read()
-        touched = checkpoint(
-            arrived.groupBy("symbol")
-            .agg(F.min("ts").alias("first_touched"))
-            .join(context.groupBy("symbol").agg(F.max("ts").alias("last_stored")), "symbol")
+        newest = newest_rows(with_keys(batch), BAR_KEY, "update_id")
+        arrived = self.updates.upsert(
+            newest.withColumn("month", period_start(F.col("ts"), "month"))
+        )
+        context = self.context.read_matching(arrived, "symbol")
+        last_stored = context.groupBy("symbol").agg(F.max("ts").alias("last_stored"))
+        rows = spread_join(with_updates(context, self._near(arrived)), last_stored, ["symbol"])
+
+        series = bar_series(checkpoint(mark_touched(rows, arrived)), version="version")
+        slices = features.feature_slices(series)
+        affected = F.max("touched").over(trailing(slices.window(), self.reach + 1))
+        revised = (
+            slices.add(affected=affected)
+            .frame()
+            .where(F.col("affected") & (F.col("ts") > F.col("last_stored")))
         )
-        rows = spread_join(with_updates(context, self.updates.read()), touched, ["symbol"])
-        bars = features.feature_slices(bar_series(checkpoint(rows), version="version")).frame()
-        revised = bars.where(
-            (F.col("ts") > F.col("last_stored")) & (F.col("ts") >= F.col("first_touched"))
+        self.output.upsert(
+            regression.predict(self.models.read_matching(arrived, "symbol"), revised)
         )
-        self.output.upsert(regression.predict(self.models.read(), revised))
+
+    def _near(self, arrived: DataFrame) -> DataFrame:
+        """The current updates of the months within reach of a bar that has arrived."""
+        touched = self.updates.read_matching(arrived, *_MONTH_KEY).groupBy(*_MONTH_KEY)
+        counted = self.months.upsert(touched.agg(F.count("*").alias("n_bars")))
+        flags = counted.select(*_MONTH_KEY, F.lit(True).alias("is_updated"))
+        months = self.months.read_matching(counted, "symbol").join(flags, _MONTH_KEY, "left")
+        near = months.withColumn("is_near", is_near_update(self.reach, "month")).where("is_near")
+        return self.updates.read_matching(near, *_MONTH_KEY)

@@ -15,9 +15,10 @@ from marketbars.sources.stored_table import StoredTable
 class LiveTable(ABC):
     """An output table that follows a stream. ``folder`` holds it, its state and its progress."""
 
-    def __init__(self, folder: str, output: StoredTable) -> None:
+    def __init__(self, folder: str, output: StoredTable, *state: StoredTable) -> None:
         self.folder = folder
         self.output = output
+        self._state = state
 
     @abstractmethod
     def absorb(self, batch: DataFrame) -> None:
@@ -27,6 +28,11 @@ class LiveTable(ABC):
         """The current result."""
         return self.output.read()
 
+    def tidy(self) -> None:
+        """Compact the tables that need it. No batch does; call this while none is running."""
+        for table in (self.output, *self._state):
+            table.compact_if_due()
+
     def follow(self, stream: DataFrame, **trigger: bool | str) -> StreamingQuery:
         """Start absorbing ``stream`` where the last run in this folder stopped."""
         writer = stream.writeStream.foreachBatch(lambda batch, _: self.absorb(batch))
@@ -34,6 +40,7 @@ class LiveTable(ABC):
         return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Absorb all that has arrived so far, stop, and return the current result."""
+        """Absorb all that has arrived so far, stop, `tidy`, and return the current result."""
         self.follow(stream, availableNow=True).awaitTermination()
+        self.tidy()
         return self.read()

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from marketbars.operators import history, indicators
 from marketbars.operators.cleaning import finite_measures
 from marketbars.plans import history as jobs
+from marketbars.sources.folders import Folder
 from marketbars.sources.stored_table import StoredTable
+from marketbars.sources.tables import read_table
 from tests.comparing import assert_same_rows, run_sql
 
 SCHEMA = "symbol string, ts timestamp_ntz, value bigint"
@@ -43,11 +45,32 @@ def test_folding_keeps_the_rows_and_bounds_the_files_read(table, rows):
     stored, expected = table(fold_after=2), {}
     for value, symbol in enumerate("ABACBDA"):
         stored.upsert(rows((symbol, JANUARY, value)))
+        stored.compact_if_due()
         expected[symbol] = symbol, JANUARY, value
         assert_same_rows(stored.read(), list(expected.values()))
         assert len(stored.read().inputFiles()) <= 2
 
 
+def test_an_update_never_rewrites_the_snapshot(table, rows):
+    stored = table(fold_after=2)
+    snapshot = set(stored.replace(rows(("A", JANUARY, 0))).inputFiles())
+    for value in range(6):
+        stored.upsert(rows(("B", JANUARY, value)))
+    assert snapshot < set(stored.read().inputFiles())
+
+
+def test_the_latest_of_many_log_entries_is_found_in_few_steps(table, rows, tmp_path, monkeypatch):
+    stored, asked, has = table(), [], Folder.has
+    stored.replace(rows(("A", JANUARY, 1)))
+    log = tmp_path / "table" / "_log"
+    for number in range(1, 3_000):
+        (log / str(number)).write_text((log / "0").read_text())
+    stored.upsert(rows(("B", JANUARY, 2)))
+    monkeypatch.setattr(Folder, "has", lambda *call: asked.append(call) or has(*call))
+    assert_same_rows(stored.read(), [("A", JANUARY, 1), ("B", JANUARY, 2)])
+    assert len(asked) < 30
+
+
 def test_with_a_version_column_the_higher_version_wins(table, rows):
     stored = table(version="value")
     stored.upsert(rows(("A", JANUARY, 5), ("B", JANUARY, 5)))
@@ -55,14 +78,15 @@ def test_with_a_version_column_the_higher_version_wins(table, rows):
     assert_same_rows(stored.read(), [("A", JANUARY, 5), ("B", JANUARY, 6)])
 
 
-def test_reading_around_rows_does_not_open_other_periods(table, rows, tmp_path):
+def test_reading_matching_rows_does_not_open_other_periods(table, rows, tmp_path):
     stored = table(partition_unit="month")
     stored.replace(rows(("A", JANUARY, 1), ("A", MARCH, 2), ("B", MARCH, 3)))
     stored.upsert(rows(("A", JANUARY, 4), ("A", MARCH, 5)))
     for path in tmp_path.glob("table/*/period=2019-01-01/*.parquet"):
         path.write_bytes(b"made unreadable for the test")
-    around = stored.read_around(rows(("C", datetime(2019, 3, 9), 0)))
-    assert_same_rows(around, [("A", MARCH, 5), ("B", MARCH, 3)])
+    wanted = rows(("A", MARCH, 0))
+    assert_same_rows(stored.read_matching(wanted, "ts"), [("A", MARCH, 5), ("B", MARCH, 3)])
+    assert_same_rows(stored.read_matching(wanted, "symbol", "ts"), [("A", MARCH, 5)])
 
 
 def test_an_unfinished_write_is_never_seen(table, rows):
@@ -90,3 +114,15 @@ def test_refreshed_indicators_equal_those_computed_afresh(spark, awkward_dir, tm
     for _ in range(2):
         jobs.refresh_indicators(spark, awkward_dir, str(tmp_path))
         assert_same_rows(history.indicator_store(spark, f"{tmp_path}/indicators").read(), afresh)
+
+
+def test_successive_refreshes_build_on_each_other(spark, sample_dir, tmp_path):
+    jobs.indicator_table(spark, sample_dir, str(tmp_path))
+    store = history.indicator_store(spark, f"{tmp_path}/indicators")
+    bars = history.history_table(spark, f"{tmp_path}/history")
+    history.start_history(bars, read_table(spark, sample_dir, "daily_bars"))
+    updates = read_table(spark, sample_dir, "bar_updates")
+    for part in range(3):
+        history.refresh_indicators(store, bars, updates.where(F.col("update_id") % 3 == part))
+    merged = finite_measures(jobs.upsert_bar_updates(spark, sample_dir))
+    assert_same_rows(store.read(), indicators.indicator_table(merged))
