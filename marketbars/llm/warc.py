@@ -4,7 +4,6 @@ Records are compressed one by one, for random access. A Zstandard dictionary tra
 wins back what they have in common, and each archive carries it, so it can be read on its own.
 """
 
-import hashlib
 import math
 import string
 import uuid
@@ -31,7 +30,7 @@ from marketbars.llm.warc_format import (
     parse_record,
     read_frames,
 )
-from marketbars.sources.folders import Folder, literal_path
+from marketbars.sources.folders import Folder, first_match, literal_path
 
 _SUFFIX = ".warc.zst"
 _DICTIONARY_BYTES = 110 * 1024
@@ -90,7 +89,7 @@ def write_archives(
     """
     spark = pages.sparkSession
     target = Folder(spark, folder)
-    if any(name.endswith(_SUFFIX) for name in target.names()):
+    if first_match(spark, f"{literal_path(folder)}/*{_SUFFIX}"):
         raise FileExistsError(f"{folder} already holds archives")
     target.create()
     date = (captured or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -143,7 +142,7 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     Returns ``path``, ``offset``, ``record_id``, ``record_type``, ``page_id``, ``url``,
     ``refers_to`` (a record id) and ``payload``, which only responses have.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{_SUFFIX}").load(literal_path(folder))
+    files = spark.read.load(literal_path(folder), "binaryFile", pathGlobFilter=f"*{_SUFFIX}")
     return files.select("path", "content").mapInArrow(_parse_files, from_arrow_schema(_RECORDS))
 
 
