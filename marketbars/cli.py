@@ -2,36 +2,52 @@
 
 import argparse
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketbars.functions.dates import REVIEW_PERIOD, Period
-from marketbars.operators import file_reports, ingestion
+from marketbars.operators import company_analysis, file_reports, ingestion
 from marketbars.plans.catalog import JOBS
 from marketbars.session import create_session
-from marketbars.sources.outputs import write_tables
+from marketbars.sources.outputs import stamp_of, write_tables
 from marketbars.sources.price_files import read_price_lines, stream_price_files
 from marketbars.streaming.price_files import load_available
 
 
 def explore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Profile each price file and compare the files of each folder."""
+    lines, period = read_price_lines(spark, args.paths), Period(args.start, args.end)
+    tables = file_reports.explore_files(lines, period)
+    return write_tables(tables, args.output, stamp_of(lines, period))["summary"]
+
+
+def calendar(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Report each price file by week, month and year, with its daily changes and candles."""
     lines = read_price_lines(spark, args.paths)
-    tables = file_reports.explore_files(lines, Period(args.start, args.end))
-    return write_tables(tables, args.output)["summary"]
+    tables = file_reports.file_calendars(lines, args.month.year, args.month.month)._asdict()
+    return write_tables(tables, args.output, stamp_of(lines, args.month))["calendar"]
 
 
 def forecast(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Fit and score a next-close regression for each price file."""
-    tables = file_reports.forecast_files(read_price_lines(spark, args.paths))._asdict()
-    return write_tables(tables, args.output)["scores"]
+    lines = read_price_lines(spark, args.paths)
+    tables = file_reports.forecast_files(lines)._asdict()
+    return write_tables(tables, args.output, stamp_of(lines))["scores"]
 
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Store the bars of price files, and quarantine the other lines."""
+    """Store the bars of price files for 'run', and quarantine the other lines."""
     return ingestion.ingest_files(read_price_lines(spark, args.paths), args.output)
 
 
+def analyse(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Ingest price files, and work out each company's weekly means, candles and correlations."""
+    lines, pairs = read_price_lines(spark, args.paths), list(map(tuple, args.pair))
+    tables = company_analysis.analyse_files(lines, args.output, pairs)
+    return write_tables(tables, args.output, stamp_of(lines, *pairs))["companies"]
+
+
 def load_new(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Append the rows of the price files that have appeared in a folder since the last run."""
     arriving = stream_price_files(spark, args.folder)
@@ -62,17 +78,26 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="List the jobs that 'run' knows.")
 
     parsers = {}
-    for action in (explore, forecast, ingest, load_new, run):
+    for action in (explore, calendar, forecast, ingest, analyse, load_new, run):
         name, text = action.__name__.replace("_", "-"), action.__doc__
         parsers[action] = commands.add_parser(name, help=text, description=text)
         parsers[action].add_argument("--output", required=True, help="folder to write to")
         parsers[action].set_defaults(action=action)
 
-    for action in (explore, forecast, ingest):
+    for action in (explore, calendar, forecast, ingest, analyse):
         parsers[action].add_argument("paths", nargs="+", help="CSV files, folders or globs")
     parsers[explore].add_argument("--start", default=REVIEW_PERIOD.start, help="first date")
     parsers[explore].add_argument("--end", default=REVIEW_PERIOD.end, help="last date")
+    parsers[calendar].add_argument(
+        "--month",
+        type=lambda text: datetime.strptime(text, "%Y-%m"),
+        default="2019-05",
+        help="the month of the daily candles, as YYYY-MM",
+    )
+    parsers[analyse].add_argument(
+        "--pair", nargs=2, action="append", default=[], help="two more companies to correlate"
+    )
     parsers[load_new].add_argument("folder", help="folder in which CSV files are dropped off")
     parsers[run].add_argument("job", choices=JOBS, metavar="job", help="a name from 'list'")
-    parsers[run].add_argument("--data", required=True, help="folder with the input tables")
+    parsers[run].add_argument("--data", required=True, help="folder of tables, or of an ingestion")
     return parser

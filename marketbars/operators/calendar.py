@@ -1,9 +1,13 @@
 """Calendar fields, and mean prices by week, month and year."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketbars.functions.dates import date_label, iso_year
+from marketbars.operators.candles import candle_measures
+from marketbars.schema import SYMBOL_KEY
 
 # The two ways to choose the year that goes with an ISO week number. They differ around New Year:
 # 2019-12-31 lies in week 1, of 2020 by the first and of 2019 by the second.
@@ -31,8 +35,8 @@ def mean_prices(*columns: str) -> list[Column]:
     return [F.count("*").alias("n_bars"), *means]
 
 
-def weekly_mean(bars: DataFrame, *week_years: str) -> DataFrame:
-    """Mean open and close per symbol and week, for each named entry of `WEEK_YEARS`, or ``iso``."""
+def weekly_mean(bars: DataFrame, *week_years: str, by: Sequence[str] = SYMBOL_KEY) -> DataFrame:
+    """Mean open and close per group and week, for each named entry of `WEEK_YEARS`, or ``iso``."""
     conventions = F.array(
         *(
             F.struct(F.lit(name).alias("week_year"), WEEK_YEARS[name](F.col("ts")).alias("year"))
@@ -40,25 +44,45 @@ def weekly_mean(bars: DataFrame, *week_years: str) -> DataFrame:
         )
     )
     week = F.weekofyear("ts").alias("week")
-    weeks = bars.select("symbol", "open", "close", week, F.inline(conventions))
-    return weeks.groupBy("symbol", "week_year", "year", "week").agg(*mean_prices())
+    weeks = bars.select(*by, "open", "close", week, F.inline(conventions))
+    return weeks.groupBy(*by, "week_year", "year", "week").agg(*mean_prices())
 
 
-def monthly_mean(bars: DataFrame, *columns: str) -> DataFrame:
-    """Mean open and close, or the named columns' means, per symbol and calendar month."""
-    return calendar_parts(bars).groupBy("symbol", "year", "month").agg(*mean_prices(*columns))
+def monthly_mean(bars: DataFrame, *columns: str, by: Sequence[str] = SYMBOL_KEY) -> DataFrame:
+    """Mean open and close, or the named columns' means, per group and calendar month."""
+    return calendar_parts(bars).groupBy(*by, "year", "month").agg(*mean_prices(*columns))
 
 
-def yearly_mean(bars: DataFrame, *columns: str) -> DataFrame:
-    """Mean open and close, or the named columns' means, per symbol and calendar year."""
-    return calendar_parts(bars).groupBy("symbol", "year").agg(*mean_prices(*columns))
+def yearly_mean(bars: DataFrame, *columns: str, by: Sequence[str] = SYMBOL_KEY) -> DataFrame:
+    """Mean open and close, or the named columns' means, per group and calendar year."""
+    return calendar_parts(bars).groupBy(*by, "year").agg(*mean_prices(*columns))
 
 
-def month_change(bars: DataFrame, column: str = "close") -> DataFrame:
-    """A column's monthly mean, and its rise from the symbol's previous month that has bars.
+def month_change(
+    bars: DataFrame, column: str = "close", by: Sequence[str] = SYMBOL_KEY
+) -> DataFrame:
+    """A column's monthly mean, and its rise from the group's previous month that has bars.
 
-    The window holds one row per month, so it stays small for any symbol.
+    The window holds one row per month, so it stays small for any group.
     """
     mean = F.col(f"avg_{column}")
-    previous = F.lag(mean).over(Window.partitionBy("symbol").orderBy("year", "month"))
-    return monthly_mean(bars, column).drop("n_bars").withColumn(f"{column}_change", mean - previous)
+    previous = F.lag(mean).over(Window.partitionBy(*by).orderBy("year", "month"))
+    means = monthly_mean(bars, column, by=by).drop("n_bars")
+    return means.withColumn(f"{column}_change", mean - previous)
+
+
+def calendar_report(bars: DataFrame, by: Sequence[str] = SYMBOL_KEY) -> DataFrame:
+    """Mean prices and the candle of every week, month and year, and each month's change, at once.
+
+    ``period`` is the ISO week number, the month or 0, within the calendar ``year``.
+    """
+    numbers = {"week": F.weekofyear("ts"), "month": F.month("ts"), "year": F.lit(0)}
+    units = (F.struct(F.lit(unit).alias("unit"), n.alias("period")) for unit, n in numbers.items())
+    report = (
+        bars.select("*", F.year("ts").alias("year"), F.inline(F.array(*units)))
+        .groupBy(*by, "unit", "year", "period")
+        .agg(*mean_prices(), F.lit(None).alias("close_change"), *candle_measures())
+    )
+    previous = F.lag("avg_close").over(Window.partitionBy(*by, "unit").orderBy("year", "period"))
+    change = F.when(F.col("unit") == "month", F.col("avg_close") - previous)
+    return report.withColumn("close_change", change)

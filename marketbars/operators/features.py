@@ -22,6 +22,11 @@ PRICE_FEATURES = tuple(
 )
 FEATURES = (*PRICE_FEATURES, "momentum", "imi", "volatility")
 FEATURES_WITH_MFI = (*FEATURES, "mfi")
+# What feature selection chooses among: each price with its lags, and each indicator.
+FEATURE_GROUPS = {
+    group: tuple(name for name in FEATURES_WITH_MFI if name.partition("_lag")[0] == group)
+    for group in (*PRICES, *FEATURES_WITH_MFI[len(PRICE_FEATURES) :])
+}
 
 
 def lag_formulas(
@@ -98,10 +103,17 @@ def zero_filled_feature_table(bars: Bars) -> DataFrame:
 def time_split_feature_table(bars: Bars, train: float = 0.8) -> DataFrame:
     """`feature_table` with the ``split`` of `time_split`, in a single shuffle."""
     columns = [*FEATURES, "label"]
-    slices = feature_slices(bars).where(count_missing(columns) == 0)
+    slices = feature_slices(bars).where(count_missing(columns) == 0).keep(*columns)
     return _split_by_position(slices, train, "split").select(*slices.by, "ts", *columns, "split")
 
 
+def chosen_feature_slices(bars: Bars, names: Sequence[str]) -> Slices:
+    """The bars that have a label and all named features. A name may also be a column of theirs."""
+    columns = [*names, "label"]
+    slices = feature_slices(bars, include_mfi="mfi" in names)
+    return slices.where(count_missing(columns) == 0).keep("close", *columns)
+
+
 def hash_split(
     rows: DataFrame, train: float = 0.8, seed: int = 42, key: str = "symbol"
 ) -> DataFrame:

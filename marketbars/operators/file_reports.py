@@ -10,13 +10,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.distributed.checkpoints import checkpoint
+from marketbars.distributed.checkpoints import checkpoint, save_table
 from marketbars.distributed.joins import spread_join
 from marketbars.distributed.series import Series
+from marketbars.distributed.versions import newest_rows
 from marketbars.functions import aggregates
 from marketbars.functions.dates import REVIEW_PERIOD, Period
-from marketbars.operators import features, profiling, reports
-from marketbars.operators.cleaning import bar_series
+from marketbars.operators import calendar, candles, features, indicators, profiling, reports
+from marketbars.operators.cleaning import bar_series, finite_measures, with_keys
 from marketbars.operators.forecasts import Forecast, forecast_by_group
 from marketbars.schema import FILE_KEY, MEASURES, PRICE_FILE_COLUMNS
 from marketbars.sources.price_files import typed_rows
@@ -33,20 +34,44 @@ class FileProfiles(NamedTuple):
     indicators: DataFrame
 
 
+class FileCalendars(NamedTuple):
+    """Each file's weeks, months and years, its changes from day to day, and a month's candles."""
+
+    calendar: DataFrame
+    day_changes: DataFrame
+    day_candles: DataFrame
+
+
 def file_bars(lines: DataFrame) -> DataFrame:
     """Every file's bars, with finite measures or null."""
-    return _file_series(_load(lines)).slices().frame().select(*FILE_KEY, *PRICE_FILE_COLUMNS)
+    rows = newest_rows(with_keys(typed_rows(lines), ["ts"]), [*FILE_KEY, "ts"], "line_no")
+    return finite_measures(rows).select(*FILE_KEY, *PRICE_FILE_COLUMNS)
 
 
 def profile_files(lines: DataFrame, period: Period = REVIEW_PERIOD) -> FileProfiles:
     """Describe each file: size, cadence, missing values, correlations and the period's figures."""
     rows = _load(lines)
-    return _profile(rows, _indicated_bars(rows, period), period)
+    bars = _indicated_bars(rows, period)
+    return _profile(rows, bars, reports.overview(bars, period, FILE_KEY))
 
 
 def compare_files(lines: DataFrame, period: Period = REVIEW_PERIOD) -> DataFrame:
     """Per folder and date: the day's winner, the upside/downside ratio and the period's winner."""
-    return _compare(checkpoint(file_bars(lines)), period).drop("is_shared")
+    needed = file_bars(lines).select(*FILE_KEY, "ts", "symbol", "open", "close", "volume")
+    bars = save_table(needed, "file-bars")
+    period_return = aggregates.return_between(*period.bounds()).alias("period_return")
+    return _compare(bars, bars.groupBy(*FILE_KEY).agg(period_return)).drop("is_shared")
+
+
+def file_calendars(lines: DataFrame, year: int, month: int) -> FileCalendars:
+    """The calendar report of each file, whatever its symbol cells say. A daily fall is positive."""
+    changed = indicators.day_change(_file_series(_load(lines)), "open", "close", reverse=True)
+    bars = save_table(changed.drop("symbol", "line_no"), "file-bars")
+    return FileCalendars(
+        calendar=calendar.calendar_report(bars, FILE_KEY),
+        day_changes=bars.select(*FILE_KEY, "ts", "open", "close", "open_change", "close_change"),
+        day_candles=candles.candle_geometry(bars, year, month, FILE_KEY),
+    )
 
 
 def explore_files(lines: DataFrame, period: Period = REVIEW_PERIOD) -> dict[str, DataFrame]:
@@ -56,11 +81,12 @@ def explore_files(lines: DataFrame, period: Period = REVIEW_PERIOD) -> dict[str,
     """
     rows = _load(lines)
     bars = _indicated_bars(rows, period)
-    comparison = checkpoint(_compare(bars, period))
+    files = checkpoint(reports.overview(bars, period, FILE_KEY))
+    comparison = checkpoint(_compare(bars, files))
     return {
-        **_profile(rows, bars, period)._asdict(),
+        **_profile(rows, bars, files)._asdict(),
         "comparison": comparison.drop("is_shared"),
-        "summary": _summarise_run(rows, bars, comparison, period),
+        "summary": _summarise_run(rows, files, comparison),
     }
 
 
@@ -71,7 +97,7 @@ def forecast_files(lines: DataFrame) -> Forecast:
 
 
 def _load(lines: DataFrame) -> DataFrame:
-    return checkpoint(typed_rows(lines))
+    return save_table(typed_rows(lines), "file-rows")
 
 
 def _file_series(rows: DataFrame) -> Series:
@@ -79,13 +105,12 @@ def _file_series(rows: DataFrame) -> Series:
 
 
 def _indicated_bars(rows: DataFrame, period: Period) -> DataFrame:
-    return checkpoint(reports.with_report_indicators(_file_series(rows), period))
+    return save_table(reports.with_report_indicators(_file_series(rows), period), "file-bars")
 
 
-def _profile(rows: DataFrame, bars: DataFrame, period: Period) -> FileProfiles:
+def _profile(rows: DataFrame, bars: DataFrame, files: DataFrame) -> FileProfiles:
     missing = profiling.missing_counts(rows, FILE_KEY)
-    overview = reports.overview(bars, period, FILE_KEY).drop("n_missing")
-    profiles = missing.join(overview, list(FILE_KEY), "left").select(
+    profiles = missing.join(files.drop("n_missing"), list(FILE_KEY), "left").select(
         *FILE_KEY,
         "n_rows",
         sum(F.col(f"missing_{name}") for name in MEASURES).alias("n_missing"),
@@ -106,21 +131,10 @@ def _profile(rows: DataFrame, bars: DataFrame, period: Period) -> FileProfiles:
     )
 
 
-def _file_returns(bars: DataFrame, period: Period) -> DataFrame:
-    return bars.groupBy(*FILE_KEY).agg(
-        F.count("*").alias("n_bars"),
-        aggregates.return_between(*period.bounds()).alias("period_return"),
-    )
-
-
-def _compare(bars: DataFrame, period: Period) -> DataFrame:
-    folders = (
-        _file_returns(bars, period)
-        .groupBy("folder")
-        .agg(
-            F.count("*").alias("n_members"),
-            aggregates.best(F.col("period_return"), "file_name").alias("period_best"),
-        )
+def _compare(bars: DataFrame, files: DataFrame) -> DataFrame:
+    folders = files.groupBy("folder").agg(
+        F.count("*").alias("n_members"),
+        aggregates.best(F.col("period_return"), "file_name").alias("period_best"),
     )
     return reports.compare_members(bars, folders, "folder", "file_name", "symbol").select(
         "folder",
@@ -135,21 +149,19 @@ def _compare(bars: DataFrame, period: Period) -> DataFrame:
     )
 
 
-def _summarise_run(
-    rows: DataFrame, bars: DataFrame, comparison: DataFrame, period: Period
-) -> DataFrame:
+def _summarise_run(rows: DataFrame, files: DataFrame, comparison: DataFrame) -> DataFrame:
     wins = comparison.groupBy("folder", F.col("best_file").alias("file_name")).agg(
         F.count("*").alias("days_won")
     )
     folders = comparison.groupBy("folder", "period_file").agg(
         F.count_if("is_shared").alias("n_shared_dates")
     )
-    files = (
+    counted = (
         profiling.observation_count(rows, FILE_KEY)
-        .join(_file_returns(bars, period), list(FILE_KEY), "left")
+        .join(files, list(FILE_KEY), "left")
         .join(wins, list(FILE_KEY), "left")
     )
-    summary = spread_join(files, folders, ["folder"], "left").select(
+    summary = spread_join(counted, folders, ["folder"], "left").select(
         *FILE_KEY,
         "n_rows",
         "n_bars",

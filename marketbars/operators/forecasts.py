@@ -1,17 +1,29 @@
 """Next-close forecasts from linear models, and the ways to score them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.distributed.checkpoints import checkpoint
+from marketbars.distributed.checkpoints import checkpoint, save_table
+from marketbars.distributed.reductions import reduce_groups
+from marketbars.distributed.series import running_sum, series_sum
 from marketbars.functions import aggregates
 from marketbars.functions.values import count_missing
-from marketbars.operators import features, regression
-from marketbars.operators.features import FEATURES, FEATURES_WITH_MFI
+from marketbars.operators import regression
+from marketbars.operators.features import (
+    FEATURE_GROUPS,
+    FEATURES,
+    FEATURES_WITH_MFI,
+    chosen_feature_slices,
+    feature_slices,
+    feature_table,
+    hash_split,
+    time_split_feature_table,
+)
 from marketbars.operators.indicators import Bars
+from marketbars.operators.least_squares import ForwardSelection
 from marketbars.schema import SYMBOL_KEY
 
 _SCORES = ("n_train", "n_test", "rmse", "r2")
@@ -25,11 +37,13 @@ class Forecast(NamedTuple):
     scores: DataFrame
 
 
-def forecast_by_group(rows: DataFrame, by: Sequence[str] = SYMBOL_KEY) -> Forecast:
+def forecast_by_group(
+    rows: DataFrame, by: Sequence[str] = SYMBOL_KEY, features: Sequence[str] = FEATURES
+) -> Forecast:
     """Fit one model per group on the training side of split feature rows, and test it."""
-    rows = checkpoint(rows)
-    fitted = checkpoint(regression.holdout(rows, {"all": FEATURES}, by))
-    held_out = regression.predict(fitted, rows.where(F.col("split") == "test"), by=by)
+    rows = save_table(rows, "features", partition_by="split")
+    fitted = checkpoint(regression.holdout(rows, {"all": features}, by))
+    held_out = regression.predict(fitted, rows.where(F.col("split") == "test"), features, by)
     return Forecast(
         models=fitted.select(*by, *regression.MODEL_COLUMNS),
         predictions=regression.prediction_series(held_out, by),
@@ -37,21 +51,47 @@ def forecast_by_group(rows: DataFrame, by: Sequence[str] = SYMBOL_KEY) -> Foreca
     )
 
 
-def forecast_by_symbol(bars: Bars) -> Forecast:
-    """One model per symbol, on complete feature rows split 80/20 at random."""
-    return forecast_by_group(features.hash_split(features.feature_table(bars)))
+def forecast_by_symbol(bars: Bars, features: Sequence[str] = FEATURES) -> Forecast:
+    """One model per symbol, on the bars that have all ``features``, split 80/20 at random."""
+    rows = hash_split(chosen_feature_slices(bars, features).frame())
+    return forecast_by_group(rows, features=features)
+
+
+def select_features(bars: Bars, groups: Mapping[str, Sequence[str]] = FEATURE_GROUPS) -> Forecast:
+    """Choose each symbol's groups of features by forward selection, in one pass over its rows.
+
+    In date order, three fifths of the rows train, one fifth validates each choice, and the last
+    fifth tests the chosen groups (``rmse``) against all of them (``full_rmse``).
+    """
+    names = list(dict.fromkeys(name for members in groups.values() for name in members))
+    numbered = chosen_feature_slices(bars, names).accumulate(
+        position=running_sum(F.lit(1)), length=series_sum(F.lit(1))
+    )
+    fold = sum((5 * F.col("position") > fifths * F.col("length")).cast("int") for fifths in (3, 4))
+    columns = ["fold", "naive", "label", *names]
+    folded = numbered.withColumns({"fold": fold, "naive": F.col("close")})
+    rows = save_table(folded.select("symbol", "ts", *columns), "features", partition_by="fold")
+
+    places = {group: list(map(names.index, members)) for group, members in groups.items()}
+    selection = ForwardSelection(places, len(names))
+    fitted = checkpoint(reduce_groups(rows, SYMBOL_KEY, columns, selection))
+    tested = regression.predict(fitted, rows.where(F.col("fold") == 2), names)
+    return Forecast(
+        models=fitted.select("symbol", "features", "intercept", "weights"),
+        predictions=regression.prediction_series(tested),
+        scores=fitted.drop("intercept", "weights"),
+    )
 
 
 def time_split_scores(bars: Bars) -> DataFrame:
     """Score each symbol's model on its latest fifth, beside the no-change forecast."""
-    scores = regression.holdout(features.time_split_feature_table(bars), {"all": FEATURES})
+    scores = regression.holdout(time_split_feature_table(bars), {"all": FEATURES})
     return scores.select("symbol", *_SCORES, "naive_rmse")
 
 
 def walk_forward_scores(bars: Bars) -> DataFrame:
     """Score each symbol and calendar quarter with a model of all its earlier quarters."""
-    quarter_number = F.year("ts") * 4 + F.quarter("ts") - 1
-    scores = regression.backtest(features.feature_table(bars), quarter_number, {"all": FEATURES})
+    scores = regression.backtest(feature_table(bars), _quarter(), {"all": FEATURES})
     tested = F.col("test_fold")
     return scores.where(tested.isNotNull()).select(
         "symbol",
@@ -62,9 +102,16 @@ def walk_forward_scores(bars: Bars) -> DataFrame:
     )
 
 
+def walk_forward_predictions(bars: Bars) -> DataFrame:
+    """The feature rows that `walk_forward_scores` scores, each with its ``prediction``."""
+    rows = save_table(feature_table(bars).withColumn("test_fold", _quarter()), "features")
+    models = checkpoint(regression.backtest(rows, _quarter(), {"all": FEATURES}))
+    return regression.predict(models, rows, by=["symbol", "test_fold"]).drop("test_fold")
+
+
 def money_flow_benefit(bars: Bars) -> DataFrame:
     """Each symbol's test error without and with the money flow index, on the same rows."""
-    rows = features.hash_split(features.feature_table(bars, include_mfi=True))
+    rows = hash_split(feature_table(bars, include_mfi=True))
     feature_sets = {"rmse_without": FEATURES, "rmse_with": FEATURES_WITH_MFI}
     errors = (
         F.max(F.when(F.col("feature_set") == name, F.col("rmse"))).alias(name)
@@ -80,7 +127,7 @@ def next_close_forecast(bars: Bars) -> DataFrame:
     The prediction is null if the history is too short or the latest bar lacks a feature.
     """
     columns = [*FEATURES, "label"]
-    rows = checkpoint(features.feature_slices(bars).frame().select("symbol", "ts", *columns))
+    rows = save_table(feature_slices(bars).keep(*columns).frame(), "features")
     is_complete = count_missing(columns) == 0
     models = checkpoint(regression.fit_models(rows.where(is_complete)))
     latest = rows.groupBy("symbol").agg(
@@ -95,7 +142,7 @@ def next_close_forecast(bars: Bars) -> DataFrame:
 
 def pooled_scores(bars: Bars) -> DataFrame:
     """Fit one model on all symbols, so that short histories get one too; score it per symbol."""
-    rows = checkpoint(features.hash_split(features.feature_table(bars)))
+    rows = save_table(hash_split(feature_table(bars)), "features", "split")
     trains = F.col("split") == "train"
     model = checkpoint(regression.fit_models(rows.where(trains), by=()))
     label, prediction = F.when(~trains, F.col("label")), F.col("prediction")
@@ -110,3 +157,7 @@ def pooled_scores(bars: Bars) -> DataFrame:
         )
     )
     return scores.where(F.col("n_test") > 0)
+
+
+def _quarter() -> Column:
+    return F.year("ts") * 4 + F.quarter("ts") - 1

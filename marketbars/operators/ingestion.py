@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from marketbars.functions.values import count_missing, finite
 from marketbars.operators.cleaning import with_keys
-from marketbars.schema import BAR_KEY, BAR_SCHEMA, FILE_KEY, MEASURES
+from marketbars.schema import BAR_KEY, FILE_KEY, MEASURES
 from marketbars.sources.price_files import data_lines, parse_lines
 from marketbars.sources.stored_table import StoredTable
+from marketbars.sources.tables import stored_bars
 
 _LINE_KEY = [*FILE_KEY, "line_no"]
 _LINE_SCHEMA = "folder string, file_name string, line_no bigint"
@@ -15,8 +16,7 @@ _LINE_SCHEMA = "folder string, file_name string, line_no bigint"
 
 def ingested_bars(spark: SparkSession, folder: str) -> StoredTable:
     """The bars that `ingest_files` stores in a folder, each with the line that it came from."""
-    schema = f"{BAR_SCHEMA}, {_LINE_SCHEMA}"
-    return StoredTable(spark, f"{folder}/bars", schema, partition_unit="month")
+    return stored_bars(spark, folder, _LINE_SCHEMA)
 
 
 def quarantine(spark: SparkSession, folder: str) -> StoredTable:

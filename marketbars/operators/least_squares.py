@@ -6,7 +6,7 @@ sums of products, it does not square the condition number, which is large for la
 """
 
 import itertools
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import TypedDict
 
@@ -14,6 +14,8 @@ import numpy as np
 
 # Directions weaker than this share of the data's size are float noise, and get no weight.
 _RANK_TOLERANCE = 1e-12
+# Validation errors that differ by no more than this count as equal.
+_RELATIVE_MARGIN, _ABSOLUTE_MARGIN = 1e-5, 1e-9
 
 
 class RowSummary(TypedDict):
@@ -29,9 +31,23 @@ class RowSummary(TypedDict):
 Folds = dict[int, RowSummary]
 
 
+class _FoldReducer:
+    """Sums up ``(fold, naive, label, features...)`` rows fold by fold."""
+
+    def summarise(self, values: np.ndarray) -> Folds:
+        """One summary for each fold among the rows."""
+        folds = values[:, 0]
+        return {int(fold): _summarise(values[folds == fold, 1:]) for fold in np.unique(folds)}
+
+    def merge(self, left: Folds, right: Folds) -> Folds:
+        """Combine the summaries fold by fold."""
+        shared = {fold: _merge(left[fold], right[fold]) for fold in left.keys() & right.keys()}
+        return left | right | shared
+
+
 @dataclass(frozen=True)
-class ExpandingFit:
-    """Reduces ``(fold, naive, label, features...)`` rows to one model per fold and feature set.
+class ExpandingFit(_FoldReducer):
+    """Reduces rows to one model per fold and feature set.
 
     A fold's model learns from that fold and all lower ones, and is scored on the next higher one.
     """
@@ -44,16 +60,6 @@ class ExpandingFit:
         "test_fold int, n_test bigint, rmse double, r2 double, naive_rmse double"
     )
 
-    def summarise(self, values: np.ndarray) -> Folds:
-        """One summary for each fold among the rows."""
-        folds = values[:, 0]
-        return {int(fold): _summarise(values[folds == fold, 1:]) for fold in np.unique(folds)}
-
-    def merge(self, left: Folds, right: Folds) -> Folds:
-        """Combine the summaries fold by fold."""
-        shared = {fold: _merge(left[fold], right[fold]) for fold in left.keys() & right.keys()}
-        return left | right | shared
-
     def finish(self, summary: Folds) -> Iterator[tuple]:
         """Fit and score after each fold by which there are enough rows."""
         folds = sorted(summary)
@@ -68,6 +74,50 @@ class ExpandingFit:
                 yield name, fold, seen["n_rows"], *model, test_fold, *scores
 
 
+@dataclass(frozen=True)
+class ForwardSelection(_FoldReducer):
+    """Chooses groups of features by fitting on fold 0 and validating on 1, and tests on fold 2.
+
+    Groups are added while one lowers the validation error by more than float noise could. Of those
+    that do about equally well, the first listed wins. The final models learn from folds 0 and 1.
+    """
+
+    groups: Mapping[str, Sequence[int]]
+    n_features: int
+
+    result_schema = (
+        "n_rows bigint, features string, validation_rmse double, rmse double, full_rmse double, "
+        "intercept double, weights array<double>"
+    )
+
+    def finish(self, summary: Folds) -> Iterator[tuple]:
+        """One row, if there are enough rows to train on. Features left out get no weight."""
+        if len(summary) < 3 or summary[0]["n_rows"] <= self.n_features:
+            return
+        train, validation, test = (summary[fold] for fold in range(3))
+        chosen, error = [], self._error(train, validation, [])
+        while unused := [name for name in self.groups if name not in chosen]:
+            errors = {name: self._error(train, validation, [*chosen, name]) for name in unused}
+            lowest, margin = min(errors.values()), _RELATIVE_MARGIN * error + _ABSOLUTE_MARGIN
+            if not error - lowest > margin:
+                break
+            chosen.append(next(name for name in unused if errors[name] - lowest <= margin))
+            error = errors[chosen[-1]]
+
+        seen, columns = _merge(train, validation), self._columns(chosen)
+        weights = np.zeros(self.n_features)
+        intercept, weights[columns - 1] = _fit(seen["factor"], columns)
+        tested = (self._error(seen, test, names) for names in (chosen, self.groups))
+        yield seen["n_rows"] + test["n_rows"], ",".join(chosen), error, *tested, intercept, weights
+
+    def _columns(self, names: Iterable[str]) -> np.ndarray:
+        return np.array(sorted({at + 1 for name in names for at in self.groups[name]}), int)
+
+    def _error(self, train: RowSummary, test: RowSummary, names: Iterable[str]) -> float:
+        columns = self._columns(names)
+        return _score(test, columns, *_fit(train["factor"], columns))[1]
+
+
 def _summarise(rows: np.ndarray) -> RowSummary:
     naive, label, features = rows[:, 0], rows[:, 1], rows[:, 2:]
     return {

@@ -8,11 +8,11 @@ from marketbars.plans import sql_parts as sql
 from marketbars.schema import MEASURES
 from marketbars.sources.tables import read_table
 
-_MEANS = "count(*) AS n_bars, avg(open) AS avg_open, avg(close) AS avg_close"
-_CANDLE = """max(high) AS high, min(low) AS low,
+MEANS = "count(*) AS n_bars, avg(open) AS avg_open, avg(close) AS avg_close"
+CANDLE = """max(high) AS high, min(low) AS low,
     first(open ORDER BY ts) FILTER (open IS NOT NULL) AS open,
     last(close ORDER BY ts) FILTER (close IS NOT NULL) AS close, sum(volume) AS volume,
-    last(adj_close ORDER BY ts) FILTER (adj_close IS NOT NULL) AS adj_close, count(*) AS n_bars"""
+    last(adj_close ORDER BY ts) FILTER (adj_close IS NOT NULL) AS adj_close"""
 
 
 def calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def weekly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 WEEKLY_MEAN_SQL = " UNION ALL".join(
     f"""
-    SELECT symbol, '{name}' AS week_year, {year}(ts)::int AS year, week(ts)::int AS week, {_MEANS}
+    SELECT symbol, '{name}' AS week_year, {year}(ts)::int AS year, week(ts)::int AS week, {MEANS}
     FROM {sql.DAILY} GROUP BY ALL"""
     for name, year in (("calendar", "year"), ("iso", "isoyear"))
 )
@@ -45,7 +45,7 @@ def monthly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MONTHLY_MEAN_SQL = f"""
-SELECT symbol, year(ts)::int AS year, month(ts)::int AS month, {_MEANS}
+SELECT symbol, year(ts)::int AS year, month(ts)::int AS month, {MEANS}
 FROM {sql.DAILY} GROUP BY ALL"""
 
 
@@ -54,7 +54,7 @@ def yearly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     return calendar.yearly_mean(inputs.daily_bars_by_symbol(spark, data_dir))
 
 
-YEARLY_MEAN_SQL = f"SELECT symbol, year(ts)::int AS year, {_MEANS} FROM {sql.DAILY} GROUP BY ALL"
+YEARLY_MEAN_SQL = f"SELECT symbol, year(ts)::int AS year, {MEANS} FROM {sql.DAILY} GROUP BY ALL"
 
 
 def month_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +75,8 @@ def resample_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RESAMPLE_BARS_SQL = " UNION ALL".join(
     f"""
-    SELECT symbol, '{unit}' AS unit, date_trunc('{unit}', ts)::date AS period_start, {_CANDLE}
+    SELECT symbol, '{unit}' AS unit, date_trunc('{unit}', ts)::date AS period_start,
+        {CANDLE}, count(*) AS n_bars
     FROM {sql.DAILY} GROUP BY ALL"""
     for unit in ("month", "year")
 )
@@ -87,7 +88,8 @@ def day_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DAY_CANDLES_SQL = f"""
-SELECT symbol, ts::date AS trade_date, {_CANDLE} FROM {sql.INTRADAY} GROUP BY ALL"""
+SELECT symbol, ts::date AS trade_date, {CANDLE}, count(*) AS n_bars
+FROM {sql.INTRADAY} GROUP BY ALL"""
 
 
 def candle_geometry(

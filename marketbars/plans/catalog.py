@@ -13,6 +13,7 @@ from marketbars.plans import (
     forecasts,
     history,
     indicators,
+    investing,
     market,
     pairs,
     periods,
@@ -35,6 +36,7 @@ _MODULES = (
     pairs,
     features,
     forecasts,
+    investing,
     streams,
 )
 

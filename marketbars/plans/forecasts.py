@@ -1,14 +1,17 @@
 """Jobs that fit, apply and score next-close models."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketbars.distributed.checkpoints import checkpoint, new_folder
 from marketbars.operators import estimators, features, forecasts, regression
+from marketbars.operators.features import FEATURE_GROUPS, FEATURES
 from marketbars.plans import inputs
 from marketbars.plans.features import NEXT_CLOSE_LABEL_SQL
+from marketbars.plans.outputs import deliver
 from marketbars.schema import BAR_KEY
-from marketbars.sources.outputs import write_tables
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,11 +41,27 @@ def predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_by_symbol(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    features: Sequence[str] = FEATURES,
 ) -> DataFrame:
     """Fit and score one regression per company; stores models, predictions and scores."""
-    forecast = forecasts.forecast_by_symbol(inputs.daily_series(spark, data_dir))
-    return write_tables(forecast._asdict(), output_dir or new_folder(spark, "forecast"))["scores"]
+    series = inputs.daily_series(spark, data_dir)
+    tables = forecasts.forecast_by_symbol(series, features)._asdict()
+    return deliver(tables, output_dir, "forecast", series.rows, *features)["scores"]
+
+
+def select_model_features(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    groups: Mapping[str, Sequence[str]] = FEATURE_GROUPS,
+) -> DataFrame:
+    """Choose and test each company's model inputs; stores models, predictions and scores."""
+    series = inputs.daily_series(spark, data_dir)
+    tables = forecasts.select_features(series, groups)._asdict()
+    return deliver(tables, output_dir, "selection", series.rows, groups)["scores"]
 
 
 def prediction_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,17 @@
 """Jobs that start from the text of CSV price files."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketbars.distributed.checkpoints import new_folder
-from marketbars.operators import file_reports, ingestion
+from marketbars.operators import company_analysis, file_reports, ingestion
 from marketbars.plans import sql_parts as sql
+from marketbars.plans.calendar import CANDLE, MEANS
+from marketbars.plans.outputs import deliver
 from marketbars.schema import MEASURES
 from marketbars.sources.file_export import with_original_names, write_price_files
-from marketbars.sources.outputs import write_tables
+from marketbars.sources.outputs import publish, stamp_of
 from marketbars.sources.price_files import read_price_files, typed_rows
 from marketbars.sources.tables import read_table
 
@@ -62,9 +66,9 @@ def load_price_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the waiting price lines out as CSV files, and load those into typed rows."""
-    files = f"{output_dir or new_folder(spark, 'load')}/files"
     lines = read_table(spark, data_dir, "price_lines")
-    write_price_files(lines, files)
+    folder, stamp = output_dir or new_folder(spark, "load"), output_dir and stamp_of(lines)
+    files = publish(spark, folder, "files", lambda path: write_price_files(lines, path), stamp)
     return with_original_names(read_price_files(spark, files), lines)
 
 
@@ -119,8 +123,9 @@ def profile_price_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Describe each price file in one row; stores previews, statistics and indicators beside it."""
-    tables = file_reports.profile_files(read_table(spark, data_dir, "price_lines"))._asdict()
-    return write_tables(tables, output_dir or new_folder(spark, "profile"))["profiles"]
+    lines = read_table(spark, data_dir, "price_lines")
+    tables = file_reports.profile_files(lines)._asdict()
+    return deliver(tables, output_dir, "profile", lines)["profiles"]
 
 
 PROFILE_PRICE_FILES_SQL = f"""{FILE_BARS}
@@ -141,8 +146,8 @@ FROM folder_days LEFT JOIN day_winners USING (folder, ts) LEFT JOIN period_winne
 
 def exploration_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Profile every price file and compare each folder; stores all tables, returns the summary."""
-    tables = file_reports.explore_files(read_table(spark, data_dir, "price_lines"))
-    return write_tables(tables, output_dir or new_folder(spark, "exploration"))["summary"]
+    lines = read_table(spark, data_dir, "price_lines")
+    return deliver(file_reports.explore_files(lines), output_dir, "exploration", lines)["summary"]
 
 
 EXPLORATION_RUN_SQL = f"""{_COMPARED}
@@ -159,5 +164,68 @@ def forecast_price_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Fit and score one regression per price file; stores models, predictions and scores."""
-    tables = file_reports.forecast_files(read_table(spark, data_dir, "price_lines"))._asdict()
-    return write_tables(tables, output_dir or new_folder(spark, "forecast"))["scores"]
+    lines = read_table(spark, data_dir, "price_lines")
+    tables = file_reports.forecast_files(lines)._asdict()
+    return deliver(tables, output_dir, "forecast", lines)["scores"]
+
+
+def calendar_price_files(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    year: int = 2019,
+    month: int = 5,
+) -> DataFrame:
+    """Each price file by week, month and year; stores daily changes and one month's candles too."""
+    lines = read_table(spark, data_dir, "price_lines")
+    tables = file_reports.file_calendars(lines, year, month)._asdict()
+    return deliver(tables, output_dir, "calendar", lines, year, month)["calendar"]
+
+
+CALENDAR_PRICE_FILES_SQL = f"""{FILE_BARS},
+dated AS (
+    SELECT *, year(ts)::int AS year, unnest(['week', 'month', 'year']) AS unit,
+        unnest([week(ts), month(ts), 0])::int AS period
+    FROM file_bars)
+SELECT folder, file_name, unit, year, period, {MEANS},
+    if(unit = 'month', avg_close - lag(avg_close)
+        OVER (PARTITION BY folder, file_name, unit ORDER BY year, period), NULL) AS close_change,
+    {CANDLE}
+FROM dated GROUP BY folder, file_name, unit, year, period"""
+
+
+def ingest_and_analyse(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pairs: Sequence[tuple[str, str]] = (),
+) -> DataFrame:
+    """Store the files' bars and sum up each company; stores means, candles and correlations too."""
+    lines = read_table(spark, data_dir, "price_lines")
+    tables = company_analysis.analyse_files(lines, output_dir or new_folder(spark, "ingest"), pairs)
+    return deliver(tables, output_dir, "analysis", lines, *pairs)["companies"]
+
+
+INGEST_AND_ANALYSE_SQL = f"""{_LOADED},
+bars AS (
+    SELECT symbol, ts, folder, {sql.FINITE_MEASURES} FROM loaded
+    WHERE symbol IS NOT NULL AND ts IS NOT NULL QUALIFY 1 = row_number()
+        OVER (PARTITION BY symbol, ts ORDER BY folder DESC, file_name DESC, line_no DESC)),
+homes AS (
+    SELECT *, first(symbol) OVER (PARTITION BY folder ORDER BY n_bars DESC, symbol) AS benchmark
+    FROM (SELECT symbol, arg_max(folder, ts) AS folder, count(*) AS n_bars FROM bars GROUP BY 1)),
+weeks AS (
+    SELECT symbol, count(*) AS n_weeks, max(avg_close) AS top_week_close
+    FROM (SELECT symbol, {MEANS} FROM bars GROUP BY symbol, year(ts), week(ts)) GROUP BY symbol),
+months AS (
+    SELECT symbol, count(*) FILTER (close >= open) AS n_up_months,
+        count(*) FILTER (close < open) AS n_down_months
+    FROM (SELECT symbol, {CANDLE} FROM bars GROUP BY symbol, year(ts), month(ts)) GROUP BY symbol),
+together AS (
+    SELECT symbol, regr_count(own, other)::bigint AS n_shared, {sql.pearson("own", "other")} AS corr
+    FROM homes JOIN (SELECT symbol, ts, close AS own FROM bars) USING (symbol)
+    LEFT JOIN (SELECT symbol AS benchmark, ts, close AS other FROM bars) USING (benchmark, ts)
+    GROUP BY symbol)
+SELECT symbol, folder, n_bars, n_weeks, top_week_close, n_up_months, n_down_months, benchmark,
+    n_shared, corr
+FROM homes JOIN weeks USING (symbol) JOIN months USING (symbol) JOIN together USING (symbol)"""

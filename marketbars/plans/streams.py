@@ -23,11 +23,13 @@ from marketbars.streaming.indicators import LiveIndicators
 from marketbars.streaming.price_files import load_available
 
 
-def stream_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop the waiting price files into a new folder, stream them into a table and sum that up."""
-    folder = new_folder(spark, "drop-off")
+def stream_price_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Drop off the price files that are new, stream them into a table and sum that up."""
+    folder = output_dir or new_folder(spark, "drop-off")
     lines = read_table(spark, data_dir, "price_lines")
-    file_export.write_price_files(lines, f"{folder}/files")
+    file_export.drop_off(lines, f"{folder}/files")
     arriving = price_files.stream_price_files(spark, f"{folder}/files")
     return load_summary(load_available(file_export.with_original_names(arriving, lines), folder))
 

@@ -1,12 +1,17 @@
 """Writing a table of price file lines out as CSV files, and naming the rows loaded from them."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketbars.distributed.checkpoints import checkpoint
 from marketbars.distributed.joins import broadcast_if_small
 from marketbars.distributed.partitions import spread_out
 from marketbars.schema import FILE_KEY
-from marketbars.sources.price_files import with_header_no
+from marketbars.sources.folders import Folder, literal_path
+from marketbars.sources.outputs import publish
+from marketbars.sources.price_files import source_names, with_header_no
 
 # The header line of a price file.
 HEADER = "Date,High,Low,Open,Close,Volume,Adj Close,company_name"
@@ -44,15 +49,27 @@ def write_price_files(lines: DataFrame, target: str, piece_lines: int = 100_000)
     )
 
 
+def drop_off(lines: DataFrame, target: str) -> None:
+    """Add the files that ``target`` does not hold yet. They appear together, once whole."""
+    spark = lines.sparkSession
+    Folder(spark, target).create()
+    files = spark.read.load(literal_path(target), "binaryFile", recursiveFileLookup=True)
+    held = files.select(*source_names()).select(
+        F.array(*_exported_names().values()).alias("_names")
+    )
+    waiting = (
+        lines.withColumn("_names", F.array(*map(_short_name, FILE_KEY)))
+        .join(broadcast_if_small(checkpoint(held)), "_names", "left_anti")
+        .drop("_names")
+    )
+    if not waiting.isEmpty():
+        delivery = f"delivery-{uuid.uuid4().hex}"
+        publish(spark, target, delivery, lambda path: write_price_files(waiting, path), stamp=None)
+
+
 def with_original_names(rows: DataFrame, lines: DataFrame) -> DataFrame:
     """Give rows loaded from the export of ``lines`` the folder and file name of their line."""
-    # Spark escapes the percent signs of a partition value once more, hence the second decoding.
-    named = rows.withColumns(
-        {
-            name: F.url_decode(F.url_decode(F.regexp_extract("folder", _EXPORT_PATH, group)))
-            for group, name in enumerate(FILE_KEY, start=1)
-        }
-    )
+    named = rows.withColumns(_exported_names())
     shortened = (
         lines.select(F.explode(F.array(*FILE_KEY)).alias("_original"))
         .where(F.octet_length("_original") > _MAX_NAME_BYTES)
@@ -66,6 +83,17 @@ def with_original_names(rows: DataFrame, lines: DataFrame) -> DataFrame:
     return named
 
 
+def _exported_names() -> dict[str, Column]:
+    """The short names in an exported file's ``folder``.
+
+    Spark escapes the percent signs of a partition value once more, hence the second decoding.
+    """
+    return {
+        name: F.url_decode(F.url_decode(F.regexp_extract("folder", _EXPORT_PATH, group)))
+        for group, name in enumerate(FILE_KEY, start=1)
+    }
+
+
 def _short_name(column: str) -> Column:
     """A digest is longer than any name that is kept, so the two cannot be confused."""
     is_long = F.octet_length(column) > _MAX_NAME_BYTES

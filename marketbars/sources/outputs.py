@@ -1,22 +1,50 @@
-"""Delivering the result tables of a run."""
+"""Delivering the results of a run, such that a stopped or repeated run can use the same folder.
 
-from collections.abc import Mapping
+A result is written under a hidden name, marked with a *stamp* of what it was made from, and then
+renamed into place. A later run keeps the results that have its own stamp and redoes the others.
+What it replaces is set aside as ``_replaced-…``, never deleted.
+"""
 
-from pyspark.sql import DataFrame
-
-from marketbars.distributed.concurrency import run_together
+import hashlib
+import uuid
+from collections.abc import Callable, Mapping
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Write each table as Parquet to ``<folder>/<name>``, and return the written tables.
-
-    A table that exists already is an error: results are never overwritten.
-    """
+from marketbars.distributed.concurrency import run_together
+from marketbars.sources.folders import Folder, literal_path
+
+
+def stamp_of(source: DataFrame, *arguments: object) -> str:
+    """Run a job that sums up the content of a run's input, and add the run's arguments."""
+    content = source.agg(F.count("*"), F.sum(F.xxhash64(*source.columns).cast("decimal(20)")))
+    return hashlib.sha256(repr((*content.first(), *arguments)).encode()).hexdigest()
+
+
+def publish(
+    spark: SparkSession, folder: str, name: str, write: Callable[[str], None], stamp: str | None
+) -> str:
+    """Let ``write`` fill ``<folder>/<name>``, and return that path. No stamp matches no result."""
+    parent, unique = Folder(spark, folder), f"{name}-{uuid.uuid4().hex}"
+    if not (stamp and parent.has(f"{name}/_MADE_FROM-{stamp}") and parent.has(f"{name}/_SUCCESS")):
+        write(f"{folder}/_draft-{unique}")
+        if stamp:
+            parent.write_text(f"_draft-{unique}/_MADE_FROM-{stamp}", "")
+        if parent.has(name):
+            parent.rename(name, f"_replaced-{unique}")
+        parent.rename(f"_draft-{unique}", name)
+    return f"{folder}/{name}"
+
+
+def write_tables(
+    tables: Mapping[str, DataFrame], folder: str, stamp: str | None = None
+) -> dict[str, DataFrame]:
+    """Publish each table as Parquet in ``<folder>/<name>``, and return the written tables."""
     spark = next(iter(tables.values())).sparkSession
 
     def write(name: str) -> DataFrame:
-        path = f"{folder}/{name}"
-        tables[name].write.parquet(path)
-        return spark.read.schema(tables[name].schema).parquet(path)
+        path = publish(spark, folder, name, tables[name].write.parquet, stamp)
+        return spark.read.schema(tables[name].schema).parquet(literal_path(path))
 
     return dict(zip(tables, run_together(spark, write, tables)))

@@ -3,6 +3,9 @@
 Blank lines are skipped, and the first other line is a header whatever it says. Every further line
 gives one row. Cells bind by position to `PRICE_FILE_COLUMNS`; an empty, absent or unreadable cell
 is null and leaves its neighbours intact, and surplus cells are ignored. No line stops a load.
+
+Spark cannot read a file whose name starts with ``.`` or ``_``. Rather than lose such a CSV file in
+silence, loading refuses to start. Hidden folders are left alone, so files can be prepared there.
 """
 
 import os
@@ -15,9 +18,12 @@ from marketbars.distributed.checkpoints import checkpoint
 from marketbars.distributed.joins import spread_join
 from marketbars.distributed.partitions import on_all_cores
 from marketbars.schema import FILE_KEY, MEASURES, PRICE_FILE_COLUMNS
+from marketbars.sources.folders import Folder, first_match, literal_path
 
 Paths = str | os.PathLike | Sequence[str | os.PathLike]
 
+_HIDDEN_CSV = "[._]*.[cC][sS][vV]"
+
 # The accepted forms of a date and of a number.
 _DATE = r"^\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d)?$"
 _NUMBER = r"^([+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?|NaN)$"
@@ -44,13 +50,13 @@ def read_price_files(spark: SparkSession, paths: Paths) -> DataFrame:
     ``folder`` and ``file_name`` tell where each row came from.
     """
     reader = spark.read.schema("line_text string").options(**_DATA_LINE_OPTIONS)
-    return _parse_source(reader.csv(_as_list(paths)))
+    return _parse_source(reader.csv(_patterns(spark, paths)))
 
 
 def stream_price_files(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """`read_price_files` for the files that appear in a folder, with file source options."""
     reader = spark.readStream.schema("line_text string").options(**_DATA_LINE_OPTIONS, **options)
-    return _parse_source(reader.csv(folder))
+    return _parse_source(reader.csv(*_patterns(spark, folder)))
 
 
 def read_price_lines(spark: SparkSession, paths: Paths) -> DataFrame:
@@ -59,11 +65,11 @@ def read_price_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     Jobs in which a later line overrides an earlier one start here. A line's number is its place in
     its input split plus the lines of earlier splits, so no task has to sort or read a whole file.
     """
-    text = spark.read.text(_as_list(paths), recursiveFileLookup=True)
+    text = spark.read.text(_patterns(spark, paths), recursiveFileLookup=True)
     # Saved at once, because a second scan might split the files differently.
     lines = checkpoint(
         text.select(
-            *_source_names(),
+            *source_names(),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("read_order"),
             F.col("value").alias("line_text"),
@@ -134,10 +140,10 @@ def _is_blank() -> Column:
 
 
 def _parse_source(source: DataFrame) -> DataFrame:
-    return parse_lines(source.select(*_source_names(), "line_text")).drop("line_text")
+    return parse_lines(source.select(*source_names(), "line_text")).drop("line_text")
 
 
-def _source_names() -> tuple[Column, Column]:
+def source_names() -> tuple[Column, Column]:
     """The parent path and the name of the file that a row was read from."""
     path, name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
     folder = F.left(path, F.length(path) - F.length(name) - 1)
@@ -148,6 +154,25 @@ def _unescape_uri(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def _as_list(paths: Paths) -> list[str]:
-    listed = [paths] if isinstance(paths, (str, os.PathLike)) else paths
-    return [os.fspath(path) for path in listed]
+def _patterns(spark: SparkSession, paths: Paths) -> list[str]:
+    """The paths as globs. One that exists means itself, whatever characters it holds."""
+    listed = map(os.fspath, [paths] if isinstance(paths, (str, os.PathLike)) else paths)
+    patterns = [literal_path(path) if Folder(spark, path).exists() else path for path in listed]
+    for pattern in patterns:
+        if hidden := _hidden_file(spark, pattern.rstrip("/")):
+            raise ValueError(f"Spark skips names that start with '.' or '_'; rename {hidden}")
+    return patterns
+
+
+def _hidden_file(spark: SparkSession, pattern: str) -> str | None:
+    """A CSV file that the pattern asks for, directly or in a folder, and that Spark would skip."""
+    parent, slash, name = pattern.rpartition("/")
+    if name.startswith((".", "_")) and name.lower().endswith(".csv"):
+        return pattern
+    if name in ("*", "*.csv") and (hidden := first_match(spark, parent + slash + _HIDDEN_CSV)):
+        return hidden
+    while first_match(spark, pattern):
+        if hidden := first_match(spark, f"{pattern}/{_HIDDEN_CSV}"):
+            return hidden
+        pattern += "/[^._]*"
+    return None

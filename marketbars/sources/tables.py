@@ -1,8 +1,11 @@
 """The input tables: one Parquet file or folder each, side by side in a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marketbars.schema import BAR_SCHEMA
+from marketbars.schema import BAR_KEY, BAR_SCHEMA
+from marketbars.sources.folders import Folder
+from marketbars.sources.stored_table import StoredTable
 
 SCHEMAS = {
     "daily_bars": f"bar_id bigint, {BAR_SCHEMA}",
@@ -17,8 +20,18 @@ SCHEMAS = {
 }
 
 
+def stored_bars(spark: SparkSession, folder: str, *more_columns: str) -> StoredTable:
+    """The daily bars that a job has stored in a folder. Batch jobs accept it as a data folder."""
+    schema = ", ".join((BAR_SCHEMA, *more_columns))
+    return StoredTable(spark, f"{folder}/bars", schema, partition_unit="month")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the tables in `SCHEMAS`."""
+    """One of the tables in `SCHEMAS`. `stored_bars` stand in for missing ``daily_bars``."""
+    if name == "daily_bars" and not Folder(spark, str(data_dir)).has("daily_bars.parquet"):
+        stored = stored_bars(spark, data_dir)
+        if stored.exists():
+            return stored.read().select(F.xxhash64(*BAR_KEY).alias("bar_id"), "*")
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 

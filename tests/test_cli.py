@@ -49,6 +49,29 @@ def test_run_writes_the_result_of_a_job(sample_dir, tmp_path):
     assert "avg_close" in pd.read_parquet(tmp_path / "yearly_mean")
 
 
+def test_daily_jobs_run_on_ingested_files(price_folder, tmp_path):
+    main(["ingest", str(price_folder), "--output", str(tmp_path / "store")])
+    main(["run", "weekly_mean", "--data", str(tmp_path / "store"), "--output", str(tmp_path)])
+    means = pd.read_parquet(tmp_path / "weekly_mean").query("symbol == 'ACME' & week_year == 'iso'")
+    bars = pd.read_csv(price_folder / "ACME.csv", parse_dates=["ts"], index_col="ts")
+    expected = bars.close.resample("W").mean().dropna()
+    assert list(means.sort_values(["year", "week"]).avg_close) == pytest.approx(list(expected))
+
+
+def test_analyse_correlates_the_named_pairs(price_folder, tmp_path):
+    main(["analyse", str(price_folder), "--output", str(tmp_path), "--pair", "BOLT", "ACME"])
+    acme, bolt = (pd.read_csv(price_folder / f"{name}.csv").close for name in ("ACME", "BOLT"))
+    (corr,) = pd.read_parquet(tmp_path / "pair_correlations")["corr"]
+    assert corr == pytest.approx(acme.corr(bolt))
+    assert set(pd.read_parquet(tmp_path / "companies").benchmark) == {"ACME"}
+    assert pd.read_parquet(tmp_path / "candles").n_bars.sum() == 4 * len(DAYS)
+
+
+def test_calendar_draws_the_candles_of_the_given_month(price_folder, tmp_path):
+    main(["calendar", str(price_folder), "--output", str(tmp_path), "--month", "2019-02"])
+    assert set(pd.read_parquet(tmp_path / "day_candles").ts.dt.month) == {2}
+
+
 def test_list_names_every_job(capsys):
     main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from marketbars.operators.features import FEATURES, FEATURES_WITH_MFI
+from marketbars.operators.features import FEATURE_GROUPS, FEATURES, FEATURES_WITH_MFI
 from marketbars.plans import sql_parts as sql
 from marketbars.plans.catalog import JOBS
 from marketbars.plans.history import MERGED_BARS
@@ -88,6 +88,43 @@ class BruteForce:
                     figures = *scores(fit(train), test), rmse(test, test.close)
                     yield symbol, year, quarter, len(train), *figures
 
+    def backtest_trading(self):
+        for symbol, rows in self.complete.groupby("symbol"):
+            rows = rows.assign(prediction=np.nan)
+            for _, test in rows.groupby([rows.ts.dt.year, rows.ts.dt.quarter]):
+                if len(train := rows[rows.ts < test.ts.min()]) >= 20:
+                    rows.loc[test.index, "prediction"] = predict(fit(train), test)
+            days = rows.dropna(subset="prediction").query("close > 0 and label > 0")
+            held, growth = days.prediction > days.close * 1.000001, days.label / days.close
+            wealth = np.cumprod([1, *growth.where(held, 1)])
+            counts = len(days), held.sum(), (held & ~held.shift(fill_value=False)).sum()
+            returns = (growth[held] > 1).mean(), wealth[-1] - 1, growth.prod() - 1
+            if len(days):
+                yield symbol, *counts, *returns, max(1 - wealth / np.maximum.accumulate(wealth))
+
+    def select_model_features(self, groups=FEATURE_GROUPS):
+        def error(train, test, chosen):
+            names = [name for group in chosen for name in groups[group]]
+            return rmse(test, predict(fit(train, names), test, names))
+
+        needed = [name for names in groups.values() for name in names]
+        for symbol, rows in self.bars.dropna(subset=[*needed, "label"]).groupby("symbol"):
+            seen, test = rows.iloc[: 4 * len(rows) // 5], rows.iloc[4 * len(rows) // 5 :]
+            split = seen.iloc[: 3 * len(rows) // 5], seen.iloc[3 * len(rows) // 5 :]
+            if len(split[0]) <= len(needed):
+                continue
+            chosen = []
+            for _ in groups:
+                tried = {
+                    each: error(*split, [*chosen, each]) for each in groups if each not in chosen
+                }
+                good_enough = min(tried.values()) + 1e-5 * error(*split, chosen) + 1e-9
+                if good_enough >= error(*split, chosen):
+                    break
+                chosen.append(next(each for each in tried if tried[each] <= good_enough))
+            errors = error(*split, chosen), error(seen, test, chosen), error(seen, test, groups)
+            yield symbol, len(rows), ",".join(chosen), *errors
+
     def stream_forecast_scoring(self):
         merged = self.table(sql.features(MERGED_BARS))
         for symbol, stored in self.bars.groupby("symbol"):
@@ -154,3 +191,22 @@ def test_model_jobs_on_sample_tables(spark, market_dir, check_each):
 @pytest.mark.usefixtures("at_any_size")
 def test_model_jobs_on_odd_rows_and_collinear_features(spark, awkward_dir, check_each):
     check_each(MODEL_JOBS, matches_brute_force(spark, awkward_dir))
+
+
+def test_the_caller_chooses_the_features_or_the_groups(spark, sample_dir, tmp_path):
+    brute_force, names = BruteForce(sample_dir), ["close_lag1", "mfi"]
+    expected = [
+        (*key, len(train), rmse(test, predict(fit(train, names), test, names)))
+        for key, train, test in brute_force.hash_splits(
+            brute_force.bars.dropna(subset=[*names, "label"]), min_rows=3
+        )
+    ]
+    fixed = JOBS["forecast_by_symbol"].run(spark, sample_dir, features=names)
+    assert_same_rows(fixed.select("symbol", "n_train", "rmse"), expected, rtol=1e-7)
+
+    groups = {"flow": ["mfi"], "range": ["high", "low"]}
+    chosen = JOBS["select_model_features"].run(spark, sample_dir, str(tmp_path), groups)
+    assert_same_rows(chosen, list(brute_force.select_model_features(groups)), rtol=1e-7)
+    predictions = pd.read_parquet(tmp_path / "predictions").groupby("symbol")
+    errors = [(symbol, rmse(rows, rows.prediction)) for symbol, rows in predictions]
+    assert_same_rows(chosen.select("symbol", "rmse"), errors, rtol=1e-7)

@@ -66,6 +66,23 @@ def test_a_file_a_list_and_a_folder_can_be_loaded(spark, tmp_path):
     assert sources(tmp_path) == names
 
 
+@pytest.mark.parametrize("load", [read_price_files, through_numbered_lines])
+def test_a_path_that_exists_is_not_taken_for_a_glob(spark, tmp_path, load):
+    for name in ("C[1].csv", "C1.csv"):
+        write(tmp_path / "{desk}" / name, HEADER, f"2019-04-18,1,1,1,1,1,1,{name}")
+    assert_same_rows(load(spark, tmp_path / "{desk}/C[1].csv").select("symbol"), [("C[1].csv",)])
+    assert load(spark, tmp_path / "{desk}").count() == load(spark, tmp_path / "*/C*").count() == 2
+
+
+@pytest.mark.parametrize("name", [".DJI.csv", "_B.csv"])
+@pytest.mark.parametrize("load", [read_price_files, read_price_lines])
+def test_a_file_that_spark_would_skip_is_an_error(spark, tmp_path, load, name):
+    path = write(tmp_path / "desk" / name, HEADER, "2019-04-18,1,1,1,1,1,1,X")
+    for wanted in (path, path.parent, tmp_path, tmp_path / "*" / "*.csv"):
+        with pytest.raises(ValueError, match=name):
+            load(spark, wanted)
+
+
 def test_lines_keep_their_numbers_when_many_tasks_read_one_file(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", 300)
     texts = [f"line {number}" if number % 7 else "" for number in range(1, 400)]

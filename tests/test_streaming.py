@@ -4,6 +4,7 @@ import shutil
 from datetime import datetime
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -18,6 +19,7 @@ from marketbars.streaming.price_files import load_available
 from tests.comparing import assert_same_rows, run_sql
 
 STREAMED_TABLE = {
+    "stream_price_files": "price_lines",
     "stream_upsert_bars": "bar_updates",
     "stream_day_candles": "intraday_bars",
     "stream_latest_indicators": "intraday_bars",
@@ -33,8 +35,12 @@ def arrive_in_parts(source_dir, target: Path, table: str, n_parts: int):
     shutil.copytree(source_dir, target, ignore=shutil.ignore_patterns(name))
     (target / name).mkdir()
     rows = pq.read_table(f"{source_dir}/{name}")
+    units = np.arange(len(rows))
+    if table == "price_lines":
+        # A price file arrives whole.
+        units = rows.to_pandas().groupby(["folder", "file_name"]).ngroup().to_numpy()
     for part in range(n_parts):
-        pq.write_table(rows[part::n_parts], target / name / f"{part}.parquet")
+        pq.write_table(rows.filter(units % n_parts == part), target / name / f"{part}.parquet")
         yield part
 
 
