@@ -23,8 +23,14 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 
 def matches_sql(spark: SparkSession, data_dir: str) -> Callable[[Job], None]:
-    """A check that a job returns what its SQL does."""
-    return lambda job: assert_same_rows(job.run(spark, data_dir), run_sql(job.sql, data_dir))
+    """A check that a job returns what its SQL does, and that this is not nothing."""
+
+    def check(job: Job) -> None:
+        expected = run_sql(job.sql, data_dir)
+        assert len(expected) > 0
+        assert_same_rows(job.run(spark, data_dir), expected)
+
+    return check
 
 
 def plan_of(frame: DataFrame) -> str:
