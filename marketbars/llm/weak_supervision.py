@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-# Before any data, a labeler counts as right in 8 of 10 votes, and a class as true in half its cases.
+# Before any data, a labeler counts as right in 8 of 10 votes, and 5 of 10 cases as true.
 _PRIOR_CASES = 10
 _PRIOR_RELIABILITY = 0.8
 # No labeler is taken for infallible or for worse than chance, and no class for decided in advance.

@@ -20,7 +20,9 @@ CLASHING = (
 def prose(seed: object, n_words: int) -> str:
     """Random words, which repeat neither within nor across seeds for more than a few letters."""
     draw = random.Random(str(seed))
-    words = ("".join(draw.choices(string.ascii_lowercase, k=draw.randint(2, 11))) for _ in range(n_words))
+    words = (
+        "".join(draw.choices(string.ascii_lowercase, k=draw.randint(2, 11))) for _ in range(n_words)
+    )
     return " ".join(words)
 
 

@@ -49,7 +49,9 @@ def described(components, width=5):
     )
 
 
-WORDS = ["a", "A", "É", "é", "[", "{", "\0", "abcdefgh", "abcdefghi", "x" * 17, " ", "\t", "\x1c", "\xa0"]
+WORDS = [
+    "a", "A", "É", "é", "[", "{", "\0", "abcdefgh", "abcdefghi", "x" * 17, " ", "\t", "\x1c", "\xa0"
+]
 
 
 @settings(deadline=None)
@@ -87,7 +89,10 @@ def test_odd_rows_chains_and_shared_passages(spark):
 
 def test_no_link_is_lost_among_sets_of_common_words(spark, as_if_huge):
     draw, words = random.Random(0), prose("small vocabulary", 16).split()
-    rows = [(n, " ".join(draw.sample(words, draw.randint(3, 8)) + [f"own{n}"] * (n % 2))) for n in range(200)]
+    rows = [
+        (n, " ".join(draw.sample(words, draw.randint(3, 8)) + [f"own{n}"] * (n % 2)))
+        for n in range(200)
+    ]
     expected = all_links(rows, "0.7", 1)
     join = JaccardJoin(documents(spark, rows), threshold=0.7, width=1)
     assert rows_of(join.components()) == described(all_components(rows, expected), 1)

@@ -44,7 +44,9 @@ def plain_base_spans(text):
     return [(kind, start, end) for start, _, kind, end in sorted(found)]
 
 
-FRAGMENTS = [*"@.+-_ (é𝄞٣", "a", "b.c", "a@b.c", "1", "255", "256", "1.2.", "4111111111111111", "+4930"]
+FRAGMENTS = [
+    *"@.+-_ (é𝄞٣", "a", "b.c", "a@b.c", "1", "255", "256", "1.2.", "4111111111111111", "+4930"
+]
 
 
 @settings(max_examples=2_000, deadline=None)
@@ -54,7 +56,9 @@ def test_base_spans_equal_plain_pattern_matching(text):
     assert sorted(base) == sorted(plain_base_spans(text))
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1.", "a@", "+1", "Ab ", "a-", "1-", "ab:", "a(at)", "Aa"])
+@pytest.mark.parametrize(
+    "unit", ["a", "1", "1.", "a@", "+1", "Ab ", "a-", "1-", "ab:", "a(at)", "Aa"]
+)
 def test_long_repetitive_texts_take_linear_time(unit):
     started = time.process_time()
     list(propose_spans(unit * 100_000 + " 1 @ (at)"))
@@ -65,7 +69,9 @@ def test_expectation_maximisation_recovers_reliabilities():
     draw, reliabilities = np.random.default_rng(0), np.array([0.95, 0.85, 0.7, 0.6])
     truth = np.where(draw.random(40_000) < 0.3, 1, -1)[:, None]
     is_right, is_cast = draw.random((2, 40_000, 4)) < [[reliabilities], [[0.7] * 4]]
-    patterns, counts = np.unique(np.where(is_right, truth, -truth) * is_cast, axis=0, return_counts=True)
+    patterns, counts = np.unique(
+        np.where(is_right, truth, -truth) * is_cast, axis=0, return_counts=True
+    )
     model = fit_label_model(patterns, np.zeros(len(patterns), int), counts, 1)
     np.testing.assert_allclose(model.reliabilities, reliabilities, atol=0.02)
     np.testing.assert_allclose(model.shares, [0.3], atol=0.02)
@@ -109,7 +115,9 @@ def test_the_classifier_finds_further_kinds_in_unseen_documents(spark):
 
 def test_odd_rows(spark):
     long = prose("long", 200_000) + " 𝄞 kim@example.org"
-    rows = [(1, None), (2, ""), (None, "10.0.0.1"), (3, long), (3, long), (4, "0" * 5_000 + ".1.1.1")]
+    rows = [
+        (1, None), (2, ""), (None, "10.0.0.1"), (3, long), (3, long), (4, "0" * 5_000 + ".1.1.1")
+    ]
     found = find_pii(documents(spark, rows)).orderBy("doc_id").collect()
     email = [("email", len(long) - 15, len(long))]
     expected = [[("ip", 0, 8)], [], [], email, email, [("ip", 0, 5_006)]]
@@ -119,7 +127,8 @@ def test_odd_rows(spark):
 
 
 def test_the_job_reports_every_base_span(spark, market_dir):
-    texts = dict(queries.read_table(spark, market_dir, "documents").select("doc_id", "text").collect())
+    docs = queries.read_table(spark, market_dir, "documents")
+    texts = dict(docs.select("doc_id", "text").collect())
     rows = queries.personal_data(spark, market_dir).collect()
     assert len(rows) == len(texts) and any(row.n_card for row in rows)
     for row in rows:

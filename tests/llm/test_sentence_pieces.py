@@ -37,7 +37,9 @@ def handwritten_unigram_model(byte_fallback):
     pieces += [(f"<0x{byte:02X}>", 0.0, BYTE) for byte in range(256 * byte_fallback)]
     spelt = "▁ t h e f i s < > 0 x 4 1 th he the ▁t ▁th ▁the fi es".split()
     pieces += [(text, draw.uniform(-9, -2), NORMAL) for text in spelt]
-    entries = (field(1, text.encode()) + field(2, score) + field(3, kind) for text, score, kind in pieces)
+    entries = (
+        field(1, text.encode()) + field(2, score) + field(3, kind) for text, score, kind in pieces
+    )
     normaliser = sentencepiece.SentencePieceNormalizer(rule_name="nmt_nfkc")
     return (
         b"".join(field(1, entry) for entry in entries)
@@ -58,7 +60,9 @@ def both_libraries(name):
 
 
 MODELS = ["bpe", "unigram", "unigram without bytes"]
-FRAGMENTS = [" ", " " * 7, "\n", "\t", "▁", "the", "es", "ﬁ", "é", "𝄞", "漢", "<s>", "<unk>", "<0x41>"]
+FRAGMENTS = [
+    " ", " " * 7, "\n", "\t", "▁", "the", "es", "ﬁ", "é", "𝄞", "漢", "<s>", "<unk>", "<0x41>"
+]
 
 
 @pytest.mark.parametrize("name", MODELS)
@@ -66,7 +70,8 @@ FRAGMENTS = [" ", " " * 7, "\n", "\t", "▁", "the", "es", "ﬁ", "é", "𝄞",
 @given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), max_size=4))
 def test_encoding_has_parity(name, texts):
     encoder, _, original = both_libraries(name)
-    assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == list(map(original.encode, texts))
+    ids = encoder.encode(pa.array(texts, pa.string()))
+    assert ids.to_pylist() == list(map(original.encode, texts))
 
 
 @settings(max_examples=500, deadline=None)
@@ -88,7 +93,9 @@ def test_decoding_has_parity(name, numbers):
 
 
 def test_odd_rows_survive_a_round_trip(spark):
-    rows = [(1, None), (2, ""), (None, " x "), (3, "twin"), (3, "twin"), (4, prose("long", 400_000))]
+    rows = [
+        (1, None), (2, ""), (None, " x "), (3, "twin"), (3, "twin"), (4, prose("long", 400_000))
+    ]
     rows += [(5, "a" * 50_000), (6, " " * 1_000)]
     path = queries.piece_model_path()
     encoded = encode_documents(documents(spark, rows), path)

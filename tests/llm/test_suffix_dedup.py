@@ -59,7 +59,9 @@ def test_ranks_across_the_cluster_equal_plain_sorting(spark):
         for number, symbols in enumerate(strings)
         for at in range(len(symbols))
     )
-    frame = table(spark, list(enumerate(strings)), string_id=pa.int64(), symbols=pa.list_(pa.int64()))
+    frame = table(
+        spark, list(enumerate(strings)), string_id=pa.int64(), symbols=pa.list_(pa.int64())
+    )
     assert rows_of(suffix_ranks(frame, 27)) == expected
 
 

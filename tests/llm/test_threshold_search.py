@@ -20,7 +20,9 @@ def vectors(spark, rows):
 
 def brute_force(rows, queries, k):
     def usable(listed):
-        return [(n, tuple(v)) for n, v in listed if n is not None and v is not None and None not in v]
+        return [
+            (n, tuple(v)) for n, v in listed if n is not None and v is not None and None not in v
+        ]
 
     found = Counter()
     for own, query in set(usable(queries)):

@@ -61,7 +61,9 @@ def test_learning_scoring_and_filtering(spark):
     assert np.mean([(score - cases[number][1]) ** 2 for number, score in unseen]) < 0.02
 
     toxic = next(text for text, label in cases.values() if label)
-    clean = [(1, None), (2, ""), (None, "hello"), (3, "twin"), (3, "twin"), (4, prose("long", 700_000))]
+    clean = [
+        (1, None), (2, ""), (None, "hello"), (3, "twin"), (3, "twin"), (4, prose("long", 700_000))
+    ]
     odd = documents(spark, [*clean, (5, toxic), (None, toxic)])
     scores = model.score(odd).collect()
     assert len(scores) == len(clean) + 2 and all(0 <= row.score <= 1 for row in scores)
