@@ -18,6 +18,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -171,7 +172,8 @@ class Series:
     Without a ``version`` column, the order value must be unique within its series. With one, rows
     may repeat it, and only the row with the highest version counts.
 
-    `slices` and `colocated` run a small job over the key columns, to learn what needs cutting.
+    The first use of a series runs a small job over the key columns, to learn what needs cutting.
+    Pass the same series to several operators, and they share that measurement.
     """
 
     rows: DataFrame
@@ -207,11 +209,11 @@ class Series:
 
     def has_piles(self) -> bool:
         """Whether any row has so many versions that they should not all be sent to one task."""
-        return self._estimate_shape().has_piles
+        return self._shape.has_piles
 
     def _arrange(self, before: int, after: int) -> tuple[Slices, bool]:
         """The rows assigned to slices, and whether old versions are still among them."""
-        shape, wanted_rows = self._estimate_shape(), SLICE_ROWS.read(self.rows.sparkSession)
+        shape, wanted_rows = self._shape, SLICE_ROWS.read(self.rows.sparkSession)
         slice_rows = max(wanted_rows, shape.total_rows // _TARGET_SLICES, before + after + 1)
 
         rows, has_versions = self.rows, self.version is not None
@@ -228,7 +230,8 @@ class Series:
         is_mark = F.pmod(F.xxhash64(self.order), F.lit(stride)) == 0
         return self.rows.where(is_mark).select(*self.by, self.order)
 
-    def _estimate_shape(self) -> _Shape:
+    @cached_property
+    def _shape(self) -> _Shape:
         stride = max(1, SLICE_ROWS.read(self.rows.sparkSession) // _SAMPLES_PER_SLICE)
         # Marks take all versions of a key or none, so only a sample of rows reveals a pile.
         sample = self.rows.sample(1 / stride, seed=0) if self.version else self._marks(stride)

@@ -12,6 +12,10 @@ from marketbars.functions.dates import date_of
 from marketbars.functions.values import count_missing, is_missing
 from marketbars.operators.cleaning import finite_measures, with_keys
 from marketbars.schema import MEASURES, PRICES, SYMBOL_KEY
+from marketbars.settings import Setting
+
+_LIMIT_IN_TASKS = Setting("spark.sql.optimizer.windowGroupLimitThreshold", 1_000)
+_PARTS_PER_GROUP = 1_024
 
 
 def observation_count(rows: DataFrame, by: Sequence[str] = SYMBOL_KEY) -> DataFrame:
@@ -91,7 +95,12 @@ def first_rows(bars: DataFrame, n: int, order: Column, by: Sequence[str] = SYMBO
     """The first ``n`` rows of each group, numbered by ``position``.
 
     Spark applies a limit of up to 1,000 in each task before it shuffles, so no group is gathered.
+    A higher limit is first applied to scattered parts of each group.
     """
+    if n > _LIMIT_IN_TASKS.read(bars.sparkSession):
+        part = F.pmod(F.xxhash64(*bars.columns), F.lit(_PARTS_PER_GROUP))
+        in_part = F.row_number().over(Window.partitionBy(*by, part).orderBy(order))
+        bars = bars.withColumn("position", in_part).where(F.col("position") <= n)
     position = F.row_number().over(Window.partitionBy(*by).orderBy(order))
     return bars.withColumn("position", position).where(F.col("position") <= n)
 

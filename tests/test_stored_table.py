@@ -43,12 +43,13 @@ def test_later_writes_win(table, rows, options):
 
 def test_folding_keeps_the_rows_and_bounds_the_files_read(table, rows):
     stored, expected = table(fold_after=2), {}
-    for value, symbol in enumerate("ABACBDA"):
+    for value, symbol in enumerate("ABACBDAEB"):
         stored.upsert(rows((symbol, JANUARY, value)))
         stored.compact_if_due()
         expected[symbol] = symbol, JANUARY, value
         assert_same_rows(stored.read(), list(expected.values()))
-        assert len(stored.read().inputFiles()) <= 2
+        # At most a snapshot, one roll-up and one patch.
+        assert len(stored.read().inputFiles()) <= 3
 
 
 def test_an_update_never_rewrites_the_snapshot(table, rows):

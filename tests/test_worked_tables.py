@@ -100,6 +100,12 @@ def test_counts_edges_and_gaps(spark, bars):
     check(profiling.trading_gaps(bars), "*", ("B", date(2018, 12, 31), date(2019, 1, 3), 3, 1))
 
 
+def test_many_first_rows(spark):
+    rows = spark.range(5_000).withColumn("symbol", F.lit("A"))
+    latest = profiling.first_rows(rows, 1_500, F.desc("id"))
+    check(latest, "id position", *((5_000 - n, n) for n in range(1, 1_501)))
+
+
 def test_versions_and_faults_of_a_feed(spark):
     feed = [(1, JAN_3, 5.0), (2, JAN_2, 6.0), (3, JAN_3, None), (3, JAN_3, None), (4, None, -1.0)]
     rows = [(number, "A", ts, *[price] * 6) for number, ts, price in feed]
