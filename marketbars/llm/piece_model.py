@@ -1,13 +1,13 @@
 """Reading a SentencePiece model file, and rebuilding it from parts of the tokenizers library."""
 
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from tokenizers import AddedToken, Regex, Tokenizer
 from tokenizers.models import BPE, Unigram
-from tokenizers.normalizers import Normalizer, Precompiled, Prepend, Replace, Sequence
+from tokenizers.normalizers import Precompiled, Replace, Sequence
 
 METASPACE = "▁"
 
@@ -66,20 +66,30 @@ class PieceModel:
             trims_spaces=bool(normaliser.get(4, True)),
         )
 
-    def normaliser(self) -> Normalizer:
-        """Maps characters, tidies spaces, and marks the start of each word with the metaspace."""
+    def normaliser(self) -> Callable[[str], str]:
+        """Maps characters, tidies spaces, and marks the start of each word with the metaspace.
+
+        The library would track every character's origin while marking, so that step is done here.
+        """
         steps = [Precompiled(self.character_map)] if self.character_map else []
         if self.trims_spaces:
             steps.append(Replace(Regex(rf"\A +|(?<= ) +|(?<![ {METASPACE}])[ {METASPACE}]+\z"), ""))
-        if self.adds_prefix:
-            steps.append(Prepend(METASPACE))
-        return Sequence([*steps, Replace(" ", METASPACE)])
+        tidy, prefix = Sequence(steps).normalize_str if steps else str, " " * self.adds_prefix
+
+        def normalise(text: str) -> str:
+            text = tidy(text)
+            return text and (prefix + text).replace(" ", METASPACE)
+
+        return normalise
 
     def segmenter(self) -> Tokenizer:
-        """Cuts normalised text into pieces. Control and byte pieces never match their own names."""
+        """Cuts normalised text into pieces. Control and byte pieces never match their own names.
+
+        Normalised text has no space. One can separate several texts, and gets the first free id.
+        """
         tokenizer = Tokenizer(self._unigram() if self.is_unigram else self._bpe())
         fixed = [piece.text for piece in self.pieces if piece.kind == USER_DEFINED]
-        tokenizer.add_tokens([AddedToken(text, normalized=False) for text in fixed])
+        tokenizer.add_tokens([AddedToken(text, normalized=False) for text in [" ", *fixed]])
         return tokenizer
 
     @property

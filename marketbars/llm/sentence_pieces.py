@@ -23,9 +23,9 @@ from marketbars.llm.arrays import flat_bytes, lists_of, portions, text_portions
 from marketbars.llm.columns import doc_id, whole_text
 from marketbars.llm.piece_model import BYTE, CONTROL, METASPACE, UNKNOWN, Piece, PieceModel
 
-_PORTION_BYTES = 2 * 1024 * 1024
-_WORDS_PER_CALL = 8_192
-_REMEMBERED_WORDS = 500_000
+_PORTION_BYTES = 4 * 1024 * 1024
+_WORDS_PER_SEQUENCE = 512
+_REMEMBERED_BYTES = 16 * 1024 * 1024
 _STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\N{REPLACEMENT CHARACTER}")
 _IDS = pa.list_(pa.int32())
 _ENCODED = pa.schema(
@@ -93,14 +93,15 @@ class Encoder:
     """Encodes batches of texts. Where no piece spans two words, each word is segmented once."""
 
     def __init__(self, model: PieceModel):
-        self._normaliser, self._segmenter = model.normaliser(), model.segmenter()
+        self._normalise, self._segmenter = model.normaliser(), model.segmenter()
+        self._separator = len(model.pieces)
         spanning = re.compile(f"[^{METASPACE}]{METASPACE}")
         self._by_word = not any(spanning.search(piece.text) for piece in model.pieces)
         self._words, self._ids = pa.array([], pa.large_string()), pa.array([], _IDS)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        normalised = map(self._normaliser.normalize_str, texts.to_pylist())
+        normalised = map(self._normalise, texts.to_pylist())
         data, offsets = flat_bytes(pa.array(normalised, pa.large_string()))
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[offsets] = True
@@ -117,16 +118,20 @@ class Encoder:
         places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
-        ids = [self._ids]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            batch = new[start : start + _WORDS_PER_CALL].to_pylist()
-            encodings = self._segmenter.encode_batch_fast(batch, add_special_tokens=False)
-            ids.append(pa.array([encoding.ids for encoding in encodings], _IDS))
-        ids = pa.concat_arrays(ids)
-        if self._by_word and len(ids) <= _REMEMBERED_WORDS and ids.nbytes <= 16 * _PORTION_BYTES:
+        ids = pa.concat_arrays([self._ids, self._encode_batch(new.to_pylist())])
+        if self._by_word and ids.nbytes <= _REMEMBERED_BYTES:
             self._words, self._ids = pa.concat_arrays([self._words, new]), ids
         return ids.take(places)
 
+    def _encode_batch(self, words: list[str]) -> pa.ListArray:
+        """One multithreaded call. A sequence costs more than a word does, so words share one."""
+        step = _WORDS_PER_SEQUENCE if self._by_word else 1
+        batch = [" ".join([*words[at : at + step], ""]) for at in range(0, len(words), step)]
+        encodings = self._segmenter.encode_batch_fast(batch, add_special_tokens=False)
+        ids = np.fromiter(itertools.chain(*(encoding.ids for encoding in encodings)), np.int32)
+        ends = np.flatnonzero(ids == self._separator)
+        return lists_of(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+
 
 class Decoder:
     """Decodes batches of id lists, by looking up the bytes of each piece."""
@@ -188,4 +193,5 @@ def _as_text(data: np.ndarray) -> str:
 
 def _agrees(original: SentencePieceProcessor, texts: pa.Array, ids: pa.ListArray) -> list[bool]:
     own = np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[1:-1])
-    return [original.encode(text) == each.tolist() for text, each in zip(texts.to_pylist(), own)]
+    expected = original.encode(texts.to_pylist(), return_type="numpy", num_threads=1)
+    return list(map(np.array_equal, expected, own))
