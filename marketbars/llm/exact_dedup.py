@@ -50,24 +50,26 @@ def exact_duplicates(docs: DataFrame, digest: Digest = sha256) -> DataFrame:
     groups = save_table(winners.drop("text"), "duplicate-groups")
 
     # The stages have proved which digests stand for one text only. Their rows need no text to find
-    # their group.
+    # their group, and a text without a copy needs no join at all.
+    has_copies = F.col("group_size") > 1
     ambiguous = groups.groupBy("digest").count().where(F.col("count") > 1).select("digest")
     if ambiguous.isEmpty():
-        members = spread_join(_count_twins(rows, "digest"), groups, ["digest"])
+        members = spread_join(rows.drop("text"), groups.where(has_copies), ["digest"])
     else:
-        plain = spread_join(
-            _count_twins(rows, "digest"), groups.join(ambiguous, "digest", "left_anti"), ["digest"]
-        )
-        collided = spread_join(
-            _count_twins(rows.join(ambiguous, "digest", "left_semi"), "digest", "text"),
-            save_table(winners.join(ambiguous, "digest", "left_semi"), "collided-groups"),
-            ["digest", "text"],
-        )
-        members = plain.unionByName(collided.drop("text"))
-
-    twins = members.withColumn("twin", F.explode(F.sequence(F.lit(1), "count")))
-    kept = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("twin") == 1)
-    return twins.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "digest")
+        plain = groups.where(has_copies).join(ambiguous, "digest", "left_anti")
+        collided = winners.where(has_copies).join(ambiguous, "digest", "left_semi")
+        by_text = spread_join(rows, save_table(collided, "collided-groups"), ["digest", "text"])
+        by_digest = spread_join(rows.drop("text"), plain, ["digest"])
+        members = by_digest.unionByName(by_text.drop("text"))
+
+    alone = groups.where(~has_copies).withColumns({"doc_id": F.col("keep_id"), "twin": F.lit(1)})
+    copies = (
+        members.groupBy(*members.columns)
+        .count()
+        .select(*members.columns, F.explode(F.sequence(F.lit(1), "count")).alias("twin"))
+    )
+    kept = (F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("twin") == 1)).alias("kept")
+    return alone.unionByName(copies).select("doc_id", "keep_id", "group_size", kept, "digest")
 
 
 def drop_exact_duplicates(docs: DataFrame, digest: Digest = sha256) -> DataFrame:
@@ -110,7 +112,3 @@ def _combine(rows: DataFrame, *merges: Column) -> DataFrame:
         .agg(*merges)
     )
     return unsalted.union(salt_winners.groupBy("digest", "text").agg(*merges))
-
-
-def _count_twins(rows: DataFrame, *content: str) -> DataFrame:
-    return rows.groupBy("doc_id", *content).count()
