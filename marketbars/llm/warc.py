@@ -131,7 +131,8 @@ def write_archives(
         size = _write_file(path, records, dictionary, level)
         return pa.table([[path], [len(own)], [size]], schema=_MANIFEST)
 
-    dealt = rows.select("*", archive).repartition(n_archives, "archive").groupBy("archive")
+    # Spare partitions make it unlikely that several archives queue up in one task.
+    dealt = rows.select("*", archive).repartition(4 * n_archives, "archive").groupBy("archive")
     manifest = dealt.cogroup(originals.groupBy("archive"))
     return save_table(manifest.applyInArrow(write, from_arrow_schema(_MANIFEST)), "warc-manifest")
 
