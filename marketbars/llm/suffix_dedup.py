@@ -280,6 +280,20 @@ def _judge_crowds(pieces: DataFrame, flank: int) -> DataFrame:
     """The outermost repeated windows of each distinct piece, by cluster-wide sorts."""
     distinct = pieces.groupBy(*_CONTENT, "n_windows").agg(F.sum("copies").alias("copies"))
     distinct = save_table(with_totals_before(distinct, _CONTENT, string_id=F.lit(1)), "crowds")
+    repeated = distinct.where(F.col("copies") > 1).select(
+        "string_id", F.explode(F.array(F.lit(0), F.col("n_windows") - 1)).alias("position")
+    )
+    if not distinct.where(F.col("copies") == 1).isEmpty():
+        repeated = repeated.union(_equal_to_a_neighbour(distinct, flank))
+    outermost = repeated.groupBy("string_id").agg(
+        F.min("position").alias("first"), F.max("position").alias("last")
+    )
+    verdicts = distinct.join(outermost, "string_id").select(*_CONTENT, "first", "last")
+    return save_table(verdicts, "crowd-verdicts")
+
+
+def _equal_to_a_neighbour(distinct: DataFrame, flank: int) -> DataFrame:
+    """``(string_id, position)`` of each window that equals an adjacent one in suffix order."""
 
     def symbol(place: Column) -> Column:
         at = place + (place < F.col("lead")).cast("int")
@@ -299,14 +313,4 @@ def _judge_crowds(pieces: DataFrame, flank: int) -> DataFrame:
     in_order = with_totals_before(save_table(windows, "crowd-windows"), order, index=F.lit(1))
     index = F.col("index")
     beside = in_order.select("prefix", F.explode(F.array(index - 1, index + 1)).alias("index"))
-    matched = in_order.join(beside, ["index", "prefix"], "left_semi").select("string_id", place)
-    copied = distinct.where(F.col("copies") > 1).select(
-        "string_id", F.explode(F.array(F.lit(0), F.col("n_windows") - 1))
-    )
-    outermost = (
-        matched.union(copied)
-        .groupBy("string_id")
-        .agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    )
-    verdicts = distinct.join(outermost, "string_id").select(*_CONTENT, "first", "last")
-    return save_table(verdicts, "crowd-verdicts")
+    return in_order.join(beside, ["index", "prefix"], "left_semi").select("string_id", place)
