@@ -77,7 +77,9 @@ def fit_pii_model(docs: DataFrame, max_training_spans: int = 50_000) -> PiiModel
 
     kind_sizes = np.bincount(kinds, patterns["n_distinct"].to_numpy(), len(KINDS))
     draw = F.abs(F.xxhash64("features").cast("double")) * F.lit(kind_sizes.tolist())[F.col("kind")]
-    sample = cases.orderBy(draw, "features").limit(max_training_spans).toArrow()
+    # Rows far beyond the limit are dropped where they are, so that tasks send few to be merged.
+    likely = cases.where(draw < 2.0**64 * max_training_spans)
+    sample = likely.orderBy(draw, "features").limit(max_training_spans).toArrow()
     targets = labels.posterior(_matrix(sample["votes"], len(LABELERS)), sample["kind"].to_numpy())
     features = _matrix(sample["features"], len(sample["features"][0]))
     return PiiModel(reliabilities, fit_classifier(features, targets, N_FEATURE_SLOTS))
