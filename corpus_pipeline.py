@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketbars.distributed.checkpoints import releasing_shuffles, save_table
 from marketbars.llm.exact_dedup import drop_exact_duplicates
 from marketbars.llm.jaccard_join import JaccardJoin
-from marketbars.llm.mixing import mix_documents, tilting_schedule
+from marketbars.llm.mixing import in_stored_order, mix_documents, tilting_schedule
 from marketbars.llm.queries import SOURCE_WEIGHTS, piece_model_path, read_table, toxicity_model
 from marketbars.llm.sentence_pieces import encode_documents
 
@@ -36,8 +36,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row its SentencePiece ids, which are decoded and verified. A null text has none."""
-    return encode_documents(docs, piece_model_path())
+    """Each row's verified SentencePiece ids and its training position. A null text has no ids."""
+    return encode_documents(in_stored_order(docs), piece_model_path(), keep=["position"])
 
 
 STAGES = [

@@ -17,6 +17,7 @@ gives an empty result. Only DataFrame functions are used.
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -71,6 +72,27 @@ def mix_documents(
     return rows.join(copies, "identity").orderBy("position", "identity").select("row.*")
 
 
+def in_stored_order(docs: DataFrame) -> DataFrame:
+    """``(doc_id, text, position)``, numbering a mix from 0 after it was written and read again.
+
+    Spark reads files in any order, so the order is recovered from their names and the rows' places
+    in them. Rows that do not come straight from Parquet files get rising numbers as they come.
+    """
+    try:
+        place = docs.metadataColumn("_metadata")
+        rows = docs.select(doc_id(), whole_text(), place["file_path"], place["row_index"])
+    except AnalysisException:
+        return docs.select(
+            doc_id(), whole_text(), F.monotonically_increasing_id().alias("position")
+        )
+    rows = rows.toDF("doc_id", "text", "file", "index")
+    # A file's number outgrows its padding beyond 99,999 files.
+    files = rows.groupBy("file").count().withColumn("length", F.length("file"))
+    starts = with_totals_before(files, ["length", "file"], start=F.col("count"))
+    position = (F.col("start") + F.col("index")).alias("position")
+    return spread_join(rows, starts, ["file"]).select("doc_id", "text", position)
+
+
 def _source() -> Column:
     return F.col("source").cast("string").alias("source")
 

@@ -8,7 +8,7 @@ and an empty table gives an empty result.
 import itertools
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -16,11 +16,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 from sentencepiece import SentencePieceProcessor
 
 from marketbars.llm.arrays import flat_bytes, lists_of, portions, text_portions
-from marketbars.llm.columns import doc_id, whole_text
+from marketbars.llm.columns import doc_id, named, whole_text
 from marketbars.llm.piece_model import BYTE, CONTROL, METASPACE, UNKNOWN, Piece, PieceModel
 
 _PORTION_BYTES = 4 * 1024 * 1024
@@ -40,14 +41,19 @@ _ENCODED = pa.schema(
 
 
 def encode_documents(
-    docs: DataFrame, model_path: str, verify: bool = True, threads: int = 2
+    docs: DataFrame,
+    model_path: str,
+    verify: bool = True,
+    threads: int = 2,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """``(doc_id, n_tokens, ids, round_trip, parity)`` for every row; a null text counts as empty.
 
     ``round_trip`` tells whether the ids decode to the very text, which a normaliser or a literal
     metaspace can prevent. ``parity`` tells whether the sentencepiece library gives the same ids for
     the whole text; without ``verify`` it is null, which saves about half the time. Each worker
-    encodes its batches on ``threads`` threads, a number that is fixed when it first does so.
+    encodes its batches on ``threads`` threads, a number that is fixed when it first does so. The
+    columns named in ``keep`` follow the others.
     """
     content = Path(model_path).read_bytes()
 
@@ -65,9 +71,13 @@ def encode_documents(
                 parity = _agrees(original, texts, ids) if verify else pa.nulls(len(ids))
                 round_trip = pc.equal(decoder.decode(ids), texts)
                 columns = [rows["doc_id"][portion], ids.value_lengths(), ids, round_trip, parity]
-                yield pa.record_batch(columns, schema=_ENCODED)
+                encoded = pa.record_batch(columns, schema=_ENCODED)
+                for name in keep:
+                    encoded = encoded.append_column(name, rows[name][portion])
+                yield encoded
 
-    return docs.select(doc_id(), whole_text()).mapInArrow(encode, from_arrow_schema(_ENCODED))
+    schema = T.StructType([*from_arrow_schema(_ENCODED), *(docs.schema[name] for name in keep)])
+    return docs.select(doc_id(), whole_text(), *map(named, keep)).mapInArrow(encode, schema)
 
 
 def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:

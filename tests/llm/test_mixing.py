@@ -7,9 +7,10 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from marketbars.llm import queries
-from marketbars.llm.mixing import mix_documents, plan_mix, tilting_schedule
+from marketbars.llm.mixing import in_stored_order, mix_documents, plan_mix, tilting_schedule
 from tests.comparing import plan_of
 from tests.llm.corpora import prose, table, with_clashes
 
@@ -87,6 +88,16 @@ def test_demand_follows_a_changing_schedule(spark, as_if_huge):
     assert not any(row.taken for row in plan if row.source == "unlisted")
 
 
+def test_the_order_of_a_mix_survives_being_stored(spark, tmp_path):
+    texts = F.repeat(F.lit("word "), F.col("id").cast("int")).alias("text")
+    mix = with_clashes(spark.range(50, numPartitions=7).select(F.col("id").alias("doc_id"), texts))
+    mix.write.parquet(str(tmp_path / "mix"))
+    stored = spark.read.parquet(str(tmp_path / "mix"))
+    assert all(row.position == row.doc_id for row in in_stored_order(stored).collect())
+    assert [row.doc_id for row in in_stored_order(mix).sort("position").collect()] == [*range(50)]
+    assert in_stored_order(stored.union(stored)).count() == 100
+
+
 def test_the_job_meets_its_targets(spark, market_dir):
     docs = queries.read_table(spark, market_dir, "documents")
     rows = docs.select("doc_id", "text", "source").collect()

@@ -55,6 +55,9 @@ def test_each_stage_takes_effect(spark, tmp_path, monkeypatch):
     mixed = ids_given_to("sentencepiece")
     assert set(mixed) < harmless - {0, 302, 301} and max(mixed.values()) == 3
     assert Counter(row.doc_id for row in encoded) == mixed
+    files = sorted(given["sentencepiece"].inputFiles())
+    stored = [doc_id for file in files for doc_id in pq.read_table(file)["doc_id"].to_pylist()]
+    assert {row.position: row.doc_id for row in encoded} == dict(enumerate(stored))
     original = sentencepiece.SentencePieceProcessor(model_file=piece_model_path())
     assert all(original.decode(row.ids) == texts[row.doc_id] for row in encoded)
 
