@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.distributed.checkpoints import releasing_shuffles, save_table
+from marketbars.distributed.checkpoints import checkpoint, releasing_shuffles, save_table
 from marketbars.distributed.components import connected_components
 from marketbars.distributed.joins import broadcast_if_small, spread_join
 from marketbars.llm.arrays import offsets_of
@@ -190,8 +190,9 @@ class JaccardJoin:
             .select("group_id", F.col("pivot.group_id").alias("b"))
             .distinct()
         )
-        to_pivots = self._members.join(pivots, "group_id").select(F.col("set_id").alias("a"), "b")
-        likely = to_pivots.union(self._members).where(F.col("a") != F.col("b")).distinct()
+        to_pivots = spread_join(self._members, checkpoint(pivots), ["group_id"])
+        tried = to_pivots.select(F.col("set_id").alias("a"), "b").union(self._members)
+        likely = tried.where(F.col("a") != F.col("b")).distinct()
         with releasing_shuffles(self._docs.sparkSession):
             labels = self._connect(self._members.withColumn("component", F.col("set_id")), likely)
             labels = self._connect(labels, self._pairs_across(labels))
@@ -204,8 +205,8 @@ class JaccardJoin:
                 )
                 .where("linked")
             )
-            classes = sets.drop("first").join(firsts, "component").select("set_digest", "first")
-            return save_table(classes, "shingle-classes")
+            classes = spread_join(sets.drop("first"), checkpoint(firsts), ["component"])
+            return save_table(classes.select("set_digest", "first"), "shingle-classes")
 
     def _connect(self, labels: DataFrame, pairs: DataFrame) -> DataFrame:
         """Verify pairs of sets, and merge the components that they link."""
@@ -224,11 +225,8 @@ class JaccardJoin:
         """All candidate pairs of sets that lie in different components."""
         cells = labels.select("group_id", "component").distinct()
         homes = labels.select(F.col("set_id").alias("pivot_id"), F.col("component").alias("home"))
-        entries = (
-            self._postings.withColumn("pivot_id", F.col("pivot.group_id"))
-            .join(cells, "group_id")
-            .join(homes, "pivot_id")
-        )
+        postings = self._postings.withColumn("pivot_id", F.col("pivot.group_id"))
+        entries = spread_join(spread_join(postings, cells, ["group_id"]), homes, ["pivot_id"])
         entries = save_table(entries, "prefix-cells")
         at_home = F.col("component") == F.col("home")
 
@@ -260,8 +258,9 @@ class JaccardJoin:
             self._profiles.join(broadcast_if_small(sets), "set_digest")
             .select("set_id", "doc_id", "size", "shingles")
             .dropDuplicates(["set_id"])
-            .hint("merge")
         )
+        # Many pairs name one leader. Adaptive execution splits that join only between plain tables.
+        bodies = save_table(bodies, "candidate-sets").hint("merge")
         for end in "ab":
             pairs = pairs.join(bodies.toDF(end, f"doc_{end}", f"size_{end}", f"set_{end}"), end)
         schema = pairs.drop("set_a", "set_b").withColumn("overlap", F.col("size_a")).schema
