@@ -66,3 +66,9 @@ def scramble(values: np.ndarray) -> np.ndarray:
     mixed *= 0x94D049BB133111EB
     mixed ^= mixed >> 31
     return mixed
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers outlive their tasks, and would keep it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

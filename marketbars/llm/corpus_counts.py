@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from marketbars.llm.arrays import flat_bytes, starts_run, text_portions
+from marketbars.llm.arrays import flat_bytes, release_memory, starts_run, text_portions
 from marketbars.llm.columns import document_key, whole_text
 from marketbars.settings import SHUFFLE_PARTITIONS, Setting
 
@@ -78,17 +78,24 @@ def map_with_counts(
     """
 
     def ask(block: tuple, rows: pa.Table) -> pa.Table:
-        keys = np.concatenate([keys_of(portion["text"]) for portion in _in_portions(rows)])
-        slots, counts = np.unique(_slots_of(keys, n_blocks), return_counts=True)
-        cuts = np.flatnonzero(starts_run(slots >> 32))
-        return _packets([block[0].as_py()] * len(cuts), slots[cuts] >> 32, slots, counts, cuts)
+        keys = (keys_of(portion["text"]) for portion in _in_portions(rows))
+        requests = _requests(block[0].as_py(), np.concatenate(list(keys)), n_blocks)
+        release_memory()
+        return requests
+
+    def reply(requests: pa.Table) -> pa.Table:
+        replies = _replies(requests)
+        release_memory()
+        return replies
 
     def use(rows: pa.Table, replies: pa.Table) -> pa.Table:
         replies = replies.sort_by("part")
         slots, counts, offsets = _unpack(replies)
         parts = np.repeat(replies["part"].to_numpy().astype(np.uint64), np.diff(offsets))
         known = KeyCounts(n_blocks, parts << 32 | slots, counts)
-        return pa.concat_tables([schema.empty_table(), *describe(_in_portions(rows), known)])
+        described = pa.concat_tables([schema.empty_table(), *describe(_in_portions(rows), known)])
+        release_memory()
+        return described
 
     blocks = (
         docs.select(document_key(), whole_text().cast("binary").alias("text"))
@@ -101,7 +108,7 @@ def map_with_counts(
         .applyInArrow(ask, packets)
         .repartition(n_blocks, "part")
         .groupBy("part")
-        .applyInArrow(_reply, packets)
+        .applyInArrow(reply, packets)
     )
     both = blocks.groupBy("block").cogroup(replies.groupBy("block"))
     return both.applyInArrow(use, from_arrow_schema(schema))
@@ -116,7 +123,13 @@ def _slots_of(keys: np.ndarray, n_parts: int) -> np.ndarray:
     return keys % np.uint64(n_parts << 32)
 
 
-def _reply(requests: pa.Table) -> pa.Table:
+def _requests(block: int, keys: np.ndarray, n_parts: int) -> pa.Table:
+    slots, counts = np.unique(_slots_of(keys, n_parts), return_counts=True)
+    cuts = np.flatnonzero(starts_run(slots >> 32))
+    return _packets([block] * len(cuts), slots[cuts] >> 32, slots, counts, cuts)
+
+
+def _replies(requests: pa.Table) -> pa.Table:
     slots, counts, offsets = _unpack(requests)
     _, numbers = np.unique(slots, return_inverse=True)
     totals = np.bincount(numbers, counts)[numbers]

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from marketbars.distributed.checkpoints import checkpoint, releasing_shuffles, save_table
 from marketbars.distributed.components import connected_components
 from marketbars.distributed.joins import broadcast_if_small, spread_join
-from marketbars.llm.arrays import offsets_of
+from marketbars.llm.arrays import offsets_of, release_memory
 from marketbars.llm.columns import document_key, packed
 from marketbars.llm.corpus_counts import KEY_TYPE, KeyCounts, count_blocks, map_with_counts
 from marketbars.llm.shingles import shingle_sets
@@ -299,3 +299,4 @@ def _count_overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for pairs in batches:
         overlaps = pa.array(map(overlap, pairs["set_a"], pairs["set_b"]), pa.int64())
         yield pairs.drop_columns(["set_a", "set_b"]).append_column("overlap", overlaps)
+        release_memory()

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 from sentencepiece import SentencePieceProcessor
 
-from marketbars.llm.arrays import flat_bytes, lists_of, portions, text_portions
+from marketbars.llm.arrays import flat_bytes, lists_of, portions, release_memory, text_portions
 from marketbars.llm.columns import doc_id, named, whole_text
 from marketbars.llm.piece_model import BYTE, CONTROL, METASPACE, UNKNOWN, Piece, PieceModel
 
@@ -75,6 +75,7 @@ def encode_documents(
                 for name in keep:
                     encoded = encoded.append_column(name, rows[name][portion])
                 yield encoded
+                release_memory()
 
     schema = T.StructType([*from_arrow_schema(_ENCODED), *(docs.schema[name] for name in keep)])
     return docs.select(doc_id(), whole_text(), *map(named, keep)).mapInArrow(encode, schema)

@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from marketbars.distributed.checkpoints import checkpoint, save_table
 from marketbars.distributed.concurrency import run_together
 from marketbars.distributed.partitions import spread_out
-from marketbars.llm.arrays import lists_of, starts_run, text_portions
+from marketbars.llm.arrays import lists_of, release_memory, starts_run, text_portions
 from marketbars.llm.columns import WORD, doc_id, packed, whole_text
 from marketbars.llm.toxicity_features import (
     FEATURES,
@@ -212,6 +212,7 @@ def _term_evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 term, cell = np.divmod(np.flatnonzero(sums), 2 * _FOLDS)
                 columns = [terms.dictionary.take(term), cell // 2, cell % 2, sums[sums > 0]]
                 yield pa.record_batch(columns, schema=_EVIDENCE)
+        release_memory()
 
 
 def _features(text: Column, choice: Column, lexicons: Sequence[Lexicon]) -> Column:
@@ -223,8 +224,9 @@ def _features(text: Column, choice: Column, lexicons: Sequence[Lexicon]) -> Colu
         for number, lexicon in enumerate(lexicons):
             rows = np.flatnonzero(choices.to_numpy() == number)
             chosen = texts if len(rows) == len(texts) else texts.take(rows)
-            for portion in text_portions(chosen, _PORTION_BYTES):
+            for portion in text_portions(chosen, _PORTION_BYTES // 2):
                 matrix[rows[portion]] = dense_features(chosen[portion], lexicon)
+        release_memory()
         return lists_of(matrix.ravel(), np.arange(len(texts) + 1) * len(FEATURES))
 
     # Otherwise a filter on the score is pushed below it, and computes the features once more.
