@@ -1,8 +1,8 @@
 """Partitioning for steps whose work is much larger than their input."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
-from marketbars.settings import SHUFFLE_PARTITIONS
+from marketbars.settings import MAX_PARTITIONS, SHUFFLE_PARTITIONS
 
 _SMALL_ROWS_PER_CORE = 500_000
 
@@ -15,6 +15,15 @@ def spread_out(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(SHUFFLE_PARTITIONS.read(frame.sparkSession), *keys)
 
 
+def deal_groups(frame: DataFrame, n_tasks: int, *keys: str) -> GroupedData:
+    """Group the rows over ``n_tasks`` partitions, or over as many as Spark can keep track of.
+
+    A task works through its groups one at a time, so fewer tasks need no more memory.
+    """
+    most = max(each.read(frame.sparkSession) for each in (MAX_PARTITIONS, SHUFFLE_PARTITIONS))
+    return frame.repartition(min(n_tasks, most), *keys).groupBy(*keys)
+
+
 def on_all_cores(frame: DataFrame, n_rows: int) -> DataFrame:
     """Deal a small input out to all cores. A large one has enough partitions, and is not moved."""
     cores = frame.sparkSession.sparkContext.defaultParallelism

@@ -26,4 +26,7 @@ BROADCAST_BYTES = Setting("spark.marketbars.broadcastBytes", 32 * 1024 * 1024)
 # In a shuffled join, a key that yields more rows than this is spread over several tasks.
 JOIN_CELL_ROWS = Setting("spark.marketbars.joinCellRows", 65_536)
 
+# A shuffle that is sized by its data gets no more partitions than this, or the session's number.
+MAX_PARTITIONS = Setting("spark.marketbars.maxPartitions", 65_536)
+
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
