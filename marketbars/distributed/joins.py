@@ -76,6 +76,9 @@ def _value_bytes(value: Column, kind: T.DataType) -> Column:
         return F.lit(_WORD_BYTES).cast("long")
     if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, _FIXED_WIDTH):
         contents = F.array_size(value).cast("long") * _WORD_BYTES
+    elif isinstance(kind, T.StructType):
+        fields = (_value_bytes(value[field.name], field.dataType) for field in kind)
+        contents = sum(fields, F.lit(_WORD_BYTES))
     else:
         contents = F.octet_length(value.cast("string")).cast("long")
     return F.coalesce(contents, F.lit(0)) + _WORD_BYTES

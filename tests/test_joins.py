@@ -48,3 +48,8 @@ def test_size_counts_the_contents_of_text_and_arrays(spark):
     )
     assert 13_000 <= size_in_bytes(wide) < 13_200
     assert size_in_bytes(wide.limit(0)) == 0
+
+
+def test_a_struct_is_larger_than_its_fields_however_short_their_digits(spark):
+    flat = spark.range(10).select("id", F.lit(0).alias("zero"), F.lit("x" * 100).alias("text"))
+    assert size_in_bytes(flat.select(F.struct("*").alias("packed"))) > size_in_bytes(flat)
