@@ -17,14 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from marketbars.distributed.partitions import deal_groups
 from marketbars.llm.arrays import flat_bytes, release_memory, starts_run, text_portions
-from marketbars.llm.columns import document_key, whole_text
+from marketbars.llm.columns import whole_text
 from marketbars.settings import SHUFFLE_PARTITIONS, Setting
 
 # Bytes of text that a task holds at a time.
 BLOCK_BYTES = Setting("spark.marketbars.llm.blockBytes", 8 * 1024 * 1024)
 
-KEY_TYPE = pa.struct([("doc_id", pa.int64()), ("text_hash", pa.int64())])
 HIGHEST_COUNT = np.iinfo(np.uint16).max
 
 _ROW_BYTES = 64
@@ -72,9 +72,9 @@ def map_with_counts(
 ) -> DataFrame:
     """Count the keys of all documents, then map the documents with those counts at hand.
 
-    ``keys_of`` gives the well-mixed 64-bit keys of some texts. ``describe`` gets the documents of a
-    block, in portions of ``(key, text)``, and yields rows of ``schema``. Both passes read the same
-    shuffle of the texts.
+    ``docs`` are `keyed_texts`. ``keys_of`` gives the well-mixed 64-bit keys of some texts.
+    ``describe`` gets the documents of a block, in portions of ``(key, text)``, and yields rows of
+    ``schema``. Both passes read the same shuffle of the texts.
     """
 
     def ask(block: tuple, rows: pa.Table) -> pa.Table:
@@ -97,20 +97,11 @@ def map_with_counts(
         release_memory()
         return described
 
-    blocks = (
-        docs.select(document_key(), whole_text().cast("binary").alias("text"))
-        .withColumn("block", F.pmod(F.hash("key"), F.lit(n_blocks)))
-        .repartition(n_blocks, "block")
-    )
-    packets = from_arrow_schema(_PACKETS)
-    replies = (
-        blocks.groupBy("block")
-        .applyInArrow(ask, packets)
-        .repartition(n_blocks, "part")
-        .groupBy("part")
-        .applyInArrow(reply, packets)
-    )
-    both = blocks.groupBy("block").cogroup(replies.groupBy("block"))
+    block = F.pmod(F.hash("key"), F.lit(n_blocks)).alias("block")
+    rows = docs.select("key", whole_text().cast("binary").alias("text"), block)
+    blocks, packets = deal_groups(rows, n_blocks, "block"), from_arrow_schema(_PACKETS)
+    requests = deal_groups(blocks.applyInArrow(ask, packets), n_blocks, "part")
+    both = blocks.cogroup(requests.applyInArrow(reply, packets).groupBy("block"))
     return both.applyInArrow(use, from_arrow_schema(schema))
 
 

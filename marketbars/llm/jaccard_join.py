@@ -27,9 +27,10 @@ from marketbars.distributed.checkpoints import checkpoint, releasing_shuffles, s
 from marketbars.distributed.components import connected_components
 from marketbars.distributed.joins import broadcast_if_small, spread_join
 from marketbars.llm.arrays import offsets_of, release_memory
-from marketbars.llm.columns import document_key, packed
-from marketbars.llm.corpus_counts import KEY_TYPE, KeyCounts, count_blocks, map_with_counts
+from marketbars.llm.columns import packed
+from marketbars.llm.corpus_counts import KeyCounts, count_blocks, map_with_counts
 from marketbars.llm.shingles import shingle_sets
+from marketbars.llm.twins import KEY_TYPE, keyed_texts
 
 _PROFILES = pa.schema(
     [
@@ -53,11 +54,11 @@ class JaccardJoin:
     def __init__(self, docs: DataFrame, threshold: float = 0.8, width: int = 5):
         if not 0 < threshold <= 1 or width < 1:
             raise ValueError("The threshold must lie in (0, 1] and the width must be positive")
-        self._docs = docs
+        self._docs = keyed_texts(docs, packed(docs.columns).alias("row"))
         self._threshold = exact = Fraction(threshold).limit_denominator(10_000)
         with releasing_shuffles(docs.sparkSession):
             profiles = map_with_counts(
-                docs,
+                self._docs,
                 count_blocks(docs),
                 lambda texts: shingle_sets(texts, width)[0],
                 lambda block, counts: (_profile(each, counts, width, exact) for each in block),
@@ -80,13 +81,13 @@ class JaccardJoin:
         )
 
     def drop_near_duplicates(self) -> DataFrame:
-        """The input with one row left of each component: that with the smallest id, nulls last."""
-        linked = self._profiles.join(broadcast_if_small(self._classes), "set_digest").select("key")
-        firsts = self._classes.select("first.key")
-        rows = self._docs.select(document_key(), packed(self._docs.columns).alias("row"))
-        alone = rows.join(broadcast_if_small(linked), "key", "left_anti")
-        chosen = rows.join(broadcast_if_small(firsts), "key", "left_semi").dropDuplicates(["key"])
-        return alone.union(chosen).select("row.*")
+        """The input with one row left of each component: that with the smallest id, nulls last.
+
+        Among several rows with that id, a hash of their content decides, so reruns agree.
+        """
+        linked = self._profiles.join(broadcast_if_small(self._classes), "set_digest")
+        dropped = linked.where(F.col("key") != F.col("first.key")).select("key")
+        return self._docs.join(broadcast_if_small(dropped), "key", "left_anti").select("row.*")
 
     def links(self) -> DataFrame:
         """Every link between two sets: ``(doc_a, doc_b, jaccard)``, by their representatives.

@@ -18,7 +18,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,17 +26,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from marketbars.distributed.checkpoints import releasing_shuffles, save_table
 from marketbars.distributed.joins import broadcast_if_small, spread_join
 from marketbars.distributed.ordering import with_totals_before
+from marketbars.distributed.partitions import deal_groups
 from marketbars.llm.anchors import Pieces, cut_pieces
 from marketbars.llm.arrays import flat_bytes, offsets_of, portions, ranges, scramble, starts_run
-from marketbars.llm.columns import document_key, whole_text
-from marketbars.llm.corpus_counts import (
-    HIGHEST_COUNT,
-    KEY_TYPE,
-    KeyCounts,
-    count_blocks,
-    map_with_counts,
-)
+from marketbars.llm.corpus_counts import HIGHEST_COUNT, KeyCounts, count_blocks, map_with_counts
 from marketbars.llm.difference_cover import suffix_array, suffix_ranks
+from marketbars.llm.twins import KEY_TYPE, keyed_texts
 from marketbars.settings import Setting
 
 # An anchor with more pieces than this is sorted by the whole cluster.
@@ -77,9 +71,10 @@ def remove_repeats(docs: DataFrame, window: int = 400) -> DataFrame:
     """
     if window < 10:
         raise ValueError("A window needs at least 10 bytes")
+    docs = keyed_texts(docs)
     with releasing_shuffles(docs.sparkSession):
         runs = save_table(_merge_spans(_repeated_spans(docs, window)), "repeated-runs")
-    texts = docs.select(document_key(), whole_text().cast("binary").alias("bytes"))
+    texts = docs.select("key", F.col("text").cast("binary").alias("bytes"))
     none = F.array().cast("array<long>")
     starts, ends = F.coalesce("starts", none), F.coalesce("ends", none)
     n_bytes = F.octet_length("bytes").cast("long")
@@ -109,10 +104,8 @@ def _repeated_spans(docs: DataFrame, window: int) -> DataFrame:
         partial(_deal_pieces, window=window, flank=flank, n_buckets=4 * n_blocks, crowd=crowd),
         _PIECES,
     )
-    judged = (
-        pieces.repartition(n_blocks, "bucket")
-        .groupBy("bucket")
-        .applyInArrow(lambda bucket: _judge_bucket(bucket, flank), from_arrow_schema(_JUDGED))
+    judged = deal_groups(pieces, n_blocks, "bucket").applyInArrow(
+        lambda bucket: _judge_bucket(bucket, flank), from_arrow_schema(_JUDGED)
     )
     judged = save_table(judged, "judged-pieces")
     crowded = judged.where(F.col("first").isNull()).drop("first", "last")
@@ -182,7 +175,7 @@ def _deal_pieces(
 
         row = np.searchsorted(offsets, pieces.start[kept], "right") - 1
         keys, starts = docs["key"].take(row), pieces.start[kept] - offsets[row]
-        scattered = scramble(pc.struct_field(keys, "doc_id").fill_null(0).to_numpy() + starts)
+        scattered = scramble(sum(part.fill_null(0).to_numpy() for part in keys.flatten()) + starts)
         buckets = np.where(
             is_open & (frequency[kept] <= crowd),
             (pieces.anchor_hash[kept] % n_buckets).astype(np.int64),

@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from marketbars.distributed.partitions import deal_groups
+
 _LONG = np.iinfo(np.int64)
 _HITS = pa.schema([(name, pa.int64()) for name in ("query_id", "query_hash", "vec_id", "score")])
 
@@ -61,7 +63,7 @@ def top_k_search(
             F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).alias(other),
         )
         # Spare partitions make it unlikely that two cells queue up in one task.
-        return cells.repartition(4 * n_own * n_other, "shard", "block").groupBy("shard", "block")
+        return deal_groups(cells, 4 * n_own * n_other, "shard", "block")
 
     counted = candidates.groupBy("vec_id", "vector").count()
     shards = deal(counted, "shard", n_shards, "block", n_blocks)

@@ -7,7 +7,6 @@ wins back what they have in common, and each archive carries it, so it can be re
 import math
 import string
 import uuid
-from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from datetime import datetime, timezone
 from typing import NamedTuple
@@ -22,6 +21,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from marketbars.distributed.checkpoints import save_table
 from marketbars.distributed.joins import spread_join
+from marketbars.distributed.partitions import deal_groups
+from marketbars.llm.twins import with_twin_numbers
 from marketbars.llm.warc_format import (
     dictionary_frame,
     format_record,
@@ -58,9 +59,10 @@ class _Page(NamedTuple):
     page_id: int | None
     url: str | None
     digest: str
+    twin: int = 0
 
-    def record_id(self, twin: int = 0) -> str:
-        return f"<{uuid.uuid5(uuid.NAMESPACE_URL, repr((*self, twin))).urn}>"
+    def record_id(self) -> str:
+        return f"<{uuid.uuid5(uuid.NAMESPACE_URL, repr(tuple(self))).urn}>"
 
     @property
     def uri(self) -> str:
@@ -98,7 +100,8 @@ def write_archives(
         F.col("page_id").cast("long"),
         F.col("url").cast("string"),
         F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary").alias("payload"),
-    ).withColumn("digest", F.sha2("payload", 256))
+    )
+    rows = with_twin_numbers(rows, "page_id").withColumn("digest", F.sha2("payload", 256))
     sizes = rows.select(*_Page._fields, F.octet_length("payload").alias("size"))
     sizes = save_table(sizes, "page-digests")
     n_pages, n_bytes = sizes.agg(F.count("*"), F.sum("size")).first()
@@ -107,13 +110,13 @@ def write_archives(
     )
     archive = F.pmod(F.xxhash64(*_Page._fields), F.lit(n_archives)).alias("archive")
 
-    first = F.min(F.struct(F.col("page_id").isNull(), "page_id", "url"))
+    first = F.min(F.struct(F.col("page_id").isNull(), "page_id", "url", "twin"))
     originals = (
         sizes.where(F.col("size") >= revisit_bytes)
         .groupBy("digest")
         .agg(first.alias("first"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
-        .select("digest", "first.page_id", "first.url")
+        .select("digest", "first.page_id", "first.url", "first.twin")
     )
     originals = spread_join(
         sizes.select(archive, "digest").distinct(), save_table(originals, "originals"), ["digest"]
@@ -132,7 +135,7 @@ def write_archives(
         return pa.table([[path], [len(own)], [size]], schema=_MANIFEST)
 
     # Spare partitions make it unlikely that several archives queue up in one task.
-    dealt = rows.select("*", archive).repartition(4 * n_archives, "archive").groupBy("archive")
+    dealt = deal_groups(rows.select("*", archive), 4 * n_archives, "archive")
     manifest = dealt.cogroup(originals.groupBy("archive"))
     return save_table(manifest.applyInArrow(write, from_arrow_schema(_MANIFEST)), "warc-manifest")
 
@@ -184,13 +187,12 @@ def _records(
     pages: Iterable[tuple[_Page, bytes]], originals: Mapping[str, _Page], date: str
 ) -> Iterator[bytes]:
     """The record of each page. ``originals`` names the response for each repeated payload."""
-    twins = Counter()
     for page, payload in pages:
         original = originals.get(page.digest)
-        is_revisit = original is not None and (page != original or twins[page] > 0)
+        is_revisit = original is not None and page != original
         fields = {
             "WARC-Type": "revisit" if is_revisit else "response",
-            "WARC-Record-ID": page.record_id(twins[page]),
+            "WARC-Record-ID": page.record_id(),
             "WARC-Date": date,
             "WARC-Target-URI": page.uri,
             "WARC-Page-ID": page.page_id,
@@ -205,12 +207,11 @@ def _records(
                 "WARC-Refers-To-Date": date,
                 "WARC-Truncated": "length",
             }
-        twins[page] += 1
         yield format_record(fields, http_head(len(payload)) + (b"" if is_revisit else payload))
 
 
 def _train_dictionary(rows: DataFrame, n_pages: int, limit: int, date: str, level: int) -> bytes:
-    draw = F.xxhash64(F.lit("dictionary"), "page_id", "url")
+    draw = F.xxhash64(F.lit("dictionary"), "page_id", "url", "twin")
     sample = (
         rows.where(draw % max(1, n_pages // limit) == 0)
         .withColumn("payload", F.substr("payload", F.lit(1), F.lit(_SAMPLE_BYTES)))

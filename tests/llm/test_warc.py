@@ -86,6 +86,15 @@ def test_reruns_write_the_same_bytes_but_never_into_a_used_folder(spark, tmp_pat
         warc.write_archives(pages(spark, PAGES), str(tmp_path / "first"))
 
 
+def test_one_much_repeated_row_is_spread_over_the_archives(spark, tmp_path):
+    repeated = pages(spark, [PAGES[3]] * 900)
+    manifest = warc.write_archives(repeated, str(tmp_path), archive_bytes=9_000)
+    assert max(row.n_records for row in manifest.collect()) < 200
+    records = warc.read_records(spark, str(tmp_path))
+    assert rows_of(records, "record_type") == {("response",): 1, ("revisit",): 899}
+    assert len(rows_of(records, "record_id")) == 900
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     assert warc.write_archives(pages(spark, []), str(tmp_path)).isEmpty()
     assert warc.index_records(warc.read_records(spark, str(tmp_path))).isEmpty()
