@@ -28,6 +28,8 @@ Digest = Callable[[Column], Column]
 _SALTS = 32
 # Bounds the broadcast list of digests to salt. Any other has under this fraction of all rows.
 _MAX_SALTED_DIGESTS = 65_536
+# A much-repeated row is numbered in runs of this many, so that no array holds all its repeats.
+_RUN_ROWS = 16_384
 
 
 def sha256(text: Column) -> Column:
@@ -63,10 +65,12 @@ def exact_duplicates(docs: DataFrame, digest: Digest = sha256) -> DataFrame:
         members = by_digest.unionByName(by_text.drop("text"))
 
     alone = groups.where(~has_copies).withColumns({"doc_id": F.col("keep_id"), "twin": F.lit(1)})
+    run_end = F.least(F.col("run") + (_RUN_ROWS - 1), F.col("count"))
     copies = (
         members.groupBy(*members.columns)
         .count()
-        .select(*members.columns, F.explode(F.sequence(F.lit(1), "count")).alias("twin"))
+        .withColumn("run", F.explode(F.sequence(F.lit(1), "count", F.lit(_RUN_ROWS))))
+        .select(*members.columns, F.explode(F.sequence("run", run_end)).alias("twin"))
     )
     kept = (F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("twin") == 1)).alias("kept")
     return alone.unionByName(copies).select("doc_id", "keep_id", "group_size", kept, "digest")

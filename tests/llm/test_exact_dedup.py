@@ -45,6 +45,11 @@ def test_one_whole_row_of_each_group_stays(spark, digest):
     assert rows_of(kept, "doc_id", "text", "digest") == expected
 
 
+def test_a_row_that_is_repeated_very_often_stays_once(spark):
+    groups = exact_duplicates(documents(spark, [(None, "again")] * 40_000))
+    assert rows_of(groups, "group_size", "kept") == {(40_000, True): 1, (40_000, False): 39_999}
+
+
 def test_an_empty_table_stays_empty(spark):
     assert exact_duplicates(documents(spark, [])).isEmpty()
     assert drop_exact_duplicates(documents(spark, [])).isEmpty()
