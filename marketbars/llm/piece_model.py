@@ -5,11 +5,15 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import AddedToken, Regex, Tokenizer
 from tokenizers.models import BPE, Unigram
 from tokenizers.normalizers import Precompiled, Replace, Sequence
 
 METASPACE = "▁"
+# Normalised text has no metaspace and a piece has no space, so neither can hold this.
+SEPARATOR = f"{METASPACE} "
 
 # The kinds of piece and of model, as the file format numbers them.
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
@@ -66,30 +70,36 @@ class PieceModel:
             trims_spaces=bool(normaliser.get(4, True)),
         )
 
-    def normaliser(self) -> Callable[[str], str]:
-        """Maps characters, tidies spaces, and marks the start of each word with the metaspace.
+    def normaliser(self) -> Callable[[pa.Array], pa.Array]:
+        """The steps that need whole texts: map characters, tidy spaces, and add the opening space.
 
-        The library would track every character's origin while marking, so that step is done here.
+        A literal metaspace means a space to the model, and becomes one.
         """
         steps = [Precompiled(self.character_map)] if self.character_map else []
         if self.trims_spaces:
             steps.append(Replace(Regex(rf"\A +|(?<= ) +|(?<![ {METASPACE}])[ {METASPACE}]+\z"), ""))
-        tidy, prefix = Sequence(steps).normalize_str if steps else str, " " * self.adds_prefix
+        tidy, prefix = Sequence(steps).normalize_str, " " * self.adds_prefix
 
-        def normalise(text: str) -> str:
-            text = tidy(text)
-            return text and (prefix + text).replace(" ", METASPACE)
+        def normalise(texts: pa.Array) -> pa.Array:
+            if steps:
+                texts = pa.array(map(tidy, texts.to_pylist()), pa.large_string())
+            opened = pc.binary_replace_slice(texts, 0, 0, prefix)
+            texts = pc.if_else(pc.equal(texts, ""), texts, opened)
+            return pc.replace_substring(texts, METASPACE, " ")
 
         return normalise
 
     def segmenter(self) -> Tokenizer:
-        """Cuts normalised text into pieces. Control and byte pieces never match their own names.
+        """Marks the spaces of normalised text with the metaspace, and cuts it into pieces.
 
-        Normalised text has no space. One can separate several texts, and gets the first free id.
+        Control and byte pieces never match their own names. `SEPARATOR` can stand between several
+        texts, and gets the first free id.
         """
         tokenizer = Tokenizer(self._unigram() if self.is_unigram else self._bpe())
         fixed = [piece.text for piece in self.pieces if piece.kind == USER_DEFINED]
-        tokenizer.add_tokens([AddedToken(text, normalized=False) for text in [" ", *fixed]])
+        tokenizer.normalizer = Replace(" ", METASPACE)
+        tokenizer.add_tokens([AddedToken(SEPARATOR, normalized=False)])
+        tokenizer.add_tokens([AddedToken(text, normalized=True) for text in fixed])
         return tokenizer
 
     @property

@@ -22,7 +22,15 @@ from sentencepiece import SentencePieceProcessor
 
 from marketbars.llm.arrays import flat_bytes, lists_of, portions, release_memory, text_portions
 from marketbars.llm.columns import doc_id, named, whole_text
-from marketbars.llm.piece_model import BYTE, CONTROL, METASPACE, UNKNOWN, Piece, PieceModel
+from marketbars.llm.piece_model import (
+    BYTE,
+    CONTROL,
+    METASPACE,
+    SEPARATOR,
+    UNKNOWN,
+    Piece,
+    PieceModel,
+)
 
 _PORTION_BYTES = 2 * 1024 * 1024
 _WORDS_PER_SEQUENCE = 512
@@ -112,8 +120,7 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        normalised = map(self._normalise, texts.to_pylist())
-        data, offsets = flat_bytes(pa.array(normalised, pa.large_string()))
+        data, offsets = flat_bytes(self._normalise(texts))
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[offsets] = True
         if self._by_word:
@@ -137,7 +144,7 @@ class Encoder:
     def _encode_batch(self, words: list[str]) -> pa.ListArray:
         """One multithreaded call. A sequence costs more than a word does, so words share one."""
         step = _WORDS_PER_SEQUENCE if self._by_word else 1
-        batch = [" ".join([*words[at : at + step], ""]) for at in range(0, len(words), step)]
+        batch = [SEPARATOR.join([*words[at : at + step], ""]) for at in range(0, len(words), step)]
         encodings = self._segmenter.encode_batch_fast(batch, add_special_tokens=False)
         ids = np.fromiter(itertools.chain(*(encoding.ids for encoding in encodings)), np.int32)
         ends = np.flatnonzero(ids == self._separator)
@@ -188,11 +195,9 @@ class Decoder:
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
-    """Where a run of metaspaces starts in UTF-8 bytes."""
-    first, second, third = METASPACE.encode()
-    marks = np.flatnonzero(data == first)
-    marks = marks[(data[marks + 1] == second) & (data[marks + 2] == third)]
-    return marks[np.diff(marks, prepend=-4) > 3]
+    """Where a run of spaces starts."""
+    spaces = np.flatnonzero(data == ord(" "))
+    return spaces[np.diff(spaces, prepend=-2) > 1]
 
 
 def _as_text(data: np.ndarray) -> str:

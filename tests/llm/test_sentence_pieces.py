@@ -92,6 +92,11 @@ def test_decoding_has_parity(name, numbers):
     assert decoder.decode(pa.array([ids], pa.list_(pa.int32())))[0].as_py() == original.decode(ids)
 
 
+def test_the_library_itself_marks_the_spaces():
+    model = PieceModel.parse(Path(queries.piece_model_path()).read_bytes())
+    assert model.segmenter().encode(" the cat").tokens == ["▁the", "▁cat"]
+
+
 def test_odd_rows_survive_a_round_trip(spark):
     rows = [
         (1, None), (2, ""), (None, " x "), (3, "twin"), (3, "twin"), (4, prose("long", 400_000))
