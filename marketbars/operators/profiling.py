@@ -69,27 +69,38 @@ def column_correlation(
 def correlation_matrix(rows: DataFrame, by: Sequence[str] = SYMBOL_KEY) -> DataFrame:
     """Each group's Pearson matrix of the six measures, as 36 rows, in one pass.
 
-    A value that is not finite is skipped only for the pairs that it takes part in.
+    A value that is not finite is skipped only for the pairs that it takes part in. The diagonal
+    needs just a measure's count and range, which ride along with a pair that the measure opens.
     """
-    triangle = list(itertools.combinations_with_replacement(MEASURES, 2))
+    ring = list(zip(MEASURES, [*MEASURES[1:], MEASURES[0]]))
+    chords = (pair for pair in itertools.combinations(MEASURES, 2) if {*pair} not in map(set, ring))
+    triangle = [*ring, *chords]
     # One narrow aggregate per pair is compiled; a single one for all pairs would be too wide.
     points = F.stack(
         F.lit(len(triangle)),
         *(part for index, (a, b) in enumerate(triangle) for part in (F.lit(index), a, b)),
     )
-    figures = column_correlation(
-        finite_measures(rows).select(*by, points.alias("pair", "x", "y")), "x", "y", [*by, "pair"]
-    )
-    names = F.lit([list(pair) for pair in triangle])[F.col("pair")]
-    mirrored = figures.withColumn(
-        "names", F.explode(F.array_distinct(F.array(names, F.reverse(names))))
-    )
-    col_a, col_b = F.col("names")[0], F.col("names")[1]
-    corr = F.when(col_a == col_b, F.signum("corr")).otherwise(F.col("corr"))
-    return mirrored.select(
-        *by, col_a.alias("col_a"), col_b.alias("col_b"), "n_rows", corr.alias("corr")
+    x, y, pair = F.col("x"), F.col("y"), F.col("pair")
+    figures = (
+        finite_measures(rows)
+        .select(*by, points.alias("pair", "x", "y"))
+        .groupBy(*by, pair)
+        .agg(
+            F.regr_count(x, y).alias("n_rows"),
+            aggregates.pearson(x, y).alias("corr"),
+            F.count(x).alias("n_own"),
+            F.when(aggregates.varies(x), 1.0).alias("own_corr"),
+        )
     )
 
+    def cell(col_a: Column, col_b: Column, n_rows: str = "n_rows", corr: str = "corr") -> Column:
+        fields = {"col_a": col_a, "col_b": col_b, "n_rows": F.col(n_rows), "corr": F.col(corr)}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    a, b = (F.lit(list(names))[pair] for names in zip(*triangle))
+    diagonal = F.when(pair < len(ring), cell(a, a, "n_own", "own_corr"))
+    return figures.select(*by, F.inline(F.array_compact(F.array(cell(a, b), cell(b, a), diagonal))))
+
 
 def first_rows(bars: DataFrame, n: int, order: Column, by: Sequence[str] = SYMBOL_KEY) -> DataFrame:
     """The first ``n`` rows of each group, numbered by ``position``.
