@@ -22,10 +22,13 @@ _MAX_BARS_PER_PACK = 92
 _MANY_PACKS = 200
 
 
-def shared_points(bars: DataFrame, pairs: DataFrame, columns: Sequence[str]) -> DataFrame:
+def shared_points(
+    bars: DataFrame, pairs: DataFrame, columns: Sequence[str], pair_bytes: int | None = None
+) -> DataFrame:
     """Each pair's row with ``ts``, ``value_a`` and ``value_b``, wherever both symbols have a bar.
 
-    If there are several ``columns``, a pair's ``col_a`` and ``col_b`` choose among them.
+    If there are several ``columns``, a pair's ``col_a`` and ``col_b`` choose among them. The
+    pairs are measured, unless the caller knows their size ``pair_bytes``.
     """
     packs = checkpoint(_pack(bars, columns))
     lengths = packs.groupBy("symbol").agg(
@@ -43,6 +46,8 @@ def shared_points(bars: DataFrame, pairs: DataFrame, columns: Sequence[str]) ->
         on_all_cores(packs, n_rows=n_packs * _MAX_BARS_PER_PACK),
         oriented.withColumn("symbol", _if_a_leads("symbol_a", "symbol_b")),
         ["symbol"],
+        # The two added columns are no wider than the two symbols.
+        right_bytes=None if pair_bytes is None else 2 * pair_bytes,
     ).select(
         *pairs.columns,
         "_a_leads",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketbars.distributed.checkpoints import checkpoint
 from marketbars.distributed.components import connected_components
-from marketbars.distributed.joins import spread_join
+from marketbars.distributed.joins import row_bytes, spread_join
 from marketbars.distributed.series import Series
 from marketbars.functions import aggregates
 from marketbars.functions.dates import slot_start
@@ -41,8 +41,9 @@ def align_pair(bars: DataFrame, requests: DataFrame) -> DataFrame:
     null ``col_b`` means ``col_a``. Unknown symbols and measures give no rows.
     """
     valid = _valid_requests(requests)
-    named = valid.agg(F.array_union(F.collect_set("col_a"), F.collect_set("col_b"))).first()[0]
-    return shared_points(bars, valid, sorted(named) or ["close"])
+    measures = F.array_union(F.collect_set("col_a"), F.collect_set("col_b"))
+    named, n_bytes = valid.agg(measures, F.sum(row_bytes(valid))).first()
+    return shared_points(bars, valid, sorted(named) or ["close"], n_bytes or 0)
 
 
 def pair_correlation(bars: DataFrame, requests: DataFrame) -> DataFrame:
