@@ -41,7 +41,10 @@ def save_table(frame: DataFrame, purpose: str, partition_by: str | None = None)
     """Like `checkpoint`, but as Parquet: compact, and later steps read only what they need."""
     spark = frame.sparkSession
     path = new_folder(spark, purpose)
-    frame.write.parquet(path, partitionBy=partition_by)
+    # Computed numbers seldom repeat, so a dictionary of them would be built only to be given up.
+    doubles = (name for name, kind in frame.dtypes if kind == "double")
+    plain = {f"parquet.enable.dictionary#{name}": "false" for name in doubles}
+    frame.write.options(**plain).parquet(path, partitionBy=partition_by)
     return spark.read.schema(frame.schema).parquet(path)
 
 
