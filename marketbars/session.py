@@ -8,6 +8,10 @@ _DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Recording a Python call site for each column makes wide expressions slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With a class loader per session, executors look classes up remotely whenever they compile.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # A job of many steps generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
