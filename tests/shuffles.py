@@ -1,4 +1,4 @@
-"""Counting the rows that an action shuffles, from an event log that covers just that action."""
+"""What an action shuffles and which plans it runs, from an event log of just that action."""
 
 import json
 import tempfile
@@ -13,11 +13,7 @@ from pyspark.sql import SparkSession
 def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
     """Run ``action``, and add up what all its jobs wrote to shuffles."""
     tag, stages, n_rows = uuid.uuid4().hex, set(), 0
-    with tempfile.TemporaryDirectory() as folder:
-        with _event_log(spark, folder, tag):
-            action()
-        lines = Path(folder, tag).read_bytes().splitlines()
-    for event in map(json.loads, lines):
+    for event in _events(spark, action, tag):
         if event["Event"] == "SparkListenerJobStart" and tag in str(event["Properties"]):
             stages.update(event["Stage IDs"])
         elif "Task Metrics" in event and event["Stage ID"] in stages:
@@ -25,6 +21,19 @@ def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
     return n_rows
 
 
+def executed_plans(spark: SparkSession, action: Callable[[], object]) -> str:
+    """Run ``action``, and describe the physical plans of all its queries, writes included."""
+    events = _events(spark, action, uuid.uuid4().hex)
+    return "".join(event.get("physicalPlanDescription", "") for event in events)
+
+
+def _events(spark: SparkSession, action: Callable[[], object], tag: str) -> Iterator[dict]:
+    with tempfile.TemporaryDirectory() as folder:
+        with _event_log(spark, folder, tag):
+            action()
+        return map(json.loads, Path(folder, tag).read_bytes().splitlines())
+
+
 @contextmanager
 def _event_log(spark: SparkSession, folder: str, tag: str) -> Iterator[None]:
     """Log all events to ``<folder>/<tag>``, and tag the jobs of this thread."""

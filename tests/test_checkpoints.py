@@ -3,8 +3,15 @@
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
-from marketbars.distributed.checkpoints import new_folder, shared_folder
+from marketbars.distributed.checkpoints import (
+    new_folder,
+    releasing_shuffles,
+    save_table,
+    shared_folder,
+)
+from tests.shuffles import executed_plans
 
 
 def session(master, checkpoint_dir):
@@ -31,3 +38,29 @@ def test_a_local_session_gets_a_temporary_folder():
     spark = session("local[2]", None)
     folder = shared_folder(spark)
     spark.sparkContext.setCheckpointDir.assert_called_once_with(folder)
+
+
+@pytest.mark.parametrize("n_parts", [2, 20])
+def test_a_partitioned_table_keeps_every_row_and_the_session_its_settings(spark, n_parts):
+    rows = spark.range(100, numPartitions=2).withColumn("part", F.col("id") % n_parts)
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    saved = save_table(rows, "parts", partition_by="part")
+    assert sorted(saved.collect()) == [(n, n % n_parts) for n in range(100)]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
+
+
+def test_a_table_with_few_partitions_is_written_without_a_sort(spark):
+    rows = spark.range(100).withColumn("part", F.col("id") % 2)
+    plans = executed_plans(spark, lambda: save_table(rows, "parts", partition_by="part"))
+    assert "WriteFiles" in plans and "Sort" not in plans
+
+
+def test_overlapping_jobs_leave_shuffle_cleanup_as_it_was(spark):
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before, jobs = spark.conf.get(key), [releasing_shuffles(spark) for _ in range(2)]
+    for job in jobs:
+        job.__enter__()
+    assert spark.conf.get(key) == "true"
+    for job in jobs:
+        job.__exit__(None, None, None)
+    assert spark.conf.get(key) == before
