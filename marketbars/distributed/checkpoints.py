@@ -3,14 +3,11 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager, nullcontext
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
-# Each open file buffers a row group. A task that needs this many files sorts its remaining rows.
-_MAX_OPEN_FILES = 4
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,35 +38,27 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def save_table(frame: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
-    """Like `checkpoint`, but as Parquet: compact, and later steps read only what they need.
-
-    If ``partition_by`` has only a few values, rows go straight to their files without a sort.
-    """
+    """Like `checkpoint`, but as Parquet: compact, and later steps read only what they need."""
     spark = frame.sparkSession
     path = new_folder(spark, purpose)
     # Computed numbers seldom repeat, so a dictionary of them would be built only to be given up.
     doubles = (name for name, kind in frame.dtypes if kind == "double")
     plain = {f"parquet.enable.dictionary#{name}": "false" for name in doubles}
-    with _setting(spark, _OPEN_FILES, _MAX_OPEN_FILES) if partition_by else nullcontext():
-        frame.write.options(**plain).parquet(path, partitionBy=partition_by)
+    frame.write.options(**plain).parquet(path, partitionBy=partition_by)
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free each query's shuffle files when it ends, not at some later collection.
 
     A job that saves its result between heavy steps then needs disk for one step at a time.
     """
-    return _setting(spark, _SHUFFLE_CLEANUP, "true")
-
-
-@contextmanager
-def _setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        # If another thread had made the same change, it is also the one to undo it.
-        if before != str(value):
-            spark.conf.set(key, before)
+        # If another job had switched it on, that job is also the one to switch it off.
+        if before != "true":
+            spark.conf.set(_SHUFFLE_CLEANUP, before)

@@ -11,7 +11,7 @@ from marketbars.distributed.checkpoints import (
     save_table,
     shared_folder,
 )
-from tests.shuffles import executed_plans
+from marketbars.distributed.concurrency import run_together
 
 
 def session(master, checkpoint_dir):
@@ -40,19 +40,14 @@ def test_a_local_session_gets_a_temporary_folder():
     spark.sparkContext.setCheckpointDir.assert_called_once_with(folder)
 
 
-@pytest.mark.parametrize("n_parts", [2, 20])
-def test_a_partitioned_table_keeps_every_row_and_the_session_its_settings(spark, n_parts):
-    rows = spark.range(100, numPartitions=2).withColumn("part", F.col("id") % n_parts)
-    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
-    saved = save_table(rows, "parts", partition_by="part")
-    assert sorted(saved.collect()) == [(n, n % n_parts) for n in range(100)]
-    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
+def test_partitioned_tables_saved_at_the_same_time_keep_every_row(spark):
+    def save(n_parts):
+        rows = spark.range(100, numPartitions=2).withColumn("part", F.col("id") % n_parts)
+        return sorted(save_table(rows, "parts", partition_by="part").collect())
 
-
-def test_a_table_with_few_partitions_is_written_without_a_sort(spark):
-    rows = spark.range(100).withColumn("part", F.col("id") % 2)
-    plans = executed_plans(spark, lambda: save_table(rows, "parts", partition_by="part"))
-    assert "WriteFiles" in plans and "Sort" not in plans
+    counts = [1, 2, 3, 5, 8, 20]
+    expected = [[(n, n % n_parts) for n in range(100)] for n_parts in counts]
+    assert run_together(spark, save, counts) == expected
 
 
 def test_overlapping_jobs_leave_shuffle_cleanup_as_it_was(spark):
