@@ -114,14 +114,13 @@ def _pack(returns: DataFrame, min_rows: int) -> tuple[DataFrame, int]:
         ((value - F.col("centre")) / F.col("norm")).alias("values"),
     )
     pack = quarter.cast("timestamp_ntz") + time_of_day(ts)
-    packs = checkpoint(
+    packs = (
         spread_join(returns, symbols, ["symbol"])
         .groupBy("symbol", "n_returns", pack.alias("pack"))
         .agg(F.collect_list(point).alias("points"))
         .select("symbol", "n_returns", "pack", "points.days", "points.values")
     )
-    fullest = packs.groupBy("symbol").agg(F.max(F.size("days")).alias("fullest"))
-    return spread_join(packs, fullest, ["symbol"]), symbols.count()
+    return packs, symbols.count()
 
 
 def _deal_to_cells(sketches: DataFrame) -> DataFrame:

@@ -26,9 +26,6 @@ SLOTS = 92
 _HALF = SLOTS // 2
 # Returns are clipped at this multiple of their mean size, which is about one standard deviation.
 _CLIP = 1.25
-# A few returns agree by chance. A half is hashed only if it is at least this share of the symbol's
-# fullest pack, or of its sum of squares.
-_LEAST_SHARE = 1 / 6
 # Two packs are compared only if they have this share of the smaller one's dates in common.
 _LEAST_OVERLAP = 1 / 3
 
@@ -49,23 +46,21 @@ class Bands:
         planes = np.random.default_rng(0).standard_normal((2, self.count, self.bits, _HALF))
         for packs in batches:
             slots, codes = [], []
-            for pack in packs.select(["n_returns", "fullest", "days", "values"]).to_pylist():
+            for pack in packs.select(["n_returns", "days", "values"]).to_pylist():
                 returns = np.full(SLOTS, np.nan)
                 returns[pack["days"]] = pack["values"]
                 scaled = returns / (np.nanmax(abs(returns)) or 1)
                 slots.append(scaled.astype(np.float16).tobytes())
-                codes.append(list(self._codes(returns, pack["n_returns"], pack["fullest"], planes)))
+                codes.append(list(self._codes(returns, pack["n_returns"], planes)))
             sketched = packs.select(["symbol", "pack", "n_returns"])
             sketched = sketched.append_column("slots", pa.array(slots, pa.binary()))
             yield sketched.append_column("codes", pa.array(codes, pa.list_(pa.int64())))
 
-    def _codes(
-        self, returns: np.ndarray, n_returns: int, fullest: int, planes: np.ndarray
-    ) -> Iterator[int]:
+    def _codes(self, returns: np.ndarray, n_returns: int, planes: np.ndarray) -> Iterator[int]:
         """A symbol's returns come scaled so that their squares add up to one."""
         for number, half in enumerate(returns.reshape(2, _HALF)):
             count, half = np.isfinite(half).sum(), np.nan_to_num(half)
-            if not half.any() or max(count / fullest, half @ half) < _LEAST_SHARE:
+            if not half.any():
                 continue
             limit = _CLIP * abs(half).sum() / count
             views = (half.clip(-limit, limit), count / n_returns), (half, half @ half)

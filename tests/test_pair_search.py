@@ -46,13 +46,13 @@ def test_odd_rows(spark, awkward_dir, at_any_size):
     assert_finds_nearly_all(pairs.correlated_pair_search(spark, awkward_dir), pairs_in(awkward_dir))
 
 
-def planted_pairs(rng, n_pairs, corr):
+def planted_pairs(rng, n_pairs, corr, n_days=240):
     """Returns of pairs of symbols with the given correlation, around a mean far from zero."""
     returns = {}
     for number in range(n_pairs):
-        both = rng.multivariate_normal([3, -2], [[1, corr], [corr, 1]], size=240)
+        both = rng.multivariate_normal([3, -2], [[1, corr], [corr, 1]], size=n_days)
         returns[f"{number} a"], returns[f"{number} b"] = both.T
-    return pd.DataFrame(returns, index=pd.date_range("2019-01-01", periods=240, name="ts"))
+    return pd.DataFrame(returns, index=pd.date_range("2019-01-01", periods=n_days, name="ts"))
 
 
 def as_bars(spark, returns):
@@ -91,6 +91,20 @@ def test_volatile_unshared_dates_do_not_hide_pairs(spark, any_market, check_each
     check_each(cases, check)
 
 
+def daily_then_weekly():
+    """Pairs that owe their correlation to a long stretch of one return a week."""
+    rng = np.random.default_rng(6)
+    daily, weekly = planted_pairs(rng, 100, 0.65, 65), planted_pairs(rng, 100, 0.96, 83)
+    daily.index = pd.bdate_range("2019-04-01", periods=65, name="ts")
+    weekly.index = pd.date_range("2019-07-01", periods=83, freq="7D", name="ts")
+    return pd.concat([daily, weekly])
+
+
+def test_thinly_traded_stretches_count(spark, any_market):
+    returns = daily_then_weekly()
+    assert_finds_nearly_all(correlated_pairs(as_bars(spark, returns)), qualifying_pairs(returns))
+
+
 def test_a_shared_crash_makes_pairs_of_otherwise_unrelated_symbols(spark, any_market):
     rng = np.random.default_rng(4)
     returns = planted_pairs(rng, n_pairs=50, corr=0.0)
