@@ -1,14 +1,19 @@
-"""Finding strongly correlated symbols in the whole market without checking all pairs.
+"""Finding all strongly correlated symbols in the whole market, without a row for every pair.
 
-If two series reach a cosine over their shared dates, they reach it in at least one quarter. So the
-search works on quarters: those whose sketches agree on a band of bits share a bucket, bucket mates
-are screened on the dates that both have, and the survivors are checked exactly on their whole
-series. Every reported pair is therefore right. A pair is missed if it never shares a bucket in a
-quarter that passes the screen.
+Symbols are ordered by their number of returns and cut into *tiles*. Two tiles meet in a *cell* if
+their lengths are close enough for the overlap. There, matrix products correlate the whole series
+on their shared times, and only the pairs that pass become rows, to be given their final figures.
+
+No pair is missed, at the price of arithmetic that grows with the square of the number of symbols
+of like length. Hashing each series would not do: the times that its partner lacks can outweigh the
+shared ones by any factor.
 """
 
+import bisect
+import itertools
 import math
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,20 +25,15 @@ from marketbars.distributed.series import Series
 from marketbars.functions import aggregates
 from marketbars.functions.dates import date_of, period_start, time_of_day
 from marketbars.functions.values import finite
-from marketbars.operators import bar_figures, return_sketch
+from marketbars.operators import bar_figures, return_screen
 from marketbars.operators.pairs import correlate_symbols, named_symbols
-from marketbars.operators.return_sketch import Bands, Screen
+from marketbars.operators.return_screen import Screen
 from marketbars.operators.selection import narrow_to_symbols
 from marketbars.schema import PAIR_KEY
-from marketbars.settings import JOIN_CELL_ROWS
+from marketbars.settings import JOIN_CELL_ROWS, SHUFFLE_PARTITIONS
 
-# Bands are long enough to leave a symbol about this many chance mates per bucket, given that
-# unrelated symbols agree on this share of their bits because they all follow the market.
-_CHANCE_MATES = 128
-_CHANCE_AGREEMENT = 0.58
-_MIN_BAND_BITS = 8
-# Packs are centred on a symbol's median and not on a pair's shared mean, so the screen is lenient.
-_SCREEN_MARGIN = 0.03
+# A tile holds about this many returns for each row that a cell of a join may yield.
+_TILE_RETURNS_PER_ROW = 32
 
 
 def correlated_pairs(
@@ -41,101 +41,100 @@ def correlated_pairs(
     min_corr: float = 0.8,
     min_rows: int = 60,
     min_overlap_percent: int = 80,
-    recall: float = 0.99,
 ) -> DataFrame:
-    """Pairs whose daily returns have ``corr >= min_corr`` over their ``n_rows`` shared times.
+    """All pairs whose daily returns have ``corr >= min_corr`` over their ``n_rows`` shared times.
 
     The shared times must number ``min_rows`` and make up ``min_overlap_percent`` of each symbol's
-    returns. ``recall`` is the chance aimed at, in a market of any size, for a pair that only just
-    meets both the correlation and the overlap; any stronger pair is found more surely.
+    returns.
     """
     all_returns = bar_figures.daily_return(Series.of(bars).colocated())
     returns = save_table(all_returns.select("symbol", "ts", "daily_return").dropna(), "returns")
-    candidates = checkpoint(
-        candidate_pairs(returns, min_corr, min_rows, min_overlap_percent, recall)
-    )
+    candidates = checkpoint(candidate_pairs(returns, min_corr, min_rows, min_overlap_percent))
     wanted = narrow_to_symbols(returns, named_symbols(candidates))
     checked = correlate_symbols(wanted, candidates, "daily_return").join(candidates, list(PAIR_KEY))
     return checked.where(
-        (F.col("corr") >= min_corr)
+        (finite(F.col("corr")) >= min_corr)
         & (F.col("n_rows") >= min_rows)
         & (100 * F.col("n_rows") >= min_overlap_percent * F.col("most_returns"))
     ).drop("most_returns")
 
 
 def candidate_pairs(
-    returns: DataFrame, min_corr: float, min_rows: int, min_overlap_percent: int, recall: float
+    returns: DataFrame, min_corr: float, min_rows: int, min_overlap_percent: int
 ) -> DataFrame:
-    """The pairs that deserve the exact check, each with the length of its longer series."""
-    cloudpickle.register_pickle_by_value(return_sketch)
-    packs, n_symbols = _pack(returns, min_rows)
-    bands = design_bands(n_symbols, min_corr, min_overlap_percent, recall)
-    sketches = checkpoint(
-        spread_out(packs, "symbol", "pack").mapInArrow(bands.sketch, bands.schema)
-    )
-    screen = Screen(min_corr - _SCREEN_MARGIN, min_overlap_percent)
+    """The pairs that qualify within rounding, each with the length of its longer series."""
+    cloudpickle.register_pickle_by_value(return_screen)
+    symbols = _tile(_symbols(returns, min_rows), min_overlap_percent)
+    screen = Screen(min_corr, min_rows, min_overlap_percent)
     return (
-        spread_out(_deal_to_cells(sketches), "cell")
-        .sortWithinPartitions("cell")
-        .mapInArrow(screen.pairs, screen.schema)
+        spread_out(_deal_to_cells(returns, symbols), "tile_a", "tile_b")
+        .groupBy("tile_a", "tile_b")
+        .applyInArrow(lambda cell, packs: screen.pairs(cell, packs), screen.schema)
         .select(F.least(*PAIR_KEY), F.greatest(*PAIR_KEY), "most_returns")
         .toDF(*PAIR_KEY, "most_returns")
-        .distinct()
     )
 
 
-def design_bands(n_symbols: int, min_corr: float, min_overlap_percent: int, recall: float) -> Bands:
-    """Longer bands for a larger market, and as many as it takes to reach the same recall."""
-    crowding = max(n_symbols, 1) / _CHANCE_MATES
-    bits = max(_MIN_BAND_BITS, math.ceil(-math.log(crowding, _CHANCE_AGREEMENT)))
-    collision = (1 - math.acos(min_corr) / math.pi) ** bits
-    # Bands are lost to unshared dates, and about as many again to the halves that these reach into.
-    usable = max(min_overlap_percent / 100, 0.1) ** 2
-    return Bands(math.ceil(-math.log(1 - recall) / (collision * usable)), bits)
+def tile_returns(n_returns: int, n_partitions: int, most: int) -> int:
+    """The returns per tile: few enough to give every partition a cell, and ``most`` at most."""
+    return max(1, min(most, math.ceil(n_returns / math.isqrt(2 * n_partitions))))
 
 
-def _pack(returns: DataFrame, min_rows: int) -> tuple[DataFrame, int]:
-    """The packs of the symbols that have enough returns, not all equal; and how many such are."""
-    value, ts = F.col("daily_return"), F.col("ts")
-    centre = F.percentile_approx(value, 0.5)
-    norm = F.sqrt(F.count("*") * (F.var_pop(value) + (F.avg(value) - centre) ** 2))
-    symbols = checkpoint(
+def _symbols(returns: DataFrame, min_rows: int) -> DataFrame:
+    """The symbols that have enough returns, not all equal, with their median as ``centre``."""
+    value = F.col("daily_return")
+    return checkpoint(
         returns.groupBy("symbol")
         .agg(
             F.count("*").alias("n_returns"),
-            centre.alias("centre"),
-            F.when(aggregates.varies(value), finite(norm)).alias("norm"),
+            F.when(aggregates.varies(value), F.percentile_approx(value, 0.5)).alias("centre"),
         )
-        .where((F.col("n_returns") >= min_rows) & (F.col("norm") > 0))
-    )
-    quarter = period_start(ts, "quarter")
-    point = F.struct(
-        F.datediff(date_of(ts), quarter).alias("days"),
-        ((value - F.col("centre")) / F.col("norm")).alias("values"),
+        .where((F.col("n_returns") >= min_rows) & F.col("centre").isNotNull())
     )
-    pack = quarter.cast("timestamp_ntz") + time_of_day(ts)
-    packs = (
-        spread_join(returns, symbols, ["symbol"])
-        .groupBy("symbol", "n_returns", pack.alias("pack"))
-        .agg(F.collect_list(point).alias("points"))
-        .select("symbol", "n_returns", "pack", "points.days", "points.values")
+
+
+def _tile(symbols: DataFrame, min_overlap_percent: int) -> DataFrame:
+    """Add each symbol's ``tile``, and the ``first`` and ``last`` tile that can hold a partner.
+
+    Symbols are lined up by length and take a place for each return. Only the distinct lengths are
+    collected. A symbol whose length rules out the overlap with every other one gets no tile.
+    """
+    spark = symbols.sparkSession
+    counts = dict(sorted(symbols.groupBy("n_returns").count().collect()))
+    lengths = list(counts)
+    starts = [0, *itertools.accumulate(length * count for length, count in counts.items())]
+    most = _TILE_RETURNS_PER_ROW * JOIN_CELL_ROWS.read(spark)
+    size = tile_returns(starts[-1], SHUFFLE_PARTITIONS.read(spark), most)
+
+    names, rows = ("n_returns", "n_symbols", "start", "first", "last"), []
+    for start, (length, count) in zip(starts, counts.items()):
+        low = bisect.bisect_left(lengths, min_overlap_percent * length, key=lambda n: 100 * n)
+        high = bisect.bisect_right(lengths, 100 * length, key=lambda n: min_overlap_percent * n)
+        if count > 1 or high - low > 1:
+            reach = starts[low] // size, (starts[high] - 1) // size
+            rows.append(dict(zip(names, (length, count, start, *reach), strict=True)))
+    layout = pa.Table.from_pylist(rows, pa.schema(dict.fromkeys(names, pa.int64())))
+    place = F.col("start") + F.pmod(F.xxhash64("symbol"), "n_symbols") * F.col("n_returns")
+    return symbols.join(F.broadcast(spark.createDataFrame(layout)), "n_returns").select(
+        "symbol", "centre", F.floor(place / size).alias("tile"), "first", "last"
     )
-    return packs, symbols.count()
 
 
-def _deal_to_cells(sketches: DataFrame) -> DataFrame:
-    """An entry for each band. A crowded bucket is cut into tiles, and each two get a ``cell``."""
-    tile_size = 4 * math.isqrt(JOIN_CELL_ROWS.read(sketches.sparkSession))
-    entries = sketches.withColumn("code", F.explode("codes")).select(
-        "symbol", "n_returns", "slots", F.xxhash64("pack", "code").alias("bucket")
+def _deal_to_cells(returns: DataFrame, symbols: DataFrame) -> DataFrame:
+    """A symbol's centred returns in packs of a quarter, copied to each cell that it is part of."""
+    ts = F.col("ts")
+    quarter = period_start(ts, "quarter")
+    point = F.struct(
+        F.datediff(date_of(ts), quarter).cast("byte").alias("days"),
+        (F.col("daily_return") - F.col("centre")).alias("values"),
     )
-    tiling = entries.groupBy("bucket").agg(F.ceil(F.count("*") / tile_size).alias("n_tiles"))
-    crowded = checkpoint(tiling.where(F.col("n_tiles") > 1))
-    n_tiles = F.coalesce("n_tiles", F.lit(1))
-    cell = F.xxhash64("bucket", F.least("tile", "other"), F.greatest("tile", "other"))
+    pack = quarter.cast("timestamp_ntz") + time_of_day(ts)
+    cell = F.least("tile", "other").alias("tile_a"), F.greatest("tile", "other").alias("tile_b")
+    placed = spread_join(returns, symbols, ["symbol"]).withColumn("pack", pack)
     return (
-        spread_join(entries, crowded, ["bucket"], "left")
-        .withColumn("tile", F.pmod(F.xxhash64("symbol"), n_tiles))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
-        .select("symbol", "n_returns", "slots", "tile", cell.alias("cell"))
+        spread_out(placed, "symbol", "pack")
+        .groupBy("symbol", "pack", "tile", "first", "last")
+        .agg(F.collect_list(point).alias("points"))
+        .withColumn("other", F.explode(F.sequence("first", "last")))
+        .select(*cell, "tile", "symbol", "pack", "points.days", "points.values")
     )

@@ -8,7 +8,7 @@ import pytest
 
 from marketbars.operators import pair_search
 from marketbars.operators.bar_figures import daily_return
-from marketbars.operators.pair_search import candidate_pairs, correlated_pairs, design_bands
+from marketbars.operators.pair_search import candidate_pairs, correlated_pairs, tile_returns
 from marketbars.plans import pairs
 from marketbars.plans import sql_parts as sql
 from tests.comparing import assert_same_rows, run_sql
@@ -27,10 +27,9 @@ def qualifying_pairs(returns):
     ]
 
 
-def assert_finds_nearly_all(result, expected):
-    found = {row[:2] for row in result.collect()}
-    assert len(found) >= 0.9 * len(expected) > 0
-    assert_same_rows(result, [row for row in expected if row[:2] in found])
+def assert_finds_all(result, expected):
+    assert expected
+    assert_same_rows(result, expected)
 
 
 def pairs_in(data_dir):
@@ -39,11 +38,11 @@ def pairs_in(data_dir):
 
 
 def test_sample_market(spark, market_dir):
-    assert_finds_nearly_all(pairs.correlated_pair_search(spark, market_dir), pairs_in(market_dir))
+    assert_finds_all(pairs.correlated_pair_search(spark, market_dir), pairs_in(market_dir))
 
 
 def test_odd_rows(spark, awkward_dir, at_any_size):
-    assert_finds_nearly_all(pairs.correlated_pair_search(spark, awkward_dir), pairs_in(awkward_dir))
+    assert_finds_all(pairs.correlated_pair_search(spark, awkward_dir), pairs_in(awkward_dir))
 
 
 def planted_pairs(rng, n_pairs, corr, n_days=240):
@@ -63,9 +62,9 @@ def as_bars(spark, returns):
 
 @pytest.fixture(params=[700, 700_000])
 def any_market(request, monkeypatch):
-    """Use the bands of a market with so many symbols."""
+    """Use the tiles of a market with so many symbols, of 240 returns each."""
     monkeypatch.setattr(
-        pair_search, "design_bands", lambda _, *wanted: design_bands(request.param, *wanted)
+        pair_search, "tile_returns", lambda _, *limits: tile_returns(240 * request.param, *limits)
     )
 
 
@@ -84,13 +83,43 @@ def test_volatile_unshared_dates_do_not_hide_pairs(spark, any_market, check_each
             own = returns.iloc[days, side::2]
             returns.iloc[days, side::2] = own.mean() + factor * (own - own.mean())
             returns.iloc[days, 1 - side :: 2] = np.nan
-        assert_finds_nearly_all(
-            correlated_pairs(as_bars(spark, returns)), qualifying_pairs(returns)
-        )
+        assert_finds_all(correlated_pairs(as_bars(spark, returns)), qualifying_pairs(returns))
 
     check_each(cases, check)
 
 
+def test_scattered_volatile_dates_on_both_sides_do_not_hide_pairs(spark, any_market, check_each):
+    def check(factor):
+        returns = planted_pairs(np.random.default_rng(7), n_pairs=100, corr=0.87, n_days=480)
+        for side in (0, 1):
+            days = slice(3 * side, None, 6)
+            own = returns.iloc[days, side::2]
+            returns.iloc[days, side::2] = own.mean() + factor * (own - own.mean())
+            returns.iloc[days, 1 - side :: 2] = np.nan
+        assert_finds_all(correlated_pairs(as_bars(spark, returns)), qualifying_pairs(returns))
+
+    check_each({f"{factor} times as volatile": factor for factor in (2, 3, 10)}, check)
+
+
+def test_lengths_at_the_edge_of_the_overlap_meet_across_tiles(spark, at_any_size):
+    returns = planted_pairs(np.random.default_rng(8), n_pairs=12, corr=0.95)
+    for number in range(12):
+        returns.iloc[188 + number :, 2 * number] = np.nan
+    expected = qualifying_pairs(returns)
+    assert min(row[2] for row in expected) == 192
+    assert_finds_all(correlated_pairs(as_bars(spark, returns)), expected)
+
+
+def test_tiles_with_more_symbols_and_times_than_one_product_takes(spark, any_market):
+    returns = planted_pairs(np.random.default_rng(9), n_pairs=150, corr=0.8, n_days=1_100)
+    assert_finds_all(correlated_pairs(as_bars(spark, returns)), qualifying_pairs(returns))
+
+
+def test_a_market_of_short_series_has_no_pairs(spark):
+    returns = planted_pairs(np.random.default_rng(10), n_pairs=2, corr=0.99, n_days=59)
+    assert correlated_pairs(as_bars(spark, returns)).isEmpty()
+
+
 def daily_then_weekly():
     """Pairs that owe their correlation to a long stretch of one return a week."""
     rng = np.random.default_rng(6)
@@ -102,28 +131,28 @@ def daily_then_weekly():
 
 def test_thinly_traded_stretches_count(spark, any_market):
     returns = daily_then_weekly()
-    assert_finds_nearly_all(correlated_pairs(as_bars(spark, returns)), qualifying_pairs(returns))
+    assert_finds_all(correlated_pairs(as_bars(spark, returns)), qualifying_pairs(returns))
 
 
 def test_a_shared_crash_makes_pairs_of_otherwise_unrelated_symbols(spark, any_market):
     rng = np.random.default_rng(4)
     returns = planted_pairs(rng, n_pairs=50, corr=0.0)
     returns.iloc[100:125] += np.repeat(rng.normal(0, 8, (25, 50)), 2, axis=1)
-    assert_finds_nearly_all(correlated_pairs(as_bars(spark, returns)), qualifying_pairs(returns))
+    assert_finds_all(correlated_pairs(as_bars(spark, returns)), qualifying_pairs(returns))
 
 
 def test_a_market_that_moves_together_has_few_pairs_checked_exactly(spark, any_market):
     rng = np.random.default_rng(5)
     returns = planted_pairs(rng, n_pairs=100, corr=0.0) + rng.normal(0, 1.5**0.5, (240, 1))
     assert np.median(returns.corr()) == pytest.approx(0.6, abs=0.03)
-    candidates = candidate_pairs(daily_return(as_bars(spark, returns)), 0.8, 60, 80, 0.99)
+    candidates = candidate_pairs(daily_return(as_bars(spark, returns)), 0.8, 60, 80)
     assert candidates.count() < 0.05 * 200 * 199 / 2
 
 
 def test_pairs_that_barely_meet_the_correlation_and_the_overlap(spark, any_market):
     returns = planted_pairs(np.random.default_rng(1), n_pairs=120, corr=0.81)
     returns.iloc[:40, 0::2] = returns.iloc[-40:, 1::2] = np.nan
-    assert_finds_nearly_all(correlated_pairs(as_bars(spark, returns)), qualifying_pairs(returns))
+    assert_finds_all(correlated_pairs(as_bars(spark, returns)), qualifying_pairs(returns))
 
 
 def test_a_wild_return_outside_the_shared_dates_does_not_hide_a_pair(spark):
@@ -131,11 +160,11 @@ def test_a_wild_return_outside_the_shared_dates_does_not_hide_a_pair(spark):
     returns.iloc[7, 0::2], returns.iloc[7, 1::2] = 9_000.0, np.nan
     expected = [row for row in qualifying_pairs(returns) if row[0][:-1] == row[1][:-1]]
     found = correlated_pairs(as_bars(spark, returns)).where("symbol_b LIKE '% b'")
-    assert_finds_nearly_all(found, expected)
+    assert_finds_all(found, expected)
 
 
 def test_a_wild_return_on_a_shared_date_makes_a_pair(spark):
     returns = planted_pairs(np.random.default_rng(3), n_pairs=20, corr=0.0)
     for number in range(20):
         returns.iloc[number, 2 * number : 2 * number + 2] = 9_000.0
-    assert_finds_nearly_all(correlated_pairs(as_bars(spark, returns)), qualifying_pairs(returns))
+    assert_finds_all(correlated_pairs(as_bars(spark, returns)), qualifying_pairs(returns))
