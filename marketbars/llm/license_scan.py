@@ -132,7 +132,9 @@ def _segment_bands(known: DataFrame, banding: Banding) -> DataFrame:
 
 def _windows(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
     """``(key, start, members)``. A window without any template's shingle can agree in no band."""
-    places = F.transform("shingles", lambda each, at: F.when(each.isin(vocabulary), at))
+    # `isin` would call the JVM for each value. Shingles hold nothing that SQL has to escape.
+    listed = ", ".join(f"'{shingle}'" for shingle in vocabulary)
+    places = F.expr(f"transform(shingles, (one, place) -> if(one IN ({listed}), place, NULL))")
 
     def starts_over(at: Column) -> Column:
         start = at - at % SEGMENT
@@ -165,24 +167,33 @@ def _with_bands(sets: DataFrame, banding: Banding, singles: Column, pairs: Colum
 
 
 def _verify(candidates: DataFrame, containment: float) -> DataFrame:
-    length = F.size("wording")
+    """No region holds more of a template than the whole text does, which ends most walks early."""
+    length, n_wanted = F.size("wording"), F.size(F.array_distinct("wording"))
+    n_present = F.size("present")
 
     def found_near(start: Column) -> Column:
         begin = F.greatest(start - length, F.lit(0))
         region = F.slice("shingles", begin + 1, start + WINDOW + length - begin)
-        found = F.size(F.array_intersect("wording", region))
-        return F.struct(
-            (found / F.size(F.array_distinct("wording"))).alias("containment"),
-            found.alias("n_shingles"),
-            (-start).alias("earliness"),
-        )
+        found = F.size(F.array_intersect(region, "present"))
+        return F.struct(found.alias("n_shingles"), (-start).alias("earliness"))
+
+    def better(best: Column, start: Column) -> Column:
+        is_final = best["n_shingles"] == n_present
+        return F.when(is_final, best).otherwise(F.greatest(best, found_near(start)))
+
+    def with_share(best: Column) -> Column:
+        fields = (best[name].alias(name) for name in ("n_shingles", "earliness"))
+        return F.struct((best["n_shingles"] / n_wanted).alias("containment"), *fields)
 
+    nothing = F.lit(None).cast("struct<n_shingles: int, earliness: int>")
+    walk = F.aggregate(F.sort_array("starts"), nothing, better, with_share)
     in_family = Window.partitionBy("key", "family").orderBy(
         F.desc("match.containment"), F.desc("match.n_shingles")
     )
     return (
-        candidates.groupBy("key", "family", "license")
-        .agg(F.max(F.array_max(F.transform("starts", found_near))).alias("match"))
+        candidates.withColumn("present", F.array_intersect("wording", "shingles"))
+        .groupBy("key", "family", "license")
+        .agg(F.max(F.when(n_present / n_wanted >= containment, walk)).alias("match"))
         .where(F.col("match.containment") >= containment)
         .select(
             "key.doc_id",

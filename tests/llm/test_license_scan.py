@@ -53,7 +53,21 @@ def test_planted_and_edited_licenses_are_found(spark):
     assert not re.search("Python|Pandas|Arrow", plan_of(matches))
     assert rows_of(matches, "doc_id", "license", "containment") == brute_force(rows)
     best = rows_of(matches.where("is_best AND doc_id < 100"), "doc_id", "license")
-    assert set(best) == {(n, template.license) for n, template in enumerate(TEMPLATES)}
+    planted = {(n, template.license) for n, template in enumerate(TEMPLATES)}
+    # The terms of the MPL name three GNU licenses, of which the LGPL has the longest title.
+    (mpl,) = (n for n, template in enumerate(TEMPLATES) if "Secondary License" in template.text)
+    assert set(best) == planted | {(mpl, "LGPL-2.1")}
+
+
+def test_licenses_are_judged_by_their_whole_wording(spark):
+    whole = {each.license: each.text for each in sorted(TEMPLATES, key=lambda t: len(t.text))}
+    names = ["MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Unlicense", "Apache-2.0", "GPL-2.0"]
+    rows = [(n, " ".join(whole[name].split()[15:])) for n, name in enumerate(names)]
+    # This condition is made up for the test.
+    condition = "conditions: every use needs the written consent of the author and a yearly fee."
+    rows += [(100, whole["MIT"].partition("conditions:")[0] + condition)]
+    best = rows_of(scan_licenses(documents(spark, rows)).where("is_best"), "doc_id", "license")
+    assert set(best) == set(enumerate(names))
 
 
 def test_sample_documents_match_brute_force(spark, market_dir):
