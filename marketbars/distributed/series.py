@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketbars.distributed.checkpoints import save_table
+from marketbars.distributed.partitions import in_bounded_tasks, overfills_tasks
 from marketbars.distributed.versions import newest_rows
 from marketbars.schema import SYMBOL_KEY
 from marketbars.settings import SLICE_ROWS
@@ -189,6 +190,9 @@ class Series:
     def slices(self, before: int = 0, after: int = 0) -> Slices:
         """Prepare for window frames that reach ``before`` rows back and ``after`` rows ahead."""
         slices, has_versions = self._arrange(before, after)
+        n_rows = self._shape.total_rows
+        if overfills_tasks(self.rows.sparkSession, n_rows):
+            slices = replace(slices, rows=in_bounded_tasks(slices.rows, n_rows, *slices.key))
         if not has_versions:
             return slices
         # Sorting by version as well lets old ones drop out in the sort that windows need anyway.

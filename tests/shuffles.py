@@ -1,4 +1,4 @@
-"""Counting the rows that an action shuffles, from an event log that covers just that action."""
+"""Measuring the tasks of an action, from an event log that covers just that action."""
 
 import json
 import tempfile
@@ -12,7 +12,13 @@ from pyspark.sql import SparkSession
 
 def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
     """Run ``action``, and add up what all its jobs wrote to shuffles."""
-    tag, stages, n_rows = uuid.uuid4().hex, set(), 0
+    tasks = task_metrics(spark, action)
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+
+def task_metrics(spark: SparkSession, action: Callable[[], object]) -> list[dict]:
+    """Run ``action``, and return the metrics of every task of its jobs."""
+    tag, stages, tasks = uuid.uuid4().hex, set(), []
     with tempfile.TemporaryDirectory() as folder:
         with _event_log(spark, folder, tag):
             action()
@@ -21,8 +27,8 @@ def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
         if event["Event"] == "SparkListenerJobStart" and tag in str(event["Properties"]):
             stages.update(event["Stage IDs"])
         elif "Task Metrics" in event and event["Stage ID"] in stages:
-            n_rows += event["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Records Written"]
-    return n_rows
+            tasks.append(event["Task Metrics"])
+    return tasks
 
 
 @contextmanager
