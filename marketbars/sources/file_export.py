@@ -1,7 +1,14 @@
 """Writing a table of price file lines out as CSV files, and naming the rows loaded from them."""
 
+import itertools
 import uuid
+from collections.abc import Iterator
+from functools import partial
+from operator import itemgetter
+from pathlib import Path
+from urllib.parse import unquote, urlsplit
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +23,7 @@ from marketbars.sources.price_files import source_names, with_header_no
 # The header line of a price file.
 HEADER = "Date,High,Low,Open,Close,Volume,Adj Close,company_name"
 
-_EXPORT_PATH = r"/folder=([^/@]*)@/file=([^/@]*)@\d+$"
+_EXPORT_PATH = r"/folder=([^/@]*)@/(?:part-|file=)([^/@]*)@\d+(?:\.csv|/[^/]*)$"
 # Escaping can make a name five times as long, and file systems allow 255 bytes.
 _MAX_NAME_BYTES = 45
 
@@ -24,7 +31,8 @@ _MAX_NAME_BYTES = 45
 def write_price_files(lines: DataFrame, target: str, piece_lines: int = 100_000) -> None:
     """Write each file's lines, in order, into the new folder ``target``.
 
-    The layout is ``folder=<folder>@/file=<file_name>@<piece>/``, with URL-encoded names and digests
+    The layout is ``folder=<folder>@/part-<file_name>@<piece>.csv`` on a mounted file system, and
+    ``folder=<folder>@/file=<file_name>@<piece>/`` on any other, with URL-encoded names and digests
     in place of long ones. A file longer than ``piece_lines`` is written by several tasks, as pieces
     that each have a header.
     """
@@ -39,14 +47,17 @@ def write_price_files(lines: DataFrame, target: str, piece_lines: int = 100_000)
     # The CSV source would skip a line of only tabs or control characters; an empty cell saves it.
     line = F.regexp_replace("line_text", r"^ *+[\x00-\x20]++\z", "$0,")
     is_first = F.row_number().over(Window.partitionBy("folder", "file").orderBy("line_no")) == 1
-    (
+    ordered = (
         spread_out(placed, "folder", "file")
         .withColumn("line_text", F.concat_ws("\n", F.when(is_first & (piece > 0), HEADER), line))
         .sortWithinPartitions("folder", "file", "line_no")
         .select("folder", "file", "line_text")
-        .write.partitionBy("folder", "file")
-        .text(target)
     )
+    address = urlsplit(Folder(lines.sparkSession, target).uri)
+    if address.scheme == "file":
+        _write_mounted(ordered, Path(unquote(address.path)))
+    else:
+        ordered.write.partitionBy("folder", "file").text(target)
 
 
 def drop_off(lines: DataFrame, target: str) -> None:
@@ -83,13 +94,51 @@ def with_original_names(rows: DataFrame, lines: DataFrame) -> DataFrame:
     return named
 
 
+def _write_mounted(ordered: DataFrame, target: Path) -> None:
+    """Let the tasks write their files straight into place.
+
+    On a mounted file system, Spark's writer gives each file a folder and a checksum file, may start
+    a process to set the permissions of each, and leaves it to one thread to move them all.
+    """
+    folder, file = (
+        F.replace(F.replace(name, F.lit("%"), F.lit("%25")), F.lit("*"), F.lit("%2A"))
+        for name in ("folder", "file")
+    )
+    named = ordered.select(
+        F.format_string("folder=%s/part-%s.csv", folder, file).alias("name"),
+        F.col("line_text").cast("binary"),
+    )
+    target.mkdir(parents=True)
+    written = named.mapInArrow(partial(_write_files, target), "name string")
+    written.write.format("noop").mode("append").save()
+    (target / "_SUCCESS").touch()
+
+
+def _write_files(target: Path, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write each run of lines with one name. A file appears whole, so a task may be repeated."""
+    rows = itertools.chain.from_iterable(
+        zip(*(column.to_numpy(zero_copy_only=False) for column in batch.columns))
+        for batch in batches
+    )
+    draft_name = f".{uuid.uuid4().hex}.draft"
+    for name, lines in itertools.groupby(rows, itemgetter(0)):
+        path = target / name
+        path.parent.mkdir(exist_ok=True)
+        draft = path.with_name(draft_name)
+        with draft.open("xb") as file:
+            file.writelines(line + b"\n" for _, line in lines)
+        draft.replace(path)
+    return iter(())
+
+
 def _exported_names() -> dict[str, Column]:
-    """The short names in an exported file's ``folder``.
+    """The short names in an exported file's path.
 
     Spark escapes the percent signs of a partition value once more, hence the second decoding.
     """
+    path = F.concat_ws("/", *FILE_KEY)
     return {
-        name: F.url_decode(F.url_decode(F.regexp_extract("folder", _EXPORT_PATH, group)))
+        name: F.url_decode(F.url_decode(F.regexp_extract(path, _EXPORT_PATH, group)))
         for group, name in enumerate(FILE_KEY, start=1)
     }
 

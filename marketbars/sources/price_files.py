@@ -19,6 +19,7 @@ from marketbars.distributed.joins import spread_join
 from marketbars.distributed.partitions import on_all_cores
 from marketbars.schema import FILE_KEY, MEASURES, PRICE_FILE_COLUMNS
 from marketbars.sources.folders import Folder, first_match, literal_path
+from marketbars.sources.small_files import many_small_files
 
 Paths = str | os.PathLike | Sequence[str | os.PathLike]
 
@@ -50,13 +51,15 @@ def read_price_files(spark: SparkSession, paths: Paths) -> DataFrame:
     ``folder`` and ``file_name`` tell where each row came from.
     """
     reader = spark.read.schema("line_text string").options(**_DATA_LINE_OPTIONS)
-    return _parse_source(reader.csv(_patterns(spark, paths)))
+    with many_small_files(spark):
+        return _parse_source(reader.csv(_patterns(spark, paths)))
 
 
 def stream_price_files(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """`read_price_files` for the files that appear in a folder, with file source options."""
     reader = spark.readStream.schema("line_text string").options(**_DATA_LINE_OPTIONS, **options)
-    return _parse_source(reader.csv(*_patterns(spark, folder)))
+    with many_small_files(spark):
+        return _parse_source(reader.csv(*_patterns(spark, folder)))
 
 
 def read_price_lines(spark: SparkSession, paths: Paths) -> DataFrame:

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from marketbars.sources.small_files import many_small_files
+
 
 def append_rows(rows: DataFrame, folder: str, **trigger: bool | str) -> StreamingQuery:
     """Append a stream of loaded rows to the Parquet table ``<folder>/rows``, each exactly once.
@@ -16,5 +18,6 @@ def append_rows(rows: DataFrame, folder: str, **trigger: bool | str) -> Streamin
 
 def load_available(rows: DataFrame, folder: str) -> DataFrame:
     """Append all rows that have arrived so far, stop, and return the whole table."""
-    append_rows(rows, folder, availableNow=True).awaitTermination()
+    with many_small_files(rows.sparkSession):
+        append_rows(rows, folder, availableNow=True).awaitTermination()
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

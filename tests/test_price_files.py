@@ -7,6 +7,7 @@ import pytest
 
 from marketbars.operators import ingestion
 from marketbars.plans import price_files as jobs
+from marketbars.plans import streams
 from marketbars.schema import PRICE_FILE_COLUMNS
 from marketbars.sources.file_export import HEADER, with_original_names, write_price_files
 from marketbars.sources.price_files import (
@@ -15,8 +16,9 @@ from marketbars.sources.price_files import (
     read_price_files,
     read_price_lines,
 )
-from marketbars.sources.tables import read_table
+from marketbars.sources.tables import SCHEMAS, read_table
 from tests.comparing import assert_same_rows, run_sql
+from tests.shuffles import task_metrics
 
 DAY = datetime(2019, 4, 18)
 NOTHING = (None,) * 8
@@ -99,6 +101,21 @@ def test_long_files_are_written_in_pieces_that_load_like_the_whole(spark, awkwar
     assert_same_rows(loaded, run_sql(jobs.LOAD_PRICE_FILES_SQL, awkward_dir))
 
 
+def test_a_price_file_costs_neither_a_folder_nor_a_task(spark, tmp_path):
+    keys = [(f"desk {n}", name) for n in range(150) for name in ("A*+%.csv", "_É/@.csv")]
+    texts = [HEADER, "2019-04-18,1,1,1,2,1,1,X"]
+    rows = [(*key, *line) for key in keys for line in enumerate(texts, start=1)]
+    lines = spark.createDataFrame(rows, SCHEMAS["price_lines"])
+    lines.write.parquet(f"{tmp_path}/price_lines.parquet")
+
+    summary = streams.stream_price_files(spark, str(tmp_path), f"{tmp_path}/output")
+    assert_same_rows(summary, [(*key, 1, 0, 0, DAY, DAY, 2.0) for key in keys])
+    (delivery,) = (tmp_path / "output" / "files").iterdir()
+    assert len(list(delivery.glob("*/**/*"))) == len(keys)
+    tasks = task_metrics(spark, lambda: read_price_files(spark, delivery))
+    assert len(tasks) <= 4 * spark.sparkContext.defaultParallelism
+
+
 def test_ingesting_twice_leaves_tables_that_account_for_every_row(spark, awkward_dir, tmp_path):
     bars = ingestion.ingested_bars(spark, str(tmp_path))
     quarantine = ingestion.quarantine(spark, str(tmp_path))
