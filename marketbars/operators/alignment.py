@@ -3,6 +3,9 @@
 Joining bars to pairs row by row would shuffle one row per pair and date. Instead each symbol's
 bars are packed into arrays, pairs are joined to the packs, and the points are unpacked only after
 the last shuffle. A pack holds the bars of one quarter that share a time of day.
+
+Where pairs are dense, as within a basket, even one copy of a pack per pair is too much. Such pairs
+can be put in *circles*: a circle receives each of its symbols' packs once, for all its pairs.
 """
 
 import functools
@@ -13,7 +16,7 @@ from pyspark.sql import functions as F
 
 from marketbars.distributed.checkpoints import checkpoint
 from marketbars.distributed.joins import row_bytes, spread_join
-from marketbars.distributed.partitions import on_all_cores
+from marketbars.distributed.partitions import in_bounded_tasks, on_all_cores
 from marketbars.functions.dates import period_start, time_of_day
 from marketbars.schema import PAIR_KEY
 
@@ -23,12 +26,17 @@ _MANY_PACKS = 200
 
 
 def shared_points(
-    bars: DataFrame, pairs: DataFrame, columns: Sequence[str], pair_bytes: int | None = None
+    bars: DataFrame,
+    pairs: DataFrame,
+    columns: Sequence[str],
+    pair_bytes: int | None = None,
+    circle: str | None = None,
 ) -> DataFrame:
     """Each pair's row with ``ts``, ``value_a`` and ``value_b``, wherever both symbols have a bar.
 
     If there are several ``columns``, a pair's ``col_a`` and ``col_b`` choose among them. The
-    pairs are measured, unless the caller knows their size ``pair_bytes``.
+    pairs are measured, unless the caller knows their size ``pair_bytes``. Pairs that are equal in
+    the non-null column ``circle`` meet in one task, so they must name a bounded number of symbols.
     """
     packs = checkpoint(_pack(bars, columns))
     lengths = packs.groupBy("symbol").agg(
@@ -36,8 +44,15 @@ def shared_points(
     )
     sizes = lengths.agg(F.sum("count"), F.max("count"), F.sum("bytes"))
     n_packs, longest, n_bytes = sizes.fillna(0).first()
+    in_circles = None
     if longest > _MANY_PACKS:
         oriented = _let_shorter_lead(pairs, checkpoint(lengths.drop("bytes")))
+        if circle:
+            short = oriented.where(~F.col("_has_long")).select(*pairs.columns)
+            in_circles = _points_in_circles(packs, short, columns, circle)
+            oriented = oriented.where("_has_long")
+    elif circle:
+        return _points_in_circles(packs, checkpoint(pairs), columns, circle)
     else:
         oriented = pairs.withColumn("_a_leads", F.lit(True))
 
@@ -46,7 +61,7 @@ def shared_points(
         on_all_cores(packs, n_rows=n_packs * _MAX_BARS_PER_PACK),
         oriented.withColumn("symbol", _if_a_leads("symbol_a", "symbol_b")),
         ["symbol"],
-        # The two added columns are no wider than the two symbols.
+        # The added columns are no wider than the two symbols.
         right_bytes=None if pair_bytes is None else 2 * pair_bytes,
     ).select(
         *pairs.columns,
@@ -59,8 +74,43 @@ def shared_points(
     both = spread_join(leading, packs, ["symbol", "_pack"], right_bytes=n_bytes).withColumn(
         "_other_values", _choose(columns, _if_a_leads("col_b", "col_a"))
     )
-    return _unpack(both).select(
+    points = _points(both, pairs.columns)
+    return points if in_circles is None else points.unionByName(in_circles)
+
+
+def _points_in_circles(
+    packs: DataFrame, pairs: DataFrame, columns: Sequence[str], circle: str
+) -> DataFrame:
+    """Gather the matching packs of each circle in one row, in which its pairs look theirs up."""
+    members = pairs.select(circle, F.explode(F.array(*PAIR_KEY)).alias("symbol")).distinct()
+    members = checkpoint(members)
+    lengths = packs.groupBy("symbol").agg(F.sum(F.size("ts")).alias("length"))
+    n_points = members.join(lengths, "symbol").agg(F.sum("length")).first()[0] or 0
+    entries = F.collect_list(F.struct("symbol", F.struct("ts", *columns)))
+    gathered = (
+        in_bounded_tasks(spread_join(packs, members, ["symbol"]), n_points, circle)
+        .groupBy(circle, "_pack")
+        .agg(F.map_from_entries(entries).alias("_packs"))
+    )
+    a, b = (F.try_element_at("_packs", F.col(symbol)) for symbol in PAIR_KEY)
+    leading = (
+        gathered.join(pairs.hint("merge"), circle)
+        .select(*pairs.columns, a.alias("_a"), b.alias("_b"))
+        .select(*pairs.columns, "_a.*", "_b")
+    )
+    both = leading.select(
         *pairs.columns,
+        F.lit(True).alias("_a_leads"),
+        F.col("ts").alias("_lead_times"),
+        _choose(columns, F.col("col_a")).alias("_lead_values"),
+        "_b.*",
+    ).withColumn("_other_values", _choose(columns, F.col("col_b")))
+    return _points(both, pairs.columns)
+
+
+def _points(both: DataFrame, pair_columns: Sequence[str]) -> DataFrame:
+    return _unpack(both).select(
+        *pair_columns,
         F.col("_ts").alias("ts"),
         _if_a_leads("_lead", "_other").alias("value_a"),
         _if_a_leads("_other", "_lead").alias("value_b"),
@@ -93,7 +143,9 @@ def _let_shorter_lead(pairs: DataFrame, lengths: DataFrame) -> DataFrame:
     for symbol, length in zip(PAIR_KEY, ("_packs_a", "_packs_b")):
         pairs = spread_join(pairs, lengths.toDF(symbol, length), [symbol])
     a_leads = F.col("_packs_a") <= F.col("_packs_b")
-    return checkpoint(pairs.withColumn("_a_leads", a_leads).drop("_packs_a", "_packs_b"))
+    has_long = F.greatest("_packs_a", "_packs_b") > _MANY_PACKS
+    flagged = pairs.withColumns({"_a_leads": a_leads, "_has_long": has_long})
+    return checkpoint(flagged.drop("_packs_a", "_packs_b"))
 
 
 def _if_a_leads(then: str, otherwise: str) -> Column:

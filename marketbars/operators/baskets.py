@@ -19,6 +19,9 @@ from marketbars.operators.periods import Periods, known_period_returns, period_k
 from marketbars.operators.selection import narrow_to_symbols
 from marketbars.schema import PAIR_KEY
 
+# To correlate a larger basket, its members are dealt into tiles of about this many.
+_TILE_MEMBERS = 64
+
 
 class Baskets:
     """Lists of symbols, from rows of ``basket_id`` and ``symbol``. Nulls and repeats are ignored.
@@ -59,9 +62,14 @@ class Baskets:
         members = spread_join(self.members, hit, ["basket_id"], "left_semi", self._bytes)
         return Baskets(checkpoint(members))
 
-    def member_pairs(self) -> DataFrame:
-        """Every two members of a basket, as ``symbol_a`` < ``symbol_b``, spread over all tasks."""
+    def member_pairs(self, with_size: bool = False) -> DataFrame:
+        """Every two members of a basket, as ``symbol_a`` < ``symbol_b``, spread over all tasks.
+
+        ``with_size`` also adds the basket's ``n_members``.
+        """
         first, second = (self.members.withColumnRenamed("symbol", name) for name in PAIR_KEY)
+        if with_size:
+            first = spread_join(first, self.sizes, ["basket_id"], right_bytes=self._bytes)
         pairs = spread_join(
             spread_out(first, "basket_id", "symbol_a"), second, ["basket_id"], "inner", self._bytes
         )
@@ -145,10 +153,15 @@ def basket_correlations(bars: DataFrame, baskets: Baskets, column: str = "close"
     """The Pearson correlation of a column for every two members of each basket.
 
     The result is the upper triangle of each basket's matrix, so it grows with the square of a
-    basket's size. A pair is computed once, however many baskets hold it.
+    basket's size. A pair is computed once, however many baskets hold it. A member's bars are sent
+    once to its basket, or in a large basket once for each tile of members, not once for each pair.
     """
+    n_tiles = F.ceil(F.col("n_members") / _TILE_MEMBERS)
+    tiles = [F.pmod(F.xxhash64(symbol), n_tiles) for symbol in PAIR_KEY]
+    circle = F.xxhash64("basket_id", F.least(*tiles), F.greatest(*tiles))
+    wanted = baskets.member_pairs(with_size=True).withColumn("circle", circle)
+    correlations = correlate_symbols(bars, wanted, column, "circle")
     cells = baskets.member_pairs()
-    correlations = correlate_symbols(bars, cells, column)
     return (
         cells.join(checkpoint(correlations), list(PAIR_KEY), "left")
         .select("basket_id", *PAIR_KEY, "n_rows", "corr")

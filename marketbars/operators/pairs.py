@@ -67,10 +67,19 @@ def rolling_pair_correlation(bars: DataFrame, requests: DataFrame, n: int = 20)
     return rolled.frame().where(F.col("frame_start").isNotNull()).select("pair_id", "ts", "corr")
 
 
-def correlate_symbols(bars: DataFrame, pairs: DataFrame, column: str) -> DataFrame:
-    """``n_rows`` and ``corr`` of one column, for each distinct pair with at least one point."""
+def correlate_symbols(
+    bars: DataFrame, pairs: DataFrame, column: str, circle: str | None = None
+) -> DataFrame:
+    """``n_rows`` and ``corr`` of one column, for each distinct pair with at least one point.
+
+    See `shared_points` for ``circle``. A pair that is listed in several is computed in one.
+    """
     known = bars.where(F.col(column).isNotNull())
-    return _correlate(shared_points(known, pairs.select(*PAIR_KEY).distinct(), [column]), PAIR_KEY)
+    if circle:
+        distinct = pairs.groupBy(*PAIR_KEY).agg(F.min(circle).alias(circle))
+    else:
+        distinct = pairs.select(*PAIR_KEY).distinct()
+    return _correlate(shared_points(known, distinct, [column], circle=circle), PAIR_KEY)
 
 
 def slot_pair_correlation(bars: DataFrame, requests: DataFrame, minutes: int = 15) -> DataFrame:

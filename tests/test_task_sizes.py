@@ -1,11 +1,16 @@
 """More rows make more tasks, not larger ones. All prices here are made up for the tests."""
 
+import itertools
+
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from marketbars.operators import cleaning, estimators, features
+from marketbars.operators.baskets import Baskets, basket_correlations
 from marketbars.schema import MEASURES
-from marketbars.settings import TASK_ROWS
+from marketbars.settings import BROADCAST_BYTES, TASK_ROWS
+from tests.comparing import assert_same_rows
+from tests.shuffles import task_metrics
 
 
 def raw_bars(spark, n_symbols, n_days):
@@ -35,3 +40,30 @@ def test_regressors_learn_from_partitions_of_bounded_size(spark, configure):
     (score,) = estimators.compare_regressors(features.hash_split(rows), trees).collect()
     assert score.n_train + score.n_test == rows.count()
     assert 0 < sizes[0] <= 500
+
+
+def correlations_by_pandas(bars):
+    closes = bars.toPandas().pivot(index="ts", columns="symbol", values="close")
+    known = closes.notna().astype(int)
+    counts, matrix = known.T @ known, closes.corr()
+    pairs = itertools.combinations(sorted(closes), 2)
+    return [(1, a, b, int(counts.at[a, b]), matrix.at[a, b]) for a, b in pairs]
+
+
+def test_a_basket_does_not_shuffle_a_series_once_per_pair(spark, configure):
+    configure(BROADCAST_BYTES.key, 100_000)
+    bars = raw_bars(spark, 80, 300).where("bar_id % 7 > 0")
+    basket = Baskets.of_symbols(spark, [f"S{n}" for n in range(80)])
+    expected = correlations_by_pandas(bars)
+
+    def check():
+        assert_same_rows(basket_correlations(bars, basket), expected)
+
+    written = (task["Shuffle Write Metrics"] for task in task_metrics(spark, check))
+    assert sum(each["Shuffle Bytes Written"] for each in written) < 100 * bars.count()
+
+
+def test_a_very_long_series_is_correlated_with_the_short_ones_of_its_basket(spark):
+    bars = raw_bars(spark, 3, 20_000).where("symbol = 'S1' OR bar_id < 300")
+    basket = Baskets.of_symbols(spark, ["S0", "S1", "S2"])
+    assert_same_rows(basket_correlations(bars, basket), correlations_by_pandas(bars))
