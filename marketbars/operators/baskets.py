@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketbars.distributed.checkpoints import checkpoint
-from marketbars.distributed.joins import size_in_bytes, spread_join
-from marketbars.distributed.partitions import spread_out
+from marketbars.distributed.joins import fits_broadcast, size_in_bytes, spread_join
+from marketbars.distributed.partitions import in_bounded_tasks, spread_out
 from marketbars.distributed.series import Series, series_sum, with_run_start
 from marketbars.functions import aggregates, prices
 from marketbars.operators import bar_figures
@@ -56,6 +56,20 @@ class Baskets:
             members = spread_join(members, self.sizes, ["basket_id"], right_bytes=self._bytes)
         return spread_join(rows, members, ["symbol"], right_bytes=self._bytes)
 
+    def count_expanded(self, rows: DataFrame) -> int:
+        """Run a job that tells how many rows `expand` would give, without making them."""
+        return self.expand(rows.groupBy("symbol").count()).agg(F.sum("count")).first()[0] or 0
+
+    def expand_by_time(self, rows: DataFrame, n_expanded: int) -> DataFrame:
+        """`expand` with sizes, in tasks of bounded size that can aggregate by basket and ts.
+
+        Rows are dealt out by time before they multiply, so that a symbol that many baskets hold
+        weighs on all tasks alike. One time gives no more rows than the broadcast lists have.
+        """
+        if fits_broadcast(self.members, self._bytes):
+            return self.expand(in_bounded_tasks(rows, n_expanded, "ts"), with_size=True)
+        return in_bounded_tasks(self.expand(rows, with_size=True), n_expanded, "basket_id", "ts")
+
     def holding_any(self, symbols: DataFrame) -> Baskets:
         """The baskets that hold at least one of the symbols in a one-column table."""
         hit = self.expand(symbols.distinct()).select("basket_id").distinct()

@@ -106,13 +106,14 @@ def portfolio_value(bars: Bars, baskets: Baskets) -> DataFrame:
     A stake grows with the member's positive adjusted closes, and keeps its worth where there is
     none. Only changes are summed, so a member costs nothing at the times when it has no bar.
     """
-    stakes = _priced(bars, first=series_min(_price_point())).frame()
+    series = Series.of(bars)
+    stakes = _priced(series, first=series_min(_price_point())).frame()
     growth = F.col("adj_close") / F.col("first.adj_close")
     previous = F.coalesce(F.col("previous.adj_close") / F.col("first.adj_close"), F.lit(1.0))
     now, before = _growth_parts(growth), _growth_parts(previous)
     steps = stakes.select("symbol", "ts", *((now[name] - before[name]).alias(name) for name in now))
     times = (
-        baskets.expand(steps, with_size=True)
+        baskets.expand_by_time(steps, baskets.count_expanded(series.rows))
         .groupBy("basket_id", "n_members", "ts")
         .agg(F.count("*").alias("n_priced"), *(F.sum(name).alias(name) for name in now))
     )

@@ -5,7 +5,7 @@ import itertools
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
-from marketbars.operators import cleaning, estimators, features
+from marketbars.operators import cleaning, estimators, features, investing
 from marketbars.operators.baskets import Baskets, basket_correlations
 from marketbars.schema import MEASURES
 from marketbars.settings import BROADCAST_BYTES, TASK_ROWS
@@ -67,3 +67,18 @@ def test_a_very_long_series_is_correlated_with_the_short_ones_of_its_basket(spar
     bars = raw_bars(spark, 3, 20_000).where("symbol = 'S1' OR bar_id < 300")
     basket = Baskets.of_symbols(spark, ["S0", "S1", "S2"])
     assert_same_rows(basket_correlations(bars, basket), correlations_by_pandas(bars))
+
+
+def test_a_symbol_in_every_portfolio_is_not_summed_by_one_task(spark, configure):
+    configure(TASK_ROWS.key, 1_000)
+    bars = raw_bars(spark, 1, 200)
+    baskets = Baskets(spark.range(100).selectExpr("id AS basket_id", "'S0' AS symbol"))
+    closes = [row.adj_close for row in bars.orderBy("ts").collect()]
+
+    def check():
+        values = investing.portfolio_value(bars, baskets)
+        expected = [(100 * 200, 100 * sum(closes) / closes[0])]
+        assert_same_rows(values.agg(F.count("*"), F.sum("value")), expected)
+
+    written = (task["Shuffle Write Metrics"] for task in task_metrics(spark, check))
+    assert max(each["Shuffle Records Written"] for each in written) < 100 * 200 * 0.6
