@@ -190,7 +190,7 @@ class Series:
     def slices(self, before: int = 0, after: int = 0) -> Slices:
         """Prepare for window frames that reach ``before`` rows back and ``after`` rows ahead."""
         slices, has_versions = self._arrange(before, after)
-        n_rows = self._shape.total_rows
+        n_rows = self.estimated_rows()
         if overfills_tasks(self.rows.sparkSession, n_rows):
             slices = replace(slices, rows=in_bounded_tasks(slices.rows, n_rows, *slices.key))
         if not has_versions:
@@ -206,7 +206,7 @@ class Series:
         An aggregation per series then has little or nothing left to shuffle.
         """
         slices, has_versions = self._arrange(before=0, after=0)
-        rows = slices.rows.repartition(*slices.key)
+        rows = in_bounded_tasks(slices.rows, self.estimated_rows(), *slices.key)
         if has_versions:
             rows = newest_rows(rows, [*slices.key, self.order], self.version)
         return rows.drop(_SLICE, _BORROWED)
@@ -215,6 +215,14 @@ class Series:
         """Whether any row has so many versions that they should not all be sent to one task."""
         return self._shape.has_piles
 
+    def piles(self) -> DataFrame:
+        """The keys and order values that a sample shows to have that many versions."""
+        return self._sampled_keys().where(F.col("_versions") >= _PILE_SAMPLES).drop("_versions")
+
+    def estimated_rows(self) -> int:
+        """About how many rows there are, old versions included."""
+        return self._shape.total_rows
+
     def _arrange(self, before: int, after: int) -> tuple[Slices, bool]:
         """The rows assigned to slices, and whether old versions are still among them."""
         shape, wanted_rows = self._shape, SLICE_ROWS.read(self.rows.sparkSession)
@@ -234,14 +242,21 @@ class Series:
         is_mark = F.pmod(F.xxhash64(self.order), F.lit(stride)) == 0
         return self.rows.where(is_mark).select(*self.by, self.order)
 
-    @cached_property
-    def _shape(self) -> _Shape:
-        stride = max(1, SLICE_ROWS.read(self.rows.sparkSession) // _SAMPLES_PER_SLICE)
+    def _sample_stride(self) -> int:
+        return max(1, SLICE_ROWS.read(self.rows.sparkSession) // _SAMPLES_PER_SLICE)
+
+    def _sampled_keys(self) -> DataFrame:
+        """The keys of a sample of the rows, each with its number of sampled ``_versions``."""
+        stride = self._sample_stride()
         # Marks take all versions of a key or none, so only a sample of rows reveals a pile.
         sample = self.rows.sample(1 / stride, seed=0) if self.version else self._marks(stride)
+        return sample.groupBy(*self.by, self.order).agg(F.count("*").alias("_versions"))
+
+    @cached_property
+    def _shape(self) -> _Shape:
+        stride = self._sample_stride()
         total, longest, tallest = (
-            sample.groupBy(*self.by, self.order)
-            .agg(F.count("*").alias("_versions"))
+            self._sampled_keys()
             .groupBy(*self.by)
             .agg(F.sum("_versions").alias("_length"), F.max("_versions").alias("_versions"))
             .agg(F.sum("_length"), F.max("_length"), F.max("_versions"))

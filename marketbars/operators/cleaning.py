@@ -6,6 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketbars.distributed.checkpoints import checkpoint
+from marketbars.distributed.joins import broadcast_if_small
+from marketbars.distributed.partitions import in_bounded_tasks
 from marketbars.distributed.series import Series
 from marketbars.distributed.versions import newest_rows
 from marketbars.functions.values import count_missing, finite
@@ -39,11 +42,19 @@ def dedupe_by_key(
 ) -> DataFrame:
     """The newest row of each key, unchanged, and how many versions and rows the key had."""
     rows = with_keys(rows, keys)
-    if not Series(rows, keys[:-1], keys[-1], version).has_piles():
-        # Counting versions takes two shuffles to spread a much-repeated key; else one will do.
-        rows = rows.repartition(*keys)
+    series = Series(rows, keys[:-1], keys[-1], version)
     counts = F.count_distinct(version).alias("n_versions"), F.count("*").alias("n_rows")
-    return newest_rows(rows, keys, version, *counts)
+
+    def in_one_shuffle(part: DataFrame) -> DataFrame:
+        dealt = in_bounded_tasks(part, series.estimated_rows(), *keys)
+        return newest_rows(dealt, keys, version, *counts)
+
+    if not series.has_piles():
+        return in_one_shuffle(rows)
+    # Counting versions takes two shuffles to spread a much-repeated key; else one will do.
+    piles = broadcast_if_small(checkpoint(series.piles()))
+    piled, others = (rows.join(piles, list(keys), how) for how in ("left_semi", "left_anti"))
+    return in_one_shuffle(others).unionByName(newest_rows(piled, keys, version, *counts))
 
 
 def handle_missing(

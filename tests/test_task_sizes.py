@@ -2,6 +2,7 @@
 
 import itertools
 
+import pytest
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
@@ -82,3 +83,20 @@ def test_a_symbol_in_every_portfolio_is_not_summed_by_one_task(spark, configure)
 
     written = (task["Shuffle Write Metrics"] for task in task_metrics(spark, check))
     assert max(each["Shuffle Records Written"] for each in written) < 100 * 200 * 0.6
+
+
+@pytest.mark.parametrize("n_copies", [0, 10_000])
+def test_versions_are_resolved_in_tasks_of_bounded_size(spark, configure, n_copies):
+    configure(TASK_ROWS.key, 500)
+    bars = raw_bars(spark, 600, 30)
+    copies = bars.where("bar_id = 0").crossJoin(spark.range(n_copies)).drop("id")
+    newest = cleaning.dedupe_by_key(bars.union(copies))
+    n_rows = f"if(bar_id = 0, {n_copies + 1}L, 1L) AS n_rows"
+    expected = bars.selectExpr("symbol", "ts", "bar_id", *MEASURES, "1L AS n_versions", n_rows)
+    assert_same_rows(newest, expected)
+    assert largest_partition(newest) <= 1_500
+
+
+def test_whole_series_are_gathered_in_tasks_of_bounded_size(spark, configure):
+    configure(TASK_ROWS.key, 500)
+    assert largest_partition(cleaning.bar_series(raw_bars(spark, 600, 30)).colocated()) <= 1_500
