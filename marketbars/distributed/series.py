@@ -16,6 +16,7 @@ Marks only place the cuts: every row is processed, and the rows are shuffled onc
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -27,7 +28,7 @@ from marketbars.distributed.checkpoints import save_table
 from marketbars.distributed.partitions import in_bounded_tasks, overfills_tasks
 from marketbars.distributed.versions import newest_rows
 from marketbars.schema import SYMBOL_KEY
-from marketbars.settings import SLICE_ROWS
+from marketbars.settings import SLICE_ROWS, TASK_ROWS
 
 _log = logging.getLogger(__name__)
 
@@ -190,7 +191,7 @@ class Series:
     def slices(self, before: int = 0, after: int = 0) -> Slices:
         """Prepare for window frames that reach ``before`` rows back and ``after`` rows ahead."""
         slices, has_versions = self._arrange(before, after)
-        n_rows = self.estimated_rows()
+        n_rows = self._planned_rows()
         if overfills_tasks(self.rows.sparkSession, n_rows):
             slices = replace(slices, rows=in_bounded_tasks(slices.rows, n_rows, *slices.key))
         if not has_versions:
@@ -206,7 +207,7 @@ class Series:
         An aggregation per series then has little or nothing left to shuffle.
         """
         slices, has_versions = self._arrange(before=0, after=0)
-        rows = in_bounded_tasks(slices.rows, self.estimated_rows(), *slices.key)
+        rows = in_bounded_tasks(slices.rows, self._planned_rows(), *slices.key)
         if has_versions:
             rows = newest_rows(rows, [*slices.key, self.order], self.version)
         return rows.drop(_SLICE, _BORROWED)
@@ -223,6 +224,15 @@ class Series:
         """About how many rows there are, old versions included."""
         return self._shape.total_rows
 
+    def _planned_rows(self) -> int:
+        """The rows to provide tasks for, with room for the tasks that get more than their share.
+
+        Whole series hash unevenly: the number in a task varies by its square root. The room is
+        three such deviations, but never more than doubles the tasks.
+        """
+        deviation = math.sqrt(self._shape.longest / TASK_ROWS.read(self.rows.sparkSession))
+        return math.ceil(self.estimated_rows() * min(1 + 3 * deviation, 2))
+
     def _arrange(self, before: int, after: int) -> tuple[Slices, bool]:
         """The rows assigned to slices, and whether old versions are still among them."""
         shape, wanted_rows = self._shape, SLICE_ROWS.read(self.rows.sparkSession)
