@@ -1,5 +1,6 @@
 """Suffix sorting agrees with plain sorting, and removal with counting every window."""
 
+import hashlib
 import itertools
 import random
 from collections import Counter
@@ -110,5 +111,26 @@ def test_the_job_counts_what_is_removed(spark, sample_dir):
     assert rows_of(queries.repeated_passages(spark, sample_dir).drop("kept_sha256")) == expected
 
 
+def test_the_job_measures_shared_passages_in_bytes_not_words(spark, tmp_path):
+    # Both passages are made up for the test: over 100 words in 399 bytes, and one word of 400.
+    short = " ".join(map(str, range(200)))[:399]
+    long = prose("long", 100).replace(" ", "")[:400]
+    texts = [f"A{short}A", f"B{short}B", f"C{long}C", f"D{long}D", None]
+    docs = table(spark, list(enumerate(texts)), doc_id=pa.int64(), text=pa.string())
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+
+    def digest(kept):
+        return hashlib.sha256(kept.encode()).hexdigest()
+
+    result = queries.repeated_passages(spark, str(tmp_path))
+    assert rows_of(result, "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256") == {
+        (0, 401, 0, 0, digest(texts[0])): 1,
+        (1, 401, 0, 0, digest(texts[1])): 1,
+        (2, 402, 400, 1, digest("CC")): 1,
+        (3, 402, 400, 1, digest("DD")): 1,
+        (4, 0, 0, 0, digest("")): 1,
+    }
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
