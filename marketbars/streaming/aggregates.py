stream_upside_downside_ratio: sum up new dates without a lookup

Symptom: A batch of 0.04 GB of bars wrote 391 MB to shuffles and read 418 MB.
Evidence: Every batch listed each (symbol, date) that its baskets need and joined that list to the bars it had just stored. That took 169 MB, and scattered the bars so that the basket sums shuffled another 99 MB.
Fix: Only dates that already had stored bars go through the lookup. Bars of new dates are summed as written, in date order. The one added broadcast is the measured list of known dates.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 992 -> 356 s, shuffle 4.43 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.69 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 807 -> 237 MB; at 6 GB of input CPU 4150 -> 1504 s, shuffle 27.75 -> 6.99 GB, spill 2.75 -> 0.00 GB, read 7.54 -> 9.80 GB, longest task 82 -> 11 s, peak JVM execution memory of a task 2788 -> 545 MB; with hot keys, at 1 GB of input CPU 895 -> 496 s, shuffle 4.17 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.68 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 740 -> 203 MB.

@@ -8,7 +8,8 @@ is summed up in parts, so a batch rereads the bars of its own parts and one row
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketbars.distributed.joins import spread_join
+from marketbars.distributed.checkpoints import checkpoint
+from marketbars.distributed.joins import broadcast_if_small, spread_join
 from marketbars.functions import aggregates, prices
 from marketbars.functions.dates import date_of, slot_start
 from marketbars.operators.baskets import Baskets, upside_downside_ratio
@@ -108,13 +109,23 @@ class LiveBasketRatios(LiveTable):
         super().__init__(folder, output, self.bars)
 
     def absorb(self, batch: DataFrame) -> None:
-        arrived = self.bars.upsert(current_bars(self.baskets.narrow(batch), self.bars.version))
+        rows = self.baskets.narrow(batch)
+        known = self._known_dates(rows)
+        arrived = self.bars.upsert(current_bars(rows, self.bars.version))
         affected = self.baskets.holding_any(arrived.select("symbol"))
-        touched = affected.expand(arrived).select("basket_id", "ts").distinct()
+        # A new date has no bars but the batch's own. They need no lookup, and as they were written
+        # in date order, each task sums up whole baskets before anything is shuffled.
+        late, new = (arrived.join(known, "ts", how) for how in ("left_semi", "left_anti"))
+        touched = affected.expand(late).select("basket_id", "ts").distinct()
         needed = spread_join(touched, affected.members, ["basket_id"])
-        bars = self.bars.read_matching(needed, *BAR_KEY)
+        bars = new.unionByName(self.bars.read_matching(needed, *BAR_KEY))
         self.output.upsert(upside_downside_ratio(bars, affected, signed=True))
 
+    def _known_dates(self, rows: DataFrame) -> DataFrame:
+        """The dates of ``rows`` that have stored bars so far. The calendar bounds that list."""
+        stored = self.bars.read_matching(rows, "ts") if self.bars.exists() else self.bars.read()
+        return broadcast_if_small(checkpoint(stored.select("ts").distinct()))
+
 
 def _bar_schema(version: str, *measures: str) -> str:
     return f"symbol string, ts timestamp_ntz, {version} bigint, {doubles(*measures)}"

@@ -5,6 +5,7 @@ import random
 from datetime import datetime, timedelta
 
 from marketbars.operators.baskets import Baskets
+from marketbars.settings import BROADCAST_BYTES
 from marketbars.sources.tables import SCHEMAS
 from marketbars.streaming.aggregates import LiveBasketRatios, LiveDailyLeaders, LiveDayCandles
 from marketbars.streaming.forecasts import LiveForecasts
@@ -59,6 +60,17 @@ def test_a_batch_of_one_row_shuffles_no_more_as_other_state_grows(spark, tmp_pat
     check_each({name: name for name in cases}, check)
 
 
+def test_the_bars_of_new_dates_are_not_looked_up_again(spark, tmp_path, configure):
+    configure(BROADCAST_BYTES.key, 20_000)
+    members = [(basket, symbol) for basket in range(4) for symbol in OTHERS[basket:]]
+    baskets = Baskets(spark.createDataFrame(members, SCHEMAS["basket_members"]))
+    live = LiveBasketRatios(baskets, str(tmp_path), "update_id")
+    live.absorb(updates(spark, OTHERS, [START]))
+    batch = updates(spark, OTHERS, times(range(200), days=1), first_id=100)
+    assert shuffled_rows(spark, lambda: live.absorb(batch)) < 3 * batch.count()
+    assert live.read().count() == 4 * 200
+
+
 def test_a_late_correction_revises_forecasts_months_ahead(spark, tmp_path):
     weekly = updates(spark, "A", times(range(60), weeks=1))
     correction = updates(spark, "A", times([25], weeks=1), first_id=100)

@@ -9,12 +9,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from marketbars.operators.baskets import Baskets
 from marketbars.plans.catalog import JOBS
 from marketbars.sources.file_export import HEADER
 from marketbars.sources.price_files import read_price_files, stream_price_files
 from marketbars.sources.stored_table import StoredTable
 from marketbars.sources.tables import SCHEMAS, stream_table
-from marketbars.streaming.aggregates import LiveDailyLeaders, LiveDayCandles
+from marketbars.streaming.aggregates import LiveBasketRatios, LiveDailyLeaders, LiveDayCandles
 from marketbars.streaming.price_files import load_available
 from tests.comparing import assert_same_rows, run_sql
 
@@ -92,6 +93,30 @@ def test_corrections_pass_the_lead_on_and_can_empty_a_date(spark, tmp_path):
     assert leaders_after((5, "A", None), (6, "B", float("nan"))) == []
 
 
+def test_a_batch_may_mix_new_dates_corrections_and_odd_rows(spark, tmp_path):
+    first, second, third = (datetime(2020, 7, day) for day in (1, 2, 3))
+    members = [(1, "A"), (1, "B"), (1, "B"), (1, None)]
+    baskets = Baskets(spark.createDataFrame(members, SCHEMAS["basket_members"]))
+    live = LiveBasketRatios(baskets, str(tmp_path))
+
+    def ratios_after(*bars):
+        rows = [
+            (number, symbol, ts, None, None, 10.0, close, 1.0, None)
+            for number, symbol, ts, close in bars
+        ]
+        live.absorb(spark.createDataFrame(rows, SCHEMAS["daily_bars"]))
+        return live.read()
+
+    assert_same_rows(ratios_after(), [])
+    assert_same_rows(ratios_after((5, "A", first, 14.0), (6, None, second, 1.0)), [])
+    late = [(1, "A", first, 99.0), (7, "B", first, 8.0)]
+    new = [(8, "A", second, 20.0), (9, "A", second, 11.0), *2 * [(10, "B", second, 6.0)]]
+    odd = [(11, "A", third, float("nan")), (12, "B", third, 9.0), (13, "B", None, 9.0)]
+    expected = [(1, first, 4, -2, -2), (1, second, 1, -4, -0.25), (1, third, None, None, None)]
+    for _ in range(2):
+        assert_same_rows(ratios_after(*late, *new, *odd), expected)
+
+
 def test_each_dropped_file_is_loaded_exactly_once(spark, tmp_path):
     drop_off, output = tmp_path / "drop-off", str(tmp_path / "output")
     for desk in ("first", "second"):
