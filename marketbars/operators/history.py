@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from marketbars.distributed.checkpoints import checkpoint
 from marketbars.distributed.joins import spread_join
+from marketbars.distributed.series import Series
 from marketbars.distributed.versions import newest_rows
 from marketbars.functions.indicators import Indicator, trailing
 from marketbars.operators import indicators
@@ -79,14 +80,17 @@ def refresh_indicators(store: StoredTable, history: StoredTable, updates: DataFr
 
     An updated bar is ``touched``; it also affects the later bars whose indicators look back to it.
     Only the bars near an update go through the windows. They come from the merged history, so a
-    refresh builds on all earlier ones.
+    refresh builds on all earlier ones. Replaced bars drop out in the windows' own shuffle.
     """
     merge_updates(history, updates)
     reach = indicators.look_back(indicators.standard_indicators())
-    near = rows_near_updates(history.read(), updates, reach, "month")
-    touched = F.col("touched")
+    near = rows_near_updates(history.read_versions(), updates, reach, "month")
+    # A bar that is kept as it started has no update, and stays out of the join.
+    is_kept, touched = F.col("outcome") == "kept", F.col("touched")
+    kept = near.where(is_kept).withColumn("touched", F.lit(False))
+    marked = kept.unionByName(mark_touched(near.where(~is_kept), updates))
     table = indicators.indicator_table(
-        finite_measures(mark_touched(near, updates)),
+        Series(finite_measures(marked), version="commit"),
         touched=Indicator(lambda window: touched),
         affected=Indicator(lambda window: F.max(touched).over(trailing(window, reach + 1)), reach),
     )

@@ -60,6 +60,14 @@ class StoredTable:
         """The current rows. Later writes do not change the result."""
         return self._current(lambda rows: rows)
 
+    def read_versions(self) -> DataFrame:
+        """The rows with the superseded ones still among them, which takes no shuffle.
+
+        Each has the number of its write as ``commit``; later writes have higher numbers.
+        """
+        snapshot, rollups, patches = self._latest_entry()[1]
+        return self._scan(snapshot + rollups + patches).select(*self._columns, "commit")
+
     def read_matching(self, rows: DataFrame, *on: str) -> DataFrame:
         """The current rows that equal one of ``rows`` in some of the keys.
 
