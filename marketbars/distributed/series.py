@@ -212,6 +212,19 @@ class Series:
             rows = newest_rows(rows, [*slices.key, self.order], self.version)
         return rows.drop(_SLICE, _BORROWED)
 
+    def part(self, rows: DataFrame, purpose: str) -> Series:
+        """The series of ``rows``, which hold some of these keys and order values, each once.
+
+        They are no longer than these, and so need no measuring of their own. ``rows`` are computed
+        once: they are saved if cutting has to read them again.
+        """
+        if self._shape.longest > SLICE_ROWS.read(rows.sparkSession):
+            rows = save_table(rows, purpose)
+            if self.has_piles():
+                # These series may be long only by their old versions.
+                return Series(rows, self.by, self.order)
+        return _Part(rows, self.by, self.order, whole=self)
+
     def has_piles(self) -> bool:
         """Whether any row has so many versions that they should not all be sent to one task."""
         return self._shape.has_piles
@@ -330,6 +343,17 @@ class Series:
         )
 
 
+@dataclass(frozen=True, kw_only=True)
+class _Part(Series):
+    """Series that are planned by the measurement of the ``whole`` ones that they come from."""
+
+    whole: Series
+
+    @property
+    def _shape(self) -> _Shape:
+        return self.whole._shape
+
+
 def _frame(window: WindowSpec, total: Total, last: int) -> WindowSpec:
     """All of ``window`` for a whole-series total, or up to row ``last`` for a running one."""
     return window.rowsBetween(

@@ -135,11 +135,14 @@ def portfolio_value(bars: Bars, baskets: Baskets) -> DataFrame:
     )
 
 
-def trading_results(predictions: DataFrame, least_rise: float = 1e-6) -> DataFrame:
+def trading_results(
+    predictions: DataFrame, least_rise: float = 1e-6, bars: Series | None = None
+) -> DataFrame:
     """What holding each symbol only when its ``prediction`` exceeds its close would have paid.
 
     A held day multiplies wealth by ``label / close``, without costs; days without both positive
     are left out. ``hold_return`` holds every day, and ``n_trades`` counts the runs of held days.
+    Given the ``bars`` that the predictions were made for, the days are not measured again.
     """
     close, label, held = F.col("close"), F.col("label"), F.col("held")
     rises = F.coalesce(F.col("prediction") > close * (1 + least_rise), F.lit(False))
@@ -148,7 +151,8 @@ def trading_results(predictions: DataFrame, least_rise: float = 1e-6) -> DataFra
     )
     log_growth, log_wealth = F.log(label) - F.log(close), F.col("log_wealth")
     earned = F.when(held, log_growth).otherwise(0.0)
-    slices = Series(save_table(days, "trading-days")).slices(before=1)
+    series = bars.part(days, "trading-days") if bars else Series(save_table(days, "trading-days"))
+    slices = series.slices(before=1)
     walked = (
         slices.add(enters=held & ~F.lag(held, default=False).over(slices.window()))
         .with_totals(log_wealth=running_sum(earned))

@@ -89,5 +89,5 @@ FROM worth"""
 
 def backtest_trading(spark: SparkSession, data_dir: str) -> DataFrame:
     """What holding each company only on a predicted rise would have paid, against holding it."""
-    predictions = forecasts.walk_forward_predictions(inputs.daily_series(spark, data_dir))
-    return investing.trading_results(predictions)
+    bars = inputs.daily_series(spark, data_dir)
+    return investing.trading_results(forecasts.walk_forward_predictions(bars), bars=bars)

@@ -2,11 +2,16 @@
 
 from datetime import datetime, timedelta
 
+import pytest
+
+from marketbars.distributed.series import Series
 from marketbars.operators import investing
 from marketbars.operators.baskets import Baskets
 from marketbars.plans.catalog import JOBS
 from marketbars.schema import BAR_SCHEMA
 from tests.comparing import assert_same_rows
+from tests.shuffles import task_metrics
+from tests.test_task_sizes import raw_bars
 from tests.tiny_market import bars_from_closes
 
 
@@ -78,3 +83,22 @@ def test_trading_on_predicted_rises(spark):
     schema = "symbol string, ts timestamp_ntz, close int, label int, prediction int"
     results = investing.trading_results(spark.createDataFrame(rows, schema))
     assert_same_rows(results, [("A", 5, 3, 2, 2 / 3, 0.8, 0.8, 0.2)])
+
+
+def test_a_back_test_reads_its_bars_and_their_features_twice_at_most(spark, tmp_path):
+    bars = raw_bars(spark, 5, 400)
+    bars.write.parquet(f"{tmp_path}/daily_bars.parquet")
+    job = JOBS["backtest_trading"]
+    tasks = task_metrics(spark, lambda: job.run(spark, str(tmp_path)).collect())
+    assert sum(task["Input Metrics"]["Records Read"] for task in tasks) <= 4 * bars.count()
+
+
+@pytest.mark.parametrize("n_copies", [1, 5])
+def test_trading_on_odd_days_is_the_same_when_planned_by_their_bars(spark, at_any_size, n_copies):
+    rows = [("A", minute(n), n % 7, (n + 1) % 7, n % 5 or None, n) for n in range(70)]
+    rows += [(None, minute(0), 1, 2, 3, 70), ("NO CLOSE", minute(0), None, 2, 3, 71)]
+    schema = "symbol string, ts timestamp_ntz, close int, label int, prediction int, bar_id int"
+    bars = Series(spark.createDataFrame(n_copies * rows, schema), version="bar_id")
+    days = spark.createDataFrame(rows[3:], schema)
+    assert_same_rows(investing.trading_results(days, bars=bars), investing.trading_results(days))
+    assert_same_rows(investing.trading_results(days.limit(0), bars=bars), [])
