@@ -35,7 +35,10 @@ def start_history(history: StoredTable, rows: DataFrame) -> None:
         "sent_at": F.lit(None).cast("timestamp_ntz"),
         "outcome": F.lit("kept"),
     }
-    history.replace(newest_rows(with_keys(rows), BAR_KEY, "bar_id").withColumns(not_updated))
+    history.replace(
+        with_keys(rows),
+        resolve=lambda raw, keys: newest_rows(raw, keys, "bar_id").withColumns(not_updated),
+    )
 
 
 def merge_updates(history: StoredTable, updates: DataFrame) -> None:

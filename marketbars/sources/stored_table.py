@@ -20,11 +20,19 @@ from pyspark.sql import types as T
 
 from marketbars.distributed.checkpoints import checkpoint
 from marketbars.distributed.joins import spread_join
-from marketbars.distributed.versions import newest_rows
+from marketbars.distributed.partitions import in_bounded_ranges
+from marketbars.distributed.versions import estimate_versions, newest_rows
 from marketbars.functions.dates import period_start
 from marketbars.schema import BAR_KEY
+from marketbars.settings import TASK_ROWS
 from marketbars.sources.folders import Folder, literal_path
 
+# Takes rows and the columns to group them by, and aggregates each group into one row.
+Resolver = Callable[[DataFrame, Sequence[str]], DataFrame]
+
+# A task that resolves and writes rows holds them in both steps of the aggregation and in a sort.
+_TIMES_HELD = 3
+
 
 class _Commits(NamedTuple):
     """The numbers of the folders that make up a table now, oldest first."""
@@ -90,9 +98,12 @@ class StoredTable:
             lambda rows: spread_join(rows.where(in_range), wanted, on, "left_semi")
         )
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows``, unique by the keys, the whole table. Returns them as written."""
-        return self._commit(rows, lambda _, new: _Commits([new], [], []))
+    def replace(self, rows: DataFrame, resolve: Resolver | None = None) -> DataFrame:
+        """Make ``rows``, unique by the keys, the whole table. Returns them as written.
+
+        Rows that repeat keys need ``resolve``, which shares the shuffle that lays out the files.
+        """
+        return self._commit(rows, lambda _, new: _Commits([new], [], []), resolve)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Add or replace ``rows``, unique by the keys. Returns them as written."""
@@ -147,23 +158,42 @@ class StoredTable:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(literal_path(f"{self.path}/commit={each}") for each in commits))
 
-    def _commit(self, rows: DataFrame, add: Callable[[_Commits, int], _Commits]) -> DataFrame:
+    def _commit(
+        self,
+        rows: DataFrame,
+        add: Callable[[_Commits, int], _Commits],
+        resolve: Resolver | None = None,
+    ) -> DataFrame:
         n_entries, live = self._latest_entry()
         number = max(live.snapshot + live.rollups + live.patches, default=0) + 1
         # A stopped run may have left folders behind that no entry lists.
         while self._folder.has(f"commit={number}"):
             number += 1
-        rows, target = rows.select(*self._columns), f"{self.path}/commit={number}"
+        target = f"{self.path}/commit={number}"
         if self.partition_unit:
-            # Rebalancing gives few files per period, and splits a period that is too large.
-            clustered = rows.withColumn("period", self._period()).hint("rebalance", "period")
-            in_order = clustered.sortWithinPartitions("period", *self.keys)
+            in_order = self._clustered(rows, resolve).sortWithinPartitions("period", *self.keys)
             in_order.write.partitionBy("period").parquet(target)
         else:
-            rows.write.parquet(target)
+            unique = resolve(rows, self.keys) if resolve else rows
+            unique.select(*self._columns).write.parquet(target)
         self._folder.write_text(f"_log/{n_entries}", json.dumps(add(live, number)._asdict()))
         return self._scan([number]).select(*self._columns)
 
+    def _clustered(self, rows: DataFrame, resolve: Resolver | None) -> DataFrame:
+        """The rows to write with their ``period``, in tasks that each hold few periods."""
+        period = self._period().alias("period")
+        if resolve:
+            n_rows, most_versions = estimate_versions(rows, self.keys)
+            if _TIMES_HELD * most_versions <= TASK_ROWS.read(self.spark):
+                keys = ["period", *self.keys]
+                dated = rows.withColumn("period", period)
+                ranges = in_bounded_ranges(dated, _TIMES_HELD * n_rows, *keys)
+                return resolve(ranges, keys).select(*self._columns, period)
+            # A key with too many versions for one task is combined where it is read.
+            rows = resolve(rows, self.keys)
+        # Rebalancing gives few files per period, and splits a period that is too large.
+        return rows.select(*self._columns, period).hint("rebalance", "period")
+
     def _latest_entry(self) -> tuple[int, _Commits]:
         """How many entries the log has, and the last. Bisection finds it without any listing."""
 

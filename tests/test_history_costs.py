@@ -6,10 +6,10 @@ import pytest
 
 from marketbars.operators import history
 from marketbars.schema import BAR_KEY, MEASURES
-from marketbars.settings import BROADCAST_BYTES
+from marketbars.settings import BROADCAST_BYTES, TASK_ROWS
 from marketbars.sources.tables import SCHEMAS
 from tests.comparing import assert_same_rows
-from tests.shuffles import shuffled_rows
+from tests.shuffles import shuffled_rows, task_metrics
 from tests.test_task_sizes import raw_bars
 
 
@@ -54,3 +54,32 @@ def test_a_refresh_with_repeated_stale_keyless_and_no_updates(spark, bars, refre
     bars.compact()
     assert_same_rows(refreshed((1, "A", day(3), 99.0)), [(day(3), True, 25), (day(4), False, 20)])
     assert_same_rows(refreshed(), [])
+
+
+def test_a_history_starts_with_one_shuffle_and_few_files(spark, bars):
+    rows = raw_bars(spark, 50, 365)
+    assert shuffled_rows(spark, lambda: history.start_history(bars, rows)) < 1.1 * rows.count()
+    assert len(bars.read().inputFiles()) < 2 * 12
+
+
+@pytest.mark.parametrize("n_symbols, n_days, n_copies", [(6_000, 1, 0), (30, 200, 20_000)])
+def test_a_crowded_date_or_key_is_not_stored_by_one_task(
+    spark, configure, bars, n_symbols, n_days, n_copies
+):
+    configure(TASK_ROWS.key, 2_000)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = raw_bars(spark, n_symbols, n_days)
+    copies = spark.range(n_copies).crossJoin(rows.limit(1)).drop("id")
+    tasks = task_metrics(spark, lambda: history.start_history(bars, rows.union(copies)))
+    assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) <= 2_000
+    assert_same_rows(bars.read().select(*BAR_KEY, *MEASURES), rows.drop("bar_id"))
+
+
+@pytest.mark.parametrize("n_copies", [0, 2])
+def test_a_history_starts_with_the_newest_rows_that_have_keys(spark, bars, n_copies):
+    raw = [(1, "A", day(1), 5.0), (2, "A", day(1), None)]
+    raw += [(3, None, day(1), 5.0), (4, "A", None, 5.0)]
+    rows = [(*key, *6 * [close]) for *key, close in n_copies * raw]
+    history.start_history(bars, spark.createDataFrame(rows, SCHEMAS["daily_bars"]))
+    expected = [("A", day(1), None, "kept")] if n_copies else []
+    assert_same_rows(bars.read().select(*BAR_KEY, "close", "outcome"), expected)
