stream_upside_downside_ratio: store a batch with one shuffle

Symptom: A batch of 0.04 GB of bars still wrote and read 151 MB of shuffle.
Evidence: Storing the batch moved every bar twice: by key to find its newest version (70 MB), then by month to lay out the files (51 MB).
Fix: One range shuffle by date and symbol serves both, and keeps a date's bars together for the basket sums. Its number of tasks follows from the rows at every size. A key with too many versions for one task keeps the two shuffles.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 992 -> 356 s, shuffle 4.43 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.69 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 807 -> 237 MB; at 6 GB of input CPU 4150 -> 1504 s, shuffle 27.75 -> 6.99 GB, spill 2.75 -> 0.00 GB, read 7.54 -> 9.80 GB, longest task 82 -> 11 s, peak JVM execution memory of a task 2788 -> 545 MB; with hot keys, at 1 GB of input CPU 895 -> 496 s, shuffle 4.17 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.68 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 740 -> 203 MB.

@@ -48,9 +48,8 @@ def in_bounded_tasks(frame: DataFrame, n_rows: int, *keys: str) -> DataFrame:
 def in_bounded_ranges(frame: DataFrame, n_rows: int, *keys: str) -> DataFrame:
     """Like `in_bounded_tasks`, but by ranges of the keys. Spark reads ``frame`` to find them."""
     spark = frame.sparkSession
-    if not overfills_tasks(spark, n_rows):
-        return frame.repartitionByRange(*keys)
-    n_tasks = math.ceil(n_rows / TASK_ROWS.read(spark))
+    # The ranges come from a sample and are uneven, so one task is spare.
+    n_tasks = math.ceil(n_rows / TASK_ROWS.read(spark)) + 1
     return frame.repartitionByRange(min(n_tasks, _most_tasks(spark)), *keys)
 
 

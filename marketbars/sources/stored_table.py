@@ -105,9 +105,11 @@ class StoredTable:
         """
         return self._commit(rows, lambda _, new: _Commits([new], [], []), resolve)
 
-    def upsert(self, rows: DataFrame) -> DataFrame:
-        """Add or replace ``rows``, unique by the keys. Returns them as written."""
-        written = self._commit(rows, lambda live, new: live._replace(patches=[*live.patches, new]))
+    def upsert(self, rows: DataFrame, resolve: Resolver | None = None) -> DataFrame:
+        """Add or replace ``rows``, unique or resolved as in `replace`. Returns them as written."""
+        written = self._commit(
+            rows, lambda live, new: live._replace(patches=[*live.patches, new]), resolve
+        )
         snapshot, rollups, patches = self._latest_entry()[1]
         if len(patches) >= self.fold_after:
             folded = self._newest(self._scan(patches))
@@ -185,7 +187,8 @@ class StoredTable:
         if resolve:
             n_rows, most_versions = estimate_versions(rows, self.keys)
             if _TIMES_HELD * most_versions <= TASK_ROWS.read(self.spark):
-                keys = ["period", *self.keys]
+                # Keys that start with the time are in the order of their periods already.
+                keys = self.keys if self.keys[0] == self.time_column else ["period", *self.keys]
                 dated = rows.withColumn("period", period)
                 ranges = in_bounded_ranges(dated, _TIMES_HELD * n_rows, *keys)
                 return resolve(ranges, keys).select(*self._columns, period)

@@ -111,10 +111,10 @@ class LiveBasketRatios(LiveTable):
     def absorb(self, batch: DataFrame) -> None:
         rows = self.baskets.narrow(batch)
         known = self._known_dates(rows)
-        arrived = self.bars.upsert(current_bars(rows, self.bars.version))
+        arrived = self.bars.upsert(rows, lambda raw, _: current_bars(raw, self.bars.version))
         affected = self.baskets.holding_any(arrived.select("symbol"))
         # A new date has no bars but the batch's own. They need no lookup, and as they were written
-        # in date order, each task sums up whole baskets before anything is shuffled.
+        # in date order, most of a basket's sum is done before anything is shuffled.
         late, new = (arrived.join(known, "ts", how) for how in ("left_semi", "left_anti"))
         touched = affected.expand(late).select("basket_id", "ts").distinct()
         needed = spread_join(touched, affected.members, ["basket_id"])

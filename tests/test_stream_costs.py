@@ -71,6 +71,12 @@ def test_the_bars_of_new_dates_are_not_looked_up_again(spark, tmp_path, configur
     assert live.read().count() == 4 * 200
 
 
+def test_the_bars_of_a_basket_are_shuffled_once(spark, tmp_path):
+    live = LiveBasketRatios(Baskets.of_symbols(spark, OTHERS), str(tmp_path), "update_id")
+    batch = updates(spark, OTHERS, times(range(200), days=1))
+    assert shuffled_rows(spark, lambda: live.absorb(batch)) < 1.5 * batch.count()
+
+
 def test_a_late_correction_revises_forecasts_months_ahead(spark, tmp_path):
     weekly = updates(spark, "A", times(range(60), weeks=1))
     correction = updates(spark, "A", times([25], weeks=1), first_id=100)
